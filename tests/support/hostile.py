@@ -88,7 +88,8 @@ class _Maker:
     def card(self, n: int) -> dict:
         return row(
             t.CARDS, f"c{n}", customer_id=self.key("u", 30), card_type_id=self.random.randint(1, 7) if n else 1,
-            masked_pan=self.pick("4000 **** **** 0002", "12", "**** 😀1 "), status=self.pick(*STATUSES) if n else "ACTIVE",
+            masked_pan=self.pick("4000 **** **** 0002", "12", "**** 😀1 "),
+            status={0: "ACTIVE", 2: "BLOCKED_FRAUD"}.get(n) or self.pick(*STATUSES),
             expiry_month=self.mostly(self.pick(1, 2, 3, 11), 0, 13), expiry_year=self.pick(2023, 2024, 2030, 2030, 27),
             card_format=self.pick(*codes.CARD_FORMATS), activated_at=self.pick(None, datetime(2022, 1, 1)),
             last_used_at=self.pick(None, self.ledger_time()), cancellation_reason=self.pick(None, "earlier"),

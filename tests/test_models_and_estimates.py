@@ -32,7 +32,6 @@ def test_dispute_scores_rank_later_disputes_high(spark, realistic):
     scored = frame(dispute_risk_scores(spark, realistic.folder))
     disputed, others = scored.is_disputed.sum(), (~scored.is_disputed).sum()
     ranks_won = scored.risk_score.rank()[scored.is_disputed].sum() - disputed * (disputed + 1) / 2
-    print("auc", ranks_won / (disputed * others))
     assert scored.risk_score.between(0, 1).all()
     assert ranks_won / (disputed * others) >= 0.78
 
@@ -55,7 +54,6 @@ def test_credit_estimates_beat_the_mean(spark, realistic):
     train, holdout = (estimates[estimates.split_name == name] for name in ("TRAIN", "HOLDOUT"))
     error = np.sqrt(((holdout.estimated_score - holdout.known_score) ** 2).mean())
     baseline = np.sqrt(((train.known_score.mean() - holdout.known_score) ** 2).mean())
-    print("rmse", error / baseline)
     assert len(estimates) == len(realistic.tables["customers"]) and estimates.estimated_score.between(0, 1000).all()
     assert error <= 0.8 * baseline
 
@@ -75,7 +73,6 @@ def test_segments_are_tight(spark, realistic):
     customers, shares = frame(customer_segments(spark, realistic.folder)), list(SHARES)
     within = ((customers[shares] - customers.groupby("segment")[shares].transform("mean")) ** 2).sum().sum()
     overall = ((customers[shares] - customers[shares].mean()) ** 2).sum().sum()
-    print("sse", within / overall)
     assert set(customers.segment) == set(range(5)) and (customers.groupby(shares).segment.nunique() == 1).all()
     assert within <= 0.42 * overall
 
@@ -96,7 +93,6 @@ def test_payment_habits(spark, hostile):
 def test_merchant_categories_are_mostly_right(spark, realistic):
     merchants = frame(predict_merchant_categories(spark, realistic.folder))
     holdout = merchants[merchants.split_name == "HOLDOUT"]
-    print("accuracy", (holdout.predicted_code == holdout.known_code).mean())
     assert set(merchants.predicted_code) <= set(merchants[merchants.split_name == "TRAIN"].known_code)
     assert (holdout.predicted_code == holdout.known_code).mean() >= 0.7
 
@@ -146,7 +142,6 @@ def test_recommendations_beat_popularity(spark, large_sample):
     recommended = picks(recommend_templates(spark, large_sample.folder))
     hits = sum(bool(late[customer] & set(recommended[customer])) for customer in early)
     baseline = sum(bool(late[c] & set([t for t in popular if t not in early[c]][:5])) for c in early)
-    print("hits", hits, baseline)
     assert hits >= 1.1 * baseline
 
 
