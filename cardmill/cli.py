@@ -7,6 +7,8 @@ import typing
 from collections.abc import Sequence
 from datetime import date, datetime
 
+from pyspark.sql import SparkSession
+
 from cardmill.jobs import Job, find_jobs, summary
 from cardmill.session import build_session
 
@@ -55,7 +57,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     job = options.job
     settings = {parameter.name: _value(parameter, options) for parameter in _own_parameters(job)}
-    result = job(build_session(f"cardmill {job.__name__}"), options.input_dir, **settings)
+    spark = SparkSession.getActiveSession() or build_session(f"cardmill {job.__name__}")
+    result = job(spark, options.input_dir, **settings)
     if options.result_dir:
         result.write.parquet(options.result_dir)
     else:

@@ -1,6 +1,6 @@
 """The vocabulary in which tables and their rules are declared."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 
 MONEY = "decimal(15,2)"
@@ -101,6 +101,10 @@ class Table:
     def pick(self, *names: str) -> tuple[Field, ...]:
         return tuple(self.field(name) for name in names)
 
+    def narrowed(self, *names: str) -> "Table":
+        """A view of the table with only its key and the named fields, for work that needs no others."""
+        return replace(self, fields=self.pick(self.key, *names), nested=None)
+
 
 def key(name: str, **rules) -> Field:
     """A required, opaque string key."""

@@ -345,3 +345,8 @@ AUDITED_TABLES = (CARDS, CUSTOMERS, DESIGNS)
 def dependents(parent: Table) -> list[tuple[Table, ForeignKey]]:
     """Every table that points at ``parent``, with the key by which it does."""
     return [(table, link) for table in STORED_TABLES for link in table.foreign_keys if link.parent == parent.name]
+
+
+def kept_by(parent: Table) -> Table | None:
+    """The table whose rows keep a row of ``parent`` from being deleted, if there is one."""
+    return next((table for table, link in dependents(parent) if not link.cascades), None)

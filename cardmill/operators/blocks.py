@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Which hot key a row belongs to and which of that key's blocks, from 0. Both are null for all other keys.
+# The number of a row's key if that is hot, else null, and the row's block within its key, from 0.
 HOT_KEY, BLOCK = "_hot_key", "_block"
 
 MIN_BLOCK_ROWS_SETTING = "spark.cardmill.minBlockRows"
@@ -76,16 +76,29 @@ class Blocks:
     @property
     def grouping(self) -> list[str]:
         """The columns that identify a block."""
-        return [*self.keys, HOT_KEY, BLOCK]
+        return [*self.keys, BLOCK] if self.any_split else list(self.keys)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``HOT_KEY`` and ``BLOCK`` without a shuffle, by binary search in the key's cut points."""
         if not self.any_split:
-            return rows.withColumns(dict.fromkeys((HOT_KEY, BLOCK), F.lit(None).cast("int")))
-        placed = rows.withColumn(_KEY, F.struct(*self.keys)).join(F.broadcast(self.cuts), _KEY, "left")
-        placed = placed.withColumn(BLOCK, F.when(F.col(HOT_KEY).isNotNull(), 0))
+            return rows.withColumns({HOT_KEY: F.lit(None).cast("int"), BLOCK: F.lit(0)})
+        placed = self._with_cuts(rows).withColumn(BLOCK, F.lit(0))
         for bit in reversed(range(self.most_cuts.bit_length())):
             further = F.col(BLOCK) + (1 << bit)
             is_past_cut = F.get(_CUTS, further - 1) < self.position
             placed = placed.withColumn(BLOCK, F.when(is_past_cut, further).otherwise(F.col(BLOCK)))
         return placed.drop(_KEY, _CUTS)
+
+    def join(self, placed: DataFrame, context: DataFrame, how: str = "left") -> DataFrame:
+        """Join assigned rows to ``context``, which has one row per key, block by block.
+
+        A hot key's context is repeated for each of its blocks. So the join is not skewed, and it needs the rows
+        partitioned just as a window or fold over the blocks does: one shuffle serves both.
+        """
+        if self.any_split:
+            every_block = F.explode(F.sequence(F.lit(0), F.zeroifnull(F.array_size(_CUTS))))
+            context = self._with_cuts(context).select(*context.columns, every_block.alias(BLOCK))
+        return placed.join(context, self.grouping, how)
+
+    def _with_cuts(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_KEY, F.struct(*self.keys)).join(F.broadcast(self.cuts), _KEY, "left")

@@ -11,7 +11,7 @@ exactly that of one pass in order; a poor estimate only costs time.
 import json
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 import pyarrow as pa
@@ -39,30 +39,36 @@ def _unchanged(opening: State, tried: State, reached: State) -> State:
 class Machine:
     """A state machine for one key. States are flat tuples of numbers, strings and None.
 
-    ``event`` is a named tuple whose fields name the input columns, and ``results`` is the DDL of the columns
-    added. ``start(event)`` gives the state before a key's first event. ``step(state, event)`` gives the next
-    state and the event's results. ``estimate(opening, tried, reached)`` guesses where a block would close from
-    ``opening``, knowing that from ``tried`` it ``reached`` a given state.
+    ``prepare`` computes, row by row, the columns that the named tuple ``event`` names, and ``results`` is the DDL
+    of the columns added. ``start(event)`` gives the state before a key's first event. ``step(state, event)`` gives
+    the next state and the event's results. ``estimate(opening, tried, reached)`` guesses where a block would
+    close from ``opening``, knowing that from ``tried`` it ``reached`` a given state.
     """
 
+    prepare: Callable[[DataFrame], DataFrame]
     event: type
     results: str
     start: Callable[[tuple], State]
     step: Callable[[State, tuple], tuple[State, tuple]]
     estimate: Callable[[State, State, State], State] = _unchanged
 
+    def for_tasks(self) -> "Machine":
+        """The machine without ``prepare``, which builds the plan and need not be sent to executors."""
+        return replace(self, prepare=None)
 
-def fold(events: DataFrame, blocks: Blocks, machine: Machine) -> DataFrame:
-    """Add the machine's results to every event, taking each key's events in the order of ``blocks``."""
-    placed, openings = blocks.assign(events), {}
-    ordered = placed.repartition(*blocks.grouping).sortWithinPartitions(*blocks.grouping, *blocks.order)
+
+def fold(rows: DataFrame, context: DataFrame, blocks: Blocks, machine: Machine) -> DataFrame:
+    """Join each row to its key's ``context``, prepare it, and add the machine's results in the order of ``blocks``."""
+    gathered = blocks.join(blocks.assign(rows).repartition(*blocks.grouping), context)
+    ordered = machine.prepare(gathered).sortWithinPartitions(*blocks.grouping, *blocks.order)
+    machine, openings = machine.for_tasks(), {}
     if blocks.any_split:
         ordered = materialize(ordered)
         hot = ordered.where(F.col(HOT_KEY).isNotNull()).select(HOT_KEY, BLOCK, *machine.event._fields)
         openings = _settle_openings(materialize(hot), machine)
 
     added = StructType.fromDDL(machine.results)
-    added_fields, grouping = list(to_arrow_schema(added)), blocks.grouping
+    added_fields, grouping = list(to_arrow_schema(added)), [*blocks.keys, HOT_KEY, BLOCK]
 
     def decide(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, results, _ in _walk(batches, grouping, machine, openings):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cardmill.operators.blocks import BLOCK, HOT_KEY, Blocks
 from cardmill.operators.relational import union_all
+from cardmill.session import materialize
 
 
 @dataclass(frozen=True)
@@ -50,13 +51,20 @@ class Timeline:
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], spread_like: DataFrame | None = None
     ) -> "Timeline":
-        """Order ``rows`` within ``keys``. Hot keys are looked for in ``spread_like`` if that is cheaper to scan."""
-        return cls.in_blocks(rows, Blocks.plan(rows if spread_like is None else spread_like, keys, order))
+        """Order ``rows`` within ``keys``.
+
+        Finding and bridging the blocks of hot keys takes further passes over a few columns. For rows that are
+        costly to compute, name a cheaper frame that is ``spread_like`` them; they are then computed only once.
+        """
+        if spread_like is not None:
+            return cls.in_blocks(rows, Blocks.plan(spread_like, keys, order))
+        blocks = Blocks.plan(rows, keys, order)
+        return cls(blocks.assign(rows), blocks)
 
     @classmethod
     def in_blocks(cls, rows: DataFrame, blocks: Blocks) -> "Timeline":
-        """Order ``rows`` within blocks that are already planned."""
-        return cls(blocks.assign(rows), blocks)
+        """Order ``rows`` within blocks that are already planned, computing them only once."""
+        return cls(materialize(blocks.assign(rows)) if blocks.any_split else blocks.assign(rows), blocks)
 
     @property
     def rows(self) -> DataFrame:
@@ -65,6 +73,13 @@ class Timeline:
     def with_columns(self, **columns: Column) -> "Timeline":
         return Timeline(self.placed.withColumns(columns), self.blocks)
 
+    def where(self, condition: Column) -> "Timeline":
+        return Timeline(self.placed.where(condition), self.blocks)
+
+    def join(self, context: DataFrame, how: str = "left") -> "Timeline":
+        """Add the columns of ``context``, which has one row per key, without another shuffle of the rows."""
+        return Timeline(self.blocks.join(self.placed, context, how), self.blocks)
+
     def preceding(self, **measures: Measure) -> "Timeline":
         """Add each measure over the key's rows before the current one."""
         return self._scan(measures, F.asc, F.max_by)
@@ -108,7 +123,7 @@ def as_of(
     event_order: Sequence[str],
     keys: Sequence[str],
     **values: Column,
-) -> DataFrame:
+) -> Timeline:
     """Give each row the ``values`` of its key's last event at or before the row's time, or nulls.
 
     Both orders are a time column followed by a column that breaks ties. Rows and events are sorted into one
@@ -124,8 +139,8 @@ def as_of(
         F.struct(*[value.alias(name) for name, value in values.items()]).alias("_event"),
     )
     line = Timeline.of(union_all([probes, marks]), keys, ["_time", "_is_row", "_tie", row_tie])
-    matched = line.preceding(_latest=nearest(F.col("_event"))).rows.where("_is_row")
-    return matched.select(*rows.columns, "_latest.*")
+    matched = line.preceding(_latest=nearest(F.col("_event"))).placed.where("_is_row")
+    return Timeline(matched.select(*rows.columns, "_latest.*", HOT_KEY, BLOCK), line.blocks)
 
 
 def exact_medians(rows: DataFrame, key: str, value: str) -> DataFrame:

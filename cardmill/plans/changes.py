@@ -1,48 +1,35 @@
-"""Jobs over the feed of direct inserts, updates and deletes: screening, auditing, merging and cascading."""
-
-from datetime import datetime
+"""Screening the feed of direct inserts, updates and deletes, and replaying it over a stored table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmill.functions.computed import full_name
 from cardmill.functions.predicates import is_operation
 from cardmill.model.declarations import Table
-from cardmill.model.defaults import RUN_AT
 from cardmill.model.feeds import ROW_CHANGES
 from cardmill.model.tables import (
     ACCOUNTS,
     ADDRESSES,
     ASSETS,
-    AUDIT_LOG,
     CARDS,
     CUSTOMERS,
     DESIGNS,
-    LIMIT_NAMES,
     LIMITS,
     STATUS_HISTORY,
     TEMPLATES,
-    TRANSACTIONS,
     WRITABLE_TABLES,
+    kept_by,
 )
 from cardmill.operators.relational import union_all
 from cardmill.plans.effects import Effects, publish, unhandled
-from cardmill.plans.outcomes import CHANGE_OUTCOMES, change_outcomes
-from cardmill.processing.audit import audit_entries, snapshot_diff
+from cardmill.plans.outcomes import CHANGE_OUTCOMES
 from cardmill.processing.deletion import apply_deletes, judge_deletes
-from cardmill.processing.limits import lapsed_limits, replay_limit_changes, restore_limits
-from cardmill.processing.merging import CHANGE_COLUMNS, carried_out, merge_rows, replay_changes, row_versions
+from cardmill.processing.limits import replay_limit_changes
+from cardmill.processing.merging import CHANGE_COLUMNS, replay_changes
 from cardmill.processing.payloads import accepted_changes, changes_to, inserted_rows, screen_changes, written_value
 from cardmill.session import materialize
 from cardmill.sources.dataset import Dataset, Folders
 
 REFUSED_CHANGES = "refused_changes"
-AUDIT_COLUMNS = (
-    "change_id", "log_id", "schema_name", "table_name", "operation", "record_id", "old_values", "new_values",
-    "old_status", "new_status", "changed_columns", "changed_by", "changed_at",
-)
-# The table whose rows keep a row of each table from being deleted.
-KEPT_BY = {CUSTOMERS: CARDS, CARDS: TRANSACTIONS, TEMPLATES: DESIGNS}
 
 
 def replay_table(source: Dataset, table: Table) -> DataFrame:
@@ -50,7 +37,7 @@ def replay_table(source: Dataset, table: Table) -> DataFrame:
     changes = unhandled(source, ROW_CHANGES, CHANGE_OUTCOMES)
     if table is LIMITS:
         return materialize(replay_limit_changes(changes, source[LIMITS], source[CARDS]))
-    in_use = source[KEPT_BY[table]] if table in KEPT_BY else None
+    in_use = source[user] if (user := kept_by(table)) else None
     return materialize(replay_changes(changes, source[table], table, in_use))
 
 
@@ -80,99 +67,12 @@ def insert_cards_with_defaults(spark: SparkSession, input_dir: Folders) -> DataF
     return rows.drop("activated_at", "last_used_at", "cancelled_at", "cancellation_reason")
 
 
-def _unlogged(source: Dataset, entries: DataFrame) -> DataFrame:
-    """The audit entries whose change is not in the log yet."""
-    if AUDIT_LOG.name not in source:
-        return entries
-    return entries.join(source[AUDIT_LOG].select("change_id").dropna(), "change_id", "left_anti")
-
-
-def _audit(spark: SparkSession, input_dir: Folders, output_dir: str | None, table: Table) -> DataFrame:
-    source = Dataset.open(spark, input_dir)
-    entries = _unlogged(source, audit_entries(carried_out(replay_table(source, table)), table))
-    published = publish(source, output_dir, Effects(added={AUDIT_LOG.name: entries}))
-    return published.added[AUDIT_LOG.name].select(*AUDIT_COLUMNS)
-
-
-def audit_cards(spark: SparkSession, input_dir: Folders, output_dir: str | None = None) -> DataFrame:
-    """Append to the audit log every direct write to a card, with the whole row before and after."""
-    return _audit(spark, input_dir, output_dir, CARDS)
-
-
-def audit_customers(spark: SparkSession, input_dir: Folders, output_dir: str | None = None) -> DataFrame:
-    """Append to the audit log every direct write to a customer, with the whole row before and after."""
-    return _audit(spark, input_dir, output_dir, CUSTOMERS)
-
-
-def audit_card_designs(spark: SparkSession, input_dir: Folders, output_dir: str | None = None) -> DataFrame:
-    """Append to the audit log every direct write to a card design, moderation decisions included."""
-    return _audit(spark, input_dir, output_dir, DESIGNS)
-
-
-def _merge_effects(table: Table, rows: DataFrame, replayed: DataFrame) -> Effects:
-    """A table's new ``rows``, with the outcome of each replayed change so that none is merged again."""
-    return Effects(replaced={table.name: rows}, added={CHANGE_OUTCOMES: change_outcomes(replayed)})
-
-
-def merge_customer_changes(spark: SparkSession, input_dir: Folders, output_dir: str | None = None) -> DataFrame:
-    """Merge inserts, partial updates and deletes into the customer registry, and give the new registry."""
-    source = Dataset.open(spark, input_dir)
-    replayed = replay_table(source, CUSTOMERS)
-    effects = _merge_effects(CUSTOMERS, merge_rows(source[CUSTOMERS], replayed, CUSTOMERS), replayed)
-    key, first_name, last_name, *others = CUSTOMERS.field_names
-    merged = publish(source, output_dir, effects).tables[CUSTOMERS]
-    return merged.select(key, first_name, last_name, full_name().alias("full_name"), *others)
-
-
-def customer_snapshot_diff(spark: SparkSession, input_dir: Folders, later_dir: str | None = None) -> DataFrame:
-    """Give the net changes from the stored customers to those in ``later_dir``, or else to the merged feed."""
-    source = Dataset.open(spark, input_dir)
-    if later_dir:
-        later = Dataset.open(spark, later_dir)[CUSTOMERS]
-    else:
-        later = merge_rows(source[CUSTOMERS], replay_table(source, CUSTOMERS), CUSTOMERS)
-    return snapshot_diff(source[CUSTOMERS], later, CUSTOMERS)
-
-
-def customer_versions(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Give each customer's identity-check state, status and score over time, for lookups at any past moment."""
-    source = Dataset.open(spark, input_dir)
-    tracked = ("kyc_status", "status", "credit_score")
-    return row_versions(source[CUSTOMERS], replay_table(source, CUSTOMERS), CUSTOMERS, tracked)
-
-
-def merge_limit_changes(spark: SparkSession, input_dir: Folders, output_dir: str | None = None) -> DataFrame:
-    """Merge limit overrides, refusing those that leave a card's limits inconsistent, and give the new limits."""
-    source = Dataset.open(spark, input_dir)
-    replayed = replay_table(source, LIMITS)
-    effects = _merge_effects(LIMITS, merge_rows(source[LIMITS], replayed, LIMITS), replayed)
-    counts = replayed.groupBy(F.col("record_id").alias("card_id")).agg(
-        F.count_if(F.col("refusal").isNull()).alias("applied_count"), F.count("refusal").alias("refused_count")
-    )
-    merged = publish(source, output_dir, effects).tables[LIMITS]
-    limits = merged.select("card_id", *LIMIT_NAMES, "set_by", "is_temporary", "temporary_until")
-    return limits.join(counts, "card_id", "left").fillna(0, ["applied_count", "refused_count"])
-
-
-def revert_temporary_limits(
-    spark: SparkSession, input_dir: Folders, output_dir: str | None = None, as_of: datetime = RUN_AT
-) -> DataFrame:
-    """Merge limit overrides, then return each card whose temporary limits have run out to its earlier ones."""
-    source = Dataset.open(spark, input_dir)
-    replayed = replay_table(source, LIMITS)
-    lapsed = materialize(lapsed_limits(source[LIMITS], replayed, as_of))
-    restored = restore_limits(merge_rows(source[LIMITS], replayed, LIMITS), lapsed, as_of)
-    publish(source, output_dir, _merge_effects(LIMITS, restored, replayed))
-    return lapsed
-
-
 def delete_with_cascade(spark: SparkSession, input_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Delete customers, cards and templates with their dependent rows, refusing those that others still need."""
     source = Dataset.open(spark, input_dir)
-    deletes = source[ROW_CHANGES].where(is_operation("DELETE"))
-    decisions = materialize(union_all(judge_deletes(source, table, changes_to(deletes, table)) for table in KEPT_BY))
-    remaining = {t.name: rows for parent in KEPT_BY for t, rows in apply_deletes(source, parent, decisions).items()}
-    publish(source, output_dir, Effects(replaced=remaining))
+    deletes, parents = source[ROW_CHANGES].where(is_operation("DELETE")), (CUSTOMERS, CARDS, TEMPLATES)
+    decisions = materialize(union_all(judge_deletes(source, table, changes_to(deletes, table)) for table in parents))
+    publish(source, output_dir, *[Effects(replaced=apply_deletes(source, parent, decisions)) for parent in parents])
     counted = {
         "addresses_deleted": ADDRESSES,
         "assets_deleted": ASSETS,

@@ -9,7 +9,7 @@ from cardmill.model.defaults import RUN_AT, SYSTEM_ACTOR
 from cardmill.model.feeds import ROW_CHANGES, SERVICE_REQUESTS
 from cardmill.model.tables import AUDIT_LOG, CARD_TYPES, CARDS, DESIGNS, TEMPLATES
 from cardmill.plans.effects import Effects, publish, unhandled
-from cardmill.plans.outcomes import SERVICE_OUTCOMES, service_outcomes
+from cardmill.plans.outcomes import CHANGE_OUTCOMES, SERVICE_OUTCOMES, change_outcomes, service_outcomes
 from cardmill.processing.designs import (
     assignment_audit,
     count_downloads,
@@ -19,7 +19,7 @@ from cardmill.processing.designs import (
     keep_one_current,
     retire_replaced,
 )
-from cardmill.processing.merging import edit_templates
+from cardmill.processing.merging import edit_templates, template_updates
 from cardmill.session import materialize
 from cardmill.sources.dataset import Dataset, Folders
 
@@ -90,8 +90,10 @@ def enforce_single_current_design(
 def update_templates(spark: SparkSession, input_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Apply the edits to design templates in the change feed, stamping each edited one with the time."""
     source = Dataset.open(spark, input_dir)
-    edited = materialize(edit_templates(source[TEMPLATES], source[ROW_CHANGES]))
-    publish(source, output_dir, Effects(replaced={TEMPLATES.name: edited}))
+    updates = materialize(template_updates(unhandled(source, ROW_CHANGES, CHANGE_OUTCOMES), source[TEMPLATES]))
+    edited = materialize(edit_templates(source[TEMPLATES], updates))
+    effects = Effects(replaced={TEMPLATES.name: edited}, added={CHANGE_OUTCOMES: change_outcomes(updates)})
+    publish(source, output_dir, effects)
     return edited.select(
         "template_id", "template_name", "display_name", "version", "category", "primary_color", "thumbnail_url",
         "is_active", "updated_at", "update_count",

@@ -23,8 +23,8 @@ def ledger_of_request_days(source: Dataset) -> DataFrame:
 def decide_payments(source: Dataset, cards: DataFrame, status_moves: DataFrame | None = None) -> DataFrame:
     """Decide the payment requests that no earlier run has handled."""
     requests = unhandled(source, PAYMENT_REQUESTS, PAYMENT_OUTCOMES)
-    profiles = card_profiles(cards, source[ACCOUNTS], source[LIMITS])
-    return materialize(authorize(requests, profiles, ledger_of_request_days(source), status_moves))
+    profiles = card_profiles(cards, source[ACCOUNTS], source[LIMITS], ledger_of_request_days(source))
+    return materialize(authorize(requests, profiles, status_moves))
 
 
 def payment_effects(source: Dataset, decisions: DataFrame) -> Effects:

@@ -1,4 +1,4 @@
-"""Keeping a stored monthly spend summary current without reading the transactions behind it again."""
+"""Keeping a stored monthly spend summary current without aggregating the transactions behind it again."""
 
 from datetime import datetime
 
@@ -16,47 +16,52 @@ SPEND_SUMMARY = "monthly_spend"
 FIRST_SUMMARY_AT = datetime(2023, 12, 4)
 
 
-def merge_arrivals(
-    arrivals: DataFrame, cards: DataFrame, card_types: DataFrame, summary_dir: str, delivery: str
-) -> DataFrame:
-    """Add one named delivery of transactions to the summary in ``summary_dir``, and give the whole summary.
+def _merged_until(summary: Dataset) -> datetime:
+    return datetime.fromisoformat(summary.notes["merged_until"])
+
+
+def merge_arrivals(arrivals: DataFrame, cards: DataFrame, card_types: DataFrame, summary_dir: str) -> Dataset:
+    """Add to the summary in ``summary_dir`` those transactions that arrived after all that it covers.
 
-    Only the months that the delivery touches are read and written. A delivery that was merged before changes
-    nothing. Each group notes the ``last_delivery`` that counted towards it and that one's ``added_count``.
+    So the same arrivals can be offered again without effect. Only the months that the new ones touch are read and
+    written. Each group notes the last merge that reached it, as ``merged_until``, and that one's ``added_count``.
     """
     stored = Dataset.open(arrivals.sparkSession, summary_dir)
-    deliveries = stored.notes.get("deliveries", [])
-    if delivery in deliveries:
-        return stored.read(SPEND_SUMMARY)
-    origin = {"last_delivery": F.lit(delivery), "added_count": F.col("transaction_count")}
-    merged, months = summarize_monthly_spend(arrivals, cards, card_types).withColumns(origin), None
-    if SPEND_SUMMARY in stored:
-        months = [month for (month,) in arrivals.select(month_of("authorized_at")).distinct().collect()]
-        merged = add_summaries(stored.read(SPEND_SUMMARY, months), merged)
+    exists = SPEND_SUMMARY in stored
+    if exists:
+        arrivals = arrivals.where(F.col("created_at") > instant(_merged_until(stored)))
+    newest, months = arrivals.agg(F.max("created_at"), F.collect_set(month_of("authorized_at"))).first()
+    if exists and not months:
+        return stored
+    newest = newest or datetime.min
+    origin = {"merged_until": instant(newest), "added_count": F.col("transaction_count")}
+    summary = summarize_monthly_spend(arrivals, cards, card_types).withColumns(origin)
+    if exists:
+        summary = add_summaries(stored.read(SPEND_SUMMARY, months), summary)
     publication = Publication(stored, summary_dir)
-    publication.replace_months(SPEND_SUMMARY, merged, "statement_month", months)
-    return publication.commit(deliveries=[*deliveries, delivery]).read(SPEND_SUMMARY)
+    publication.replace_months(SPEND_SUMMARY, summary, "statement_month", months)
+    return publication.commit(merged_until=newest.isoformat())
 
 
 def refresh_monthly_spend(
-    spark: SparkSession, input_dir: Folders, output_dir: str | None = None, arrived_since: datetime = FIRST_SUMMARY_AT
+    spark: SparkSession,
+    input_dir: Folders,
+    output_dir: str | None = None,
+    first_summary_at: datetime = FIRST_SUMMARY_AT,
 ) -> DataFrame:
-    """Merge the transactions that arrived since a given time into the stored summary, and say what each group got.
+    """Merge new and late transactions into the stored monthly spend summary, and say what each group last got.
 
-    The summary of the earlier arrivals is built first if ``output_dir`` holds none.
+    If ``output_dir`` holds no summary yet, one of the arrivals before ``first_summary_at`` is stored first.
     """
     source, summary_dir = Dataset.open(spark, input_dir), output_folder(spark, output_dir)
-    is_new = F.col("created_at") >= instant(arrived_since)
-
-    def merge(transactions: DataFrame, delivery: str) -> DataFrame:
-        return merge_arrivals(transactions, source[CARDS], source[CARD_TYPES], summary_dir, delivery)
-
+    ledger, cards, card_types = source[TRANSACTIONS], source[CARDS], source[CARD_TYPES]
     if SPEND_SUMMARY not in Dataset.open(spark, summary_dir):
-        merge(source[TRANSACTIONS].where(~is_new), f"before {arrived_since}")
-    delivery = f"since {arrived_since}"
-    added = F.when(F.col("last_delivery") == delivery, F.col("added_count")).otherwise(0)
+        merge_arrivals(ledger.where(F.col("created_at") < instant(first_summary_at)), cards, card_types, summary_dir)
+    summary = merge_arrivals(ledger, cards, card_types, summary_dir)
+    in_last_refresh = F.col("merged_until") == instant(max(_merged_until(summary), first_summary_at))
+    added = F.when(in_last_refresh, F.col("added_count")).otherwise(0)
     action = F.when(added == 0, "UNCHANGED").when(added == F.col("transaction_count"), "INSERTED").otherwise("UPDATED")
-    return merge(source[TRANSACTIONS].where(is_new), delivery).select(
+    return summary.read(SPEND_SUMMARY).select(
         *SUMMARY_KEYS, action.alias("merge_action"), added.alias("added_count"), "transaction_count", "total_amount",
         "avg_amount", "max_single_transaction", "first_transaction_at", "last_transaction_at",
     )

@@ -55,6 +55,12 @@ def audit_entries(writes: DataFrame, table: Table, actor: str = SYSTEM_ACTOR) ->
     return writes.select(*[value.alias(name) for name, value in entry.items()])
 
 
+def deletion_entries(deleted: DataFrame, table: Table) -> DataFrame:
+    """Audit entries for rows that go because their parent goes. Each row has the ``changed_at`` of that delete."""
+    image = row_image(table)
+    return audit_entries(deleted.withColumns({"before": image, "after": absent(image), "step": F.lit(1)}), table)
+
+
 def pair_rows(before: DataFrame, after: DataFrame, table: Table) -> DataFrame:
     """The key of every row that is in either frame, with its images ``before`` and ``after``."""
     old = before.select(table.key, row_image(table).alias("before"))

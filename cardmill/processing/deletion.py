@@ -1,39 +1,35 @@
 """Deleting parent rows as the foreign keys demand: some children go along, and others forbid the delete."""
 
-from collections.abc import Mapping
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmill.functions.predicates import has_outcome
 from cardmill.model.declarations import Table
-from cardmill.model.tables import ACCOUNTS, CARDS, TRANSACTIONS, dependents
-from cardmill.operators.relational import lookup, union_all
+from cardmill.model.tables import ACCOUNTS, CARDS, TRANSACTIONS, dependents, kept_by
+from cardmill.operators.relational import lookup
 
-Tables = Mapping[Table, DataFrame]
 
+class Tables(Protocol):
+    """Anything that gives the rows of a declared table, such as a dataset or a dictionary."""
 
-def _card_blockers(tables: Tables) -> DataFrame:
-    """Per card, the transactions that name it or the account that would go with it, each counted once."""
-    pairs = tables[TRANSACTIONS].groupBy("card_id", "account_id").count()
-    owners = tables[ACCOUNTS].select("account_id", F.col("card_id").alias("owner"))
-    named = F.explode(F.array_distinct(F.array("card_id", "owner"))).alias("card_id")
-    return lookup(pairs, owners, "account_id").select(named, "count")
+    def __getitem__(self, table: Table) -> DataFrame: ...
 
 
 def _blockers(tables: Tables, parent: Table) -> DataFrame:
     """The number of rows that forbid deleting each row of ``parent``, for those that have any."""
-    if parent is CARDS:
-        counts = [_card_blockers(tables)]
-    else:
-        counts = [tables[parent].select(parent.key, F.lit(0).alias("count")).where(F.lit(False))]
-        for child, link in dependents(parent):
-            if not link.cascades:
-                per_value = tables[child].groupBy(link.column).count()
-                if link.column != parent.key:
-                    per_value = per_value.join(tables[parent].select(parent.key, link.column), link.column)
-                counts.append(per_value.select(parent.key, "count"))
-    return union_all(counts).groupBy(parent.key).agg(F.sum("count").alias("blocking_rows"))
+    user = kept_by(parent)
+    if user is None:
+        return tables[parent].select(parent.key, F.lit(0).cast("bigint").alias("blocking_rows"))
+    if user is not TRANSACTIONS:
+        return tables[user].groupBy(parent.key).agg(F.count("*").alias("blocking_rows"))
+    # A transaction holds its account, and so also the card with which that account would go, and its own card.
+    pairs = tables[user].groupBy("card_id", "account_id").count()
+    owners = tables[ACCOUNTS].select("account_id", F.col("card_id").alias("owner"))
+    held = F.array_distinct(F.array("card_id", "owner")) if parent is CARDS else F.array("owner")
+    per_pair = lookup(pairs, owners, "account_id").select(F.explode(held).alias("card_id"), "count")
+    return per_pair.groupBy("card_id").agg(F.sum("count").alias("blocking_rows"))
 
 
 def judge_deletes(tables: Tables, parent: Table, keys: DataFrame) -> DataFrame:
@@ -69,9 +65,17 @@ def judge_deletes(tables: Tables, parent: Table, keys: DataFrame) -> DataFrame:
     )
 
 
-def apply_deletes(tables: Tables, parent: Table, decisions: DataFrame) -> dict[Table, DataFrame]:
-    """``parent`` and its cascading children without the rows that ``judge_deletes`` found DELETED."""
+def cascade(tables: Tables, parent: Table, deleted: DataFrame) -> dict[str, DataFrame]:
+    """The cascading children of ``parent``, by name, without the rows that belong to the ``deleted`` keys."""
+    return {
+        child.name: lookup(tables[child], deleted.select(parent.key), parent.key, "left_anti").select(*child.columns)
+        for child, link in dependents(parent)
+        if link.cascades
+    }
+
+
+def apply_deletes(tables: Tables, parent: Table, decisions: DataFrame) -> dict[str, DataFrame]:
+    """``parent`` and its cascading children, by name, without the rows that ``judge_deletes`` found DELETED."""
     deleted = decisions.where((F.col("table_name") == parent.name) & has_outcome("DELETED"))
     keys = deleted.select(F.col("record_id").cast(parent.fields[0].type).alias(parent.key))
-    affected = [parent, *[child for child, link in dependents(parent) if link.cascades]]
-    return {table: lookup(tables[table], keys, parent.key, "left_anti").select(*table.columns) for table in affected}
+    return {parent.name: tables[parent].join(keys, parent.key, "left_anti"), **cascade(tables, parent, keys)}

@@ -45,9 +45,6 @@ def _try_move(state: tuple, move: Move) -> tuple[tuple, tuple]:
     return ((move.new_status,) if is_applied else state), state
 
 
-STATUS_MACHINE = Machine(Move, "previous_status string", lambda move: (move.stored_status,), _try_move)
-
-
 def _block_refusals() -> list[Refusal]:
     block_type = F.when(F.col("request_kind") == "BLOCK", F.col("block_type"))
     return [
@@ -56,8 +53,21 @@ def _block_refusals() -> list[Refusal]:
     ]
 
 
-def move_events(requests: DataFrame, cards: DataFrame) -> DataFrame:
-    """Distinct STATUS and BLOCK requests, defaults filled, with the ``Move`` columns. Works on streams too."""
+def _move_events(requests: DataFrame) -> DataFrame:
+    fault = first_refusal(*_block_refusals(), invalid_argument(MOVE_ARGUMENTS))["error_reason"]
+    return requests.withColumn("is_sound", fault.isNull())
+
+
+STATUS_MACHINE = Machine(_move_events, Move, "previous_status string", lambda move: (move.stored_status,), _try_move)
+
+
+def stored_statuses(cards: DataFrame) -> DataFrame:
+    """The status from which each card's moves start."""
+    return cards.select("card_id", F.col("status").alias("stored_status"))
+
+
+def distinct_moves(requests: DataFrame) -> DataFrame:
+    """Each STATUS and BLOCK request once, with defaults filled and with the ``new_status`` that it asks for."""
     is_block = F.col("request_kind") == "BLOCK"
     blocked_as = first_match((F.col("block_type") == kind, status) for kind, status in BLOCK_STATUSES.items())
     arguments = {
@@ -66,10 +76,7 @@ def move_events(requests: DataFrame, cards: DataFrame) -> DataFrame:
         "channel": F.coalesce("channel", F.when(is_block, "APP").otherwise("API")),
     }
     moves = requests.where(F.col("request_kind").isin(*MOVE_KINDS)).select(*_REQUEST_COLUMNS)
-    distinct = moves.dropDuplicates(["request_id"]).withColumns(arguments)
-    fault = first_refusal(*_block_refusals(), invalid_argument(MOVE_ARGUMENTS))["error_reason"]
-    statuses = cards.select("card_id", F.col("status").alias("stored_status"))
-    return lookup(distinct.withColumn("is_sound", fault.isNull()), statuses, "card_id")
+    return moves.dropDuplicates(["request_id"]).withColumns(arguments)
 
 
 def move_decisions(folded: DataFrame) -> DataFrame:
@@ -89,7 +96,7 @@ def move_decisions(folded: DataFrame) -> DataFrame:
 def judge_moves(requests: DataFrame, cards: DataFrame) -> DataFrame:
     """Decide the STATUS and BLOCK requests as one sequence per card, ordered by (requested_at, request_id)."""
     blocks = Blocks.plan(requests.where(F.col("request_kind").isin(*MOVE_KINDS)), ["card_id"], REQUEST_ORDER)
-    return move_decisions(fold(move_events(requests, cards), blocks, STATUS_MACHINE))
+    return move_decisions(fold(distinct_moves(requests), stored_statuses(cards), blocks, STATUS_MACHINE))
 
 
 def judge_expiries(cards: DataFrame, as_of: datetime) -> DataFrame:

@@ -18,11 +18,11 @@ from cardmill.model.declarations import TIMESTAMP
 from cardmill.model.feeds import CHANGE_ORDER
 from cardmill.model.tables import LIMIT_NAMES, LIMITS
 from cardmill.operators.fold import Machine, fold
-from cardmill.operators.relational import lookup, union_all, update_rows
+from cardmill.operators.relational import union_all, update_rows
 from cardmill.operators.timeline import Timeline
 from cardmill.processing.audit import row_image
-from cardmill.processing.merging import carried_out, changes_with_stored_row, with_images
-from cardmill.processing.payloads import inserted_value, written_value
+from cardmill.processing.merging import carried_out, change_blocks, stored_images, with_images
+from cardmill.processing.payloads import accepted_changes, inserted_value, written_value
 
 # The limits that some rule compares. The fold's state holds these in cents, or is empty without a row.
 _COMPARED = tuple(name for name in LIMIT_NAMES if any(name in (rule.left, rule.right) for rule in LIMITS.ceilings))
@@ -61,23 +61,33 @@ def _same_overrides(opening: tuple, tried: tuple, reached: tuple) -> tuple:
     return tuple(now if before == after else after for now, before, after in zip(opening, tried, reached))
 
 
+def _override_events(changes: DataFrame) -> DataFrame:
+    fields = LIMITS.pick(*_COMPARED)
+    written = [F.when(is_operation("INSERT"), inserted_value(f)).otherwise(written_value(f)) for f in fields]
+    stored = [F.col("stored")[name] for name in _COMPARED]
+    return changes.withColumns({
+        "stored_cents": F.when(F.col("stored").isNotNull(), F.array(*map(cents, stored))),
+        "written_cents": F.array(*map(cents, written)),
+    })
+
+
 LIMITS_MACHINE = Machine(
-    Override, "refusal string", lambda change: tuple(change.stored_cents or ()), _try_override, _same_overrides
+    prepare=_override_events,
+    event=Override,
+    results="refusal string",
+    start=lambda change: tuple(change.stored_cents or ()),
+    step=_try_override,
+    estimate=_same_overrides,
 )
 
 
 def replay_limit_changes(changes: DataFrame, limits: DataFrame, cards: DataFrame) -> DataFrame:
     """As ``replay_changes``, for the limits table. The refusal of an inconsistent row names the rule it breaks."""
-    events, blocks = changes_with_stored_row(changes, limits, LIMITS)
-    fields = LIMITS.pick(*_COMPARED)
-    written = [F.when(is_operation("INSERT"), inserted_value(f)).otherwise(written_value(f)) for f in fields]
-    stored = [F.col("stored")[name] for name in _COMPARED]
     known_cards = cards.select(F.col("card_id").alias("record_id"), F.lit(True).alias("has_card"))
-    overrides = lookup(events, known_cards, "record_id").withColumns({
-        "stored_cents": F.when(F.col("stored").isNotNull(), F.array(*map(cents, stored))),
-        "written_cents": F.array(*map(cents, written)),
-    })
-    return with_images(Timeline.in_blocks(fold(overrides, blocks, LIMITS_MACHINE), blocks), LIMITS)
+    context = stored_images(limits, LIMITS).join(known_cards, "record_id", "full")
+    blocks = change_blocks(changes, LIMITS)
+    judged = fold(accepted_changes(changes, LIMITS), context, blocks, LIMITS_MACHINE)
+    return with_images(Timeline.in_blocks(judged, blocks), LIMITS)
 
 
 def lapsed_limits(limits: DataFrame, replayed: DataFrame, as_of: datetime) -> DataFrame:

@@ -4,7 +4,7 @@ No fold is needed. A record exists if the last insert or permitted delete before
 whether or not that one had any effect, and each column holds the last value written to it. Both are windows.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmill.functions.predicates import is_operation
@@ -21,11 +21,14 @@ from cardmill.processing.payloads import accepted_changes, changes_to, inserted_
 CHANGE_COLUMNS = [name for name in ROW_CHANGES.columns if name != "payload"]
 
 
-def changes_with_stored_row(changes: DataFrame, stored: DataFrame, table: Table) -> tuple[DataFrame, Blocks]:
-    """The accepted changes to ``table``, each with its record's ``stored`` image, and the blocks to replay them in."""
-    images = stored.select(F.col(table.key).alias("record_id"), row_image(table).alias("stored"))
-    blocks = Blocks.plan(changes_to(changes, table), ["record_id"], CHANGE_ORDER)
-    return lookup(accepted_changes(changes, table), images, "record_id"), blocks
+def stored_images(stored: DataFrame, table: Table) -> DataFrame:
+    """Each row of a table as the struct ``stored``, under its key as ``record_id``."""
+    return stored.select(F.col(table.key).alias("record_id"), row_image(table).alias("stored"))
+
+
+def change_blocks(changes: DataFrame, table: Table) -> Blocks:
+    """The blocks in which to replay the changes to ``table``."""
+    return Blocks.plan(changes_to(changes, table), ["record_id"], CHANGE_ORDER)
 
 
 def replay_changes(changes: DataFrame, stored: DataFrame, table: Table, in_use: DataFrame | None = None) -> DataFrame:
@@ -34,11 +37,11 @@ def replay_changes(changes: DataFrame, stored: DataFrame, table: Table, in_use:
     ``changes`` is the raw feed. An insert needs an absent record, and an update or delete a present one. A
     record whose key occurs in ``in_use``, a table with a column of the key's name, cannot be deleted.
     """
-    events, blocks = changes_with_stored_row(changes, stored, table)
-    is_protected = F.lit(False)
+    line = Timeline.in_blocks(accepted_changes(changes, table), change_blocks(changes, table))
+    line, is_protected = line.join(stored_images(stored, table)), F.lit(False)
     if in_use is not None:
         needed = in_use.select(F.col(table.key).alias("record_id"), F.lit(True).alias("is_needed")).distinct()
-        events, is_protected = lookup(events, needed, "record_id"), F.col("is_needed").isNotNull()
+        line, is_protected = line.join(needed), F.col("is_needed").isNotNull()
 
     leaves_row = F.when(is_operation("INSERT"), True).when(is_operation("DELETE") & ~is_protected, False)
     exists = F.coalesce("left_row", F.col("stored").isNotNull())
@@ -47,8 +50,7 @@ def replay_changes(changes: DataFrame, stored: DataFrame, table: Table, in_use:
         (~exists, "NOT_FOUND"),
         (is_operation("DELETE") & is_protected, "STILL_IN_USE"),
     ])
-    line = Timeline.in_blocks(events, blocks).preceding(left_row=nearest(leaves_row))
-    return with_images(line.with_columns(refusal=refusal), table)
+    return with_images(line.preceding(left_row=nearest(leaves_row)).with_columns(refusal=refusal), table)
 
 
 def with_images(line: Timeline, table: Table) -> DataFrame:
@@ -77,6 +79,13 @@ def carried_out(replayed: DataFrame) -> DataFrame:
     return replayed.where(F.col("refusal").isNull())
 
 
+def first_deletes(replayed: DataFrame, table: Table) -> DataFrame:
+    """The key of each record that was deleted, with the time, id and author of the first change to do so."""
+    deletes = carried_out(replayed).where(is_operation("DELETE"))
+    first = F.min(F.struct(*CHANGE_ORDER, "changed_by", "ip_address", "session_id")).alias("first")
+    return deletes.groupBy(F.col("record_id").alias(table.key)).agg(first).select(table.key, "first.*")
+
+
 def merge_rows(stored: DataFrame, replayed: DataFrame, table: Table) -> DataFrame:
     """The table after the replayed changes. A record keeps its nested rows unless it was deleted on the way."""
     finals = carried_out(replayed).groupBy(F.col("record_id").alias(table.key)).agg(
@@ -90,13 +99,20 @@ def merge_rows(stored: DataFrame, replayed: DataFrame, table: Table) -> DataFram
     return union_all([stored.join(finals, table.key, "left_anti"), written.select(*columns)]).select(*table.columns)
 
 
-def edit_templates(templates: DataFrame, changes: DataFrame) -> DataFrame:
-    """Every stored template after the accepted updates in the feed, with their number as ``update_count``.
+def template_updates(changes: DataFrame, templates: DataFrame) -> DataFrame:
+    """The accepted updates of templates in the feed, with a ``refusal`` for those of unknown templates."""
+    updates = accepted_changes(changes.where(is_operation("UPDATE")), TEMPLATES)
+    known = templates.select(F.col("template_id").alias("record_id"), F.lit(True).alias("is_known"))
+    refusal = F.when(F.col("is_known").isNull(), "NOT_FOUND")
+    return lookup(updates, known, "record_id").withColumn("refusal", refusal).drop("is_known")
+
+
+def edit_templates(templates: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every stored template after the ``template_updates``, with their number as ``update_count``.
 
     ``updated_at`` is stamped with the time of the last update, whatever its payload says. Updates cannot be
     refused for what came before them, so the last value written to each column is a plain aggregate.
     """
-    updates = accepted_changes(changes.where(is_operation("UPDATE")), TEMPLATES)
     position = F.struct(*CHANGE_ORDER)
     last_writes = [
         F.max_by(F.array(written_value(field)), F.when(is_written(field), position)).alias(f"new_{field.name}")
@@ -111,20 +127,16 @@ def edit_templates(templates: DataFrame, changes: DataFrame) -> DataFrame:
     return edited.select(*TEMPLATES.columns, F.zeroifnull("edits").alias("update_count"))
 
 
-def row_versions(stored: DataFrame, replayed: DataFrame, table: Table, tracked: tuple[str, ...]) -> DataFrame:
-    """The history of the ``tracked`` columns as a type-2 dimension, one row per version of each record.
+def row_versions(stored: DataFrame, replayed: DataFrame, table: Table) -> DataFrame:
+    """The history of a table, usually a narrowed one, as a type-2 dimension, one row per version of each record.
 
     A version starts with the stored row (``valid_from`` null), with an insert, or with an update that alters a
-    tracked value. It ends with the next version or a delete. Numbers run on after a delete and a new insert.
+    value. It ends with the next version or a delete. Numbers run on after a delete and a new insert.
     """
-
-    def values(image: str) -> Column:
-        return F.when(F.col(image).isNotNull(), F.struct(*[f"{image}.{name}" for name in tracked]))
-
-    turns = carried_out(replayed).where(~values("before").eqNullSafe(values("after")))
+    turns = carried_out(replayed).where(~F.equal_null("before", "after"))
     events = union_all([
-        stored.select(table.key, F.struct(*tracked).alias("version")),
-        turns.select(F.col("record_id").alias(table.key), values("after").alias("version"), *CHANGE_ORDER),
+        stored.select(table.key, row_image(table).alias("version")),
+        turns.select(F.col("record_id").alias(table.key), F.col("after").alias("version"), *CHANGE_ORDER),
     ])
     starts = F.col("version").isNotNull()
     line = (
@@ -135,7 +147,7 @@ def row_versions(stored: DataFrame, replayed: DataFrame, table: Table, tracked:
     return line.rows.where(starts).select(
         table.key,
         (F.col("earlier_versions") + 1).cast("int").alias("version_number"),
-        "version.*",
+        *[f"version.{field.name}" for field in table.value_fields],
         F.col("changed_at").alias("valid_from"),
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),

@@ -20,7 +20,6 @@ from cardmill.model.feeds import PAYMENT_ARGUMENTS, PAYMENT_REQUESTS, REQUEST_OR
 from cardmill.model.tables import ACCOUNTS, TRANSACTIONS
 from cardmill.operators.blocks import Blocks
 from cardmill.operators.fold import Machine, fold
-from cardmill.operators.relational import lookup
 from cardmill.operators.timeline import as_of
 from cardmill.processing.screening import guard_refusals
 
@@ -29,6 +28,8 @@ NO_MOVE, HOLD, POSTING = 0, 1, 2
 NOT_SPEND = -1
 NO_LIMIT = 2**62
 
+_BALANCES = ("credit_limit", "available_balance", "pending_amount")
+_ENFORCED_LIMITS = ("single_transaction_limit", "daily_purchase_limit", "online_transaction_limit")
 _BOOKED = tuple(f"booked_{kind.lower()}" for kind in codes.SPEND_TYPES)
 
 
@@ -95,33 +96,33 @@ def _same_moves(opening: tuple, tried: tuple, reached: tuple) -> tuple:
     return available, pending, reached[2], *(spent if same_day else reached[3:])
 
 
-ACCOUNT_MACHINE = Machine(Payment, "objection string, effective_micros bigint", _open_account, _settle, _same_moves)
+def card_profiles(cards: DataFrame, accounts: DataFrame, limits: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each card's status, opening balances and three enforced limits, and its ``booked`` spend by day.
 
-
-def card_profiles(cards: DataFrame, accounts: DataFrame, limits: DataFrame) -> DataFrame:
-    """Each card's status with its opening balances and the three limits that are enforced."""
-    balances = accounts.select("card_id", "account_id", "credit_limit", "available_balance", "pending_amount")
-    enforced = limits.select("card_id", "single_transaction_limit", "daily_purchase_limit", "online_transaction_limit")
-    statuses = cards.select("card_id", F.col("status").alias("card_status"))
-    return statuses.join(balances, "card_id", "left").join(enforced, "card_id", "left")
-
-
-def booked_spend(ledger: DataFrame) -> DataFrame:
-    """The cents that already count against each card's daily limit, one column per spend type."""
+    ``ledger`` needs to cover only the days of the requests to be decided.
+    """
     sums = [cents(total_where(has_type(kind))).alias(name) for kind, name in zip(codes.SPEND_TYPES, _BOOKED)]
-    counted = ledger.where(is_spend() & has_status(*codes.COUNTED_STATUSES))
-    return counted.groupBy("card_id", day_of("authorized_at").alias("spend_date")).agg(*sums)
+    booked = (
+        ledger.where(is_spend() & has_status(*codes.COUNTED_STATUSES))
+        .groupBy("card_id", day_of("authorized_at").alias("day"))
+        .agg(F.struct(*sums).alias("spend"))
+        .groupBy("card_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("day", "spend"))).alias("booked"))
+    )
+    balances = accounts.select("card_id", "account_id", *_BALANCES)
+    enforced = limits.select("card_id", *_ENFORCED_LIMITS)
+    statuses = cards.select("card_id", F.col("status").alias("stored_status"))
+    return statuses.join(balances, "card_id", "left").join(enforced, "card_id", "left").join(booked, "card_id", "left")
 
 
-def with_card_state(requests: DataFrame, profiles: DataFrame, booked: DataFrame) -> DataFrame:
-    """Each distinct request, defaults filled, with its card's profile and booked spend. Works on streams too."""
-    distinct = requests.dropDuplicates(["request_id"]).withColumns(argument_defaults(PAYMENT_ARGUMENTS))
-    dated = distinct.withColumn("spend_date", day_of("requested_at"))
-    return lookup(lookup(dated, profiles, "card_id"), booked, ["card_id", "spend_date"])
+def distinct_payments(requests: DataFrame) -> DataFrame:
+    """Each request once, with defaults filled. ``moved_to`` can be set to override its card's stored status."""
+    filled = argument_defaults(PAYMENT_ARGUMENTS) | {"moved_to": F.lit(None).cast("string")}
+    return requests.dropDuplicates(["request_id"]).withColumns(filled)
 
 
-def payment_events(requests: DataFrame) -> DataFrame:
-    """Decide what needs no history, and give the rest as ``Payment`` columns. Takes ``with_card_state``."""
+def _payment_events(requests: DataFrame) -> DataFrame:
+    """Given each request with its card's profile, decide what needs no history and add the ``Payment`` columns."""
     amount, wants_hold = F.col("amount"), has_status("AUTHORIZED")
     decline = first_match([
         (wants_hold & (F.col("card_status") != "ACTIVE"), "CARD_NOT_ACTIVE"),
@@ -144,10 +145,20 @@ def payment_events(requests: DataFrame) -> DataFrame:
         "credit_limit_cents": F.zeroifnull(cents(F.col("credit_limit"))),
         "opening_available": F.zeroifnull(cents(F.col("available_balance"))),
         "opening_pending": F.zeroifnull(cents(F.col("pending_amount"))),
-        **{name: F.zeroifnull(name) for name in _BOOKED},
+        **{name: F.zeroifnull(F.col("booked")[day_of("requested_at")][name]) for name in _BOOKED},
     }
-    judged = requests.withColumn("decline", decline).withColumns(rejection).withColumns(payment)
-    return judged.select(*PAYMENT_REQUESTS.columns, "card_status", "account_id", "decline", *rejection, *payment)
+    return (
+        requests.withColumn("card_status", F.coalesce("moved_to", "stored_status"))
+        .withColumn("decline", decline)
+        .withColumns(rejection)
+        .withColumns(payment)
+        .drop("moved_to", "stored_status", "booked", *_BALANCES, *_ENFORCED_LIMITS)
+    )
+
+
+ACCOUNT_MACHINE = Machine(
+    _payment_events, Payment, "objection string, effective_micros bigint", _open_account, _settle, _same_moves
+)
 
 
 def payment_decisions(folded: DataFrame) -> DataFrame:
@@ -169,20 +180,17 @@ def payment_decisions(folded: DataFrame) -> DataFrame:
     )
 
 
-def authorize(
-    requests: DataFrame, profiles: DataFrame, ledger: DataFrame, status_moves: DataFrame | None = None
-) -> DataFrame:
+def authorize(requests: DataFrame, profiles: DataFrame, status_moves: DataFrame | None = None) -> DataFrame:
     """Decide every distinct payment request, per card in the order of (requested_at, request_id).
 
-    ``profiles`` is from ``card_profiles``, and ``ledger`` needs to cover only the days of the requests. Given the
-    applied ``status_moves`` of the same period, each request sees the status that its card had at the time.
+    ``profiles`` is from ``card_profiles``. Given the applied ``status_moves`` of the same period, each request
+    sees the status that its card had at the time.
     """
-    known = with_card_state(requests, profiles, booked_spend(ledger))
+    rows = distinct_payments(requests)
     if status_moves is not None:
-        timed = as_of(known, REQUEST_ORDER, status_moves, REQUEST_ORDER, ["card_id"], moved_to=F.col("new_status"))
-        known = timed.withColumn("card_status", F.coalesce("moved_to", "card_status"))
-    blocks = Blocks.plan(requests, ["card_id"], REQUEST_ORDER)
-    return payment_decisions(fold(payment_events(known), blocks, ACCOUNT_MACHINE))
+        untimed, status = rows.drop("moved_to"), F.col("new_status")
+        rows = as_of(untimed, REQUEST_ORDER, status_moves, REQUEST_ORDER, ["card_id"], moved_to=status).rows
+    return payment_decisions(fold(rows, profiles, Blocks.plan(requests, ["card_id"], REQUEST_ORDER), ACCOUNT_MACHINE))
 
 
 def ledger_rows(decisions: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ def find_control_breaches(transactions: DataFrame, cards: DataFrame, history: Da
         "contactless_off": F.col("is_contactless") & ~F.col("card.is_contactless"),
         "international_off": F.col("is_international") & ~F.col("card.is_international"),
     }
-    flagged = lookup(timed, settings, "card_id", "inner").withColumns(flags).where(" OR ".join(flags))
+    flagged = timed.join(settings, "inner").rows.withColumns(flags).where(" OR ".join(flags))
     return flagged.select("transaction_id", "card_id", "authorized_at", "amount", "status_then", *flags)
 
 

@@ -21,17 +21,26 @@ LEAST_BLOCKED_CARDS = 3
 
 
 def find_bursts(transactions: DataFrame) -> DataFrame:
-    """The longest runs of spend attempts on one card with no pause above ``BURST_GAP``, if they are long enough."""
-    at = F.col("authorized_at")
-    continues = at - F.col("previous_at") <= BURST_GAP
-    own_start = F.when(~continues.eqNullSafe(True), at)
-    attempts = (
+    """The longest runs of spend attempts on one card with no pause above ``BURST_GAP``, if they are long enough.
+
+    Most attempts stand alone, so only those that closely follow another are kept after the first pass. The one
+    among them that opens a burst brings its predecessor back.
+    """
+    attempt, previous = F.struct(*LEDGER_ORDER, "status", "merchant_id", "amount"), F.col("previous")
+    followers = (
         Timeline.of(transactions.where(is_spend()), ["card_id"], LEDGER_ORDER)
-        .preceding(previous_at=nearest(at))
-        .preceding(last_start=nearest(own_start))
+        .preceding(previous=nearest(attempt))
+        .where(F.col("authorized_at") - previous["authorized_at"] <= BURST_GAP)
+        .preceding(last_follower=nearest(F.col("transaction_id")))
+    )
+    first = F.when(~previous["transaction_id"].eqNullSafe(F.col("last_follower")), previous)
+    attempts = followers.preceding(last_start=nearest(first["authorized_at"])).rows.select(
+        "card_id",
+        F.coalesce(first["authorized_at"], "last_start").alias("burst_start"),
+        F.inline(F.array_compact(F.array(first, attempt))),
     )
-    bursts = attempts.rows.groupBy("card_id", F.coalesce(own_start, "last_start").alias("burst_start")).agg(
-        F.max(at).alias("burst_end"),
+    bursts = attempts.groupBy("card_id", "burst_start").agg(
+        F.max("authorized_at").alias("burst_end"),
         F.count("*").alias("attempt_count"),
         F.count_if(has_status("DECLINED")).alias("declined_count"),
         F.count_distinct("merchant_id").alias("merchant_count"),

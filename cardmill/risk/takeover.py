@@ -18,6 +18,7 @@ from cardmill.processing.merging import carried_out
 from cardmill.session import materialize
 from cardmill.sources.dataset import Dataset, Folders
 
+CONTACT_COLUMNS = ("email", "phone")
 WATCH_PERIOD = timedelta(hours=48)
 
 
@@ -28,7 +29,7 @@ def contact_changes(replayed: DataFrame) -> DataFrame:
         F.col("record_id").alias("customer_id"),
         "changed_at",
         F.coalesce("changed_by", F.lit(SYSTEM_ACTOR)).alias("changed_by"),
-        *[(~F.equal_null(f"before.{name}", f"after.{name}")).alias(f"{name}_changed") for name in ("email", "phone")],
+        *[(~F.equal_null(f"before.{name}", f"after.{name}")).alias(f"{name}_changed") for name in CONTACT_COLUMNS],
     )
     return updates.where("email_changed OR phone_changed")
 
@@ -80,4 +81,5 @@ def find_follow_ups(changes: DataFrame, cards: DataFrame, requests: DataFrame) -
 def takeover_signals(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Flag changes of a customer's email or phone that are quickly followed by online spending."""
     tables = Dataset.open(spark, input_dir)
-    return find_follow_ups(contact_changes(replay_table(tables, CUSTOMERS)), tables[CARDS], tables[PAYMENT_REQUESTS])
+    changes = contact_changes(replay_table(tables, CUSTOMERS.narrowed(*CONTACT_COLUMNS)))
+    return find_follow_ups(changes, tables[CARDS], tables[PAYMENT_REQUESTS])

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from cardmill.model.declarations import Table
 from cardmill.model.feeds import FEEDS
 from cardmill.model.tables import AUDIT_LOG, STORED_TABLES
+from cardmill.session import JOIN_SETTINGS, fill_settings
 from cardmill.sources.files import Folder
 
 # One folder, or several of which the later ones override tables of the earlier ones.
@@ -64,7 +65,11 @@ class Dataset:
 
     @classmethod
     def open(cls, spark: SparkSession, folders: Folders) -> "Dataset":
-        """The tables now in ``folders``. A folder that does not exist yet has none."""
+        """The tables now in ``folders``. A folder that does not exist yet has none.
+
+        Every job starts here, so this is also where the session gets any ``JOIN_SETTINGS`` that it lacks.
+        """
+        fill_settings(spark, JOIN_SETTINGS)
         listings, notes = {}, {}
         for path in [folders] if isinstance(folders, (str, PathLike)) else folders:
             folder = Folder(spark, path)

@@ -10,10 +10,10 @@ from cardmill.functions.predicates import is_operation
 from cardmill.functions.rules import default_value, first_match
 from cardmill.model.declarations import Table
 from cardmill.model.feeds import CHANGE_ORDER, ROW_CHANGES
-from cardmill.model.tables import AUDIT_LOG, AUDITED_TABLES
+from cardmill.model.tables import AUDIT_LOG, AUDITED_TABLES, kept_by
 from cardmill.operators.fold import Machine
 from cardmill.operators.relational import union_all
-from cardmill.plans.changes import AUDIT_COLUMNS, KEPT_BY
+from cardmill.plans.audit import AUDIT_COLUMNS
 from cardmill.plans.effects import append_rows
 from cardmill.processing.audit import audit_entries
 from cardmill.processing.payloads import accepted_changes, changes_to, written_value
@@ -49,11 +49,6 @@ def _apply_write(state: tuple, write: Write) -> tuple[tuple, tuple]:
     return (new_row,), (row, new_row)
 
 
-ROW_MACHINE = Machine(
-    Write, "old_row map<string,string>, new_row map<string,string>", lambda write: (write.stored,), _apply_write
-)
-
-
 def _text_map(values: dict[str, Column]) -> Column:
     return F.create_map(*[part for name, value in values.items() for part in (F.lit(name), value.cast("string"))])
 
@@ -64,15 +59,28 @@ def stored_records(tables: Dataset) -> DataFrame:
     for table in AUDITED_TABLES:
         image = _text_map({field.name: F.col(field.name) for field in table.value_fields})
         rows = tables[table].select(table.key, image.alias("stored"))
-        if table in KEPT_BY:
-            needed = tables[KEPT_BY[table]].select(table.key, F.lit(True).alias("is_needed")).distinct()
+        if user := kept_by(table):
+            needed = tables[user].select(table.key, F.lit(True).alias("is_needed")).distinct()
             rows = rows.join(needed, table.key, "full")
         records.append(rows.withColumnRenamed(table.key, "record_id").withColumn("table_name", F.lit(table.name)))
     return union_all(records)
 
 
-def _defaults(table: Table) -> Column:
-    return _text_map({f.name: default_value(f, F.col("changed_at")) for f in table.fields if f.default is not None})
+def _with_defaults(changes: DataFrame) -> DataFrame:
+    def defaults(table: Table) -> Column:
+        return _text_map({f.name: default_value(f, F.col("changed_at")) for f in table.fields if f.default is not None})
+
+    of_own_table = first_match((F.col("table_name") == table.name, defaults(table)) for table in AUDITED_TABLES)
+    return changes.withColumn("defaults", F.when(is_operation("INSERT"), of_own_table))
+
+
+ROW_MACHINE = Machine(
+    prepare=_with_defaults,
+    event=Write,
+    results="old_row map<string,string>, new_row map<string,string>",
+    start=lambda write: (write.stored,),
+    step=_apply_write,
+)
 
 
 def _typed_image(table: Table, row: str) -> Column:
@@ -85,9 +93,8 @@ def audit_writer(changes: DataFrame, records: DataFrame, output_dir: str) -> Dat
 
     ``records`` is from ``stored_records``. Rows are kept as maps of text, so one operator serves all three tables.
     """
-    defaults = first_match((F.col("table_name") == table.name, _defaults(table)) for table in AUDITED_TABLES)
-    writes = accepted_changes(changes, *AUDITED_TABLES).withColumn("defaults", F.when(is_operation("INSERT"), defaults))
-    folded = fold_stream(writes.join(materialize(records), _RECORD, "left"), _RECORD, CHANGE_ORDER, ROW_MACHINE)
+    writes = accepted_changes(changes, *AUDITED_TABLES)
+    folded = fold_stream(writes, materialize(records), _RECORD, CHANGE_ORDER, ROW_MACHINE)
     images = {t: {"before": _typed_image(t, "old_row"), "after": _typed_image(t, "new_row")} for t in AUDITED_TABLES}
 
     def write(publication: Publication, batch: DataFrame) -> None:

@@ -33,16 +33,14 @@ MATCHING_LATENESS = "45 days"
 UNCLEARED_BEFORE = RUN_AT - CLEARING_PERIOD - timedelta(days=1)
 
 
-def authorization_writer(
-    requests: DataFrame, profiles: DataFrame, ledger: DataFrame, output_dir: str
-) -> DataStreamWriter:
+def authorization_writer(requests: DataFrame, profiles: DataFrame, output_dir: str) -> DataStreamWriter:
     """Decide payment requests as ``authorize`` does, and publish their outcomes and ledger rows.
 
-    Each card's balances and daily spend live in the state store, opened from ``profiles`` and ``ledger``. A
+    Each card's balances and daily spend live in the state store, opened from its ``card_profiles``. A
     request that arrives after a later one of its card is decided and booked at that later time.
     """
-    known = payments.with_card_state(requests, materialize(profiles), materialize(payments.booked_spend(ledger)))
-    folded = fold_stream(payments.payment_events(known), ["card_id"], REQUEST_ORDER, payments.ACCOUNT_MACHINE)
+    rows = payments.distinct_payments(requests)
+    folded = fold_stream(rows, materialize(profiles), ["card_id"], REQUEST_ORDER, payments.ACCOUNT_MACHINE)
 
     def write(publication: Publication, batch: DataFrame) -> None:
         decisions = materialize(batch)
@@ -57,11 +55,11 @@ def stream_authorizations(
 ) -> DataFrame:
     """Authorize payment requests as they arrive, carrying balances and daily spend across restarts."""
     source = Dataset.open(spark, input_dir)
-    profiles = payments.card_profiles(source[CARDS], source[ACCOUNTS], source[LIMITS])
     ledger = source[TRANSACTIONS] if inbox else ledger_of_request_days(source)
+    profiles = payments.card_profiles(source[CARDS], source[ACCOUNTS], source[LIMITS], ledger)
 
     def writer(requests: DataFrame, folder: str) -> DataStreamWriter:
-        return authorization_writer(requests, profiles, ledger, folder)
+        return authorization_writer(requests, profiles, folder)
 
     published = run_stream(writer, source, PAYMENT_REQUESTS, REQUEST_ORDER, output_dir, inbox)
     return published.read(PAYMENT_OUTCOMES).select(*OUTCOME_COLUMNS)
@@ -69,9 +67,9 @@ def stream_authorizations(
 
 def lifecycle_writer(requests: DataFrame, cards: DataFrame, output_dir: str) -> DataStreamWriter:
     """Decide STATUS and BLOCK requests as ``judge_moves`` does, and publish a history row per applied move."""
-    events = lifecycle.move_events(requests, cards).where(F.col("stored_status").isNotNull())
-    decisions = lifecycle.move_decisions(fold_stream(events, ["card_id"], REQUEST_ORDER, lifecycle.STATUS_MACHINE))
-    moves = lifecycle.history_rows(decisions).select("request_id", *HISTORY_COLUMNS)
+    rows, statuses = lifecycle.distinct_moves(requests).dropna(subset="card_id"), lifecycle.stored_statuses(cards)
+    folded = fold_stream(rows, statuses, ["card_id"], REQUEST_ORDER, lifecycle.STATUS_MACHINE)
+    moves = lifecycle.history_rows(lifecycle.move_decisions(folded)).select("request_id", *HISTORY_COLUMNS)
     return publishing(moves, output_dir, lambda publication, batch: publication.append(STATUS_MOVES, batch))
 
 

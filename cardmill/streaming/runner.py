@@ -2,15 +2,14 @@
 
 import math
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cardmill.model.declarations import Table
-from cardmill.session import output_folder
+from cardmill.session import fill_settings, output_folder
 from cardmill.sources.dataset import Dataset
 from cardmill.sources.files import Folder
 from cardmill.sources.publication import Publication
@@ -63,22 +62,15 @@ def publishing(
     return writer.option("checkpointLocation", f"{output_dir}/_progress")
 
 
-@contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
-    unset = [name for name in STATE_STORE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_STORE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Process all input that has arrived so far, then stop."""
-    with _state_store_defaults(spark):
+    # A query copies the settings when it starts, so the session's other streams need not be affected.
+    borrowed = fill_settings(spark, STATE_STORE_SETTINGS)
+    try:
         query = writer.trigger(availableNow=True).start()
+    finally:
+        for name in borrowed:
+            spark.conf.unset(name)
     query.awaitTermination()
 
 

@@ -15,15 +15,17 @@ from cardmill.operators.fold import Machine
 from cardmill.operators.relational import evaluate_once
 
 
-def fold_stream(events: DataFrame, keys: Sequence[str], order: Sequence[str], machine: Machine) -> DataFrame:
-    """Add the machine's results to every event of a stream. State never expires, and no event is dropped.
+def fold_stream(
+    rows: DataFrame, context: DataFrame, keys: Sequence[str], order: Sequence[str], machine: Machine
+) -> DataFrame:
+    """As ``fold``, for a stream of rows and a static ``context``. State never expires, and no row is dropped.
 
     A key's events are put in ``order`` within each micro-batch, in memory, so the source must limit the size of
     micro-batches. Spark converts every column of every group to pandas separately; an event therefore travels as
     one JSON column, which is several times faster for the usual groups of a few rows.
     """
-    added = StructType.fromDDL(machine.results)
-    names = added.names
+    events, added = machine.prepare(rows.join(context, list(keys), "left")), StructType.fromDDL(machine.results)
+    machine, names = machine.for_tasks(), added.names
 
     def advance(_: tuple, chunks: Iterator[pd.DataFrame], saved: GroupState) -> Iterator[pd.DataFrame]:
         position = itemgetter(*order)

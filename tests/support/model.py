@@ -80,7 +80,8 @@ class Issuer:
         self.spent = defaultdict(Decimal)
         for entry in tables["card_transactions"]:
             if entry["status"] in ("AUTHORIZED", "POSTED"):
-                self.spent[entry["card_id"], entry["transaction_type"], entry["authorized_at"].date()] += entry["amount"]
+                day = (entry["card_id"], entry["transaction_type"], entry["authorized_at"].date())
+                self.spent[day] += entry["amount"]
 
     def status_of(self, card_id: str | None) -> str | None:
         return self.cards.get(card_id, {}).get("status")

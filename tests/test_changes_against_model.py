@@ -5,8 +5,8 @@ from datetime import datetime
 
 import pytest
 
-from cardmill.model.tables import AUDITED_TABLES, CARDS, CUSTOMERS, DESIGNS, LIMITS, STORED_TABLES, TEMPLATES
-from cardmill.plans import changes
+from cardmill.model.tables import AUDIT_LOG, AUDITED_TABLES, CARDS, CUSTOMERS, DESIGNS, LIMITS, STORED_TABLES, TEMPLATES
+from cardmill.plans import audit, changes, merges
 from cardmill.plans.designs import enforce_single_current_design, update_templates
 from cardmill.quality.incoming import check_required_values, check_unique_keys, check_widths
 from cardmill.risk.takeover import takeover_signals
@@ -85,7 +85,7 @@ def test_card_inserts_take_defaults(spark, export):
 
 @pytest.mark.parametrize(
     ("job", "table"),
-    [(changes.audit_cards, CARDS), (changes.audit_customers, CUSTOMERS), (changes.audit_card_designs, DESIGNS)],
+    [(audit.audit_cards, CARDS), (audit.audit_customers, CUSTOMERS), (audit.audit_card_designs, DESIGNS)],
 )
 def test_audit_log(spark, export, job, table):
     entries = with_typed_images(job(spark, export.folder), table)
@@ -111,10 +111,42 @@ def test_merged_customers_keep_their_addresses_unless_deleted(spark, export, tmp
         | {"addresses": stored[key]["addresses"] if key in stored and key not in deleted else None}
         for key, row in model.replay(export.tables, CUSTOMERS)[0].items()
     ]
-    assert_same_rows(changes.merge_customer_changes(spark, export.folder, tmp_path), expected)
+    assert_same_rows(merges.merge_customer_changes(spark, export.folder, tmp_path), expected)
     assert_same_rows(Dataset.open(spark, tmp_path)[CUSTOMERS], expected)
 
 
+def test_merged_cards_take_their_dependents_along(spark, export, tmp_path):
+    applied = applied_changes(export.tables, CARDS)
+    deleted = {change["record_id"] for change in applied if not change["after"]}
+    merged = merges.merge_card_changes(spark, export.folder, tmp_path)
+    assert_same_rows(merged, model.replay(export.tables, CARDS)[0].values())
+
+    published = Dataset.open(spark, tmp_path)
+    for name in ("card_accounts", "card_limits", "card_status_history", "card_designs"):
+        assert_same_rows(published.read(name), [row for row in export.tables[name] if row["card_id"] not in deleted])
+    lost = [{"before": row, "after": None} for row in export.tables["card_designs"] if row["card_id"] in deleted]
+    logged = published[AUDIT_LOG].where("table_name = 'card_designs'").select("old_values", "new_values")
+    assert_same_rows(with_typed_images(logged, DESIGNS), lost)
+    assert lost and published[AUDIT_LOG].count() == len(applied) + len(lost)
+
+
+def test_merged_designs_leave_the_one_last_written_as_current(spark, export, tmp_path):
+    rows, applied = model.replay(export.tables, DESIGNS)[0], applied_changes(export.tables, DESIGNS)
+    promoted = {
+        change["record_id"]: number
+        for number, change in enumerate(applied)
+        if change["after"] and change["after"]["is_current"]
+        if change["operation"] == "INSERT" or "is_current" in change["values"]
+    }
+    current = [row for row in rows.values() if row["is_current"]]
+    current.sort(key=lambda row: (promoted.get(row["design_id"], -1), row["assigned_at"], row["design_id"]))
+    winners = {row["card_id"]: row for row in current}
+    expected = rows | {row["design_id"]: row | {"is_current": False, "replaced_at": RUN_AT} for row in current}
+    expected |= {row["design_id"]: row | {"replaced_at": None} for row in winners.values()}
+    assert_same_rows(merges.merge_design_changes(spark, export.folder, tmp_path), expected.values())
+    assert Dataset.open(spark, tmp_path)[AUDIT_LOG].count() == len(applied) + sum(expected[k] != rows[k] for k in rows)
+
+
 def test_snapshot_diff(spark, export):
     earlier = model.replay(export.tables | {"row_changes": []}, CUSTOMERS)[0]
     later = model.replay(export.tables, CUSTOMERS)[0]
@@ -129,7 +161,7 @@ def test_snapshot_diff(spark, export):
         for key in earlier | later
         if earlier.get(key) != later.get(key)
     ]
-    assert_same_rows(with_typed_images(changes.customer_snapshot_diff(spark, export.folder), CUSTOMERS), expected)
+    assert_same_rows(with_typed_images(audit.customer_snapshot_diff(spark, export.folder), CUSTOMERS), expected)
 
 
 def test_customer_versions(spark, export):
@@ -148,14 +180,16 @@ def test_customer_versions(spark, export):
                 span = {"version_number": len(own) + 1, "valid_from": at, "valid_to": None, "is_current": True}
                 own.append(tracked(after) | span)
     expected = [version for own in versions.values() for version in own]
-    assert_same_rows(changes.customer_versions(spark, export.folder), expected)
+    assert_same_rows(audit.customer_versions(spark, export.folder), expected)
 
 
 def test_merged_limits(spark, export):
     rows, log = model.replay(export.tables, LIMITS)
     counts = Counter((change["record_id"], change["is_applied"]) for change in log)
-    expected = [r | {"applied_count": counts[key, True], "refused_count": counts[key, False]} for key, r in rows.items()]
-    assert_same_rows(changes.merge_limit_changes(spark, export.folder), expected)
+    expected = [
+        row | {"applied_count": counts[key, True], "refused_count": counts[key, False]} for key, row in rows.items()
+    ]
+    assert_same_rows(merges.merge_limit_changes(spark, export.folder), expected)
 
 
 def test_temporary_limits_revert(spark, export, tmp_path):
@@ -168,7 +202,7 @@ def test_temporary_limits_revert(spark, export, tmp_path):
         if own and own[-1]["is_temporary"] and (own[-1]["temporary_until"] or datetime.max) <= RUN_AT:
             permanent = [state | {"restored_from": "PREVIOUS"} for state in own if not state["is_temporary"]]
             expected.append([defaults, *permanent][-1] | {"card_id": card_id, "expired_at": own[-1]["temporary_until"]})
-    assert_same_rows(changes.revert_temporary_limits(spark, export.folder, tmp_path), expected)
+    assert_same_rows(merges.revert_temporary_limits(spark, export.folder, tmp_path), expected)
 
     written = model.by_key(records(Dataset.open(spark, tmp_path)[LIMITS]))
     assert written.keys() == {card_id for card_id, own in states.items() if own}
