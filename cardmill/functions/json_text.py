@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _LOSSLESS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "true"}
@@ -34,8 +33,3 @@ def is_listed(values: Column, value: Column) -> Column:
 def row_to_json(row: Column) -> Column:
     """A struct as a JSON object without its null fields, timestamps to the microsecond."""
     return F.to_json(row, _LOSSLESS)
-
-
-def row_from_json(text: Column, schema: StructType | str) -> Column:
-    """The inverse of ``row_to_json``."""
-    return F.from_json(text, schema, _LOSSLESS)

@@ -1,6 +1,6 @@
 """Calendar arithmetic on zoneless timestamps. Nothing here depends on the session's time zone."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from cardmill.model.declarations import TIMESTAMP
 
 MICROS_PER_HOUR = 3_600_000_000
-MICROS_PER_DAY = 24 * MICROS_PER_HOUR
-
-_EPOCH = datetime(1970, 1, 1)
 
 
 def instant(value: datetime) -> Column:
@@ -33,11 +30,6 @@ def micros_between(start: Column, end: Column) -> Column:
     return ((end - start).cast("decimal(18,6)") * 1_000_000).cast("bigint")
 
 
-def epoch_micros(column: str) -> Column:
-    """A timestamp as microseconds since 1970."""
-    return micros_between(instant(_EPOCH), F.col(column))
-
-
-def from_epoch_micros(column: str) -> Column:
-    """The inverse of ``epoch_micros``."""
-    return instant(_EPOCH) + F.col(column) * F.lit(timedelta(microseconds=1))
+def in_utc(column: str) -> Column:
+    """A zoneless UTC timestamp as the zoned kind, which watermarks require."""
+    return F.timestamp_micros(micros_between(instant(datetime(1970, 1, 1)), F.col(column)))

@@ -52,16 +52,13 @@ class Machine:
     step: Callable[[State, tuple], tuple[State, tuple]]
     estimate: Callable[[State, State, State], State] = _unchanged
 
-    def for_tasks(self) -> "Machine":
-        """The machine without ``prepare``, which builds the plan and need not be sent to executors."""
-        return replace(self, prepare=None)
-
 
 def fold(rows: DataFrame, context: DataFrame, blocks: Blocks, machine: Machine) -> DataFrame:
     """Join each row to its key's ``context``, prepare it, and add the machine's results in the order of ``blocks``."""
     gathered = blocks.join(blocks.assign(rows).repartition(*blocks.grouping), context)
     ordered = machine.prepare(gathered).sortWithinPartitions(*blocks.grouping, *blocks.order)
-    machine, openings = machine.for_tasks(), {}
+    # ``prepare`` only builds the plan, so it need not travel to the executors.
+    machine, openings = replace(machine, prepare=None), {}
     if blocks.any_split:
         ordered = materialize(ordered)
         hot = ordered.where(F.col(HOT_KEY).isNotNull()).select(HOT_KEY, BLOCK, *machine.event._fields)

@@ -27,6 +27,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def newest(versions: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """Each key's row with the greatest ``version``."""
+    return versions.groupBy(*keys).agg(F.max_by(F.struct("*"), version).alias("row")).select("row.*")
+
+
 def commonest(rows: DataFrame, key: str, value: str) -> DataFrame:
     """Each key's most frequent non-null ``value``, the least among equals. A key with only nulls has no row."""
     counts = rows.where(F.col(value).isNotNull()).groupBy(key, value).count()

@@ -8,10 +8,10 @@ from cardmill.model.feeds import SERVICE_REQUESTS
 from cardmill.model.tables import CARDS
 from cardmill.operators.relational import union_all
 from cardmill.plans.designs import assignment_effects, decide_assignments
-from cardmill.plans.effects import Effects, publish, unhandled
+from cardmill.plans.effects import Effects, publish
 from cardmill.plans.issuance import decide_issues, issuance_effects
 from cardmill.plans.lifecycle import move_effects
-from cardmill.plans.outcomes import PAYMENT_OUTCOMES, SERVICE_OUTCOMES, service_outcomes
+from cardmill.plans.outcomes import PAYMENT_OUTCOMES, SERVICE_OUTCOMES, service_outcomes, unhandled
 from cardmill.plans.payments import decide_payments, payment_effects
 from cardmill.processing.lifecycle import MOVE_KINDS, applied_moves, judge_moves, move_cards
 from cardmill.session import materialize, side_by_side
@@ -38,7 +38,7 @@ def run_request_batch(
     card issued in the same run, because its id is not known before.
     """
     source = Dataset.open(spark, input_dir)
-    requests = unhandled(source, SERVICE_REQUESTS, SERVICE_OUTCOMES)
+    requests = unhandled(source, SERVICE_REQUESTS)
     moves = materialize(judge_moves(requests, source[CARDS]))
     cards = materialize(move_cards(source[CARDS], moves).select("card_id", "card_type_id", "status"))
     stages = side_by_side(spark, [
@@ -67,7 +67,7 @@ def replay_card_events(
     """
     source = Dataset.open(spark, input_dir)
     cards = source[CARDS]
-    moves = materialize(judge_moves(unhandled(source, SERVICE_REQUESTS, SERVICE_OUTCOMES), cards))
+    moves = materialize(judge_moves(unhandled(source, SERVICE_REQUESTS), cards))
     payments = decide_payments(source, cards, applied_moves(moves))
     outcomes = Effects(added={SERVICE_OUTCOMES: service_outcomes(moves)})
     publish(source, output_dir, move_effects(cards, moves, actor), payment_effects(source, payments), outcomes)

@@ -20,11 +20,11 @@ from cardmill.model.tables import (
     kept_by,
 )
 from cardmill.operators.relational import union_all
-from cardmill.plans.effects import Effects, publish, unhandled
-from cardmill.plans.outcomes import CHANGE_OUTCOMES
+from cardmill.plans.effects import Effects, publish
+from cardmill.plans.outcomes import unhandled
 from cardmill.processing.deletion import apply_deletes, judge_deletes
 from cardmill.processing.limits import replay_limit_changes
-from cardmill.processing.merging import CHANGE_COLUMNS, replay_changes
+from cardmill.processing.merging import CHANGE_COLUMNS, replay_changes, stored_images
 from cardmill.processing.payloads import accepted_changes, changes_to, inserted_rows, screen_changes, written_value
 from cardmill.session import materialize
 from cardmill.sources.dataset import Dataset, Folders
@@ -34,11 +34,11 @@ REFUSED_CHANGES = "refused_changes"
 
 def replay_table(source: Dataset, table: Table) -> DataFrame:
     """Replay over one stored table the changes that no earlier run has merged into it."""
-    changes = unhandled(source, ROW_CHANGES, CHANGE_OUTCOMES)
+    changes = unhandled(source, ROW_CHANGES)
     if table is LIMITS:
         return materialize(replay_limit_changes(changes, source[LIMITS], source[CARDS]))
     in_use = source[user] if (user := kept_by(table)) else None
-    return materialize(replay_changes(changes, source[table], table, in_use))
+    return materialize(replay_changes(changes, stored_images(source[table], table), table, in_use))
 
 
 def screen_row_changes(spark: SparkSession, input_dir: Folders, output_dir: str | None = None) -> DataFrame:

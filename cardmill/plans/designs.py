@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cardmill.model.defaults import RUN_AT, SYSTEM_ACTOR
 from cardmill.model.feeds import ROW_CHANGES, SERVICE_REQUESTS
 from cardmill.model.tables import AUDIT_LOG, CARD_TYPES, CARDS, DESIGNS, TEMPLATES
-from cardmill.plans.effects import Effects, publish, unhandled
-from cardmill.plans.outcomes import CHANGE_OUTCOMES, SERVICE_OUTCOMES, change_outcomes, service_outcomes
+from cardmill.plans.effects import Effects, publish
+from cardmill.plans.outcomes import CHANGE_OUTCOMES, SERVICE_OUTCOMES, change_outcomes, service_outcomes, unhandled
 from cardmill.processing.designs import (
     assignment_audit,
     count_downloads,
@@ -43,7 +43,7 @@ def assignment_effects(source: Dataset, decisions: DataFrame, actor: str) -> Eff
 
 def _assign(spark: SparkSession, input_dir: Folders, output_dir: str | None, actor: str) -> Effects:
     source = Dataset.open(spark, input_dir)
-    decisions = decide_assignments(source, unhandled(source, SERVICE_REQUESTS, SERVICE_OUTCOMES), source[CARDS])
+    decisions = decide_assignments(source, unhandled(source, SERVICE_REQUESTS), source[CARDS])
     effects = assignment_effects(source, decisions, actor)
     publish(source, output_dir, effects)
     return effects
@@ -90,7 +90,7 @@ def enforce_single_current_design(
 def update_templates(spark: SparkSession, input_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Apply the edits to design templates in the change feed, stamping each edited one with the time."""
     source = Dataset.open(spark, input_dir)
-    updates = materialize(template_updates(unhandled(source, ROW_CHANGES, CHANGE_OUTCOMES), source[TEMPLATES]))
+    updates = materialize(template_updates(unhandled(source, ROW_CHANGES), source[TEMPLATES]))
     edited = materialize(edit_templates(source[TEMPLATES], updates))
     effects = Effects(replaced={TEMPLATES.name: edited}, added={CHANGE_OUTCOMES: change_outcomes(updates)})
     publish(source, output_dir, effects)

@@ -8,10 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmill.model.declarations import Table
 from cardmill.model.tables import AUDIT_LOG, STATUS_HISTORY
 from cardmill.operators.numbering import number_rows
-from cardmill.operators.relational import lookup, union_all
+from cardmill.operators.relational import union_all
 from cardmill.session import side_by_side
 from cardmill.sources.dataset import DECLARED, Dataset
 from cardmill.sources.publication import Publication
@@ -41,6 +40,12 @@ class Published(NamedTuple):
 def publish(source: Dataset, output_dir: str | None, *effects: Effects) -> Published:
     """Write ``source`` with ``effects`` applied to ``output_dir``, all tables at once or not at all."""
     publication = Publication(source, output_dir)
+    added = stage(publication, *effects)
+    return Published(publication.commit(), added)
+
+
+def stage(publication: Publication, *effects: Effects) -> dict[str, DataFrame]:
+    """Write the tables of ``effects`` side by side without committing them, and give the rows added to each."""
     replaced = {name: rows for effect in effects for name, rows in effect.replaced.items()}
     names = list(dict.fromkeys([*replaced, *[name for effect in effects for name in effect.added]]))
 
@@ -48,13 +53,13 @@ def publish(source: Dataset, output_dir: str | None, *effects: Effects) -> Publi
         if name in replaced:
             publication.replace(name, _declared_columns(name, replaced[name]))
         additions = [effect.added[name] for effect in effects if name in effect.added]
-        return append_rows(publication, name, union_all(additions)) if additions else None
+        return _append(publication, name, union_all(additions)) if additions else None
 
-    written = side_by_side(source.spark, [partial(write, name) for name in names])
-    return Published(publication.commit(), {n: rows for n, rows in zip(names, written) if rows is not None})
+    written = side_by_side(publication.base.spark, [partial(write, name) for name in names])
+    return {name: rows for name, rows in zip(names, written) if rows is not None}
 
 
-def append_rows(publication: Publication, name: str, rows: DataFrame) -> DataFrame:
+def _append(publication: Publication, name: str, rows: DataFrame) -> DataFrame:
     """Append ``rows`` to a table and return them. Rows for a log first take its next ids."""
     if name not in LOG_ORDERS:
         return publication.append(name, _declared_columns(name, rows))
@@ -68,13 +73,3 @@ def append_rows(publication: Publication, name: str, rows: DataFrame) -> DataFra
 
 def _declared_columns(name: str, rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*DECLARED[name].columns) if name in DECLARED else rows
-
-
-def unhandled(source: Dataset, feed: Table, outcomes: str) -> DataFrame:
-    """The rows of a feed, except redeliveries of events that have a row in the ``outcomes`` of earlier runs."""
-    events = source[feed]
-    if outcomes not in source:
-        return events
-    first, last = events.agg(F.min(feed.key), F.max(feed.key)).first()
-    handled = source.read(outcomes).select(feed.key).where(F.col(feed.key).between(F.lit(first), F.lit(last)))
-    return lookup(events, handled, feed.key, "left_anti")

@@ -17,8 +17,8 @@ from cardmill.model.tables import (
     STATUS_HISTORY,
     TEMPLATES,
 )
-from cardmill.plans.effects import Effects, Published, publish, unhandled
-from cardmill.plans.outcomes import SERVICE_OUTCOMES, service_outcomes
+from cardmill.plans.effects import Effects, Published, publish
+from cardmill.plans.outcomes import SERVICE_OUTCOMES, service_outcomes, unhandled
 from cardmill.processing.issuance import issuance_audit, issued_records, judge_issue_requests
 from cardmill.session import materialize
 from cardmill.sources.dataset import Dataset, Folders
@@ -47,7 +47,7 @@ def issuance_effects(decisions: DataFrame, actor: str) -> Effects:
 
 def _run(spark: SparkSession, input_dir: Folders, output_dir: str | None, actor: str) -> tuple[DataFrame, Published]:
     source = Dataset.open(spark, input_dir)
-    decisions = decide_issues(source, unhandled(source, SERVICE_REQUESTS, SERVICE_OUTCOMES))
+    decisions = decide_issues(source, unhandled(source, SERVICE_REQUESTS))
     return decisions, publish(source, output_dir, issuance_effects(decisions, actor))
 
 

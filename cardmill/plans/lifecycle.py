@@ -9,8 +9,8 @@ from cardmill.functions.predicates import has_outcome
 from cardmill.model.defaults import RUN_AT, SYSTEM_ACTOR
 from cardmill.model.feeds import SERVICE_REQUESTS
 from cardmill.model.tables import AUDIT_LOG, CARDS, STATUS_HISTORY
-from cardmill.plans.effects import Effects, Published, publish, unhandled
-from cardmill.plans.outcomes import SERVICE_OUTCOMES, service_outcomes
+from cardmill.plans.effects import Effects, Published, publish
+from cardmill.plans.outcomes import SERVICE_OUTCOMES, service_outcomes, unhandled
 from cardmill.processing.lifecycle import (
     MOVE_KINDS,
     history_rows,
@@ -40,7 +40,7 @@ def _run(
     spark: SparkSession, input_dir: Folders, output_dir: str | None, actor: str, *kinds: str
 ) -> tuple[Effects, Published]:
     source = Dataset.open(spark, input_dir)
-    requests = unhandled(source, SERVICE_REQUESTS, SERVICE_OUTCOMES).where(F.col("request_kind").isin(*kinds))
+    requests = unhandled(source, SERVICE_REQUESTS).where(F.col("request_kind").isin(*kinds))
     decisions = materialize(judge_moves(requests, source[CARDS]))
     effects = move_effects(source[CARDS], decisions, actor)
     return effects, publish(source, output_dir, effects, Effects(added={SERVICE_OUTCOMES: service_outcomes(decisions)}))

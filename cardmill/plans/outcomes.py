@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from cardmill.functions.json_text import row_to_json
 from cardmill.functions.predicates import has_outcome
 from cardmill.model.declarations import Table
-from cardmill.model.feeds import PAYMENT_REQUESTS, SERVICE_REQUESTS
+from cardmill.model.feeds import PAYMENT_REQUESTS, ROW_CHANGES, SERVICE_REQUESTS
+from cardmill.operators.relational import lookup
+from cardmill.sources.dataset import Dataset
 
 PAYMENT_OUTCOMES = "payment_outcomes"
 SERVICE_OUTCOMES = "service_outcomes"
 CHANGE_OUTCOMES = "change_outcomes"
+OUTCOMES_OF = {PAYMENT_REQUESTS: PAYMENT_OUTCOMES, SERVICE_REQUESTS: SERVICE_OUTCOMES, ROW_CHANGES: CHANGE_OUTCOMES}
 
 # Columns that only some kinds of service request have.
 _SERVICE_DETAILS = {
@@ -24,6 +27,17 @@ _SERVICE_DETAILS = {
 }
 
 
+def unhandled(tables: Dataset, feed: Table, events: DataFrame | None = None) -> DataFrame:
+    """The rows of a feed, or the given ``events`` of it, except those that already have an outcome in ``tables``."""
+    events = tables[feed] if events is None else events
+    if OUTCOMES_OF[feed] not in tables:
+        return events
+    # Ids grow with time, so their range lets the scan skip most files of earlier runs.
+    first, last = events.agg(F.min(feed.key), F.max(feed.key)).first()
+    handled = tables.read(OUTCOMES_OF[feed]).select(feed.key).where(F.col(feed.key).between(F.lit(first), F.lit(last)))
+    return lookup(events, handled, feed.key, "left_anti")
+
+
 def _with_rejected_request(decisions: DataFrame, feed: Table) -> DataFrame:
     """Keep a rejected request whole, as JSON. An accepted one lives on in the rows that it created."""
     request = F.struct(*[name for name in feed.columns if name in decisions.columns])

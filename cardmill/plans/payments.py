@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cardmill.functions.times import day_of
 from cardmill.model.feeds import PAYMENT_REQUESTS
 from cardmill.model.tables import ACCOUNTS, CARDS, LIMITS, TRANSACTIONS
-from cardmill.plans.effects import Effects, publish, unhandled
-from cardmill.plans.outcomes import PAYMENT_OUTCOMES, payment_outcomes
+from cardmill.plans.effects import Effects, publish
+from cardmill.plans.outcomes import PAYMENT_OUTCOMES, payment_outcomes, unhandled
 from cardmill.processing.payments import authorize, card_profiles, ledger_rows, move_balances
 from cardmill.session import materialize
 from cardmill.sources.dataset import Dataset, Folders
@@ -22,7 +22,7 @@ def ledger_of_request_days(source: Dataset) -> DataFrame:
 
 def decide_payments(source: Dataset, cards: DataFrame, status_moves: DataFrame | None = None) -> DataFrame:
     """Decide the payment requests that no earlier run has handled."""
-    requests = unhandled(source, PAYMENT_REQUESTS, PAYMENT_OUTCOMES)
+    requests = unhandled(source, PAYMENT_REQUESTS)
     profiles = card_profiles(cards, source[ACCOUNTS], source[LIMITS], ledger_of_request_days(source))
     return materialize(authorize(requests, profiles, status_moves))
 

@@ -61,12 +61,7 @@ def _move_events(requests: DataFrame) -> DataFrame:
 STATUS_MACHINE = Machine(_move_events, Move, "previous_status string", lambda move: (move.stored_status,), _try_move)
 
 
-def stored_statuses(cards: DataFrame) -> DataFrame:
-    """The status from which each card's moves start."""
-    return cards.select("card_id", F.col("status").alias("stored_status"))
-
-
-def distinct_moves(requests: DataFrame) -> DataFrame:
+def _distinct_moves(requests: DataFrame) -> DataFrame:
     """Each STATUS and BLOCK request once, with defaults filled and with the ``new_status`` that it asks for."""
     is_block = F.col("request_kind") == "BLOCK"
     blocked_as = first_match((F.col("block_type") == kind, status) for kind, status in BLOCK_STATUSES.items())
@@ -79,7 +74,7 @@ def distinct_moves(requests: DataFrame) -> DataFrame:
     return moves.dropDuplicates(["request_id"]).withColumns(arguments)
 
 
-def move_decisions(folded: DataFrame) -> DataFrame:
+def _move_decisions(folded: DataFrame) -> DataFrame:
     """Turn the results of ``STATUS_MACHINE`` into APPLIED, NO_CHANGE or REJECTED with the reason."""
     previous, new = F.col("previous_status"), F.col("new_status")
     changes = ~previous.eqNullSafe(new)
@@ -96,7 +91,8 @@ def move_decisions(folded: DataFrame) -> DataFrame:
 def judge_moves(requests: DataFrame, cards: DataFrame) -> DataFrame:
     """Decide the STATUS and BLOCK requests as one sequence per card, ordered by (requested_at, request_id)."""
     blocks = Blocks.plan(requests.where(F.col("request_kind").isin(*MOVE_KINDS)), ["card_id"], REQUEST_ORDER)
-    return move_decisions(fold(distinct_moves(requests), stored_statuses(cards), blocks, STATUS_MACHINE))
+    statuses = cards.select("card_id", F.col("status").alias("stored_status"))
+    return _move_decisions(fold(_distinct_moves(requests), statuses, blocks, STATUS_MACHINE))
 
 
 def judge_expiries(cards: DataFrame, as_of: datetime) -> DataFrame:

@@ -31,14 +31,15 @@ def change_blocks(changes: DataFrame, table: Table) -> Blocks:
     return Blocks.plan(changes_to(changes, table), ["record_id"], CHANGE_ORDER)
 
 
-def replay_changes(changes: DataFrame, stored: DataFrame, table: Table, in_use: DataFrame | None = None) -> DataFrame:
+def replay_changes(changes: DataFrame, images: DataFrame, table: Table, in_use: DataFrame | None = None) -> DataFrame:
     """Each accepted change to ``table`` with its ``refusal``, or else its row images ``before`` and ``after``.
 
-    ``changes`` is the raw feed. An insert needs an absent record, and an update or delete a present one. A
-    record whose key occurs in ``in_use``, a table with a column of the key's name, cannot be deleted.
+    ``changes`` is the raw feed and ``images`` are the ``stored_images`` to start from. An insert needs an absent
+    record, and an update or delete a present one. A record whose key occurs in ``in_use``, a table with a column
+    of the key's name, cannot be deleted.
     """
     line = Timeline.in_blocks(accepted_changes(changes, table), change_blocks(changes, table))
-    line, is_protected = line.join(stored_images(stored, table)), F.lit(False)
+    line, is_protected = line.join(images), F.lit(False)
     if in_use is not None:
         needed = in_use.select(F.col(table.key).alias("record_id"), F.lit(True).alias("is_needed")).distinct()
         line, is_protected = line.join(needed), F.col("is_needed").isNotNull()

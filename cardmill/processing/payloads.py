@@ -129,7 +129,7 @@ def _omissions(cells: Column) -> Column:
 
 
 def screen_changes(changes: DataFrame) -> DataFrame:
-    """Judge each distinct change alone. Works on streams too. Three columns are added:
+    """Judge each distinct change alone. Three columns are added:
 
     - ``written`` maps each declared column that the payload names to its value as text. An explicit null is a
       null value, and an omitted column is no entry. Names for the key or for no column are ignored.

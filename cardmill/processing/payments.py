@@ -7,15 +7,16 @@ account's own rules depend on the requests before it, and those run as a fold pe
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmill.functions.amounts import as_total, cents, total_where
 from cardmill.functions.keys import new_key
 from cardmill.functions.predicates import has_outcome, has_status, has_type, is_spend
 from cardmill.functions.rules import Refusal, argument_defaults, first_match, first_refusal, invalid_argument, new_row
-from cardmill.functions.times import MICROS_PER_DAY, day_of, epoch_micros, from_epoch_micros
+from cardmill.functions.times import day_of
 from cardmill.model import codes
+from cardmill.model.declarations import TIMESTAMP
 from cardmill.model.feeds import PAYMENT_ARGUMENTS, PAYMENT_REQUESTS, REQUEST_ORDER
 from cardmill.model.tables import ACCOUNTS, TRANSACTIONS
 from cardmill.operators.blocks import Blocks
@@ -30,38 +31,35 @@ NO_LIMIT = 2**62
 
 _BALANCES = ("credit_limit", "available_balance", "pending_amount")
 _ENFORCED_LIMITS = ("single_transaction_limit", "daily_purchase_limit", "online_transaction_limit")
-_BOOKED = tuple(f"booked_{kind.lower()}" for kind in codes.SPEND_TYPES)
 
 
 class Payment(NamedTuple):
-    """What the fold knows about a request. Money is in cents, and ``spend_kind`` indexes ``SPEND_TYPES``.
-
-    The last three fields are what the stored ledger holds for the card on the day of the request.
-    """
+    """What the fold knows about a request. Money is in cents, and ``spend_kind`` indexes ``SPEND_TYPES``."""
 
     move: int
     amount_cents: int
     spend_kind: int
-    at_micros: int
+    day_number: int
     over_online_limit: bool
     daily_limit_cents: int
     credit_limit_cents: int
     opening_available: int
     opening_pending: int
-    booked_purchase: int
-    booked_cash_withdrawal: int
-    booked_cash_advance: int
+    booked_cents: int
+
+
+# An account's state is (available, pending, day, *what the fold has added to that day's spend of each type).
+_NOTHING_SPENT = (0,) * len(codes.SPEND_TYPES)
 
 
-# An account's state is (available, pending, latest time seen, *that day's spend per type).
 def _open_account(payment: Payment) -> tuple:
-    return payment.opening_available, payment.opening_pending, payment.at_micros, *payment[-len(_BOOKED):]
+    return payment.opening_available, payment.opening_pending, payment.day_number, *_NOTHING_SPENT
 
 
 def _objection(payment: Payment, available: int, pending: int, spent: list[int]) -> str | None:
     amount = payment.amount_cents
     if payment.move == HOLD and payment.spend_kind != NOT_SPEND:
-        if spent[payment.spend_kind] + amount > payment.daily_limit_cents:
+        if payment.booked_cents + spent[payment.spend_kind] + amount > payment.daily_limit_cents:
             return "EXCEEDS_DAILY_LIMIT"
         if payment.over_online_limit:
             return "EXCEEDS_ONLINE_LIMIT"
@@ -74,11 +72,9 @@ def _objection(payment: Payment, available: int, pending: int, spent: list[int])
 
 
 def _settle(state: tuple, payment: Payment) -> tuple[tuple, tuple]:
-    """Apply one request. One that comes out of order, as it can in a stream, counts at the latest time seen."""
-    available, pending, clock, *spent = state
-    if payment.at_micros // MICROS_PER_DAY > clock // MICROS_PER_DAY:
-        spent = list(payment[-len(_BOOKED):])
-    clock = max(clock, payment.at_micros)
+    available, pending, day, *spent = state
+    if payment.day_number != day:
+        spent = list(_NOTHING_SPENT)
     objection = _objection(payment, available, pending, spent) if payment.move != NO_MOVE else None
     if payment.move != NO_MOVE and objection is None:
         available -= payment.amount_cents
@@ -86,36 +82,48 @@ def _settle(state: tuple, payment: Payment) -> tuple[tuple, tuple]:
             pending += payment.amount_cents
         if payment.spend_kind != NOT_SPEND:
             spent[payment.spend_kind] += payment.amount_cents
-    return (available, pending, clock, *spent), (objection, clock)
+    return (available, pending, payment.day_number, *spent), (objection,)
 
 
 def _same_moves(opening: tuple, tried: tuple, reached: tuple) -> tuple:
     """Where a block of requests closes if it moves the same amounts as when it was tried."""
-    available, pending, _, *spent = (now + after - before for now, before, after in zip(opening, tried, reached))
-    same_day = len({state[2] // MICROS_PER_DAY for state in (opening, tried, reached)}) == 1
-    return available, pending, reached[2], *(spent if same_day else reached[3:])
+    available, pending, *_ = (now + after - before for now, before, after in zip(opening, tried, reached))
+    _, _, last_day, *spent = reached
+
+    def spent_before(state: tuple) -> tuple:
+        _, _, day, *amounts = state
+        return amounts if day == last_day else _NOTHING_SPENT
+
+    shifted = (now + after - before for now, before, after in zip(spent_before(opening), spent_before(tried), spent))
+    return available, pending, last_day, *shifted
+
+
+def _spend_slot(time: str) -> Column:
+    return F.struct(day_of(time).alias("day"), "transaction_type").alias("slot")
+
+
+def _by_slot(amount: str) -> Column:
+    """A card's daily totals gathered into a map, which has at most one entry per calendar day and type."""
+    return F.map_from_entries(F.collect_list(F.struct("slot", amount)))
 
 
 def card_profiles(cards: DataFrame, accounts: DataFrame, limits: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Each card's status, opening balances and three enforced limits, and its ``booked`` spend by day.
+    """Each card's status, opening balances and three enforced limits, and its ``booked`` spend by day and type.
 
-    ``ledger`` needs to cover only the days of the requests to be decided.
+    ``ledger`` needs to cover only the days of the requests to be decided. ``latest_at`` is the time before which
+    no further request may be booked; only ``advance_profiles`` sets it.
     """
-    sums = [cents(total_where(has_type(kind))).alias(name) for kind, name in zip(codes.SPEND_TYPES, _BOOKED)]
-    booked = (
-        ledger.where(is_spend() & has_status(*codes.COUNTED_STATUSES))
-        .groupBy("card_id", day_of("authorized_at").alias("day"))
-        .agg(F.struct(*sums).alias("spend"))
-        .groupBy("card_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("day", "spend"))).alias("booked"))
-    )
+    counted = ledger.where(is_spend() & has_status(*codes.COUNTED_STATUSES))
+    daily = counted.groupBy("card_id", _spend_slot("authorized_at")).agg(F.sum("amount").alias("spend"))
+    booked = daily.groupBy("card_id").agg(_by_slot("spend").alias("booked"))
     balances = accounts.select("card_id", "account_id", *_BALANCES)
     enforced = limits.select("card_id", *_ENFORCED_LIMITS)
-    statuses = cards.select("card_id", F.col("status").alias("stored_status"))
+    no_request_yet = F.lit(None).cast(TIMESTAMP).alias("latest_at")
+    statuses = cards.select("card_id", F.col("status").alias("stored_status"), no_request_yet)
     return statuses.join(balances, "card_id", "left").join(enforced, "card_id", "left").join(booked, "card_id", "left")
 
 
-def distinct_payments(requests: DataFrame) -> DataFrame:
+def _distinct_payments(requests: DataFrame) -> DataFrame:
     """Each request once, with defaults filled. ``moved_to`` can be set to override its card's stored status."""
     filled = argument_defaults(PAYMENT_ARGUMENTS) | {"moved_to": F.lit(None).cast("string")}
     return requests.dropDuplicates(["request_id"]).withColumns(filled)
@@ -139,29 +147,34 @@ def _payment_events(requests: DataFrame) -> DataFrame:
         "move": F.when(is_open & wants_hold, HOLD).when(is_open & has_status("POSTED"), POSTING).otherwise(NO_MOVE),
         "amount_cents": F.zeroifnull(cents(amount)),
         "spend_kind": first_match((has_type(kind), i) for i, kind in enumerate(codes.SPEND_TYPES)).otherwise(NOT_SPEND),
-        "at_micros": epoch_micros("requested_at"),
+        "day_number": F.unix_date(day_of("effective_at")),
         "over_online_limit": F.col("is_online") & (amount > F.col("online_transaction_limit")).eqNullSafe(True),
         "daily_limit_cents": F.coalesce(cents(F.col("daily_purchase_limit")), F.lit(NO_LIMIT)),
         "credit_limit_cents": F.zeroifnull(cents(F.col("credit_limit"))),
         "opening_available": F.zeroifnull(cents(F.col("available_balance"))),
         "opening_pending": F.zeroifnull(cents(F.col("pending_amount"))),
-        **{name: F.zeroifnull(F.col("booked")[day_of("requested_at")][name]) for name in _BOOKED},
+        "booked_cents": F.zeroifnull(cents(F.try_element_at("booked", _spend_slot("effective_at")))),
     }
     return (
         requests.withColumn("card_status", F.coalesce("moved_to", "stored_status"))
-        .withColumn("decline", decline)
+        .withColumns({"decline": decline, "effective_at": F.greatest("requested_at", "latest_at")})
         .withColumns(rejection)
         .withColumns(payment)
-        .drop("moved_to", "stored_status", "booked", *_BALANCES, *_ENFORCED_LIMITS)
+        .drop("moved_to", "stored_status", "latest_at", "booked", *_BALANCES, *_ENFORCED_LIMITS)
     )
 
 
 ACCOUNT_MACHINE = Machine(
-    _payment_events, Payment, "objection string, effective_micros bigint", _open_account, _settle, _same_moves
+    prepare=_payment_events,
+    event=Payment,
+    results="objection string",
+    start=_open_account,
+    step=_settle,
+    estimate=_same_moves,
 )
 
 
-def payment_decisions(folded: DataFrame) -> DataFrame:
+def _payment_decisions(folded: DataFrame) -> DataFrame:
     """Turn the results of ``ACCOUNT_MACHINE`` into one decision per request.
 
     A REJECTED request leaves no trace. Any other outcome, DECLINED included, is the status of a new ledger row.
@@ -176,7 +189,7 @@ def payment_decisions(folded: DataFrame) -> DataFrame:
         reason.alias("reason"),
         "error_code",
         F.when(~rejected, new_key("transaction_id", PAYMENT_REQUESTS)).alias("transaction_id"),
-        from_epoch_micros("effective_micros").alias("effective_at"),
+        "effective_at",
     )
 
 
@@ -186,11 +199,11 @@ def authorize(requests: DataFrame, profiles: DataFrame, status_moves: DataFrame
     ``profiles`` is from ``card_profiles``. Given the applied ``status_moves`` of the same period, each request
     sees the status that its card had at the time.
     """
-    rows = distinct_payments(requests)
+    rows = _distinct_payments(requests)
     if status_moves is not None:
         untimed, status = rows.drop("moved_to"), F.col("new_status")
         rows = as_of(untimed, REQUEST_ORDER, status_moves, REQUEST_ORDER, ["card_id"], moved_to=status).rows
-    return payment_decisions(fold(rows, profiles, Blocks.plan(requests, ["card_id"], REQUEST_ORDER), ACCOUNT_MACHINE))
+    return _payment_decisions(fold(rows, profiles, Blocks.plan(requests, ["card_id"], REQUEST_ORDER), ACCOUNT_MACHINE))
 
 
 def ledger_rows(decisions: DataFrame) -> DataFrame:
@@ -233,3 +246,26 @@ def move_balances(accounts: DataFrame, decisions: DataFrame) -> DataFrame:
     }
     updated = accounts.join(moved, "card_id", "left").withColumns(balances)
     return updated.select(*ACCOUNTS.columns, held.alias("held_amount"), posted.alias("posted_amount"))
+
+
+def advance_profiles(profiles: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The ``card_profiles`` of the cards in ``decisions``, as the requests that come after those must see them."""
+    daily = decisions.groupBy("card_id", _spend_slot("effective_at")).agg(
+        total_where(has_outcome("AUTHORIZED")).alias("held"),
+        total_where(has_outcome(*codes.COUNTED_STATUSES)).alias("moved"),
+        F.max("effective_at").alias("latest"),
+    )
+    totals = daily.groupBy("card_id").agg(
+        F.sum("held").alias("held"),
+        F.sum("moved").alias("moved"),
+        F.max("latest").alias("latest"),
+        _by_slot("moved").alias("added"),
+    )
+    spend = F.map_zip_with("booked", "added", lambda _, booked, added: as_total(as_total(booked) + as_total(added)))
+    advanced = {
+        "available_balance": as_total(F.col("available_balance") - F.col("moved")),
+        "pending_amount": as_total(F.col("pending_amount") + F.col("held")),
+        "latest_at": F.col("latest"),
+        "booked": F.map_filter(F.coalesce(spend, "added"), lambda slot, _: slot["day"] >= day_of("latest")),
+    }
+    return profiles.join(totals, "card_id").withColumns(advanced).select(*profiles.columns)

@@ -29,14 +29,14 @@ class Publication:
     """The next version of ``base``, being written to ``output_dir``. Different tables can be written at once."""
 
     def __init__(self, base: Dataset, output_dir: str | None):
-        self._spark = base.spark
+        self.base = base
         self._folder = Folder(base.spark, output_folder(base.spark, output_dir))
         self._listings = dict(base.listings)
 
     @property
     def staged(self) -> Dataset:
         """The tables as they stand with everything written so far."""
-        return Dataset(self._spark, dict(self._listings))
+        return Dataset(self.base.spark, dict(self._listings))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table. Returns them as written."""
@@ -79,7 +79,7 @@ class Publication:
         version = int(published[-1].removesuffix(".json")) + 1 if published else 1
         manifest = json.dumps({"tables": self._listings, "notes": notes}, indent=1)
         self._folder.create_text(f"{MANIFESTS}/{version:010d}.json", manifest)
-        return Dataset(self._spark, dict(self._listings), notes)
+        return Dataset(self.base.spark, dict(self._listings), notes)
 
     @staticmethod
     def _month_column(name: str) -> str | None:
@@ -111,4 +111,4 @@ class Publication:
     def _list(self, name: str, rows: DataFrame, kept: Sequence[Part], written: Sequence[Part]) -> DataFrame:
         schema = _ddl(rows)
         self._listings[name] = Listing(schema, (*kept, *written))
-        return Dataset(self._spark, {name: Listing(schema, tuple(written))}).read(name)
+        return Dataset(self.base.spark, {name: Listing(schema, tuple(written))}).read(name)

@@ -1,109 +1,52 @@
 """One audit log for cards, customers and designs, kept as their direct writes arrive."""
 
-from typing import NamedTuple
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cardmill.functions.predicates import is_operation
-from cardmill.functions.rules import default_value, first_match
 from cardmill.model.declarations import Table
 from cardmill.model.feeds import CHANGE_ORDER, ROW_CHANGES
 from cardmill.model.tables import AUDIT_LOG, AUDITED_TABLES, kept_by
-from cardmill.operators.fold import Machine
-from cardmill.operators.relational import union_all
 from cardmill.plans.audit import AUDIT_COLUMNS
-from cardmill.plans.effects import append_rows
+from cardmill.plans.effects import Effects, stage
+from cardmill.plans.outcomes import CHANGE_OUTCOMES, change_outcomes, unhandled
 from cardmill.processing.audit import audit_entries
-from cardmill.processing.payloads import accepted_changes, changes_to, written_value
-from cardmill.session import materialize
+from cardmill.processing.merging import carried_out, replay_changes, stored_images
+from cardmill.processing.payloads import changes_to
+from cardmill.session import materialize, side_by_side
 from cardmill.sources.dataset import Dataset, Folders
 from cardmill.sources.publication import Publication
 from cardmill.streaming.runner import publishing, run_stream
-from cardmill.streaming.state import fold_stream
+from cardmill.streaming.state import StateTable
 
-_RECORD = ["table_name", "record_id"]
+# The latest image of each record that the stream has written. That of a deleted record is null.
+ROW_IMAGES = {table: StateTable(f"{table.name}_images", ("record_id",)) for table in AUDITED_TABLES}
 
 
-class Write(NamedTuple):
-    """What the state machine knows about a change. Rows are maps from column name to text."""
+def audit_writer(changes: DataFrame, output_dir: str, source: Dataset) -> DataStreamWriter:
+    """Replay each micro-batch over the row images that the earlier ones left, and append its audit entries.
 
-    operation: str
-    written: dict | None
-    defaults: dict | None
-    stored: dict | None
-    is_needed: bool | None
-
-
-def _apply_write(state: tuple, write: Write) -> tuple[tuple, tuple]:
-    (row,) = state
-    if write.operation == "INSERT" and row is None:
-        new_row = write.defaults | write.written
-    elif write.operation == "UPDATE" and row is not None:
-        new_row = row | write.written
-    elif write.operation == "DELETE" and not write.is_needed:
-        new_row = None
-    else:
-        return state, (None, None)
-    return (new_row,), (row, new_row)
-
-
-def _text_map(values: dict[str, Column]) -> Column:
-    return F.create_map(*[part for name, value in values.items() for part in (F.lit(name), value.cast("string"))])
-
-
-def stored_records(tables: Dataset) -> DataFrame:
-    """Each key of the audited tables that is ``stored``, or that other stored rows need so that it cannot go."""
-    records = []
-    for table in AUDITED_TABLES:
-        image = _text_map({field.name: F.col(field.name) for field in table.value_fields})
-        rows = tables[table].select(table.key, image.alias("stored"))
-        if user := kept_by(table):
-            needed = tables[user].select(table.key, F.lit(True).alias("is_needed")).distinct()
-            rows = rows.join(needed, table.key, "full")
-        records.append(rows.withColumnRenamed(table.key, "record_id").withColumn("table_name", F.lit(table.name)))
-    return union_all(records)
-
-
-def _with_defaults(changes: DataFrame) -> DataFrame:
-    def defaults(table: Table) -> Column:
-        return _text_map({f.name: default_value(f, F.col("changed_at")) for f in table.fields if f.default is not None})
-
-    of_own_table = first_match((F.col("table_name") == table.name, defaults(table)) for table in AUDITED_TABLES)
-    return changes.withColumn("defaults", F.when(is_operation("INSERT"), of_own_table))
-
-
-ROW_MACHINE = Machine(
-    prepare=_with_defaults,
-    event=Write,
-    results="old_row map<string,string>, new_row map<string,string>",
-    start=lambda write: (write.stored,),
-    step=_apply_write,
-)
-
-
-def _typed_image(table: Table, row: str) -> Column:
-    values = [written_value(field, row).alias(field.name) for field in table.value_fields]
-    return F.when(F.col(row).isNotNull(), F.struct(F.col("record_id").alias(table.key), *values))
-
-
-def audit_writer(changes: DataFrame, records: DataFrame, output_dir: str) -> DataStreamWriter:
-    """Append the entries that ``replay_changes`` leads to, with the current row of each record as the state.
-
-    ``records`` is from ``stored_records``. Rows are kept as maps of text, so one operator serves all three tables.
+    Records start as they are in ``source``, and only the rows stored there can keep one from being deleted.
     """
-    writes = accepted_changes(changes, *AUDITED_TABLES)
-    folded = fold_stream(writes, materialize(records), _RECORD, CHANGE_ORDER, ROW_MACHINE)
-    images = {t: {"before": _typed_image(t, "old_row"), "after": _typed_image(t, "new_row")} for t in AUDITED_TABLES}
+    in_use = {t: materialize(source[kept_by(t)].select(t.key).distinct()) for t in AUDITED_TABLES if kept_by(t)}
+
+    def replay(batch: DataFrame, tables: Dataset, table: Table) -> list[Effects]:
+        state, own = ROW_IMAGES[table], changes_to(batch, table)
+        images = state.rows_for(own, tables, initial=stored_images(source[table], table))
+        replayed = materialize(replay_changes(own, images, table, in_use.get(table)))
+        applied = carried_out(replayed)
+        latest = applied.groupBy("record_id").agg(F.max_by("after", F.struct(*CHANGE_ORDER)).alias("stored"))
+        logs = {AUDIT_LOG.name: audit_entries(applied, table), CHANGE_OUTCOMES: change_outcomes(replayed)}
+        return [Effects(added=logs), state.upsert(tables, latest)]
 
     def write(publication: Publication, batch: DataFrame) -> None:
-        applied = materialize(batch)
-        entries = [audit_entries(changes_to(applied, table).withColumns(images[table]), table) for table in images]
-        append_rows(publication, AUDIT_LOG.name, union_all(entries))
+        new = materialize(unhandled(publication.base, ROW_CHANGES, batch))
+        replays = side_by_side(source.spark, [partial(replay, new, publication.base, table) for table in ROW_IMAGES])
+        stage(publication, *[effect for effects in replays for effect in effects])
 
-    carried_out = folded.dropna(how="all", subset=["old_row", "new_row"]).drop("written", "defaults", "stored")
-    return publishing(carried_out, output_dir, write)
+    return publishing(changes, output_dir, write)
 
 
 def stream_audit(
@@ -111,8 +54,5 @@ def stream_audit(
 ) -> DataFrame:
     """Keep one audit log for cards, customers and designs as their changes arrive."""
     source = Dataset.open(spark, input_dir)
-
-    def writer(changes: DataFrame, folder: str) -> DataStreamWriter:
-        return audit_writer(changes, stored_records(source), folder)
-
-    return run_stream(writer, source, ROW_CHANGES, CHANGE_ORDER, output_dir, inbox)[AUDIT_LOG].select(*AUDIT_COLUMNS)
+    published = run_stream(partial(audit_writer, source=source), source, ROW_CHANGES, "changed_at", output_dir, inbox)
+    return published[AUDIT_LOG].select(*AUDIT_COLUMNS)

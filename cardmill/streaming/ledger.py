@@ -1,5 +1,7 @@
 """Streaming jobs over arriving ledger rows. Rows can be weeks late and none may be lost, so there is no watermark."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,19 +10,17 @@ from cardmill.functions.amounts import total_where
 from cardmill.functions.predicates import has_status, is_merchant_purchase, is_spend
 from cardmill.model.declarations import MONEY_TOTAL
 from cardmill.model.tables import ACCOUNTS, CARDS, LIMITS, TRANSACTIONS
+from cardmill.operators.relational import newest
+from cardmill.plans.effects import stage
 from cardmill.plans.ledger import route_screened, screening_verdicts
 from cardmill.processing.screening import card_ceilings, screen_ledger_rows
 from cardmill.reports.spending import total_daily_spend
 from cardmill.sources.dataset import Dataset, Folders
 from cardmill.sources.publication import Publication
 from cardmill.streaming.runner import publishing, run_stream
+from cardmill.streaming.state import StateTable
 
-ARRIVAL_ORDER = ("created_at", "transaction_id")
-
-LIMIT_USAGE = "daily_limit_usage"
-USAGE_KEYS = ("card_id", "transaction_type", "spend_date")
-# The usage table is rewritten without its superseded rows whenever it has grown to this many parts.
-PARTS_BEFORE_COMPACTION = 32
+LIMIT_USAGE = StateTable("daily_limit_usage", ("card_id", "transaction_type", "spend_date"))
 
 DECLINE_ALERTS = "merchant_decline_alerts"
 ALERT_KEYS = ("merchant_id", "window_start")
@@ -28,13 +28,7 @@ ALERT_WINDOW, ALERT_SLIDE = "30 minutes", "10 minutes"
 LEAST_DECLINES = 5
 
 
-def _newest(versions: DataFrame, keys: tuple[str, ...], counter: str) -> DataFrame:
-    """Each key's latest running totals: those with the greatest ``counter``, which only ever grows."""
-    values = [F.max_by(name, counter).alias(name) for name in versions.columns if name not in keys]
-    return versions.groupBy(*keys).agg(*values)
-
-
-def screening_writer(rows: DataFrame, ceilings: DataFrame, accounts: DataFrame, output_dir: str) -> DataStreamWriter:
+def screening_writer(rows: DataFrame, output_dir: str, ceilings: DataFrame, accounts: DataFrame) -> DataStreamWriter:
     """Judge each row as ``screen_ledger_rows`` does, and append it to the ledger or to the quarantine."""
     return publishing(screen_ledger_rows(rows, ceilings, accounts), output_dir, route_screened)
 
@@ -44,32 +38,18 @@ def stream_screening(
 ) -> DataFrame:
     """Guard ledger rows as they arrive, routing each to the ledger or to quarantine."""
     source = Dataset.open(spark, input_dir)
-
-    def writer(rows: DataFrame, folder: str) -> DataStreamWriter:
-        return screening_writer(rows, card_ceilings(source[CARDS], source[LIMITS]), source[ACCOUNTS], folder)
-
-    return screening_verdicts(run_stream(writer, source, TRANSACTIONS, ARRIVAL_ORDER, output_dir, inbox))
+    writer = partial(screening_writer, ceilings=card_ceilings(source[CARDS], source[LIMITS]), accounts=source[ACCOUNTS])
+    return screening_verdicts(run_stream(writer, source, TRANSACTIONS, "created_at", output_dir, inbox))
 
 
-def read_limit_usage(tables: Dataset) -> DataFrame:
-    """The current totals in the table that ``limit_usage_writer`` keeps."""
-    return _newest(tables.read(LIMIT_USAGE), USAGE_KEYS, "transaction_count")
-
-
-def limit_usage_writer(rows: DataFrame, limits: DataFrame, output_dir: str) -> DataStreamWriter:
-    """Upsert each card's spend per type and day, with what is left of its daily purchase limit.
-
-    Late rows touch weeks of past days in every micro-batch. So rather than rewrite those days, an upsert appends
-    the changed totals, which supersede the earlier ones when the table is read or compacted.
-    """
+def limit_usage_writer(rows: DataFrame, output_dir: str, limits: DataFrame) -> DataStreamWriter:
+    """Upsert into ``LIMIT_USAGE`` each card's spend per type and day, with what is left of its daily limit."""
     daily_limits = limits.select("card_id", F.col("daily_purchase_limit").alias("daily_limit"))
     remaining = (F.col("daily_limit") - F.col("daily_amount")).cast(MONEY_TOTAL)
     usage = total_daily_spend(rows.where(is_spend())).join(daily_limits, "card_id", "left")
 
     def upsert(publication: Publication, changed: DataFrame) -> None:
-        publication.append(LIMIT_USAGE, changed)
-        if len(publication.staged.listing(LIMIT_USAGE).parts) >= PARTS_BEFORE_COMPACTION:
-            publication.replace(LIMIT_USAGE, read_limit_usage(publication.staged))
+        stage(publication, LIMIT_USAGE.upsert(publication.base, changed))
 
     return publishing(usage.withColumn("remaining_amount", remaining), output_dir, upsert, mode="update")
 
@@ -79,11 +59,8 @@ def stream_daily_limit_usage(
 ) -> DataFrame:
     """Keep each card's use of its daily limit current as ledger rows arrive, correcting past days for late rows."""
     source = Dataset.open(spark, input_dir)
-
-    def writer(rows: DataFrame, folder: str) -> DataStreamWriter:
-        return limit_usage_writer(rows, source[LIMITS], folder)
-
-    return read_limit_usage(run_stream(writer, source, TRANSACTIONS, ARRIVAL_ORDER, output_dir, inbox))
+    writer = partial(limit_usage_writer, limits=source[LIMITS])
+    return LIMIT_USAGE.read(run_stream(writer, source, TRANSACTIONS, "created_at", output_dir, inbox))
 
 
 def decline_alert_writer(rows: DataFrame, output_dir: str) -> DataStreamWriter:
@@ -106,8 +83,8 @@ def decline_alert_writer(rows: DataFrame, output_dir: str) -> DataStreamWriter:
     )
 
     def refresh(publication: Publication, changed: DataFrame) -> None:
-        if DECLINE_ALERTS in publication.staged:
-            changed = _newest(changed.union(publication.staged.read(DECLINE_ALERTS)), ALERT_KEYS, "attempt_count")
+        if DECLINE_ALERTS in publication.base:
+            changed = newest(changed.union(publication.base.read(DECLINE_ALERTS)), ALERT_KEYS, "attempt_count")
         publication.replace(DECLINE_ALERTS, changed.where(declines * 2 >= F.col("attempt_count")))
 
     return publishing(windows, output_dir, refresh, mode="update")
@@ -118,4 +95,4 @@ def stream_merchant_decline_alerts(
 ) -> DataFrame:
     """Alert on merchants with a sudden run of declined purchases, the mark of stolen numbers being tested."""
     source = Dataset.open(spark, input_dir)
-    return run_stream(decline_alert_writer, source, TRANSACTIONS, ARRIVAL_ORDER, output_dir, inbox).read(DECLINE_ALERTS)
+    return run_stream(decline_alert_writer, source, TRANSACTIONS, "created_at", output_dir, inbox).read(DECLINE_ALERTS)

@@ -1,53 +1,46 @@
-"""Streaming jobs over the payment and service request feeds."""
+"""Deciding payment, status and block requests as they arrive."""
 
-from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cardmill.functions.predicates import has_status, is_spend
-from cardmill.functions.rules import argument_defaults
-from cardmill.functions.times import epoch_micros, instant
-from cardmill.model.defaults import RUN_AT
-from cardmill.model.feeds import PAYMENT_ARGUMENTS, PAYMENT_REQUESTS, REQUEST_ORDER, SERVICE_REQUESTS
+from cardmill.model.feeds import PAYMENT_REQUESTS, REQUEST_ORDER, SERVICE_REQUESTS
 from cardmill.model.tables import ACCOUNTS, CARDS, LIMITS, TRANSACTIONS
-from cardmill.operators.relational import union_all
+from cardmill.plans.effects import Effects, stage
 from cardmill.plans.lifecycle import HISTORY_COLUMNS
-from cardmill.plans.outcomes import PAYMENT_OUTCOMES, payment_outcomes
+from cardmill.plans.outcomes import PAYMENT_OUTCOMES, SERVICE_OUTCOMES, payment_outcomes, service_outcomes, unhandled
 from cardmill.plans.payments import OUTCOME_COLUMNS, ledger_of_request_days
-from cardmill.processing import lifecycle, payments
+from cardmill.processing.lifecycle import applied_moves, history_rows, judge_moves
+from cardmill.processing.payments import advance_profiles, authorize, card_profiles, ledger_rows
 from cardmill.session import materialize
 from cardmill.sources.dataset import Dataset, Folders
 from cardmill.sources.publication import Publication
 from cardmill.streaming.runner import publishing, run_stream
-from cardmill.streaming.state import fold_stream
+from cardmill.streaming.state import StateTable
 
+CARD_PROFILES = StateTable("card_profiles", ("card_id",))
+CARD_STATUSES = StateTable("card_statuses", ("card_id",))
 STATUS_MOVES = "status_moves"
-HOLDS, CLEARINGS = "holds", "hold_clearings"
 
-CLEARING_PERIOD = timedelta(hours=168)
-# How far a request may lag behind the newest one and still be matched. This bounds the join's state.
-MATCHING_LATENESS = "45 days"
-# By default, a hold is reported as never cleared a day after its clearing period has ended.
-UNCLEARED_BEFORE = RUN_AT - CLEARING_PERIOD - timedelta(days=1)
 
-
-def authorization_writer(requests: DataFrame, profiles: DataFrame, output_dir: str) -> DataStreamWriter:
+def authorization_writer(requests: DataFrame, output_dir: str, profiles: DataFrame) -> DataStreamWriter:
     """Decide payment requests as ``authorize`` does, and publish their outcomes and ledger rows.
 
-    Each card's balances and daily spend live in the state store, opened from its ``card_profiles``. A
-    request that arrives after a later one of its card is decided and booked at that later time.
+    Each card's balances and daily spend start from its ``card_profiles`` and are carried on in ``CARD_PROFILES``.
+    A request that arrives after a later one of its card is decided and booked at that later time.
     """
-    rows = payments.distinct_payments(requests)
-    folded = fold_stream(rows, materialize(profiles), ["card_id"], REQUEST_ORDER, payments.ACCOUNT_MACHINE)
+    opening = materialize(profiles)
 
     def write(publication: Publication, batch: DataFrame) -> None:
-        decisions = materialize(batch)
-        publication.append(PAYMENT_OUTCOMES, payment_outcomes(decisions))
-        publication.append(TRANSACTIONS.name, payments.ledger_rows(decisions).drop("request_id"))
+        tables = publication.base
+        current = materialize(CARD_PROFILES.rows_for(batch, tables, initial=opening))
+        decisions = materialize(authorize(unhandled(tables, PAYMENT_REQUESTS, batch), current))
+        booked = {PAYMENT_OUTCOMES: payment_outcomes(decisions), TRANSACTIONS.name: ledger_rows(decisions)}
+        stage(publication, Effects(added=booked), CARD_PROFILES.upsert(tables, advance_profiles(current, decisions)))
 
-    return publishing(payments.payment_decisions(folded), output_dir, write)
+    return publishing(requests, output_dir, write)
 
 
 def stream_authorizations(
@@ -56,88 +49,37 @@ def stream_authorizations(
     """Authorize payment requests as they arrive, carrying balances and daily spend across restarts."""
     source = Dataset.open(spark, input_dir)
     ledger = source[TRANSACTIONS] if inbox else ledger_of_request_days(source)
-    profiles = payments.card_profiles(source[CARDS], source[ACCOUNTS], source[LIMITS], ledger)
-
-    def writer(requests: DataFrame, folder: str) -> DataStreamWriter:
-        return authorization_writer(requests, profiles, folder)
-
-    published = run_stream(writer, source, PAYMENT_REQUESTS, REQUEST_ORDER, output_dir, inbox)
+    profiles = card_profiles(source[CARDS], source[ACCOUNTS], source[LIMITS], ledger)
+    writer = partial(authorization_writer, profiles=profiles)
+    published = run_stream(writer, source, PAYMENT_REQUESTS, "requested_at", output_dir, inbox)
     return published.read(PAYMENT_OUTCOMES).select(*OUTCOME_COLUMNS)
 
 
-def lifecycle_writer(requests: DataFrame, cards: DataFrame, output_dir: str) -> DataStreamWriter:
-    """Decide STATUS and BLOCK requests as ``judge_moves`` does, and publish a history row per applied move."""
-    rows, statuses = lifecycle.distinct_moves(requests).dropna(subset="card_id"), lifecycle.stored_statuses(cards)
-    folded = fold_stream(rows, statuses, ["card_id"], REQUEST_ORDER, lifecycle.STATUS_MACHINE)
-    moves = lifecycle.history_rows(lifecycle.move_decisions(folded)).select("request_id", *HISTORY_COLUMNS)
-    return publishing(moves, output_dir, lambda publication, batch: publication.append(STATUS_MOVES, batch))
-
-
-def stream_card_lifecycle(
-    spark: SparkSession, input_dir: Folders, output_dir: str | None = None, inbox: str | None = None
-) -> DataFrame:
-    """Apply status and block requests as they arrive, and give a history row for every applied move."""
-    source = Dataset.open(spark, input_dir)
+def lifecycle_writer(requests: DataFrame, output_dir: str, cards: DataFrame) -> DataStreamWriter:
+    """Decide STATUS and BLOCK requests as ``judge_moves`` does, and publish their outcomes and history rows.
 
-    def writer(requests: DataFrame, folder: str) -> DataStreamWriter:
-        return lifecycle_writer(requests, source[CARDS], folder)
-
-    return run_stream(writer, source, SERVICE_REQUESTS, REQUEST_ORDER, output_dir, inbox).read(STATUS_MOVES)
-
-
-def hold_clearing_writer(requests: DataFrame, output_dir: str) -> DataStreamWriter:
-    """Publish every hold, and every posting or reversal under its card and code within ``CLEARING_PERIOD``.
-
-    An outer join would report an uncleared hold only once later requests had moved the watermark past it. Listing
-    all holds instead lets ``clearing_report`` answer for any moment, however quiet the stream has been.
+    Each card's status starts as in ``cards`` and is carried on in ``CARD_STATUSES``.
     """
-    code = ["card_id", "authorization_code"]
-    events = (
-        requests.withColumns(argument_defaults(PAYMENT_ARGUMENTS))
-        .where(is_spend())
-        .dropna(subset=code)
-        .withColumn("event_time", F.timestamp_micros(epoch_micros("requested_at")))
-        .withWatermark("event_time", MATCHING_LATENESS)
-    )
-
-    def side(name: str, *statuses: str) -> DataFrame:
-        distinct = events.where(has_status(*statuses)).dropDuplicates(["request_id", "event_time"])
-        own = {"request_id": "request_id", "at": "requested_at", "amount": "amount", "status": "status"}
-        renamed = [F.col(column).alias(f"{name}_{suffix}") for suffix, column in own.items()]
-        return distinct.select(*code, *renamed, F.col("event_time").alias(f"{name}_time"))
-
-    holds, clearings = side("hold", "AUTHORIZED"), side("clearing", "POSTED", "REVERSED")
-    in_time = F.col("clearing_time").between(F.col("hold_time"), F.col("hold_time") + CLEARING_PERIOD)
-    pairs = holds.join(clearings, code).where(in_time)
-    hold_columns = ["hold_request_id", *code, "hold_at", "hold_amount"]
-    pair_columns = [*hold_columns, "clearing_request_id", "clearing_at", "clearing_amount", "clearing_status"]
 
     def write(publication: Publication, batch: DataFrame) -> None:
-        destination = F.when(F.col("clearing_request_id").isNull(), HOLDS).otherwise(CLEARINGS)
-        publication.distribute(batch, destination, {HOLDS: hold_columns, CLEARINGS: pair_columns})
-
-    return publishing(union_all([pairs.select(*pair_columns), holds.select(*hold_columns)]), output_dir, write)
+        tables = publication.base
+        current = CARD_STATUSES.rows_for(batch, tables, initial=cards.select("card_id", "status"))
+        decisions = materialize(judge_moves(unhandled(tables, SERVICE_REQUESTS, batch), current))
+        last_status = F.max_by("new_status", F.struct(*REQUEST_ORDER)).alias("status")
+        moved = applied_moves(decisions).groupBy("card_id").agg(last_status)
+        logs = {
+            SERVICE_OUTCOMES: service_outcomes(decisions),
+            STATUS_MOVES: history_rows(decisions).select("request_id", *HISTORY_COLUMNS),
+        }
+        stage(publication, Effects(added=logs), CARD_STATUSES.upsert(tables, moved))
 
+    return publishing(requests, output_dir, write)
 
-def clearing_report(holds: DataFrame, clearings: DataFrame, uncleared_before: datetime) -> DataFrame:
-    """Every pair of hold and clearing, and every hold from before ``uncleared_before`` that has no clearing."""
-    overdue = holds.where(F.col("hold_at") < instant(uncleared_before))
-    uncleared = overdue.join(clearings.select("hold_request_id").distinct(), "hold_request_id", "left_anti")
-    return union_all([clearings, uncleared]).select(
-        "hold_request_id", "clearing_request_id", "card_id", "authorization_code", "hold_at", "hold_amount",
-        "clearing_at", "clearing_amount", "clearing_status",
-        (F.col("clearing_amount") - F.col("hold_amount")).alias("amount_difference"),
-    )
 
-
-def stream_hold_clearing(
-    spark: SparkSession,
-    input_dir: Folders,
-    output_dir: str | None = None,
-    inbox: str | None = None,
-    uncleared_before: datetime = UNCLEARED_BEFORE,
+def stream_card_lifecycle(
+    spark: SparkSession, input_dir: Folders, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
-    """Pair each hold in the request stream with its later postings or reversals, and report those never cleared."""
+    """Apply status and block requests as they arrive, and give a history row for every applied move."""
     source = Dataset.open(spark, input_dir)
-    published = run_stream(hold_clearing_writer, source, PAYMENT_REQUESTS, REQUEST_ORDER, output_dir, inbox)
-    return clearing_report(published.read(HOLDS), published.read(CLEARINGS), uncleared_before)
+    writer = partial(lifecycle_writer, cards=source[CARDS])
+    return run_stream(writer, source, SERVICE_REQUESTS, "requested_at", output_dir, inbox).read(STATUS_MOVES)

@@ -1,26 +1,22 @@
 """Feeding a streaming job from files, and publishing each of its micro-batches exactly once."""
 
-import math
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from cardmill.functions.times import instant
 from cardmill.model.declarations import Table
 from cardmill.session import fill_settings, output_folder
 from cardmill.sources.dataset import Dataset
 from cardmill.sources.files import Folder
 from cardmill.sources.publication import Publication
 
-# Limits on one micro-batch, from an inbox and in a replay. They bound what a hot key can bring to one task.
-MICRO_BATCH_BYTES = 64 << 20
-MICRO_BATCH_ROWS = 1_000_000
-LEAST_REPLAY_BATCHES = 3
-ROWS_PER_REPLAY_FILE = 20_000
+REPLAY_BATCHES = 3
 
-# State outgrows the heap, since none of it expires. These apply unless the session makes its own choice.
+# State that never expires outgrows the heap. These apply unless the session makes its own choice.
 STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,12 +28,14 @@ STATE_STORE_SETTINGS = {
 _SLICES, _INBOX = "_replay/slices", "_replay/inbox"
 
 
-def read_arrivals(
-    spark: SparkSession, inbox: str, table: Table, max_bytes: int | None = MICRO_BATCH_BYTES
-) -> DataFrame:
+def read_arrivals(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
     """The Parquet files that appear below ``inbox``, as a stream with the declared schema of ``table``."""
-    reader = spark.readStream.schema(table.ddl).option("recursiveFileLookup", True)
-    return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(str(inbox))
+    return spark.readStream.schema(table.ddl).option("recursiveFileLookup", True).parquet(str(inbox))
+
+
+def last_micro_batch(tables: Dataset) -> int:
+    """The id of the micro-batch that published ``tables``; -1 before the first."""
+    return tables.notes.get("micro_batch", -1)
 
 
 def publishing(
@@ -50,8 +48,8 @@ def publishing(
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         tables = Dataset.open(stream.sparkSession, output_dir)
-        if tables.notes.get("micro_batch", -1) >= batch_id:
-            # The output exists, but the batch must still run for its state to be saved.
+        if batch_id <= last_micro_batch(tables):
+            # The output exists, but the batch must still run for Spark to save the state of its operators.
             batch.write.format("noop").mode("append").save()
             return
         publication = Publication(tables, output_dir)
@@ -74,17 +72,14 @@ def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
     query.awaitTermination()
 
 
-def _cut_into_slices(rows: DataFrame, order: Sequence[str], folder: Folder) -> None:
-    """Write ``rows`` as consecutive ranges of ``order``, one subfolder per micro-batch."""
-    row_count = rows.count()
-    slices = max(LEAST_REPLAY_BATCHES, math.ceil(row_count / MICRO_BATCH_ROWS))
-    parallelism = rows.sparkSession.sparkContext.defaultParallelism
-    files = max(1, min(parallelism, row_count // (slices * ROWS_PER_REPLAY_FILE)))
+def _cut_into_slices(rows: DataFrame, time: str, folder: Folder) -> None:
+    """Write ``rows`` as consecutive spans of ``time`` with about equal numbers of rows, one subfolder each."""
+    shares = [number / REPLAY_BATCHES for number in range(1, REPLAY_BATCHES)]
+    cuts = rows.agg(F.percentile_approx(time, shares, 100)).first()[0]
     draft = f"{_SLICES}-{uuid.uuid4().hex}"
-    if row_count:
-        number = F.format_string("%09d", F.floor(F.spark_partition_id() / files))
-        ranges = rows.repartitionByRange(slices * files, *order).withColumn("slice", number)
-        ranges.write.partitionBy("slice").parquet(f"{folder.path}/{draft}")
+    if cuts:
+        number = sum((F.col(time) > instant(cut)).cast("int") for cut in cuts)
+        rows.withColumn("slice", number).write.partitionBy("slice").parquet(f"{folder.path}/{draft}")
     else:
         rows.write.parquet(f"{folder.path}/{draft}/slice=0")
     folder.move(draft, _SLICES)
@@ -94,11 +89,11 @@ def run_stream(
     build_writer: Callable[[DataFrame, str], DataStreamWriter],
     source: Dataset,
     table: Table,
-    order: Sequence[str],
+    time: str,
     output_dir: str | None,
     inbox: str | None,
 ) -> Dataset:
-    """Run ``build_writer(arrivals, output_dir)`` over ``inbox``, or else over ``table`` replayed along ``order``."""
+    """Run ``build_writer(arrivals, output_dir)`` over ``inbox``, or else over ``table`` replayed along ``time``."""
     spark = source.spark
     folder = Folder(spark, output_folder(spark, output_dir))
     if inbox:
@@ -107,12 +102,12 @@ def run_stream(
 
     folder.make(_INBOX)
     if not folder.has(_SLICES):
-        _cut_into_slices(source[table], order, folder)
-    writer = build_writer(read_arrivals(spark, f"{folder.path}/{_INBOX}", table, max_bytes=None), folder.path)
+        _cut_into_slices(source[table], time, folder)
+    writer = build_writer(read_arrivals(spark, f"{folder.path}/{_INBOX}", table), folder.path)
     if folder.names(_INBOX):
         drain(spark, writer)
-    for name in folder.names(_SLICES):
-        if name.startswith("slice="):
-            folder.move(f"{_SLICES}/{name}", f"{_INBOX}/{name}")
+    for number in range(REPLAY_BATCHES):
+        if folder.has(f"{_SLICES}/slice={number}"):
+            folder.move(f"{_SLICES}/slice={number}", f"{_INBOX}/slice={number}")
             drain(spark, writer)
     return Dataset.open(spark, folder.path)

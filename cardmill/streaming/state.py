@@ -1,48 +1,49 @@
-"""The streaming form of the fold: the same state machines, with their state kept in Spark's state store."""
+"""Per-key state that a stream keeps in a table of its own output.
 
-import json
-from collections.abc import Iterator, Sequence
-from operator import itemgetter
+Spark's operators for custom state hand all of a key's rows in a micro-batch, unsorted, to one task. With the
+state in a table, a micro-batch runs through the same block-wise operators as a batch, so a hot key is split
+however large the micro-batch is. The state is published together with the rows that it led to.
+"""
+
+from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
-
-from cardmill.functions.json_text import row_from_json, row_to_json
-from cardmill.operators.fold import Machine
-from cardmill.operators.relational import evaluate_once
-
-
-def fold_stream(
-    rows: DataFrame, context: DataFrame, keys: Sequence[str], order: Sequence[str], machine: Machine
-) -> DataFrame:
-    """As ``fold``, for a stream of rows and a static ``context``. State never expires, and no row is dropped.
-
-    A key's events are put in ``order`` within each micro-batch, in memory, so the source must limit the size of
-    micro-batches. Spark converts every column of every group to pandas separately; an event therefore travels as
-    one JSON column, which is several times faster for the usual groups of a few rows.
-    """
-    events, added = machine.prepare(rows.join(context, list(keys), "left")), StructType.fromDDL(machine.results)
-    machine, names = machine.for_tasks(), added.names
-
-    def advance(_: tuple, chunks: Iterator[pd.DataFrame], saved: GroupState) -> Iterator[pd.DataFrame]:
-        position = itemgetter(*order)
-        arrived = [(json.loads(text), text) for chunk in chunks for text in chunk["event"]]
-        arrived.sort(key=lambda pair: position(pair[0]))
-        state = tuple(json.loads(saved.get[0])) if saved.exists else None
-        decided = []
-        for fields, text in arrived:
-            event = machine.event._make(map(fields.get, machine.event._fields))
-            state, result = machine.step(machine.start(event) if state is None else state, event)
-            decided.append(f'{{"event": {text}, "result": {json.dumps(dict(zip(names, result)))}}}')
-        saved.update((json.dumps(state),))
-        yield pd.DataFrame({"decided": decided})
-
-    packed = events.select(row_to_json(F.struct(*keys)).alias("key"), row_to_json(F.struct("*")).alias("event"))
-    folded = packed.groupBy("key").applyInPandasWithState(
-        advance, "decided string", "state string", "append", GroupStateTimeout.NoTimeout
-    )
-    schema = StructType().add("event", events.schema).add("result", added)
-    return evaluate_once(folded, row=row_from_json(F.col("decided"), schema)).select("row.event.*", "row.result.*")
+
+from cardmill.operators.relational import newest, union_all
+from cardmill.plans.effects import Effects
+from cardmill.sources.dataset import Dataset
+from cardmill.streaming.runner import last_micro_batch
+
+# A table is rewritten without its superseded rows whenever it would grow beyond this many parts.
+MOST_PARTS = 32
+
+_VERSION = "micro_batch"
+
+
+@dataclass(frozen=True)
+class StateTable:
+    """A table with one current row per key. An upsert appends its rows, which supersede the earlier ones."""
+
+    name: str
+    keys: tuple[str, ...]
+
+    def read(self, tables: Dataset) -> DataFrame:
+        """The current row of every key."""
+        return newest(tables.read(self.name), self.keys, _VERSION).drop(_VERSION)
+
+    def rows_for(self, batch: DataFrame, tables: Dataset, initial: DataFrame) -> DataFrame:
+        """The current rows of the keys that occur in ``batch``, taken from ``initial`` until they are upserted."""
+        versions = [initial.withColumn(_VERSION, F.lit(-1))]
+        if self.name in tables:
+            versions.append(tables.read(self.name))
+        wanted = union_all(versions).join(batch.select(*self.keys).distinct(), list(self.keys), "left_semi")
+        return newest(wanted, self.keys, _VERSION).drop(_VERSION)
+
+    def upsert(self, tables: Dataset, rows: DataFrame) -> Effects:
+        """The effects that make ``rows`` the current rows of their keys."""
+        versions = rows.withColumn(_VERSION, F.lit(last_micro_batch(tables) + 1).cast("bigint"))
+        if self.name in tables and len(tables.listing(self.name).parts) >= MOST_PARTS:
+            compacted = newest(union_all([tables.read(self.name), versions]), self.keys, _VERSION)
+            return Effects(replaced={self.name: compacted})
+        return Effects(added={self.name: versions})

@@ -9,7 +9,7 @@ from cardmill.model.feeds import FEEDS, PAYMENT_REQUESTS, ROW_CHANGES, SERVICE_R
 from cardmill.model.tables import ACCOUNTS, CARDS, LIMITS, TRANSACTIONS
 from cardmill.sources.dataset import Dataset
 from cardmill.sources.publication import Publication
-from cardmill.streaming import changes, ledger, requests
+from cardmill.streaming import changes, holds, ledger, requests, state
 from tests.support.compare import assert_same_rows
 from tests.support.rows import row, write_export, write_rows
 
@@ -34,7 +34,7 @@ def stop_at_commit(monkeypatch, run, micro_batch, after_commit):
     [
         (requests.stream_authorizations, PAYMENT_REQUESTS, "requested_at"),
         (requests.stream_card_lifecycle, SERVICE_REQUESTS, "requested_at"),
-        (requests.stream_hold_clearing, PAYMENT_REQUESTS, "requested_at"),
+        (holds.stream_hold_clearing, PAYMENT_REQUESTS, "requested_at"),
         (changes.stream_audit, ROW_CHANGES, "changed_at"),
         (ledger.stream_screening, TRANSACTIONS, "created_at"),
         (ledger.stream_daily_limit_usage, TRANSACTIONS, "created_at"),
@@ -57,14 +57,14 @@ def test_stops_and_redeliveries_change_nothing(spark, hostile, tmp_path, monkeyp
 
 def test_a_stopped_replay_goes_on_where_it_was(spark, hostile, tmp_path, monkeypatch):
     expected = ledger.stream_daily_limit_usage(spark, hostile.folder)
-    monkeypatch.setattr(ledger, "PARTS_BEFORE_COMPACTION", 3)
+    monkeypatch.setattr(state, "MOST_PARTS", 2)
 
     def run():
         return ledger.stream_daily_limit_usage(spark, hostile.folder, tmp_path)
 
     stop_at_commit(monkeypatch, run, micro_batch=1, after_commit=False)
     assert_same_rows(run(), expected)
-    assert_same_rows(Dataset.open(spark, tmp_path).read(ledger.LIMIT_USAGE), expected)
+    assert_same_rows(expected, Dataset.open(spark, tmp_path).read(ledger.LIMIT_USAGE.name))
 
 
 def test_a_late_request_counts_at_its_cards_latest_time(spark, tmp_path):
