@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from cardmill.operators.relational import lookup
 from cardmill.session import materialize
 
+STEPS_PER_CHECKPOINT = 4
+
 
 def _least_neighbours(edges: DataFrame, as_column: str) -> DataFrame:
     return edges.groupBy(F.col("high").alias(as_column)).agg(F.min("low").alias("least"))
@@ -41,3 +43,47 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     while not _is_forest_of_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+
+
+def bipartite_pagerank(links: DataFrame, seeds: DataFrame, damping: float, steps: int) -> tuple[DataFrame, DataFrame]:
+    """Personalized PageRank after an even number of ``steps``, over distinct links between two kinds of node.
+
+    ``links`` has a column for each kind, and ``seeds`` names nodes of the first kind, which share a base score of 1.
+    Gives (node, is_seed, degree, score) for each kind.
+
+    Each kind takes its score only from the other. So one pass over the links moves the scores of two consecutive
+    steps, ``newer`` and ``older``, across, which halves the work. Passes run on numbers in place of the nodes' names.
+    """
+    links = materialize(links.toDF("left", "right"))
+
+    def numbered(side: str, seeds_of_side: DataFrame) -> DataFrame:
+        nodes = links.groupBy(F.col(side).alias("node")).agg(F.count("*").alias("degree"))
+        flagged = nodes.join(seeds_of_side.toDF("node").withColumn("is_seed", F.lit(True)), "node", "left")
+        return materialize(flagged.fillna(False).withColumn(f"{side}_id", F.monotonically_increasing_id()))
+
+    left_nodes, right_nodes = numbered("left", seeds), numbered("right", seeds.where(F.lit(False)))
+    edges = lookup(links, left_nodes.withColumnRenamed("node", "left"), "left", "inner")
+    edges = lookup(edges, right_nodes.select(F.col("node").alias("right"), "right_id"), "right", "inner")
+    edges = materialize(edges.select("left_id", "right_id", "is_seed"))
+    seed_score = 1 / max(left_nodes.where("is_seed").count(), 1)
+
+    def spread(shares: DataFrame, source: str, target: str, restart: float) -> DataFrame:
+        """From what each ``source`` node gives along each of its links, the same for the ``target`` nodes."""
+        base = F.when(F.max("is_seed"), restart).otherwise(0.0)
+        given = [((base + damping * F.sum(step)) / F.count("*")).alias(step) for step in ("newer", "older")]
+        return lookup(edges, shares, source, "inner").groupBy(target).agg(*given)
+
+    first_share = F.when(F.col("is_seed"), seed_score / F.col("degree")).otherwise(0.0)
+    left = left_nodes.select("left_id", first_share.alias("newer"), F.lit(0.0).alias("older"))
+    right = spread(left, "left_id", "right_id", 0.0)
+    for step in range(2, steps + 1, 2):
+        left = spread(right, "right_id", "left_id", (1 - damping) * seed_score)
+        if step % STEPS_PER_CHECKPOINT == 0:
+            left = materialize(left)
+        right = spread(left, "left_id", "right_id", 0.0)
+
+    def scores(nodes: DataFrame, shares: DataFrame, step: str) -> DataFrame:
+        score = (F.col(step) * F.col("degree")).alias("score")
+        return nodes.join(shares, shares.columns[0]).select("node", "is_seed", "degree", score)
+
+    return scores(left_nodes, left, "newer"), scores(right_nodes, right, "older")

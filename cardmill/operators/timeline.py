@@ -98,7 +98,8 @@ class Timeline:
                 return pick_last(measure.value, F.when(measure.value.isNotNull(), self.blocks.position))
             return measure.aggregate(measure.value)
 
-        in_block = passed(self.blocks.grouping, self.blocks.order)
+        # Naming HOT_KEY changes no partition, but lets the filter of a later measure's summary pass this window.
+        in_block = passed([*self.blocks.grouping, HOT_KEY], self.blocks.order)
         near = {name: measure.aggregate(measure.value).over(in_block) for name, measure in measures.items()}
         rows, far = self.placed, dict.fromkeys(measures, F.lit(None))
         if self.blocks.any_split:

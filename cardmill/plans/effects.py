@@ -63,10 +63,11 @@ def _append(publication: Publication, name: str, rows: DataFrame) -> DataFrame:
     """Append ``rows`` to a table and return them. Rows for a log first take its next ids."""
     if name not in LOG_ORDERS:
         return publication.append(name, _declared_columns(name, rows))
-    key, tables = DECLARED[name].key, publication.staged
-    # Parts are listed in the order of their ids, so the greatest id is found without scanning the whole log.
-    last_id = tables.read_last_part(name).agg(F.max(key)).first()[0] if name in tables else None
-    numbered = number_rows(rows.drop(key), LOG_ORDERS[name], key, after=last_id or 0)
+    key = DECLARED[name].key
+    # Parts are listed in the order of their ids, so the newest one with any rows has the greatest id.
+    greatest_ids = (part.agg(F.max(key)).first()[0] for part in publication.staged.newest_parts(name))
+    last_id = next((greatest for greatest in greatest_ids if greatest is not None), 0)
+    numbered = number_rows(rows.drop(key), LOG_ORDERS[name], key, after=last_id)
     publication.append(name, _declared_columns(name, numbered))
     return numbered
 

@@ -4,7 +4,9 @@ No fold is needed. A record exists if the last insert or permitted delete before
 whether or not that one had any effect, and each column holds the last value written to it. Both are windows.
 """
 
-from pyspark.sql import DataFrame
+from operator import itemgetter
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmill.functions.predicates import is_operation
@@ -56,25 +58,30 @@ def replay_changes(changes: DataFrame, images: DataFrame, table: Table, in_use:
 
 def with_images(line: Timeline, table: Table) -> DataFrame:
     """Add ``before`` and ``after`` to the changes that have no ``refusal``, starting from the ``stored`` image."""
-    is_applied = F.col("refusal").isNull()
-    writes, before, after = {}, [F.col("record_id").alias(table.key)], [F.col("record_id").alias(table.key)]
+    is_applied, is_insert = F.col("refusal").isNull(), is_operation("INSERT")
+    key = F.col("record_id").alias(table.key)
+    writes, before, after = {}, [key], [key]
     for field in table.value_fields:
-        # A one-element array keeps a written null apart from no write at all.
-        sets_field = is_applied & (is_operation("INSERT") | is_written(field))
-        writes[f"new_{field.name}"] = F.when(sets_field, F.array(inserted_value(field)))
-        earlier = F.coalesce(f"last_new_{field.name}", F.array(f"stored.{field.name}"))
-        before.append(earlier[0].alias(field.name))
-        after.append(F.coalesce(f"new_{field.name}", earlier)[0].alias(field.name))
+        # Where null is a value, a one-element array keeps a written null apart from no write at all.
+        wrap, unwrap = (_same, _same) if field.required else (F.array, itemgetter(0))
+        writes[f"new_{field.name}"] = F.when(is_applied & (is_insert | is_written(field)), wrap(inserted_value(field)))
+        earlier = F.coalesce(f"last_new_{field.name}", wrap(f"stored.{field.name}"))
+        before.append(unwrap(earlier).alias(field.name))
+        after.append(unwrap(F.coalesce(f"new_{field.name}", earlier)).alias(field.name))
     scanned = line.with_columns(**writes).preceding(**{f"last_{name}": nearest(F.col(name)) for name in writes})
     return scanned.rows.select(
         *CHANGE_COLUMNS,
         "written",
         "refusal",
-        F.when(is_applied & ~is_operation("INSERT"), F.struct(*before)).alias("before"),
+        F.when(is_applied & ~is_insert, F.struct(*before)).alias("before"),
         F.when(is_applied & ~is_operation("DELETE"), F.struct(*after)).alias("after"),
     )
 
 
+def _same(value: Column) -> Column:
+    return value
+
+
 def carried_out(replayed: DataFrame) -> DataFrame:
     """The replayed changes that took effect, even if they altered nothing."""
     return replayed.where(F.col("refusal").isNull())

@@ -113,7 +113,8 @@ def _count_earlier_purchases(disputes: DataFrame, transactions: DataFrame) -> Da
     pair = ["card_id", "merchant_id"]
     probes = disputes.where(F.col("merchant_id").isNotNull()).select(*pair, *LEDGER_ORDER, F.lit(0).alias("bought"))
     posted = transactions.where(is_merchant_purchase() & has_status("POSTED"))
-    purchases = posted.select(*pair, *LEDGER_ORDER, F.lit(1).alias("bought"))
+    relevant = lookup(posted, probes.select(*pair).distinct(), pair, "left_semi")
+    purchases = materialize(relevant.groupBy(*pair, "authorized_at").agg(F.count("*").alias("bought")))
     line = Timeline.of(union_all([probes, purchases]), pair, ["authorized_at", "bought", "transaction_id"])
     counted = line.preceding(earlier_purchases=total(F.col("bought"))).rows
     return counted.where(F.col("bought") == 0).select("transaction_id", "earlier_purchases")
@@ -121,7 +122,8 @@ def _count_earlier_purchases(disputes: DataFrame, transactions: DataFrame) -> Da
 
 def gather_dispute_evidence(transactions: DataFrame, cards: DataFrame, history: DataFrame) -> DataFrame:
     """Each disputed transaction with its card's status then, the next loss report, and the card's earlier dealings."""
-    disputes = transactions.where(has_status("DISPUTED")).select("card_id", "merchant_id", "amount", *LEDGER_ORDER)
+    disputed = transactions.where(has_status("DISPUTED"))
+    disputes = materialize(disputed.select("card_id", "merchant_id", "amount", *LEDGER_ORDER))
     moves = history.select("card_id", F.col("changed_at").alias("authorized_at"), "history_id", "new_status")
     at, status, is_dispute = F.col("authorized_at"), F.col("new_status"), F.col("transaction_id").isNotNull()
     # A move has no transaction id, so it sorts before the disputes of its instant.

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from cardmill.functions.predicates import has_status, is_merchant_purchase
 from cardmill.model.tables import CARDS, CUSTOMERS, TRANSACTIONS
-from cardmill.operators.graphs import connected_components
-from cardmill.operators.relational import lookup
-from cardmill.session import materialize
+from cardmill.operators.graphs import bipartite_pagerank, connected_components
+from cardmill.operators.relational import lookup, union_all
 from cardmill.sources.dataset import Dataset, Folders
 
 LEAST_PHONE_DIGITS = 8
@@ -15,7 +14,6 @@ LEAST_PHONE_DIGITS = 8
 # The share of its score that a node passes on in each step, and the number of steps, which must be even.
 DAMPING = 0.85
 STEPS = 20
-STEPS_PER_CHECKPOINT = 4
 
 
 def _digits(text: str) -> Column:
@@ -59,35 +57,11 @@ def linked_customers(spark: SparkSession, input_dir: Folders) -> DataFrame:
 
 
 def rank_fraud_exposure(transactions: DataFrame, cards: DataFrame) -> DataFrame:
-    """Personalized PageRank over the links between cards and merchants, seeded at the fraud-blocked cards.
-
-    Cards take their score only from merchants and merchants only from cards. So one pass over the links moves
-    two consecutive steps' scores, ``newer`` and ``older``, to the other side, which halves the work per step.
-    """
+    """Personalized PageRank over the cards and the merchants that they bought from, seeded at fraud-blocked cards."""
     visits = transactions.where(is_merchant_purchase()).select("card_id", "merchant_id").distinct()
-    blocked = cards.where(has_status("BLOCKED_FRAUD")).select("card_id", F.lit(True).alias("is_seed"))
-    links = materialize(lookup(visits, blocked, "card_id").fillna({"is_seed": False}))
-    seed_count = links.where("is_seed").select("card_id").distinct().count()
-    card_base = F.when(F.max("is_seed"), 1 / max(seed_count, 1)).otherwise(0.0)
-    facts = [F.max("is_seed").alias("has_seed"), F.count("*").alias("degree")]
-
-    def spread(scores: DataFrame, source: str, target: str, base: Column) -> DataFrame:
-        steps = ("newer", "older")
-        shares = scores.select(source, *[(F.col(step) / F.col("degree")).alias(step) for step in steps])
-        taken = [((1 - DAMPING) * base + DAMPING * F.sum(step)).alias(step) for step in steps]
-        return lookup(links, shares, source, "inner").groupBy(target).agg(*facts, *taken)
-
-    card_scores = links.groupBy("card_id").agg(*facts, card_base.alias("newer"), F.lit(0.0).alias("older"))
-    merchant_scores = spread(card_scores, "card_id", "merchant_id", F.lit(0.0))
-    for step in range(2, STEPS + 1, 2):
-        card_scores = spread(merchant_scores, "merchant_id", "card_id", card_base)
-        if step % STEPS_PER_CHECKPOINT == 0:
-            card_scores = materialize(card_scores)
-        merchant_scores = spread(card_scores, "card_id", "merchant_id", F.lit(0.0))
-
-    nodes = card_scores.select(F.lit("CARD"), "card_id", "has_seed", "degree", "newer").union(
-        merchant_scores.select(F.lit("MERCHANT"), "merchant_id", F.lit(False), "degree", "older")
-    )
+    blocked = cards.where(has_status("BLOCKED_FRAUD")).select("card_id")
+    sides = zip(("CARD", "MERCHANT"), bipartite_pagerank(visits, blocked, DAMPING, STEPS))
+    nodes = union_all(scores.select(F.lit(kind).alias("kind"), "*") for kind, scores in sides)
     return nodes.toDF("node_kind", "node_id", "is_seed", "degree", "exposure")
 
 

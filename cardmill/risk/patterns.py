@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardmill.functions.predicates import has_status, is_live_charge, is_merchant_purchase, is_spend
@@ -23,30 +23,30 @@ LEAST_BLOCKED_CARDS = 3
 def find_bursts(transactions: DataFrame) -> DataFrame:
     """The longest runs of spend attempts on one card with no pause above ``BURST_GAP``, if they are long enough.
 
-    Most attempts stand alone, so only those that closely follow another are kept after the first pass. The one
-    among them that opens a burst brings its predecessor back.
+    Time is cut into slots as long as that gap, so the attempts of one slot are always in the same burst. Bursts are
+    found among the slots, of which even the busiest card has no more than the calendar.
     """
-    attempt, previous = F.struct(*LEDGER_ORDER, "status", "merchant_id", "amount"), F.col("previous")
-    followers = (
-        Timeline.of(transactions.where(is_spend()), ["card_id"], LEDGER_ORDER)
-        .preceding(previous=nearest(attempt))
-        .where(F.col("authorized_at") - previous["authorized_at"] <= BURST_GAP)
-        .preceding(last_follower=nearest(F.col("transaction_id")))
+    slot = F.window("authorized_at", f"{BURST_GAP.total_seconds():.0f} seconds")["start"]
+    attempts = transactions.where(is_spend()).withColumn("slot", slot)
+    in_time = Window.partitionBy("card_id").orderBy("slot")
+    continues = F.col("first_at") - F.lag("last_at").over(in_time) <= BURST_GAP
+    alerting_slots = (
+        attempts.groupBy("card_id", "slot")
+        .agg(F.min("authorized_at").alias("first_at"), F.max("authorized_at").alias("last_at"), F.count("*").alias("n"))
+        .withColumn("own_start", F.when(~continues.eqNullSafe(True), F.col("first_at")))
+        .withColumn("burst_start", F.max("own_start").over(in_time))
+        .groupBy("card_id", "burst_start")
+        .agg(F.sum("n").alias("n"), F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot"))
+        .where(F.col("n") >= LEAST_BURST_ATTEMPTS)
+        .withColumn("slot", F.explode(F.sequence("first_slot", "last_slot", F.lit(BURST_GAP))))
     )
-    first = F.when(~previous["transaction_id"].eqNullSafe(F.col("last_follower")), previous)
-    attempts = followers.preceding(last_start=nearest(first["authorized_at"])).rows.select(
-        "card_id",
-        F.coalesce(first["authorized_at"], "last_start").alias("burst_start"),
-        F.inline(F.array_compact(F.array(first, attempt))),
-    )
-    bursts = attempts.groupBy("card_id", "burst_start").agg(
+    return lookup(attempts, alerting_slots, ["card_id", "slot"], "inner").groupBy("card_id", "burst_start").agg(
         F.max("authorized_at").alias("burst_end"),
         F.count("*").alias("attempt_count"),
         F.count_if(has_status("DECLINED")).alias("declined_count"),
         F.count_distinct("merchant_id").alias("merchant_count"),
         F.sum("amount").alias("total_amount"),
     )
-    return bursts.where(F.col("attempt_count") >= LEAST_BURST_ATTEMPTS)
 
 
 def velocity_alerts(spark: SparkSession, input_dir: Folders) -> DataFrame:

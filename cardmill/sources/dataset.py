@@ -5,7 +5,7 @@ manifest lists the Parquet folders of each table. So the output of any job can b
 """
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from os import PathLike
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from cardmill.model.declarations import Table
 from cardmill.model.feeds import FEEDS
 from cardmill.model.tables import AUDIT_LOG, STORED_TABLES
-from cardmill.session import JOIN_SETTINGS, fill_settings
+from cardmill.session import TUNING, fill_settings
 from cardmill.sources.files import Folder
 
 # One folder, or several of which the later ones override tables of the earlier ones.
@@ -67,9 +67,9 @@ class Dataset:
     def open(cls, spark: SparkSession, folders: Folders) -> "Dataset":
         """The tables now in ``folders``. A folder that does not exist yet has none.
 
-        Every job starts here, so this is also where the session gets any ``JOIN_SETTINGS`` that it lacks.
+        Every job starts here, so this is also where the session gets any of the ``TUNING`` settings that it lacks.
         """
-        fill_settings(spark, JOIN_SETTINGS)
+        fill_settings(spark, TUNING)
         listings, notes = {}, {}
         for path in [folders] if isinstance(folders, (str, PathLike)) else folders:
             folder = Folder(spark, path)
@@ -107,10 +107,10 @@ class Dataset:
             return self.spark.range(0).select(*[F.lit(None).cast(c.dataType).alias(c.name) for c in columns])
         return self.spark.read.schema(schema).parquet(*[part.path for part in parts])
 
-    def read_last_part(self, name: str) -> DataFrame:
-        """The rows in the part of a table that was added last."""
-        schema, parts = self.listing(name)
-        return Dataset(self.spark, {name: Listing(schema, parts[-1:])}).read(name)
+    def newest_parts(self, name: str) -> Iterator[DataFrame]:
+        """The rows of each part of a table, starting with the part that was added last."""
+        schema, parts = self.listings.get(name, Listing(""))
+        return (Dataset(self.spark, {name: Listing(schema, (part,))}).read(name) for part in reversed(parts))
 
     def without(self, *names: str) -> "Dataset":
         """The same tables but for ``names``."""

@@ -88,7 +88,7 @@ def test_a_job_finds_nothing_to_do_in_its_own_output(spark, hostile, tmp_path, j
 def test_a_second_expiry_sweep_only_lists_the_cards_that_may_not_expire(spark, hostile, tmp_path):
     swept = records(lifecycle.expire_cards(spark, hostile.folder, tmp_path))
     first = Dataset.open(spark, tmp_path)
-    logged = first.read_last_part("card_status_history").select("card_id", "new_status", "initiated_by", "channel")
+    logged = next(first.newest_parts("card_status_history")).select("card_id", "new_status", "initiated_by", "channel")
     by_system = {"initiated_by": "SYSTEM", "channel": "BATCH"}
     assert_same_rows(logged, [card | by_system for card in swept if card["outcome"] == "APPLIED"])
 
@@ -97,6 +97,12 @@ def test_a_second_expiry_sweep_only_lists_the_cards_that_may_not_expire(spark, h
     assert_same_tables(Dataset.open(spark, tmp_path), first, *written_tables(spark, hostile, tmp_path))
 
 
+def test_history_ids_go_on_after_a_run_that_appended_nothing(spark, hostile, tmp_path):
+    lifecycle.expire_cards(spark, hostile.folder, tmp_path, as_of=datetime(2000, 1, 1))
+    expected = lifecycle.append_status_history(spark, hostile.folder)
+    assert_same_rows(lifecycle.append_status_history(spark, tmp_path), expected)
+
+
 def test_a_stopped_run_shows_nothing_and_its_restart_equals_an_unbroken_one(spark, hostile, tmp_path, monkeypatch):
     inputs = file_states(hostile.folder)
     stop_before_commit(monkeypatch, lambda: backlog.run_request_batch(spark, hostile.folder, tmp_path / "stopped"))
