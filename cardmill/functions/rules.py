@@ -34,27 +34,25 @@ def first_refusal(*refusals: Refusal) -> dict[str, Column]:
     }
 
 
-def violations(field: Field, value: Column) -> dict[str, Column]:
-    """For each rule that ``field`` declares, the condition under which ``value`` breaks it."""
-    broken = {}
+def violations(field: Field) -> dict[str, str]:
+    """For each rule that ``field`` declares, the SQL condition under which its column breaks it."""
+    name, broken = field.name, {}
     if field.required:
-        broken["REQUIRED"] = value.isNull()
+        broken["REQUIRED"] = f"{name} IS NULL"
     if field.width is not None:
-        broken["TOO_WIDE"] = F.length(value) > field.width
+        broken["TOO_WIDE"] = f"length({name}) > {field.width}"
     if field.allowed:
-        broken["NOT_ALLOWED"] = ~value.isin(*field.allowed)
-    if field.low is not None:
-        broken["OUT_OF_RANGE"] = value < field.low if field.high is None else ~value.between(field.low, field.high)
+        broken["NOT_ALLOWED"] = f"{name} NOT IN ({', '.join(map(repr, field.allowed))})"
+    bounds = [f"{name} {side} {bound}" for side, bound in (("<", field.low), (">", field.high)) if bound is not None]
+    if bounds:
+        broken["OUT_OF_RANGE"] = " OR ".join(bounds)
     return broken
 
 
 def broken_column_rule(fields: Iterable[Field]) -> Column:
     """The first column rule that a row breaks, as ``RULE:column``; null for a sound row."""
-    return first_match(
-        (broken, f"{rule}:{field.name}")
-        for field in fields
-        for rule, broken in violations(field, F.col(field.name)).items()
-    )
+    cases = [f"WHEN {broken} THEN '{rule}:{f.name}'" for f in fields for rule, broken in violations(f).items()]
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def broken_rule(table: Table) -> Column:

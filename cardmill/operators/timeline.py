@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardmill.operators.blocks import BLOCK, HOT_KEY, Blocks
@@ -68,14 +68,13 @@ class Timeline:
 
     @property
     def rows(self) -> DataFrame:
+        """The rows with everything that has been added to them."""
         return self.placed.drop(HOT_KEY, BLOCK)
 
     def with_columns(self, **columns: Column) -> "Timeline":
+        """Add columns that are computed row by row."""
         return Timeline(self.placed.withColumns(columns), self.blocks)
 
-    def where(self, condition: Column) -> "Timeline":
-        return Timeline(self.placed.where(condition), self.blocks)
-
     def join(self, context: DataFrame, how: str = "left") -> "Timeline":
         """Add the columns of ``context``, which has one row per key, without another shuffle of the rows."""
         return Timeline(self.blocks.join(self.placed, context, how), self.blocks)
@@ -89,7 +88,9 @@ class Timeline:
         return self._scan(measures, F.desc, F.min_by)
 
     def _scan(self, measures: dict[str, Measure], direction: Callable, pick_last: Callable) -> "Timeline":
-        def passed(partition: Sequence[str], order: Sequence[str]):
+        """Merge each measure over the rows passed within the block with its carry from the blocks passed before."""
+
+        def passed(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
             ordered = Window.partitionBy(*partition).orderBy(*map(direction, order))
             return ordered.rowsBetween(Window.unboundedPreceding, -1)
 

@@ -9,7 +9,7 @@ from cardmill.functions.computed import full_name
 from cardmill.functions.predicates import is_operation
 from cardmill.model.declarations import Table
 from cardmill.model.defaults import RUN_AT
-from cardmill.model.tables import AUDIT_LOG, CARDS, CUSTOMERS, DESIGNS, LIMIT_NAMES, LIMITS
+from cardmill.model.tables import AUDIT_LOG, CARDS, CUSTOMERS, DESIGNS, LIMIT_NAMES, LIMITS, TEMPLATES
 from cardmill.operators.relational import lookup
 from cardmill.plans.audit import logging_effects
 from cardmill.plans.changes import replay_table
@@ -80,6 +80,19 @@ def merge_design_changes(
     return publish(source, output_dir, *effects).tables[DESIGNS]
 
 
+def merge_template_changes(spark: SparkSession, input_dir: Folders, output_dir: str | None = None) -> DataFrame:
+    """Merge new, edited and withdrawn design templates into the catalog, and give the new table without its assets.
+
+    An edit stamps ``updated_at`` as in ``update_templates``, and a template that any design uses cannot be deleted.
+    """
+    source = Dataset.open(spark, input_dir)
+    replayed, after = replay_table(source, TEMPLATES), F.col("after")
+    stamped = F.when(is_operation("UPDATE"), after.withField("updated_at", F.col("changed_at"))).otherwise(after)
+    merged = merge_rows(source[TEMPLATES], replayed.withColumn("after", stamped), TEMPLATES)
+    published = publish(source, output_dir, _merge_effects(TEMPLATES, merged, replayed))
+    return published.tables[TEMPLATES].select(*TEMPLATES.field_names)
+
+
 def merge_limit_changes(spark: SparkSession, input_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Merge limit overrides, refusing those that leave a card's limits inconsistent, and give the new limits."""
     source = Dataset.open(spark, input_dir)

@@ -25,7 +25,7 @@ def absent(image: Column) -> Column:
 def describe_images(table: Table) -> dict[str, Column]:
     """What the structs ``before`` and ``after`` show: the operation, both as JSON, and the columns that differ."""
     before, after = F.col("before"), F.col("after")
-    differing = [F.when(~before[name].eqNullSafe(after[name]), name) for name in sorted(table.field_names)]
+    differing = [F.expr(f"if(before.{name} <=> after.{name}, NULL, '{name}')") for name in sorted(table.field_names)]
     return {
         "operation": F.when(before.isNull(), "INSERT").when(after.isNull(), "DELETE").otherwise("UPDATE"),
         "changed_columns": F.when(before.isNotNull() & after.isNotNull(), F.concat_ws(",", *differing)),
@@ -40,19 +40,18 @@ def audit_entries(writes: DataFrame, table: Table, actor: str = SYSTEM_ACTOR) ->
     ``writes`` has the images ``before`` and ``after``, null for an absent side, and ``changed_at``. It may have
     any other column of the log. Writes that do not say who made them are put down to ``actor``.
     """
-    given = {
-        field.name: F.col(field.name) if field.name in writes.columns else F.lit(None).cast(field.type)
-        for field in AUDIT_LOG.value_fields
-    }
-    entry = given | describe_images(table) | {
+    author = F.col("changed_by") if "changed_by" in writes.columns else F.lit(None)
+    entry = describe_images(table) | {
         "schema_name": F.lit(table.namespace),
         "table_name": F.lit(table.name),
-        "record_id": F.coalesce(f"after.{table.key}", f"before.{table.key}").cast("string"),
-        "changed_by": F.coalesce(given["changed_by"], F.lit(actor)),
+        "record_id": F.coalesce(f"after.{table.key}", f"before.{table.key}"),
+        "changed_by": F.coalesce(author, F.lit(actor)),
     }
-    for name, image in (("old_status", "before"), ("new_status", "after")):
-        entry[name] = F.col(image)[table.status_column] if table.status_column else F.lit(None).cast("string")
-    return writes.select(*[value.alias(name) for name, value in entry.items()])
+    if status := table.status_column:
+        entry |= {"old_status": F.col(f"before.{status}"), "new_status": F.col(f"after.{status}")}
+    known = {*writes.columns, *entry}
+    typed = [f"CAST({f.name if f.name in known else 'NULL'} AS {f.type}) AS {f.name}" for f in AUDIT_LOG.value_fields]
+    return writes.withColumns(entry).selectExpr(*typed)
 
 
 def deletion_entries(deleted: DataFrame, table: Table) -> DataFrame:

@@ -167,13 +167,16 @@ def accepted_changes(changes: DataFrame, *tables: Table) -> DataFrame:
 
 def is_written(field: Field) -> Column:
     """Whether an accepted change names ``field``, be it with a null."""
-    return F.map_contains_key("written", field.name)
+    return F.expr(f"map_contains_key(written, '{field.name}')")
 
 
-def written_value(field: Field, values: str = "written") -> Column:
+def written_value(field: Field) -> Column:
     """The value that an accepted change gives ``field``, in its declared type; null if it gives none."""
-    text = F.col(values)[field.name]
-    return (text.try_cast(_ANY_NUMBER) if field.type in _INTEGER_BITS else text).try_cast(field.type)
+    text = f"written['{field.name}']"
+    if field.type in _INTEGER_BITS:
+        # JSON may spell a whole number as 12.0, which only a decimal reads.
+        text = f"try_cast({text} AS {_ANY_NUMBER})"
+    return F.expr(f"try_cast({text} AS {field.type})")
 
 
 def inserted_value(field: Field) -> Column:

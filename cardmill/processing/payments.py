@@ -23,6 +23,7 @@ from cardmill.operators.blocks import Blocks
 from cardmill.operators.fold import Machine, fold
 from cardmill.operators.timeline import as_of
 from cardmill.processing.screening import guard_refusals
+from cardmill.session import materialize
 
 # What a request would do to its account.
 NO_MOVE, HOLD, POSTING = 0, 1, 2
@@ -123,12 +124,6 @@ def card_profiles(cards: DataFrame, accounts: DataFrame, limits: DataFrame, ledg
     return statuses.join(balances, "card_id", "left").join(enforced, "card_id", "left").join(booked, "card_id", "left")
 
 
-def _distinct_payments(requests: DataFrame) -> DataFrame:
-    """Each request once, with defaults filled. ``moved_to`` can be set to override its card's stored status."""
-    filled = argument_defaults(PAYMENT_ARGUMENTS) | {"moved_to": F.lit(None).cast("string")}
-    return requests.dropDuplicates(["request_id"]).withColumns(filled)
-
-
 def _payment_events(requests: DataFrame) -> DataFrame:
     """Given each request with its card's profile, decide what needs no history and add the ``Payment`` columns."""
     amount, wants_hold = F.col("amount"), has_status("AUTHORIZED")
@@ -199,10 +194,12 @@ def authorize(requests: DataFrame, profiles: DataFrame, status_moves: DataFrame
     ``profiles`` is from ``card_profiles``. Given the applied ``status_moves`` of the same period, each request
     sees the status that its card had at the time.
     """
-    rows = _distinct_payments(requests)
-    if status_moves is not None:
-        untimed, status = rows.drop("moved_to"), F.col("new_status")
-        rows = as_of(untimed, REQUEST_ORDER, status_moves, REQUEST_ORDER, ["card_id"], moved_to=status).rows
+    rows = requests.dropDuplicates(["request_id"]).withColumns(argument_defaults(PAYMENT_ARGUMENTS))
+    if status_moves is None:
+        rows = rows.withColumn("moved_to", F.lit(None).cast("string"))
+    else:
+        status = F.col("new_status")
+        rows = as_of(materialize(rows), REQUEST_ORDER, status_moves, REQUEST_ORDER, ["card_id"], moved_to=status).rows
     return _payment_decisions(fold(rows, profiles, Blocks.plan(requests, ["card_id"], REQUEST_ORDER), ACCOUNT_MACHINE))
 
 

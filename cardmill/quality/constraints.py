@@ -15,13 +15,17 @@ def _record(table: Table) -> list[Column]:
 
 
 def _bad_values(records: DataFrame, table: Table, rules: tuple[str, ...]) -> list[DataFrame]:
-    cases = [
-        (broken, {"column_name": F.lit(f.name), "rule": F.lit(rule), "bad_value": F.col(f.name).cast("string")})
-        for f in table.fields
-        for rule, broken in violations(f, F.col(f.name)).items()
-        if rule in rules
-    ]
-    return [records.select("table_name", "record_id", "element", rows_where(cases))] if cases else []
+    """The findings among the fields of ``table`` as a list of one frame, or of none if it has no such rule."""
+    checks = [(f.name, rule, broken) for f in table.fields for rule, broken in violations(f).items() if rule in rules]
+    if not checks:
+        return []
+    findings = ", ".join(
+        f"if({broken}, struct('{name}' AS column_name, '{rule}' AS rule, string({name}) AS bad_value), NULL)"
+        for name, rule, broken in checks
+    )
+    # Filtering first lets Parquet skip the row groups whose statistics rule out any finding.
+    faulty = records.where(" OR ".join(broken for _, _, broken in checks))
+    return [faulty.selectExpr("table_name", "record_id", "element", f"inline(array_compact(array({findings})))")]
 
 
 def column_violations(tables: Dataset, *rules: str) -> DataFrame:

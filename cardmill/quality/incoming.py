@@ -1,5 +1,7 @@
 """Checks on direct writes before they are merged."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,5 +62,5 @@ def check_unique_keys(spark: SparkSession, input_dir: Folders) -> DataFrame:
     inserts = materialize(accepted_changes(tables[ROW_CHANGES].where(is_operation("INSERT")), *WRITABLE_TABLES))
     return repeated_keys(
         union_all(key_values(tables[table], table) for table in STORED_TABLES),
-        union_all(key_values(inserted_rows(inserts, table), table) for table in WRITABLE_TABLES),
+        union_all(key_values(inserted_rows(inserts, t.narrowed(*chain(*t.unique))), t) for t in WRITABLE_TABLES),
     )

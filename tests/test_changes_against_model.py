@@ -221,6 +221,15 @@ def test_template_updates(spark, export):
     assert_same_rows(update_templates(spark, export.folder), expected.values())
 
 
+def test_merged_templates(spark, export):
+    rows = model.replay(export.tables, TEMPLATES)[0]
+    last_changes = {change["record_id"]: change for change in applied_changes(export.tables, TEMPLATES)}
+    for key, change in last_changes.items():
+        if change["operation"] == "UPDATE":
+            rows[key]["updated_at"] = change["changed_at"]
+    assert_same_rows(merges.merge_template_changes(spark, export.folder), rows.values())
+
+
 def test_one_design_stays_current(spark, export):
     designs = {key: design | {"retired": False} for key, design in model.by_key(export.tables["card_designs"]).items()}
     current = sorted((d for d in designs.values() if d["is_current"]), key=lambda d: (d["assigned_at"], d["design_id"]))

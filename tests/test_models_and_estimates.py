@@ -12,11 +12,13 @@ from cardmill.learning.customers import SHARES, customer_segments, estimate_cred
 from cardmill.learning.disputes import dispute_risk_scores
 from cardmill.learning.merchants import predict_merchant_categories
 from cardmill.learning.templates import recommend_templates
-from cardmill.model.tables import CUSTOMERS, DESIGNS, TRANSACTIONS
+from cardmill.model.tables import CARDS, CUSTOMERS, DESIGNS, TRANSACTIONS
 from cardmill.reports.estimates import approx_amount_quantiles, approx_rolling_active_cards
+from tests.conftest import Export
+from tests.support import rows as make
 from tests.support.compare import assert_same_rows, records
 from tests.support.model import by_key
-from tests.support.rows import write_feed
+from tests.support.rows import write_export, write_feed
 
 
 @pytest.fixture(params=["sample", "large_sample"])
@@ -28,6 +30,29 @@ def frame(result):
     return pd.DataFrame(records(result))
 
 
+@pytest.fixture(scope="module")
+def single_rows(tmp_path_factory):
+    """One customer to learn from, one merchant that is held out, and one purchase that comes too late to learn from."""
+    purchase = make.row(TRANSACTIONS, "x", status="POSTED", merchant_id="m1", authorized_at=datetime(2024, 1, 1))
+    tables = {"customers": [make.row(CUSTOMERS, "x", credit_score=600)], "cards": [make.row(CARDS, "x")]}
+    return Export(write_export(tmp_path_factory.mktemp("single"), card_transactions=[purchase], **tables))
+
+
+@pytest.mark.parametrize("name", ["hostile", "single_rows"])
+@pytest.mark.parametrize(
+    ("job", "column", "highest"),
+    [(dispute_risk_scores, "risk_score", 1), (estimate_credit_scores, "estimated_score", 1000),
+     (customer_segments, "segment", 4)],
+)
+def test_models_answer_for_every_row_of_odd_tables(spark, request, name, job, column, highest):
+    answers = frame(job(spark, request.getfixturevalue(name).folder))[column]
+    assert answers.between(0, highest).all()
+
+
+def test_no_category_is_predicted_without_merchants_to_learn_from(spark, single_rows):
+    assert predict_merchant_categories(spark, single_rows.folder).collect() == [("m1", "UNCODED", None, None)]
+
+
 def test_dispute_scores_rank_later_disputes_high(spark, realistic):
     scored = frame(dispute_risk_scores(spark, realistic.folder))
     disputed, others = scored.is_disputed.sum(), (~scored.is_disputed).sum()
@@ -69,7 +94,9 @@ def test_credit_estimates_ignore_held_out_scores_and_protected_traits(spark, sam
     assert_same_rows(again, estimate_credit_scores(spark, sample.folder), ignore=["known_score", "split_name"])
 
 
-def test_segments_are_tight(spark, realistic):
+@pytest.mark.parametrize("grid_steps", [20, 6])
+def test_segments_are_tight(spark, realistic, monkeypatch, grid_steps):
+    monkeypatch.setattr("cardmill.learning.customers.GRID_STEPS", grid_steps)
     customers, shares = frame(customer_segments(spark, realistic.folder)), list(SHARES)
     within = ((customers[shares] - customers.groupby("segment")[shares].transform("mean")) ** 2).sum().sum()
     overall = ((customers[shares] - customers[shares].mean()) ** 2).sum().sum()
