@@ -44,7 +44,6 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 def spark() -> SparkSession:
     # A time zone with daylight saving shows up any result that depends on the session's zone.
     overrides = {
-        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.ui.retainedExecutions": "1",
