@@ -6,6 +6,7 @@ from cardmill.model.declarations import Table
 from cardmill.model.tables import AUDIT_LOG, CARDS, CUSTOMERS, DESIGNS
 from cardmill.plans.changes import replay_table
 from cardmill.plans.effects import Effects, publish
+from cardmill.plans.outcomes import unseen
 from cardmill.processing.audit import audit_entries, snapshot_diff
 from cardmill.processing.merging import carried_out, merge_rows, row_versions
 from cardmill.sources.dataset import Dataset, Folders
@@ -21,7 +22,7 @@ def logging_effects(source: Dataset, replayed: DataFrame, table: Table) -> Effec
     """An audit entry for each replayed change that was carried out and is not in the log yet."""
     changes = carried_out(replayed)
     if AUDIT_LOG.name in source:
-        changes = changes.join(source[AUDIT_LOG].select("change_id").dropna(), "change_id", "left_anti")
+        changes = unseen(changes, source[AUDIT_LOG].select("change_id").distinct(), "change_id")
     return Effects(added={AUDIT_LOG.name: audit_entries(changes, table)})
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardmill.functions.times import instant, month_of
 from cardmill.model.tables import ACCOUNTS, CARDS, LIMITS, TRANSACTIONS
 from cardmill.operators.relational import union_all
-from cardmill.processing.screening import VERDICT_COLUMNS, card_ceilings, screen_ledger_rows
+from cardmill.processing.screening import VERDICT_COLUMNS, screen_ledger_rows
 from cardmill.session import output_folder
 from cardmill.sources.dataset import Dataset, Folders
 from cardmill.sources.publication import Publication
@@ -42,7 +42,7 @@ def screen_transactions(
     With ``strict``, one rejected row raises ``LoadRefused`` and nothing is written.
     """
     source = Dataset.open(spark, input_dir)
-    screened = screen_ledger_rows(source[TRANSACTIONS], card_ceilings(source[CARDS], source[LIMITS]), source[ACCOUNTS])
+    screened = screen_ledger_rows(source[TRANSACTIONS], source[CARDS], source[ACCOUNTS], source[LIMITS])
     if strict and (bad := screened.where(F.col("error_reason").isNotNull()).first()):
         raise LoadRefused(f"Transaction {bad.transaction_id} is rejected with {bad.error_reason}")
     publication = Publication(source.without(TRANSACTIONS.name, REJECTED_TRANSACTIONS), output_dir)

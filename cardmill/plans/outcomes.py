@@ -27,15 +27,18 @@ _SERVICE_DETAILS = {
 }
 
 
+def unseen(events: DataFrame, earlier: DataFrame, key: str) -> DataFrame:
+    """The events whose id, in column ``key``, does not occur in ``earlier``."""
+    # Ids mostly grow with time, so their range lets the scan skip most files of earlier runs.
+    first, last = events.agg(F.min(key), F.max(key)).first()
+    seen = earlier.select(key).where(F.col(key).between(F.lit(first), F.lit(last)))
+    return lookup(events, seen, key, "left_anti")
+
+
 def unhandled(tables: Dataset, feed: Table, events: DataFrame | None = None) -> DataFrame:
     """The rows of a feed, or the given ``events`` of it, except those that already have an outcome in ``tables``."""
-    events = tables[feed] if events is None else events
-    if OUTCOMES_OF[feed] not in tables:
-        return events
-    # Ids grow with time, so their range lets the scan skip most files of earlier runs.
-    first, last = events.agg(F.min(feed.key), F.max(feed.key)).first()
-    handled = tables.read(OUTCOMES_OF[feed]).select(feed.key).where(F.col(feed.key).between(F.lit(first), F.lit(last)))
-    return lookup(events, handled, feed.key, "left_anti")
+    events, outcomes = tables[feed] if events is None else events, OUTCOMES_OF[feed]
+    return unseen(events, tables.read(outcomes), feed.key) if outcomes in tables else events
 
 
 def _with_rejected_request(decisions: DataFrame, feed: Table) -> DataFrame:

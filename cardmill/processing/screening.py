@@ -25,17 +25,13 @@ def guard_refusals(status: Column) -> list[Refusal]:
     ]
 
 
-def card_ceilings(cards: DataFrame, limits: DataFrame) -> DataFrame:
-    """What the guard needs to know about each card."""
-    statuses = cards.select("card_id", F.col("status").alias("card_status"))
-    return statuses.join(limits.select("card_id", "single_transaction_limit"), "card_id", "left")
-
-
-def screen_ledger_rows(rows: DataFrame, ceilings: DataFrame, accounts: DataFrame) -> DataFrame:
+def screen_ledger_rows(rows: DataFrame, cards: DataFrame, accounts: DataFrame, limits: DataFrame) -> DataFrame:
     """Judge each ledger row alone, adding ``error_reason`` and ``error_code``. A sound row has neither.
 
-    The column rules come first, then the two foreign keys, then the guard. ``ceilings`` is from ``card_ceilings``.
+    The column rules come first, then the two foreign keys, then the guard. ``rows`` may be a stream.
     """
+    statuses = cards.select("card_id", F.col("status").alias("card_status"))
+    ceilings = statuses.join(limits.select("card_id", "single_transaction_limit"), "card_id", "left")
     known_accounts = accounts.select("account_id", F.lit(True).alias("has_account"))
     verdict = first_refusal(
         Refusal(broken_column_rule(TRANSACTIONS.fields).isNotNull(), "INVALID_VALUE"),

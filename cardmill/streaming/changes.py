@@ -11,7 +11,7 @@ from cardmill.model.feeds import CHANGE_ORDER, ROW_CHANGES
 from cardmill.model.tables import AUDIT_LOG, AUDITED_TABLES, kept_by
 from cardmill.plans.audit import AUDIT_COLUMNS
 from cardmill.plans.effects import Effects, stage
-from cardmill.plans.outcomes import CHANGE_OUTCOMES, change_outcomes, unhandled
+from cardmill.plans.outcomes import CHANGE_OUTCOMES, change_outcomes
 from cardmill.processing.audit import audit_entries
 from cardmill.processing.merging import carried_out, replay_changes, stored_images
 from cardmill.processing.payloads import changes_to
@@ -19,7 +19,7 @@ from cardmill.session import materialize, side_by_side
 from cardmill.sources.dataset import Dataset, Folders
 from cardmill.sources.publication import Publication
 from cardmill.streaming.runner import publishing, run_stream
-from cardmill.streaming.state import StateTable
+from cardmill.streaming.state import StateTable, new_events
 
 # The latest image of each record that the stream has written. That of a deleted record is null.
 ROW_IMAGES = {table: StateTable(f"{table.name}_images", ("record_id",)) for table in AUDITED_TABLES}
@@ -42,7 +42,7 @@ def audit_writer(changes: DataFrame, output_dir: str, source: Dataset) -> DataSt
         return [Effects(added=logs), state.upsert(tables, latest)]
 
     def write(publication: Publication, batch: DataFrame) -> None:
-        new = materialize(unhandled(publication.base, ROW_CHANGES, batch))
+        new = materialize(new_events(batch, ROW_CHANGES, source, publication.base))
         replays = side_by_side(source.spark, [partial(replay, new, publication.base, table) for table in ROW_IMAGES])
         stage(publication, *[effect for effects in replays for effect in effects])
 

@@ -13,7 +13,7 @@ from cardmill.model.tables import ACCOUNTS, CARDS, LIMITS, TRANSACTIONS
 from cardmill.operators.relational import newest
 from cardmill.plans.effects import stage
 from cardmill.plans.ledger import route_screened, screening_verdicts
-from cardmill.processing.screening import card_ceilings, screen_ledger_rows
+from cardmill.processing.screening import screen_ledger_rows
 from cardmill.reports.spending import total_daily_spend
 from cardmill.sources.dataset import Dataset, Folders
 from cardmill.sources.publication import Publication
@@ -28,9 +28,10 @@ ALERT_WINDOW, ALERT_SLIDE = "30 minutes", "10 minutes"
 LEAST_DECLINES = 5
 
 
-def screening_writer(rows: DataFrame, output_dir: str, ceilings: DataFrame, accounts: DataFrame) -> DataStreamWriter:
+def screening_writer(rows: DataFrame, output_dir: str, source: Dataset) -> DataStreamWriter:
     """Judge each row as ``screen_ledger_rows`` does, and append it to the ledger or to the quarantine."""
-    return publishing(screen_ledger_rows(rows, ceilings, accounts), output_dir, route_screened)
+    screened = screen_ledger_rows(rows, source[CARDS], source[ACCOUNTS], source[LIMITS])
+    return publishing(screened, output_dir, route_screened)
 
 
 def stream_screening(
@@ -38,13 +39,13 @@ def stream_screening(
 ) -> DataFrame:
     """Guard ledger rows as they arrive, routing each to the ledger or to quarantine."""
     source = Dataset.open(spark, input_dir)
-    writer = partial(screening_writer, ceilings=card_ceilings(source[CARDS], source[LIMITS]), accounts=source[ACCOUNTS])
+    writer = partial(screening_writer, source=source)
     return screening_verdicts(run_stream(writer, source, TRANSACTIONS, "created_at", output_dir, inbox))
 
 
-def limit_usage_writer(rows: DataFrame, output_dir: str, limits: DataFrame) -> DataStreamWriter:
+def limit_usage_writer(rows: DataFrame, output_dir: str, source: Dataset) -> DataStreamWriter:
     """Upsert into ``LIMIT_USAGE`` each card's spend per type and day, with what is left of its daily limit."""
-    daily_limits = limits.select("card_id", F.col("daily_purchase_limit").alias("daily_limit"))
+    daily_limits = source[LIMITS].select("card_id", F.col("daily_purchase_limit").alias("daily_limit"))
     remaining = (F.col("daily_limit") - F.col("daily_amount")).cast(MONEY_TOTAL)
     usage = total_daily_spend(rows.where(is_spend())).join(daily_limits, "card_id", "left")
 
@@ -59,7 +60,7 @@ def stream_daily_limit_usage(
 ) -> DataFrame:
     """Keep each card's use of its daily limit current as ledger rows arrive, correcting past days for late rows."""
     source = Dataset.open(spark, input_dir)
-    writer = partial(limit_usage_writer, limits=source[LIMITS])
+    writer = partial(limit_usage_writer, source=source)
     return LIMIT_USAGE.read(run_stream(writer, source, TRANSACTIONS, "created_at", output_dir, inbox))
 
 

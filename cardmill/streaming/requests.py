@@ -10,7 +10,7 @@ from cardmill.model.feeds import PAYMENT_REQUESTS, REQUEST_ORDER, SERVICE_REQUES
 from cardmill.model.tables import ACCOUNTS, CARDS, LIMITS, TRANSACTIONS
 from cardmill.plans.effects import Effects, stage
 from cardmill.plans.lifecycle import HISTORY_COLUMNS
-from cardmill.plans.outcomes import PAYMENT_OUTCOMES, SERVICE_OUTCOMES, payment_outcomes, service_outcomes, unhandled
+from cardmill.plans.outcomes import PAYMENT_OUTCOMES, SERVICE_OUTCOMES, payment_outcomes, service_outcomes
 from cardmill.plans.payments import OUTCOME_COLUMNS, ledger_of_request_days
 from cardmill.processing.lifecycle import applied_moves, history_rows, judge_moves
 from cardmill.processing.payments import advance_profiles, authorize, card_profiles, ledger_rows
@@ -18,25 +18,26 @@ from cardmill.session import materialize
 from cardmill.sources.dataset import Dataset, Folders
 from cardmill.sources.publication import Publication
 from cardmill.streaming.runner import publishing, run_stream
-from cardmill.streaming.state import StateTable
+from cardmill.streaming.state import StateTable, new_events
 
 CARD_PROFILES = StateTable("card_profiles", ("card_id",))
 CARD_STATUSES = StateTable("card_statuses", ("card_id",))
 STATUS_MOVES = "status_moves"
 
 
-def authorization_writer(requests: DataFrame, output_dir: str, profiles: DataFrame) -> DataStreamWriter:
+def authorization_writer(requests: DataFrame, output_dir: str, source: Dataset, ledger: DataFrame) -> DataStreamWriter:
     """Decide payment requests as ``authorize`` does, and publish their outcomes and ledger rows.
 
-    Each card's balances and daily spend start from its ``card_profiles`` and are carried on in ``CARD_PROFILES``.
-    A request that arrives after a later one of its card is decided and booked at that later time.
+    Balances start from ``source``, and daily spend from ``ledger``, the stored rows of the days that may still get
+    requests. Both are carried on in ``CARD_PROFILES``. A request that arrives after a later one of its card is
+    decided and booked at that later time.
     """
-    opening = materialize(profiles)
+    opening = materialize(card_profiles(source[CARDS], source[ACCOUNTS], source[LIMITS], ledger))
 
     def write(publication: Publication, batch: DataFrame) -> None:
         tables = publication.base
         current = materialize(CARD_PROFILES.rows_for(batch, tables, initial=opening))
-        decisions = materialize(authorize(unhandled(tables, PAYMENT_REQUESTS, batch), current))
+        decisions = materialize(authorize(new_events(batch, PAYMENT_REQUESTS, source, tables), current))
         booked = {PAYMENT_OUTCOMES: payment_outcomes(decisions), TRANSACTIONS.name: ledger_rows(decisions)}
         stage(publication, Effects(added=booked), CARD_PROFILES.upsert(tables, advance_profiles(current, decisions)))
 
@@ -49,22 +50,21 @@ def stream_authorizations(
     """Authorize payment requests as they arrive, carrying balances and daily spend across restarts."""
     source = Dataset.open(spark, input_dir)
     ledger = source[TRANSACTIONS] if inbox else ledger_of_request_days(source)
-    profiles = card_profiles(source[CARDS], source[ACCOUNTS], source[LIMITS], ledger)
-    writer = partial(authorization_writer, profiles=profiles)
+    writer = partial(authorization_writer, source=source, ledger=ledger)
     published = run_stream(writer, source, PAYMENT_REQUESTS, "requested_at", output_dir, inbox)
     return published.read(PAYMENT_OUTCOMES).select(*OUTCOME_COLUMNS)
 
 
-def lifecycle_writer(requests: DataFrame, output_dir: str, cards: DataFrame) -> DataStreamWriter:
+def lifecycle_writer(requests: DataFrame, output_dir: str, source: Dataset) -> DataStreamWriter:
     """Decide STATUS and BLOCK requests as ``judge_moves`` does, and publish their outcomes and history rows.
 
-    Each card's status starts as in ``cards`` and is carried on in ``CARD_STATUSES``.
+    Each card's status starts as in ``source`` and is carried on in ``CARD_STATUSES``.
     """
 
     def write(publication: Publication, batch: DataFrame) -> None:
         tables = publication.base
-        current = CARD_STATUSES.rows_for(batch, tables, initial=cards.select("card_id", "status"))
-        decisions = materialize(judge_moves(unhandled(tables, SERVICE_REQUESTS, batch), current))
+        current = CARD_STATUSES.rows_for(batch, tables, initial=source[CARDS].select("card_id", "status"))
+        decisions = materialize(judge_moves(new_events(batch, SERVICE_REQUESTS, source, tables), current))
         last_status = F.max_by("new_status", F.struct(*REQUEST_ORDER)).alias("status")
         moved = applied_moves(decisions).groupBy("card_id").agg(last_status)
         logs = {
@@ -81,5 +81,5 @@ def stream_card_lifecycle(
 ) -> DataFrame:
     """Apply status and block requests as they arrive, and give a history row for every applied move."""
     source = Dataset.open(spark, input_dir)
-    writer = partial(lifecycle_writer, cards=source[CARDS])
+    writer = partial(lifecycle_writer, source=source)
     return run_stream(writer, source, SERVICE_REQUESTS, "requested_at", output_dir, inbox).read(STATUS_MOVES)

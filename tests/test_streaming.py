@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from cardmill.model.feeds import FEEDS, PAYMENT_REQUESTS, ROW_CHANGES, SERVICE_REQUESTS
 from cardmill.model.tables import ACCOUNTS, CARDS, LIMITS, TRANSACTIONS
+from cardmill.plans.payments import process_transactions
 from cardmill.sources.dataset import Dataset
 from cardmill.sources.publication import Publication
 from cardmill.streaming import changes, holds, ledger, requests, state
@@ -67,6 +68,11 @@ def test_a_stopped_replay_goes_on_where_it_was(spark, hostile, tmp_path, monkeyp
     assert_same_rows(expected, Dataset.open(spark, tmp_path).read(ledger.LIMIT_USAGE.name))
 
 
+def test_a_stream_skips_the_requests_that_a_batch_job_has_booked(spark, hostile, tmp_path):
+    process_transactions(spark, hostile.folder, tmp_path)
+    assert requests.stream_authorizations(spark, tmp_path).isEmpty()
+
+
 def test_a_late_request_counts_at_its_cards_latest_time(spark, tmp_path):
     folder = write_export(
         tmp_path / "stored",
