@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"?'
+_NUMBER_TOKEN = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?!\s*:)"
 _LOSSLESS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "true"}
 
 
@@ -21,8 +23,32 @@ def parse_list(text: Column) -> Column:
 
 
 def parse_members(text: Column) -> Column:
-    """The members of a JSON object as (key, variant value) pairs, repeats kept; null for anything else."""
-    return F.map_entries(_parse_whole(text, "map<string,variant>"))
+    """The members of a JSON object as (name, kind, text), repeats kept; null if the text is anything else.
+
+    ``kind`` is NULL, STRING, NUMBER, BOOLEAN or NESTED. Spark would round a long number to a double or refuse it,
+    so numbers are put in quotes first and keep their exact spelling. A bar tells them apart: 1.5 is read as
+    "1.5|" and "1.5" as "|1.5".
+    """
+
+    def member(entry: Column) -> Column:
+        name, value = entry["key"], entry["value"]
+        is_string = value.startswith("|")
+        kind = (
+            F.when(value.isNull(), "NULL")
+            .when(is_string, "STRING")
+            .when(value.endswith("|"), "NUMBER")
+            .when(value.isin("true", "false"), "BOOLEAN")
+            .otherwise("NESTED")
+        )
+        content = F.when(is_string, _after_bar(value)).otherwise(F.substring_index(value, "|", 1))
+        return F.struct(_after_bar(name).alias("name"), kind.alias("kind"), content.alias("text"))
+
+    marked = F.regexp_replace(text, f"{_STRING_TOKEN}|{_NUMBER_TOKEN}", '"$2|$1"')
+    return F.transform(F.map_entries(_parse_whole(marked, "map<string,string>")), member)
+
+
+def _after_bar(marked: Column) -> Column:
+    return F.substr(marked, F.lit(2))
 
 
 def is_listed(values: Column, value: Column) -> Column:

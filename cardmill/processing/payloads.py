@@ -34,7 +34,7 @@ _INTEGER_BITS = {"smallint": 16, "int": 32, "bigint": 64}
 _DATE = r"\A(?!0000)\d{4}-\d\d-\d\d"
 _CALENDAR_PATTERNS = {"date": rf"{_DATE}\z", TIMESTAMP: rf"{_DATE}T\d\d:\d\d:\d\d\z"}
 _RULE_DDL = (
-    "struct<form string, pattern string, required boolean, width int, allowed array<string>, low int, high int, "
+    "struct<kind string, pattern string, required boolean, width int, allowed array<string>, low int, high int, "
     f"unit {_ANY_NUMBER}, least {_ANY_NUMBER}, greatest {_ANY_NUMBER}>"
 )
 
@@ -54,7 +54,7 @@ def _capacity(type_name: str) -> dict[str, str]:
 def _rule(field: Field) -> dict:
     capacity = _capacity(field.type)
     return {
-        "form": "NUMBER" if capacity else "BOOLEAN" if field.type == "boolean" else "STRING",
+        "kind": "NUMBER" if capacity else "BOOLEAN" if field.type == "boolean" else "STRING",
         "pattern": _CALENDAR_PATTERNS.get(field.type),
         "required": field.required,
         "width": field.width,
@@ -70,24 +70,26 @@ def _for_target_table(values: dict[str, object], ddl: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), f"map<string,{ddl}>")[F.col("table_name")]
 
 
-def _fits_exactly(text: Column, rule: Column) -> Column:
-    number = text.try_cast(_ANY_NUMBER)
-    lost_digits = text.rlike(r"\.\d{18,}[1-9]") | (number.cast("double") != text.try_cast("double"))
-    fits = number.between(rule["least"], rule["greatest"]) & (number % rule["unit"] == 0) & ~lost_digits
-    return fits.eqNullSafe(True)
+def _significant_digits(number: Column) -> Column:
+    return F.btrim(F.regexp_replace(number.cast("string"), "[eE].*|[-.]", ""), F.lit("0"))
 
 
-def _problem(form: Column, text: Column, rule: Column) -> Column:
+def _problem(kind: Column, text: Column, rule: Column) -> Column:
     """What is wrong with one written value, or null."""
     is_calendar_value = F.rlike(text, rule["pattern"]) & text.try_cast(TIMESTAMP).isNotNull()
-    is_number, number = form == "NUMBER", text.try_cast(_ANY_NUMBER)
+    # No column holds a number with a five-digit exponent, and a cast would spend minutes spelling out its zeros.
+    number = F.when((kind == "NUMBER") & ~text.rlike(r"[eE][+-]?0*[1-9]\d{4}"), text.try_cast(_ANY_NUMBER))
+    fits_exactly = (
+        number.between(rule["least"], rule["greatest"])
+        & (number % rule["unit"] == 0)
+        & (_significant_digits(number) == _significant_digits(text))
+    )
     return first_match([
-        (form == "VOID", F.when(rule["required"], "NULL_VALUE")),
-        ((form != rule["form"]) | (rule["pattern"].isNotNull() & ~is_calendar_value), "WRONG_FORM"),
+        (kind == "NULL", F.when(rule["required"], "NULL_VALUE")),
+        ((kind != rule["kind"]) | (rule["pattern"].isNotNull() & ~is_calendar_value), "WRONG_FORM"),
         (F.length(text) > rule["width"], "TEXT_TOO_LONG"),
-        (is_number & ~_fits_exactly(text, rule), "NUMBER_TOO_WIDE"),
-        (is_number & ((number < rule["low"]) | (number > rule["high"])), "NOT_ALLOWED"),
-        (~F.array_contains(rule["allowed"], text), "NOT_ALLOWED"),
+        ((kind == "NUMBER") & ~fits_exactly.eqNullSafe(True), "NUMBER_TOO_WIDE"),
+        ((rule["low"] > number) | (rule["high"] < number) | ~F.array_contains(rule["allowed"], text), "NOT_ALLOWED"),
     ])
 
 
@@ -99,19 +101,16 @@ def _cells(members: Column) -> Column:
     )
 
     def last_member(name: Column) -> Column:
-        return F.element_at(F.filter(members, lambda member: member["key"] == name), -1)
+        return F.element_at(F.filter(members, lambda member: member["name"] == name), -1)
 
-    def read(member: Column) -> Column:
-        form = F.regexp_replace(F.schema_of_variant(member["value"]), "^(BIGINT|DECIMAL.*|DOUBLE)$", "NUMBER")
-        text = F.try_variant_get(member["value"], "$", "string")
-        name = member["key"]
-        return F.struct(name.alias("name"), form.alias("form"), text.alias("text"), rules[name].alias("rule"))
+    def with_rule(member: Column) -> Column:
+        return member.withField("rule", rules[member["name"]])
 
-    def judge(cell: Column) -> Column:
-        return _cell(cell["name"], cell["text"], _problem(cell["form"], cell["text"], cell["rule"]))
+    def judge(member: Column) -> Column:
+        return _cell(member["name"], member["text"], _problem(member["kind"], member["text"], member["rule"]))
 
-    named = F.array_intersect(F.map_keys(rules), members["key"])
-    return F.transform(F.transform(F.transform(named, last_member), read), judge)
+    named = F.array_intersect(F.map_keys(rules), members["name"])
+    return F.transform(F.transform(F.transform(named, last_member), with_rule), judge)
 
 
 def _cell(name: Column, text: Column, problem: Column) -> Column:

@@ -54,8 +54,13 @@ def parse_json(text: str | None, kind: type):
     def refuse(name: str):
         raise ValueError(name)
 
+    def number(spelling: str) -> Decimal:
+        # Decimal cannot hold every exponent, and any beyond a million is as much too wide as any other.
+        digits, _, exponent = spelling.lower().partition("e")
+        return Decimal(f"{digits}e{max(-(10**6), min(10**6, int(exponent or 0)))}")
+
     try:
-        value = json.loads(text, parse_float=Decimal, parse_int=Decimal, parse_constant=refuse)
+        value = json.loads(text, parse_float=number, parse_int=number, parse_constant=refuse)
     except (TypeError, ValueError):
         return None
     return value if isinstance(value, kind) else None
@@ -205,7 +210,9 @@ class Issuer:
 
 
 def _read_number(field: Field, value: Decimal) -> tuple[object, str | None]:
-    if field.type.startswith("decimal"):
+    if value and abs(value.adjusted()) > 100:
+        fits = False
+    elif field.type.startswith("decimal"):
         digits = int(re.search(r"\d+", field.type)[0])
         fits = (Fraction(value) * 100).denominator == 1 and abs(value) < 10 ** (digits - 2)
     else:

@@ -1,10 +1,12 @@
 """The jobs over direct writes agree with parsing and applying one change after the other."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import datetime
 
 import pytest
 
+from cardmill.model.feeds import ROW_CHANGES
 from cardmill.model.tables import AUDIT_LOG, AUDITED_TABLES, CARDS, CUSTOMERS, DESIGNS, LIMITS, STORED_TABLES, TEMPLATES
 from cardmill.plans import audit, changes, merges
 from cardmill.plans.designs import enforce_single_current_design, update_templates
@@ -14,6 +16,7 @@ from cardmill.sources.dataset import Dataset
 from cardmill.streaming.changes import stream_audit
 from tests.support import model
 from tests.support.compare import assert_same_rows, records, with_typed_images
+from tests.support.rows import write_feed
 
 RUN_AT = datetime(2024, 2, 1)
 
@@ -46,6 +49,17 @@ def test_screening(spark, export):
     assert_same_rows(changes.screen_row_changes(spark, export.folder), screened(export.tables))
 
 
+def test_screening_of_payloads_with_one_character_changed(spark, hostile, tmp_path):
+    # The payloads are deliberately corrupted, by one insertion, deletion or substitution each.
+    chance, mangled = random.Random(0), []
+    for number, change in enumerate(20 * [change for change in hostile.tables["row_changes"] if change["payload"]]):
+        payload, at = change["payload"], chance.randrange(len(change["payload"]))
+        payload = payload[:at] + chance.choice(["", *'{}[]",:\\|$-+.e05 \n']) + payload[at + chance.randrange(2) :]
+        mangled.append(change | {"change_id": number, "payload": payload})
+    result = changes.screen_row_changes(spark, write_feed(tmp_path, ROW_CHANGES, mangled))
+    assert_same_rows(result, map(model.screen, mangled))
+
+
 @pytest.mark.parametrize(
     ("job", "reported"),
     [(check_required_values, ("NULL_VALUE", "OMITTED")), (check_widths, ("TEXT_TOO_LONG", "NUMBER_TOO_WIDE"))],

@@ -205,6 +205,10 @@ def test_payload_faults(spark, tmp_path):
         '{"gender": "MM"}': "TOO_WIDE",
         '{"credit_score": 700.5}': "TOO_WIDE",
         '{"credit_score": 32768}': "TOO_WIDE",
+        '{"credit_score": 1e-400}': "TOO_WIDE",
+        '{"credit_score": 1e-999999999}': "TOO_WIDE",
+        f'{{"credit_score": {"9" * 3000}}}': "TOO_WIDE",
+        f'{{"credit_score": 700.{"0" * 50}1}}': "TOO_WIDE",
         '{"credit_score": 32767}': "NOT_ALLOWED",
         '{"gender": "m"}': "NOT_ALLOWED",
     }
