@@ -10,9 +10,11 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardmill.session import shuffle_partitions
+
 # The number of a row's key if that is hot, else null, and the row's block within its key, from 0.
 HOT_KEY, BLOCK = "_hot_key", "_block"
 
@@ -24,11 +26,6 @@ SAMPLES_PER_BLOCK = 40
 _KEY, _CUTS, _POSITION = "_key", "_cuts", "_position"
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    before_coalescing = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(before_coalescing or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 @dataclass(frozen=True)
 class Blocks:
     """The cut points of the hot keys; ``cuts`` is None when no key is hot.
@@ -48,7 +45,7 @@ class Blocks:
         spark = rows.sparkSession
         unsplit = cls(tuple(keys), tuple(order))
         row_count = rows.count()
-        most_blocks = BLOCKS_PER_PARTITION * _shuffle_partitions(spark)
+        most_blocks = BLOCKS_PER_PARTITION * shuffle_partitions(spark)
         block_rows = max(int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS))), row_count // most_blocks)
         if row_count <= block_rows:
             return unsplit

@@ -3,8 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -44,12 +45,35 @@ def build_session(name: str, master: str | None = None, settings: Mapping[str, s
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def fill_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Apply those of ``settings`` on which the session has made no choice of its own, and give their names."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    return unset
+def unchosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``settings`` on which the session has made no choice of its own."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
+def apply_settings(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    """Give the session ``settings``. None returns a setting to Spark's default."""
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session ``settings`` for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    apply_settings(spark, settings)
+    try:
+        yield
+    finally:
+        apply_settings(spark, before)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle has before adaptive execution merges any."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from cardmill.model.declarations import Table
 from cardmill.model.feeds import FEEDS
 from cardmill.model.tables import AUDIT_LOG, STORED_TABLES
-from cardmill.session import TUNING, fill_settings
+from cardmill.session import TUNING, apply_settings, unchosen
 from cardmill.sources.files import Folder
 
 # One folder, or several of which the later ones override tables of the earlier ones.
@@ -69,7 +69,7 @@ class Dataset:
 
         Every job starts here, so this is also where the session gets any of the ``TUNING`` settings that it lacks.
         """
-        fill_settings(spark, TUNING)
+        apply_settings(spark, unchosen(spark, TUNING))
         listings, notes = {}, {}
         for path in [folders] if isinstance(folders, (str, PathLike)) else folders:
             folder = Folder(spark, path)

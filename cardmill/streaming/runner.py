@@ -9,12 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cardmill.functions.times import instant
 from cardmill.model.declarations import Table
-from cardmill.session import fill_settings, output_folder
+from cardmill.session import output_folder, shuffle_partitions, temporary_settings, unchosen
 from cardmill.sources.dataset import Dataset
 from cardmill.sources.files import Folder
 from cardmill.sources.publication import Publication
 
 REPLAY_BATCHES = 3
+# Spark cannot merge the partitions of a stream's state, and each has a fixed cost, so a small replay gets fewer.
+LEAST_ROWS_PER_PARTITION = 5000
 
 # State that never expires outgrows the heap. These apply unless the session makes its own choice.
 STATE_STORE_SETTINGS = {
@@ -61,15 +63,14 @@ def publishing(
     return writer.option("checkpointLocation", f"{output_dir}/_progress")
 
 
-def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
-    """Process all input that has arrived so far, then stop."""
-    # A query copies the settings when it starts, so the session's other streams need not be affected.
-    borrowed = fill_settings(spark, STATE_STORE_SETTINGS)
-    try:
+def drain(spark: SparkSession, writer: DataStreamWriter, partitions: int | None = None) -> None:
+    """Process all input that has arrived so far, then stop. A stream's first run fixes its state's ``partitions``."""
+    settings = unchosen(spark, STATE_STORE_SETTINGS)
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    # A query copies the settings when it starts, so the session's other work need not be affected.
+    with temporary_settings(spark, settings):
         query = writer.trigger(availableNow=True).start()
-    finally:
-        for name in borrowed:
-            spark.conf.unset(name)
     query.awaitTermination()
 
 
@@ -105,10 +106,12 @@ def run_stream(
     if not folder.has(_SLICES):
         _cut_into_slices(source[table], time, folder)
     writer = build_writer(read_arrivals(spark, f"{folder.path}/{_INBOX}", table), folder.path)
+    partitions = min(shuffle_partitions(spark), 2 + source[table].count() // LEAST_ROWS_PER_PARTITION)
     if folder.names(_INBOX):
-        drain(spark, writer)
+        # A replay that stopped first finishes the slice that it was on.
+        drain(spark, writer, partitions)
     for number in range(REPLAY_BATCHES):
         if folder.has(f"{_SLICES}/slice={number}"):
             folder.move(f"{_SLICES}/slice={number}", f"{_INBOX}/slice={number}")
-            drain(spark, writer)
+            drain(spark, writer, partitions)
     return Dataset.open(spark, folder.path)

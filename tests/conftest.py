@@ -2,7 +2,6 @@
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import cached_property
 from pathlib import Path
 
@@ -10,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cardmill.operators.blocks import MIN_BLOCK_ROWS_SETTING
-from cardmill.session import build_session
+from cardmill.session import build_session, temporary_settings
 from tests.support.hostile import hostile_tables
 from tests.support.rows import read_export, write_export
 
@@ -29,17 +28,6 @@ class Export:
         return read_export(self.folder)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in values:
-            spark.conf.unset(name)
-
-
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     # A time zone with daylight saving shows up any result that depends on the session's zone.
@@ -75,7 +63,7 @@ def hostile(tmp_path_factory: pytest.TempPathFactory) -> Export:
 
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    with settings(spark, AS_IF_HUGE):
+    with temporary_settings(spark, AS_IF_HUGE):
         yield
 
 

@@ -9,8 +9,9 @@ import pytest
 from cardmill.cli import build_parser, main
 from cardmill.jobs import find_jobs, summary
 from cardmill.reports.spending import monthly_spend_summary
-from cardmill.session import shared_folder
+from cardmill.session import shared_folder, temporary_settings
 from cardmill.sources.dataset import Dataset
+from cardmill.streaming.ledger import stream_daily_limit_usage
 from tests.support.rows import write_export
 
 JOBS = find_jobs()
@@ -55,6 +56,14 @@ def test_command_line_passes_typed_options(spark, hostile, tmp_path):
     assert all(name in build_parser().format_help() for name in JOBS)
 
 
+def test_jobs_leave_the_choices_of_the_session_alone(spark, empty_export):
+    Dataset.open(spark, empty_export)
+    with temporary_settings(spark, {"spark.sql.adaptive.skewJoin.skewedPartitionFactor": "9"}):
+        before = spark.conf.getAll
+        stream_daily_limit_usage(spark, empty_export)
+        assert spark.conf.getAll == before
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no table card_transactions"):
         monthly_spend_summary(spark, tmp_path)

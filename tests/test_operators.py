@@ -13,7 +13,7 @@ from cardmill.operators.fold import Machine, fold
 from cardmill.operators.numbering import number_rows
 from cardmill.operators.relational import commonest, lookup, update_rows
 from cardmill.operators.timeline import Timeline, exact_medians, nearest, smallest, total
-from tests.conftest import settings
+from cardmill.session import temporary_settings
 from tests.support.compare import assert_same_rows
 
 ROWS = 30_000
@@ -27,7 +27,7 @@ def events(spark):
     key = F.when(number % 3 == 0, 0).when(number % 3 == 1, number % 500 + 1)
     time = F.when(key.isNotNull(), F.pmod(F.hash(number), F.lit(1000))).otherwise(7)
     value = F.when(number % 7 < 2, F.pmod(F.hash(number, number), F.lit(90)) - 40)
-    with settings(spark, {MIN_BLOCK_ROWS_SETTING: "500"}):
+    with temporary_settings(spark, {MIN_BLOCK_ROWS_SETTING: "500"}):
         yield spark.range(ROWS).withColumns({"key": key, "time": time, "value": value})
 
 
@@ -106,7 +106,7 @@ def test_fold_with_good_estimates_needs_few_corrections(events, monkeypatch):
 def test_fold_is_exact_when_no_estimate_can_work(events, monkeypatch):
     monkeypatch.setattr(folding, "FULL_CORRECTIONS", 2)
     monkeypatch.setattr(folding, "SHORT_LOOKAHEAD", 2)
-    with settings(events.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+    with temporary_settings(events.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
         assert_fold_is_sequential(events, machine_from(lambda digest, value: (digest * 31 + value) % 1_000_003))
 
 
@@ -117,7 +117,7 @@ def test_spark_splits_the_hot_key_of_a_lookup_next_to_an_aggregate(events, capsy
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     counts = events.groupBy("key").count()
-    with settings(events.sparkSession, tiny_partitions):
+    with temporary_settings(events.sparkSession, tiny_partitions):
         for joined, is_split in ((events.join(counts, "key", "left"), False), (lookup(events, counts, "key"), True)):
             assert len(joined.collect()) == ROWS
             joined.explain()
