@@ -15,6 +15,6 @@ def key_from(*cause: Column) -> Column:
     return F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
 
 
-def new_key(name: str, feed: Table) -> Column:
+def new_key(name: str | Column, feed: Table) -> Column:
     """The value for key column ``name`` of the row that the current event of ``feed`` creates."""
-    return key_from(F.lit(f"{name}/{feed.name}"), F.col(feed.key).cast("string"))
+    return key_from(F.lit(name), F.lit(feed.name), F.col(feed.key).cast("string"))

@@ -1,6 +1,6 @@
 """Declared column rules and defaults as expressions, and the choice of the first rule that a row breaks."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -66,13 +66,11 @@ def invalid_argument(arguments: Iterable[Field]) -> Refusal:
     return Refusal(broken_column_rule(arguments).isNotNull(), "INVALID_ARGUMENT")
 
 
-def default_value(field: Field, now: Column | None = None, key_for: Callable[[str], Column] | None = None) -> Column:
-    """What an omitted column holds: its constant, the time ``now``, a key made by ``key_for``, or null."""
-    if field.default is Generated.NOW:
-        return now
+def default_value(field: Field, now: Column | None = None) -> Column:
+    """What an omitted column holds: its constant, the time ``now``, or null. A new key must be given by the caller."""
     if field.default is Generated.NEW_KEY:
-        return key_for(field.name)
-    return F.lit(field.default).cast(field.type)
+        raise ValueError(f"{field.name} needs a key that is derived from the cause of its row")
+    return now if field.default is Generated.NOW else F.lit(field.default).cast(field.type)
 
 
 def argument_defaults(arguments: Iterable[Field]) -> dict[str, Column]:

@@ -34,11 +34,11 @@ REFUSED_CHANGES = "refused_changes"
 
 def replay_table(source: Dataset, table: Table) -> DataFrame:
     """Replay over one stored table the changes that no earlier run has merged into it."""
-    changes = unhandled(source, ROW_CHANGES)
+    accepted = materialize(accepted_changes(unhandled(source, ROW_CHANGES), table))
     if table is LIMITS:
-        return materialize(replay_limit_changes(changes, source[LIMITS], source[CARDS]))
+        return materialize(replay_limit_changes(accepted, source[LIMITS], source[CARDS]))
     in_use = source[user] if (user := kept_by(table)) else None
-    return materialize(replay_changes(changes, stored_images(source[table], table), table, in_use))
+    return materialize(replay_changes(accepted, stored_images(source[table], table), table, in_use))
 
 
 def screen_row_changes(spark: SparkSession, input_dir: Folders, output_dir: str | None = None) -> DataFrame:

@@ -66,7 +66,7 @@ def merge_design_changes(
     """
     source = Dataset.open(spark, input_dir)
     replayed = replay_table(source, DESIGNS)
-    sets_current = (is_operation("INSERT") | is_written(DESIGNS.field("is_current"))) & F.col("after.is_current")
+    sets_current = is_written(DESIGNS.field("is_current")) & F.col("after.is_current")
     merged = materialize(merge_rows(source[DESIGNS], replayed, DESIGNS))
     still_current = merged.where("is_current").select(F.col("design_id").alias("record_id"))
     promotions = lookup(carried_out(replayed).where(sets_current), still_current, "record_id", "left_semi")

@@ -14,7 +14,10 @@ from cardmill.model.tables import AUDIT_LOG
 
 def row_image(table: Table, **replaced: Column) -> Column:
     """The fields of a row of ``table`` as one struct, some of them ``replaced``."""
-    return F.struct(*[replaced[name].alias(name) if name in replaced else name for name in table.field_names])
+    image = F.expr(f"struct({', '.join(table.field_names)})")
+    for name, value in replaced.items():
+        image = image.withField(name, value)
+    return image
 
 
 def absent(image: Column) -> Column:

@@ -11,18 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmill.functions.amounts import cents
-from cardmill.functions.predicates import is_operation
 from cardmill.functions.rules import default_value
 from cardmill.functions.times import instant
 from cardmill.model.declarations import TIMESTAMP
 from cardmill.model.feeds import CHANGE_ORDER
 from cardmill.model.tables import LIMIT_NAMES, LIMITS
+from cardmill.operators.blocks import Blocks
 from cardmill.operators.fold import Machine, fold
 from cardmill.operators.relational import union_all, update_rows
 from cardmill.operators.timeline import Timeline
 from cardmill.processing.audit import row_image
-from cardmill.processing.merging import carried_out, change_blocks, stored_images, with_images
-from cardmill.processing.payloads import accepted_changes, inserted_value, written_value
+from cardmill.processing.merging import carried_out, stored_images, with_images
+from cardmill.processing.payloads import written_value
 
 # The limits that some rule compares. The fold's state holds these in cents, or is empty without a row.
 _COMPARED = tuple(name for name in LIMIT_NAMES if any(name in (rule.left, rule.right) for rule in LIMITS.ceilings))
@@ -62,8 +62,7 @@ def _same_overrides(opening: tuple, tried: tuple, reached: tuple) -> tuple:
 
 
 def _override_events(changes: DataFrame) -> DataFrame:
-    fields = LIMITS.pick(*_COMPARED)
-    written = [F.when(is_operation("INSERT"), inserted_value(f)).otherwise(written_value(f)) for f in fields]
+    written = map(written_value, LIMITS.pick(*_COMPARED))
     stored = [F.col("stored")[name] for name in _COMPARED]
     return changes.withColumns({
         "stored_cents": F.when(F.col("stored").isNotNull(), F.array(*map(cents, stored))),
@@ -81,12 +80,12 @@ LIMITS_MACHINE = Machine(
 )
 
 
-def replay_limit_changes(changes: DataFrame, limits: DataFrame, cards: DataFrame) -> DataFrame:
+def replay_limit_changes(accepted: DataFrame, limits: DataFrame, cards: DataFrame) -> DataFrame:
     """As ``replay_changes``, for the limits table. The refusal of an inconsistent row names the rule it breaks."""
     known_cards = cards.select(F.col("card_id").alias("record_id"), F.lit(True).alias("has_card"))
     context = stored_images(limits, LIMITS).join(known_cards, "record_id", "full")
-    blocks = change_blocks(changes, LIMITS)
-    judged = fold(accepted_changes(changes, LIMITS), context, blocks, LIMITS_MACHINE)
+    blocks = Blocks.plan(accepted, ["record_id"], CHANGE_ORDER)
+    judged = fold(accepted, context, blocks, LIMITS_MACHINE)
     return with_images(Timeline.in_blocks(judged, blocks), LIMITS)
 
 

@@ -4,9 +4,7 @@ No fold is needed. A record exists if the last insert or permitted delete before
 whether or not that one had any effect, and each column holds the last value written to it. Both are windows.
 """
 
-from operator import itemgetter
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmill.functions.predicates import is_operation
@@ -14,11 +12,10 @@ from cardmill.functions.rules import first_match
 from cardmill.model.declarations import Table
 from cardmill.model.feeds import CHANGE_ORDER, ROW_CHANGES
 from cardmill.model.tables import TEMPLATES
-from cardmill.operators.blocks import Blocks
 from cardmill.operators.relational import lookup, union_all
 from cardmill.operators.timeline import Timeline, nearest, total
 from cardmill.processing.audit import row_image
-from cardmill.processing.payloads import accepted_changes, changes_to, inserted_value, is_written, written_value
+from cardmill.processing.payloads import accepted_changes, is_written, written_value
 
 CHANGE_COLUMNS = [name for name in ROW_CHANGES.columns if name != "payload"]
 
@@ -28,20 +25,13 @@ def stored_images(stored: DataFrame, table: Table) -> DataFrame:
     return stored.select(F.col(table.key).alias("record_id"), row_image(table).alias("stored"))
 
 
-def change_blocks(changes: DataFrame, table: Table) -> Blocks:
-    """The blocks in which to replay the changes to ``table``."""
-    return Blocks.plan(changes_to(changes, table), ["record_id"], CHANGE_ORDER)
-
-
-def replay_changes(changes: DataFrame, images: DataFrame, table: Table, in_use: DataFrame | None = None) -> DataFrame:
-    """Each accepted change to ``table`` with its ``refusal``, or else its row images ``before`` and ``after``.
+def replay_changes(accepted: DataFrame, images: DataFrame, table: Table, in_use: DataFrame | None = None) -> DataFrame:
+    """Each of a table's ``accepted_changes`` with its ``refusal``, or else its row images ``before`` and ``after``.
 
-    ``changes`` is the raw feed and ``images`` are the ``stored_images`` to start from. An insert needs an absent
-    record, and an update or delete a present one. A record whose key occurs in ``in_use``, a table with a column
-    of the key's name, cannot be deleted.
+    ``images`` are the ``stored_images`` to start from. An insert needs an absent record, and an update or delete
+    a present one. A record whose key occurs in ``in_use``, a table with a column of that name, cannot be deleted.
     """
-    line = Timeline.in_blocks(accepted_changes(changes, table), change_blocks(changes, table))
-    line, is_protected = line.join(images), F.lit(False)
+    line, is_protected = Timeline.of(accepted, ["record_id"], CHANGE_ORDER).join(images), F.lit(False)
     if in_use is not None:
         needed = in_use.select(F.col(table.key).alias("record_id"), F.lit(True).alias("is_needed")).distinct()
         line, is_protected = line.join(needed), F.col("is_needed").isNotNull()
@@ -58,30 +48,26 @@ def replay_changes(changes: DataFrame, images: DataFrame, table: Table, in_use:
 
 def with_images(line: Timeline, table: Table) -> DataFrame:
     """Add ``before`` and ``after`` to the changes that have no ``refusal``, starting from the ``stored`` image."""
-    is_applied, is_insert = F.col("refusal").isNull(), is_operation("INSERT")
-    key = F.col("record_id").alias(table.key)
-    writes, before, after = {}, [key], [key]
+    is_applied = F.col("refusal").isNull()
+    writes, before, after = {}, [f"record_id AS {table.key}"], [f"record_id AS {table.key}"]
     for field in table.value_fields:
-        # Where null is a value, a one-element array keeps a written null apart from no write at all.
-        wrap, unwrap = (_same, _same) if field.required else (F.array, itemgetter(0))
-        writes[f"new_{field.name}"] = F.when(is_applied & (is_insert | is_written(field)), wrap(inserted_value(field)))
-        earlier = F.coalesce(f"last_new_{field.name}", wrap(f"stored.{field.name}"))
-        before.append(unwrap(earlier).alias(field.name))
-        after.append(unwrap(F.coalesce(f"new_{field.name}", earlier)).alias(field.name))
+        name, value, stored, unwrap = field.name, written_value(field), f"stored.{field.name}", ""
+        if not field.required:
+            # Where null is a value, a one-element array keeps a written null apart from no write at all.
+            value, stored, unwrap = F.when(is_written(field), F.array(value)), f"array({stored})", "[0]"
+        writes[f"new_{name}"] = F.when(is_applied, value)
+        before.append(f"coalesce(last_new_{name}, {stored}){unwrap} AS {name}")
+        after.append(f"coalesce(new_{name}, last_new_{name}, {stored}){unwrap} AS {name}")
     scanned = line.with_columns(**writes).preceding(**{f"last_{name}": nearest(F.col(name)) for name in writes})
     return scanned.rows.select(
         *CHANGE_COLUMNS,
         "written",
         "refusal",
-        F.when(is_applied & ~is_insert, F.struct(*before)).alias("before"),
-        F.when(is_applied & ~is_operation("DELETE"), F.struct(*after)).alias("after"),
+        F.when(is_applied & ~is_operation("INSERT"), F.expr(f"struct({', '.join(before)})")).alias("before"),
+        F.when(is_applied & ~is_operation("DELETE"), F.expr(f"struct({', '.join(after)})")).alias("after"),
     )
 
 
-def _same(value: Column) -> Column:
-    return value
-
-
 def carried_out(replayed: DataFrame) -> DataFrame:
     """The replayed changes that took effect, even if they altered nothing."""
     return replayed.where(F.col("refusal").isNull())

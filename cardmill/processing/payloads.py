@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from cardmill.functions.json_text import parse_members
 from cardmill.functions.keys import new_key
 from cardmill.functions.predicates import is_operation
-from cardmill.functions.rules import default_value, first_match
+from cardmill.functions.rules import first_match
 from cardmill.model import codes
-from cardmill.model.declarations import TIMESTAMP, Field, Table
+from cardmill.model.declarations import TIMESTAMP, Field, Generated, Table
 from cardmill.model.feeds import ROW_CHANGES
 from cardmill.model.tables import WRITABLE_TABLES
 from cardmill.operators.relational import evaluate_once
@@ -158,10 +158,32 @@ def changes_to(changes: DataFrame, *tables: Table) -> DataFrame:
     return changes.where(F.col("table_name").isin(*[table.name for table in tables]))
 
 
+def _completed_insert() -> Column:
+    """``written`` with an entry for every column: the value named, even a null, or else the column's default."""
+
+    def spelled(default: object) -> object:
+        return default.value if isinstance(default, Generated) else default
+
+    def value(name: Column, default: Column) -> Column:
+        return (
+            F.when(F.map_contains_key("written", name), F.col("written")[name])
+            .when(default == Generated.NOW.value, F.col("changed_at").cast("string"))
+            .when(default == Generated.NEW_KEY.value, new_key(name, ROW_CHANGES))
+            .otherwise(default)
+        )
+
+    defaults = {table.name: {f.name: spelled(f.default) for f in table.value_fields} for table in WRITABLE_TABLES}
+    return F.transform_values(_for_target_table(defaults, "map<string,string>"), value)
+
+
 def accepted_changes(changes: DataFrame, *tables: Table) -> DataFrame:
-    """The distinct changes to ``tables`` that pass ``screen_changes``, with ``written`` in place of the payload."""
-    screened = screen_changes(changes_to(changes, *tables))
-    return screened.where(F.col("fault").isNull()).drop("payload", "problems", "fault")
+    """The distinct changes to ``tables`` that pass ``screen_changes``, with ``written`` in place of the payload.
+
+    An insert writes every column, so its ``written`` also has the defaults for those that it omits.
+    """
+    accepted = screen_changes(changes_to(changes, *tables)).where(F.col("fault").isNull())
+    written = F.when(is_operation("INSERT"), _completed_insert()).otherwise(F.col("written"))
+    return accepted.withColumn("written", written).drop("payload", "problems", "fault")
 
 
 def is_written(field: Field) -> Column:
@@ -178,14 +200,8 @@ def written_value(field: Field) -> Column:
     return F.expr(f"try_cast({text} AS {field.type})")
 
 
-def inserted_value(field: Field) -> Column:
-    """What ``field`` holds after an accepted insert: the written value, even a null, or else its default."""
-    default = default_value(field, F.col("changed_at"), lambda name: new_key(name, ROW_CHANGES))
-    return F.when(is_written(field), written_value(field)).otherwise(default)
-
-
 def inserted_rows(accepted: DataFrame, table: Table) -> DataFrame:
     """The complete, typed row of each accepted insert into ``table``, preceded by its ``change_id``."""
     inserts = changes_to(accepted, table).where(is_operation("INSERT"))
-    values = [inserted_value(field).alias(field.name) for field in table.value_fields]
+    values = [written_value(field).alias(field.name) for field in table.value_fields]
     return inserts.select("change_id", F.col("record_id").alias(table.key), *values)

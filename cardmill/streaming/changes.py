@@ -14,7 +14,7 @@ from cardmill.plans.effects import Effects, stage
 from cardmill.plans.outcomes import CHANGE_OUTCOMES, change_outcomes
 from cardmill.processing.audit import audit_entries
 from cardmill.processing.merging import carried_out, replay_changes, stored_images
-from cardmill.processing.payloads import changes_to
+from cardmill.processing.payloads import accepted_changes, changes_to
 from cardmill.session import materialize, side_by_side
 from cardmill.sources.dataset import Dataset, Folders
 from cardmill.sources.publication import Publication
@@ -32,8 +32,8 @@ def audit_writer(changes: DataFrame, output_dir: str, source: Dataset) -> DataSt
     """
     in_use = {t: materialize(source[kept_by(t)].select(t.key).distinct()) for t in AUDITED_TABLES if kept_by(t)}
 
-    def replay(batch: DataFrame, tables: Dataset, table: Table) -> list[Effects]:
-        state, own = ROW_IMAGES[table], changes_to(batch, table)
+    def replay(accepted: DataFrame, tables: Dataset, table: Table) -> list[Effects]:
+        state, own = ROW_IMAGES[table], changes_to(accepted, table)
         images = state.rows_for(own, tables, initial=stored_images(source[table], table))
         replayed = materialize(replay_changes(own, images, table, in_use.get(table)))
         applied = carried_out(replayed)
@@ -42,8 +42,9 @@ def audit_writer(changes: DataFrame, output_dir: str, source: Dataset) -> DataSt
         return [Effects(added=logs), state.upsert(tables, latest)]
 
     def write(publication: Publication, batch: DataFrame) -> None:
-        new = materialize(new_events(batch, ROW_CHANGES, source, publication.base))
-        replays = side_by_side(source.spark, [partial(replay, new, publication.base, table) for table in ROW_IMAGES])
+        tables = publication.base
+        accepted = materialize(accepted_changes(new_events(batch, ROW_CHANGES, source, tables), *AUDITED_TABLES))
+        replays = side_by_side(source.spark, [partial(replay, accepted, tables, table) for table in AUDITED_TABLES])
         stage(publication, *[effect for effects in replays for effect in effects])
 
     return publishing(changes, output_dir, write)
