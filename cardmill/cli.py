@@ -3,6 +3,7 @@
 import argparse
 import dataclasses
 import inspect
+import logging
 import typing
 from collections.abc import Sequence
 from datetime import date, datetime
@@ -55,6 +56,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that ``arguments`` name, and save or show its result."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("cardmill").setLevel(logging.INFO)
     job = options.job
     settings = {parameter.name: _value(parameter, options) for parameter in _own_parameters(job)}
     spark = SparkSession.getActiveSession() or build_session(f"cardmill {job.__name__}")

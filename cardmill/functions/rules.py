@@ -10,7 +10,10 @@ from cardmill.model.declarations import Field, Generated, Table
 
 
 class Refusal(NamedTuple):
-    """A ground for turning a row down. A null condition does not apply."""
+    """A ground for turning a row down. A null condition does not apply.
+
+    ``code`` is the error number that the platform's callers know. Each kind of request numbers its own from 51000.
+    """
 
     applies: Column
     reason: str

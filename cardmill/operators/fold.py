@@ -9,6 +9,7 @@ exactly that of one pass in order; a poor estimate only costs time.
 """
 
 import json
+import logging
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
@@ -23,6 +24,8 @@ from pyspark.sql.types import StructType
 from cardmill.operators.blocks import BLOCK, HOT_KEY, Blocks
 from cardmill.session import materialize
 
+_log = logging.getLogger(__name__)
+
 State = tuple
 BlockId = tuple[int, int]
 
@@ -107,7 +110,10 @@ def _walk(
 def _try_blocks(
     hot: DataFrame, machine: Machine, openings: Mapping[BlockId, State]
 ) -> Iterator[tuple[BlockId, State, State]]:
-    """Run the blocks in ``openings``, or all of them from a fresh start, and give where each opened and closed."""
+    """Run the blocks in ``openings``, or all of them from a fresh start, and give where each opened and closed.
+
+    One short row per block is collected, and ``Blocks`` bounds their number.
+    """
 
     def close(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         closed = {}
@@ -142,6 +148,7 @@ def _settle_openings(hot: DataFrame, machine: Machine) -> dict[BlockId, State]:
         if not untried:
             return openings
         corrections += 1
+        _log.info("Correction %d reruns %d of the %d blocks of hot keys", corrections, len(untried), len(openings))
 
 
 def _link_blocks(

@@ -16,7 +16,7 @@ WINDOW_DAYS = 30
 SKETCH_BITS = 14
 QUANTILES = {"p50_amount": 0.5, "p90_amount": 0.9, "p99_amount": 0.99}
 # A quantile's rank is off by at most the group's size divided by this.
-QUANTILE_ACCURACY = 5000
+QUANTILE_ACCURACY = 2000
 
 
 def estimate_active_cards(transactions: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:

@@ -6,7 +6,7 @@ manifest lists the Parquet folders of each table. So the output of any job can b
 
 import json
 from collections.abc import Collection, Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from os import PathLike
 from typing import NamedTuple
@@ -24,7 +24,7 @@ from cardmill.sources.files import Folder
 # One folder, or several of which the later ones override tables of the earlier ones.
 Folders = str | Sequence[str]
 
-MANIFESTS = "_manifests"
+_MANIFESTS = "_manifests"
 DECLARED = {table.name: table for table in (*STORED_TABLES, AUDIT_LOG, *FEEDS)}
 
 
@@ -47,9 +47,15 @@ def month_label(day: date) -> str:
     return day.isoformat()[:7]
 
 
-def manifest_names(folder: Folder) -> list[str]:
-    """The folder's manifests, oldest first."""
-    return [name for name in folder.names(MANIFESTS) if name.endswith(".json")]
+def manifest_name(version: int) -> str:
+    """Where a folder keeps the manifest of one version."""
+    return f"{_MANIFESTS}/{version:010d}.json"
+
+
+def newest_version(folder: Folder) -> int:
+    """The number of the folder's newest manifest; 0 if it has none."""
+    names = folder.names(_MANIFESTS)
+    return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
 
 
 @dataclass(frozen=True)
@@ -57,11 +63,13 @@ class Dataset:
     """A consistent set of tables. It never changes, whatever is published after it was opened.
 
     ``notes`` are small facts that were committed with this very version, such as the last batch applied.
+    ``versions`` says which version of each folder was opened.
     """
 
     spark: SparkSession
     listings: dict[str, Listing] = field(default_factory=dict)
     notes: dict[str, object] = field(default_factory=dict)
+    versions: dict[str, int] = field(default_factory=dict)
 
     @classmethod
     def open(cls, spark: SparkSession, folders: Folders) -> "Dataset":
@@ -70,19 +78,20 @@ class Dataset:
         Every job starts here, so this is also where the session gets any of the ``TUNING`` settings that it lacks.
         """
         apply_settings(spark, unchosen(spark, TUNING))
-        listings, notes = {}, {}
+        listings, notes, versions = {}, {}, {}
         for path in [folders] if isinstance(folders, (str, PathLike)) else folders:
             folder = Folder(spark, path)
             entries = folder.names()
             for name, table in DECLARED.items():
                 if f"{name}.parquet" in entries:
                     listings[name] = Listing(table.ddl, (Part(f"{folder.path}/{name}.parquet"),))
-            if MANIFESTS in entries and (published := manifest_names(folder)):
-                manifest = json.loads(folder.read_text(f"{MANIFESTS}/{published[-1]}"))
+            versions[folder.path] = version = newest_version(folder)
+            if version:
+                manifest = json.loads(folder.read_text(manifest_name(version)))
                 notes.update(manifest["notes"])
                 for name, (schema, parts) in manifest["tables"].items():
                     listings[name] = Listing(schema, tuple(Part(*part) for part in parts))
-        return cls(spark, listings, notes)
+        return cls(spark, listings, notes, versions)
 
     def __contains__(self, name: str) -> bool:
         return name in self.listings
@@ -92,6 +101,7 @@ class Dataset:
         return self.read(table.name).selectExpr(*table.columns)
 
     def listing(self, name: str) -> Listing:
+        """The schema and parts of a table, which must exist."""
         if name not in self:
             raise FileNotFoundError(f"The input has no table {name}; it has {sorted(self.listings)}")
         return self.listings[name]
@@ -114,7 +124,7 @@ class Dataset:
 
     def without(self, *names: str) -> "Dataset":
         """The same tables but for ``names``."""
-        return Dataset(self.spark, {name: kept for name, kept in self.listings.items() if name not in names})
+        return replace(self, listings={name: kept for name, kept in self.listings.items() if name not in names})
 
     def require_columns(self, table: Table) -> None:
         """Fail if the files lack a required column, which reading by the declared schema would show as nulls."""

@@ -19,6 +19,7 @@ class Folder:
         return self._new_path(f"{self.path}/{name}")
 
     def has(self, name: str) -> bool:
+        """Whether a file or subfolder exists."""
         return self._system.exists(self._at(name))
 
     def names(self, subfolder: str = "") -> list[str]:
@@ -29,14 +30,18 @@ class Folder:
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
     def make(self, subfolder: str) -> None:
+        """Create a subfolder unless it exists."""
         self._system.mkdirs(self._at(subfolder))
 
     def move(self, source: str, target: str) -> None:
         """Rename an entry. The target must be new."""
-        if self.has(target) or not self._system.rename(self._at(source), self._at(target)):
-            raise FileExistsError(f"Cannot move {source} to {target} in {self.path}")
+        if self.has(target):
+            raise FileExistsError(f"Another run has already written {self.path}/{target}")
+        if not self._system.rename(self._at(source), self._at(target)):
+            raise OSError(f"Cannot move {source} to {target} in {self.path}")
 
     def read_text(self, name: str) -> str:
+        """The content of a small text file."""
         stream = self._system.open(self._at(name))
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -3,10 +3,11 @@
 Rows always go to new Parquet folders, and one manifest file then makes them visible together. Nothing is
 overwritten or deleted. Tables and parts that a job leaves alone are listed where they already lie, so an
 append to the ledger never copies the ledger. The files of a run that stopped early are listed nowhere.
-An output folder takes one writer at a time.
+Of two runs that set out from the same version of a folder, the second to finish fails and must be run again.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
@@ -17,9 +18,11 @@ from pyspark.sql.types import StructType
 
 from cardmill.functions.times import day_of
 from cardmill.session import output_folder
-from cardmill.sources.dataset import DECLARED, MANIFESTS, Dataset, Listing, Part, manifest_names, month_label
+from cardmill.sources.dataset import DECLARED, Dataset, Listing, Part, manifest_name, month_label, newest_version
 from cardmill.sources.files import Folder
 
+_log = logging.getLogger(__name__)
+
 
 def _ddl(rows: DataFrame) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
@@ -32,6 +35,7 @@ class Publication:
         self.base = base
         self._folder = Folder(base.spark, output_folder(base.spark, output_dir))
         self._listings = dict(base.listings)
+        self._version = base.versions.get(self._folder.path, newest_version(self._folder)) + 1
 
     @property
     def staged(self) -> Dataset:
@@ -47,6 +51,7 @@ class Publication:
         kept = ()
         if name in self._listings:
             schema, kept = self._listings[name]
+            # All parts are read with one schema: the stored types, less any derived column that the new rows lack.
             if schema != _ddl(rows):
                 rows = rows.to(StructType([c for c in StructType.fromDDL(schema) if c.name in rows.columns]))
         return self._list(name, rows, kept, written=self._write(name, rows, self._month_column(name)))
@@ -75,11 +80,10 @@ class Publication:
 
     def commit(self, **notes: object) -> Dataset:
         """Make everything written visible at once, together with ``notes``."""
-        published = manifest_names(self._folder)
-        version = int(published[-1].removesuffix(".json")) + 1 if published else 1
         manifest = json.dumps({"tables": self._listings, "notes": notes}, indent=1)
-        self._folder.create_text(f"{MANIFESTS}/{version:010d}.json", manifest)
-        return Dataset(self.base.spark, dict(self._listings), notes)
+        self._folder.create_text(manifest_name(self._version), manifest)
+        _log.info("Published version %d of %s", self._version, self._folder.path)
+        return Dataset(self.base.spark, dict(self._listings), notes, {self._folder.path: self._version})
 
     @staticmethod
     def _month_column(name: str) -> str | None:

@@ -8,11 +8,13 @@ import pytest
 
 from cardmill.cli import build_parser, main
 from cardmill.jobs import find_jobs, summary
+from cardmill.model.feeds import FEEDS
+from cardmill.model.tables import AUDIT_LOG, STORED_TABLES
 from cardmill.reports.spending import monthly_spend_summary
 from cardmill.session import shared_folder, temporary_settings
 from cardmill.sources.dataset import Dataset
 from cardmill.streaming.ledger import stream_daily_limit_usage
-from tests.support.rows import write_export
+from tests.support.rows import write_export, write_feed
 
 JOBS = find_jobs()
 READ_ONLY = [name for name, job in JOBS.items() if job.__module__.split(".")[1] in ("reports", "quality", "risk")]
@@ -28,6 +30,26 @@ def test_empty_tables_give_an_empty_result(spark, empty_export, name):
     assert len(JOBS[name](spark, empty_export).collect()) == (9 if name == "load_platform_tables" else 0)
 
 
+def test_a_nightly_run_of_jobs_each_reading_the_last_ones_output(spark, sample, tmp_path):
+    feeds = tmp_path / "feeds"
+    for feed in FEEDS:
+        write_feed(feeds, feed, sample.tables[feed.name])
+    tables = tmp_path / "tables"
+    JOBS["load_platform_tables"](spark, sample.folder, tables)
+    for name in (
+        "delete_with_cascade", "revert_temporary_limits", "enforce_single_current_design", "release_stale_holds",
+        "run_request_batch", "update_templates", "expire_cards", "close_billing_cycle", "derive_credit_limits",
+    ):
+        JOBS[name](spark, [tables, feeds], tables)
+
+    assert JOBS["check_orphans"](spark, tables).isEmpty() and JOBS["check_one_current_design"](spark, tables).isEmpty()
+    assert not JOBS["customer_portfolio"](spark, tables).where("total_credit_limit > 0").isEmpty()
+    published = Dataset.open(spark, tables)
+    for table in (*STORED_TABLES, AUDIT_LOG):
+        keys = published[table].select(table.key)
+        assert 0 < keys.count() == keys.distinct().count()
+
+
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_plan_has_no_pairing_of_all_rows_no_single_task_and_no_python(spark, hostile, as_if_huge, capsys, name):
     JOBS[name](spark, hostile.folder).explain()

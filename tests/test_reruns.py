@@ -115,6 +115,21 @@ def test_a_stopped_run_shows_nothing_and_its_restart_equals_an_unbroken_one(spar
     assert file_states(hostile.folder) == inputs
 
 
+def test_a_run_that_was_overtaken_cannot_undo_the_other(spark, hostile, tmp_path):
+    accounts.refresh_last_used(spark, hostile.folder, tmp_path)
+    stale = Dataset.open(spark, tmp_path)
+    accounts.release_stale_holds(spark, tmp_path, tmp_path)
+    with pytest.raises(FileExistsError):
+        Publication(stale, tmp_path).commit()
+    assert accounts.RELEASED_HOLDS in Dataset.open(spark, tmp_path)
+
+
+def test_released_holds_are_no_longer_open_when_reconciling(spark, hostile, tmp_path):
+    released = sum(row.hold_count for row in accounts.release_stale_holds(spark, hostile.folder, tmp_path).collect())
+    before, after = (accounts.read_open_holds(Dataset.open(spark, folder)) for folder in (hostile.folder, tmp_path))
+    assert before.count() - after.count() == released > 0
+
+
 def test_the_ledger_takes_each_row_once_and_never_rewrites(spark, hostile, tmp_path, monkeypatch):
     first, second, *_ = arrival_batches(Dataset.open(spark, hostile.folder)[TRANSACTIONS])
     append_batch(first, tmp_path)
