@@ -87,6 +87,21 @@ def _cut_into_slices(rows: DataFrame, time: str, folder: Folder) -> None:
     folder.move(draft, _SLICES)
 
 
+def _replay(rows: DataFrame, time: str, folder: Folder, writer: DataStreamWriter) -> None:
+    """Deliver ``rows`` to the replay inbox of ``folder`` slice by slice, and let ``writer`` drain it after each."""
+    spark = rows.sparkSession
+    partitions = min(shuffle_partitions(spark), 2 + rows.count() // LEAST_ROWS_PER_PARTITION)
+    if folder.has(_SLICES):
+        # A replay that stopped first finishes the slice that it was on.
+        drain(spark, writer, partitions)
+    else:
+        _cut_into_slices(rows, time, folder)
+    for number in range(REPLAY_BATCHES):
+        if folder.has(f"{_SLICES}/slice={number}"):
+            folder.move(f"{_SLICES}/slice={number}", f"{_INBOX}/slice={number}")
+            drain(spark, writer, partitions)
+
+
 def run_stream(
     build_writer: Callable[[DataFrame, str], DataStreamWriter],
     source: Dataset,
@@ -100,18 +115,11 @@ def run_stream(
     folder = Folder(spark, output_folder(spark, output_dir))
     if inbox:
         drain(spark, build_writer(read_arrivals(spark, inbox, table), folder.path))
-        return Dataset.open(spark, folder.path)
-
-    folder.make(_INBOX)
-    if not folder.has(_SLICES):
-        _cut_into_slices(source[table], time, folder)
-    writer = build_writer(read_arrivals(spark, f"{folder.path}/{_INBOX}", table), folder.path)
-    partitions = min(shuffle_partitions(spark), 2 + source[table].count() // LEAST_ROWS_PER_PARTITION)
-    if folder.names(_INBOX):
-        # A replay that stopped first finishes the slice that it was on.
-        drain(spark, writer, partitions)
-    for number in range(REPLAY_BATCHES):
-        if folder.has(f"{_SLICES}/slice={number}"):
-            folder.move(f"{_SLICES}/slice={number}", f"{_INBOX}/slice={number}")
-            drain(spark, writer, partitions)
-    return Dataset.open(spark, folder.path)
+    else:
+        folder.make(_INBOX)
+        writer = build_writer(read_arrivals(spark, f"{folder.path}/{_INBOX}", table), folder.path)
+        _replay(source[table], time, folder, writer)
+    published = Dataset.open(spark, folder.path)
+    if last_micro_batch(published) < 0:
+        raise FileNotFoundError(f"No file has arrived in {inbox} yet, so the stream has no result")
+    return published

@@ -73,6 +73,11 @@ def test_a_stream_skips_the_requests_that_a_batch_job_has_booked(spark, hostile,
     assert requests.stream_authorizations(spark, tmp_path).isEmpty()
 
 
+def test_a_stream_that_has_never_had_input_says_so(spark, hostile, tmp_path):
+    with pytest.raises(FileNotFoundError, match="No file has arrived"):
+        ledger.stream_screening(spark, hostile.folder, inbox=tmp_path)
+
+
 def test_a_late_request_counts_at_its_cards_latest_time(spark, tmp_path):
     folder = write_export(
         tmp_path / "stored",
