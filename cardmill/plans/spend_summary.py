@@ -52,12 +52,14 @@ def refresh_monthly_spend(
     """Merge new and late transactions into the stored monthly spend summary, and say what each group last got.
 
     If ``output_dir`` holds no summary yet, one of the arrivals before ``first_summary_at`` is stored first.
+    Once there is one, the input's ``card_transactions`` need hold only the new arrivals.
     """
     source, summary_dir = Dataset.open(spark, input_dir), output_folder(spark, output_dir)
     ledger, cards, card_types = source[TRANSACTIONS], source[CARDS], source[CARD_TYPES]
     if SPEND_SUMMARY not in Dataset.open(spark, summary_dir):
         merge_arrivals(ledger.where(F.col("created_at") < instant(first_summary_at)), cards, card_types, summary_dir)
     summary = merge_arrivals(ledger, cards, card_types, summary_dir)
+    # The first summary is no refresh: all of its groups were merged before ``first_summary_at``.
     in_last_refresh = F.col("merged_until") == instant(max(_merged_until(summary), first_summary_at))
     added = F.when(in_last_refresh, F.col("added_count")).otherwise(0)
     action = F.when(added == 0, "UNCHANGED").when(added == F.col("transaction_count"), "INSERTED").otherwise("UPDATED")
