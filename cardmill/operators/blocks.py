@@ -50,6 +50,7 @@ class Blocks:
         if row_count <= block_rows:
             return unsplit
 
+        # The sample has about ``stride`` rows per block, so it grows with the number of blocks and not with the data.
         stride = min(SAMPLES_PER_BLOCK, block_rows)
         points = (
             rows.select(F.struct(*keys).alias(_KEY), unsplit.position.alias(_POSITION))

@@ -112,6 +112,7 @@ class Timeline:
                 .agg(*[summary(measure).alias(name) for name, measure in measures.items()])
                 .select(HOT_KEY, BLOCK, F.struct(*carried).alias("_carry"))
             )
+            # The carry has one row per block of a hot key, a number that ``Blocks`` bounds.
             rows = rows.join(F.broadcast(carry), [HOT_KEY, BLOCK], "left")
             far = {name: F.col("_carry")[name] for name in measures}
         merged = {name: measure.merge(near[name], far[name]) for name, measure in measures.items()}

@@ -16,6 +16,7 @@ OUTCOME_COLUMNS = ("request_id", "card_id", "outcome", "reason", "error_code", "
 
 def ledger_of_request_days(source: Dataset) -> DataFrame:
     """The stored transactions of the days that have payment requests. The folders of other months are not read."""
+    # One value per calendar day is collected, however many requests there are.
     days = [day for (day,) in source[PAYMENT_REQUESTS].select(day_of("requested_at")).distinct().collect()]
     return source.read(TRANSACTIONS.name, months=days).where(day_of("authorized_at").isin(days))
 
