@@ -5,7 +5,7 @@ import dataclasses
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
@@ -39,11 +39,11 @@ def _value(parameter: inspect.Parameter, options: argparse.Namespace) -> object:
     return getattr(options, parameter.name)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of the whole command line."""
-    parser = argparse.ArgumentParser(prog="cardmill", description="Run one job of the card platform on Spark.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """The parser of the whole command line, for the card platform's jobs unless others are given."""
+    parser = argparse.ArgumentParser(prog="cardmill", description="Run one job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         command = commands.add_parser(name, help=summary(job), description=inspect.getdoc(job))
         command.set_defaults(job=job)
         command.add_argument("input_dir", nargs="+", help="folders of tables; later ones override earlier ones")
@@ -53,9 +53,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job that ``arguments`` name, and save or show its result."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("cardmill").setLevel(logging.INFO)
     job = options.job

@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,16 +13,25 @@ JOB_PACKAGES = ("plans", "streaming", "reports", "quality", "risk", "learning")
 Job = Callable[..., DataFrame]
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs that a module defines, by name."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(member).parameters)[:2] == ["spark", "input_dir"]
+    }
+
+
 def find_jobs() -> dict[str, Job]:
     """All jobs by name, grouped by package and module."""
     jobs = {}
     for package_name in JOB_PACKAGES:
         package = importlib.import_module(f"cardmill.{package_name}")
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(found.name)).items():
-                if inspect.isfunction(member) and member.__module__ == found.name and not name.startswith("_"):
-                    if list(inspect.signature(member).parameters)[:2] == ["spark", "input_dir"]:
-                        jobs[name] = member
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 

@@ -11,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from cardmill.sources.files import Folder
+
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -105,6 +107,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stash(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table that lasts until the application ends.
+
+    It takes a fraction of a checkpoint's space, and its readers skip the columns and rows that they do not need.
+    """
+    spark = rows.sparkSession
+    path = f"{Folder(spark, shared_folder(spark)).scratch()}/rows"
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at the same time, so that a small one does not leave the cluster idle."""
     targets = [inheritable_thread_target(spark)(action) for action in actions]

@@ -1,4 +1,4 @@
-"""The few file operations that the jobs need, on any file system that Spark can reach. None of them deletes."""
+"""The few file operations that the jobs need, on any file system that Spark can reach."""
 
 import uuid
 
@@ -33,6 +33,13 @@ class Folder:
         """Create a subfolder unless it exists."""
         self._system.mkdirs(self._at(subfolder))
 
+    def scratch(self) -> str:
+        """Create a subfolder with a new name, which is removed when the application ends, and give its path."""
+        name = f"scratch-{uuid.uuid4().hex}"
+        self.make(name)
+        self._system.deleteOnExit(self._at(name))
+        return f"{self.path}/{name}"
+
     def move(self, source: str, target: str) -> None:
         """Rename an entry. The target must be new."""
         if self.has(target):
