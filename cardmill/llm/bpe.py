@@ -16,15 +16,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cardmill.llm.batches import per_slice
-from cardmill.llm.pieces import SLICE_BYTES, PieceEncoder, piecewise_encoder
+from cardmill.llm.pieces import BYTE_ALPHABET, SLICE_BYTES, PieceEncoder, piecewise_encoder
 from cardmill.llm.prefix_bpe import PrefixBpe
 from cardmill.operators.relational import evaluate_once
 
 MAX_REMEMBERED_PAIRS = 500_000
 
-# Byte-level vocabularies write these bytes as themselves, and the others as the code points from 256 on.
-_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-
 
 def _load(model: dict) -> PieceEncoder:
     bpe, splitter, special = PrefixBpe(*model["bpe"]), Tokenizer.from_str(model["splitter"]), model["special"]
@@ -50,8 +47,7 @@ def _load(model: dict) -> PieceEncoder:
 
 
 def _spellings(tokens: dict[str, int], special: dict[str, int], is_byte_level: bool) -> pa.Array:
-    others = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
-    to_latin_1 = {256 + number: byte for number, byte in enumerate(others)}
+    to_latin_1 = {ord(char): byte for byte, char in enumerate(BYTE_ALPHABET)}
     spellings = [None] * (max((tokens | special).values()) + 1)
     for text, token in (tokens | special).items():
         as_bytes = is_byte_level and text not in special

@@ -22,7 +22,11 @@ PieceEncoder = Callable[[list[str]], Iterable[Sequence[int]]]
 # About 150 MB of known pieces per Python worker.
 MEMO_PIECES = 1_000_000
 MEMO_PIECE_CHARS = 32
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 22
+
+# Byte-level vocabularies write printable bytes as themselves, and the others as the code points from 256 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_ALPHABET = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -59,11 +63,12 @@ def safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def _recall(pieces: list[str], memo: dict[str, bytes], encode: PieceEncoder) -> list[bytes]:
     """The packed ids of distinct pieces. A full memo forgets its newest quarter, since common words come early."""
     packed = list(map(memo.get, pieces))
-    unknown = [at for at, ids in enumerate(packed) if ids is None]
-    for at, ids in zip(unknown, encode([pieces[at] for at in unknown])):
-        packed[at] = array("I", ids).tobytes()
-        if len(pieces[at]) <= MEMO_PIECE_CHARS:
-            memo[pieces[at]] = packed[at]
+    places = [at for at, ids in enumerate(packed) if ids is None]
+    unknown = [pieces[at] for at in places]
+    for at, piece, ids in zip(places, unknown, encode(unknown)):
+        packed[at] = ids = array("I", ids).tobytes()
+        if len(piece) <= MEMO_PIECE_CHARS:
+            memo[piece] = ids
     if len(memo) > MEMO_PIECES:
         for _ in range(len(memo) - 3 * MEMO_PIECES // 4):
             memo.popitem()

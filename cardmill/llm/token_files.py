@@ -2,13 +2,16 @@
 
 A folder holds two Parquet tables, so that any file system will do and a retried task leaves nothing twice:
 
-``frames``  One row per frame of whole documents, about two million ids: the documents' ids and lengths, the frequency
+``frames``  One row per frame of whole documents, a few million ids: the documents' ids and lengths, the frequency
             table counted over all of the frame's ids, and the ``rans`` blocks that share it. ``part`` and ``offset``
             place the frame in the stream; ``first_doc_id`` and ``last_doc_id`` let a reader skip it.
 ``parts``   Where each part, a range of documents that one task wrote, starts in the stream. It is written last, so a
             folder without it is incomplete.
 """
 
+import codecs
+import json
+import re
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -22,7 +25,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from cardmill.llm.batches import text_slices
-from cardmill.llm.pieces import SLICE_BYTES, PieceEncoder, piecewise_encoder
+from cardmill.llm.pieces import BYTE_ALPHABET, SLICE_BYTES, PieceEncoder, piecewise_encoder
 from cardmill.llm.rans import Block, FrequencyTable, decode_blocks, encode_blocks
 
 END_ID = 0
@@ -38,12 +41,24 @@ PARTS = "part int, part_start long"
 # Frames are large rows. Small row groups, checked after every row, bound the memory of writers and readers.
 _ROW_GROUPS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
 
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ſ]+")
+
 
 def _load(tokenizer_json: str) -> PieceEncoder:
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return lambda pieces: (tokenizer.encode(piece, add_special_tokens=False).ids for piece in pieces)
+    spec = json.loads(tokenizer_json) | {"truncation": None, "padding": None}
+    if spec["normalizer"] or spec["pre_tokenizer"]["type"] != "ByteLevel" or spec["pre_tokenizer"]["add_prefix_space"]:
+        raise ValueError("Token files need a byte-level tokenizer that leaves the text as it is")
+    tokenizer = Tokenizer.from_str(json.dumps(spec))
+    merge, added = tokenizer.model.tokenize, [token["content"] for token in spec["added_tokens"]]
+    is_one_word = (lambda _: False) if any(map(_LATIN_WORD.fullmatch, added)) else _LATIN_WORD.fullmatch
+
+    def encode(piece: str) -> list[int]:
+        # Splitting takes a third of the library's time, and a piece that is a single word needs none.
+        if is_one_word(piece):
+            return [token.id for token in merge(codecs.charmap_decode(piece.encode(), None, BYTE_ALPHABET)[0])]
+        return tokenizer.encode(piece, add_special_tokens=False).ids
+
+    return lambda pieces: map(encode, pieces)
 
 
 def _frame(documents: list[tuple[pa.Array, np.ndarray, np.ndarray]]) -> dict:
