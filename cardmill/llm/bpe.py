@@ -23,8 +23,16 @@ from cardmill.operators.relational import evaluate_once
 MAX_REMEMBERED_PAIRS = 500_000
 
 
-def _load(model: dict) -> PieceEncoder:
-    bpe, splitter, special = PrefixBpe(*model["bpe"]), Tokenizer.from_str(model["splitter"]), model["special"]
+def _special_tokens(spec: dict) -> dict[str, int]:
+    return {token["content"]: token["id"] for token in spec["added_tokens"]}
+
+
+def _load(tokenizer_json: str) -> PieceEncoder:
+    spec = json.loads(tokenizer_json)
+    model, special = spec["model"], _special_tokens(spec)
+    merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+    bpe = PrefixBpe.of(model["vocab"], merges, model["end_of_word_suffix"] or "")
+    splitter = Tokenizer.from_str(json.dumps(spec | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}))
     normalize = splitter.normalizer.normalize_str if splitter.normalizer else str
     split = splitter.pre_tokenizer.pre_tokenize_str
     around_special = re.compile(f"({'|'.join(map(re.escape, sorted(special, key=len, reverse=True))) or '(?!)'})").split
@@ -68,15 +76,9 @@ class BpeCodec:
         options = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
         if model["type"] != "BPE" or any(map(model.get, options)) or decoder not in (None, "ByteLevel"):
             raise ValueError("Only plain byte-level BPE tokenizers are supported")
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        tables = {
-            "bpe": tuple(PrefixBpe.of(model["vocab"], merges, model["end_of_word_suffix"] or "")),
-            "splitter": json.dumps(spec | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}),
-            "special": special,
-        }
-        self._encoder = piecewise_encoder(spark, tables, _load)
-        self._spellings = spark.sparkContext.broadcast(_spellings(model["vocab"], special, decoder is not None))
+        spellings = _spellings(model["vocab"], _special_tokens(spec), decoder is not None)
+        self._encoder = piecewise_encoder(spark, tokenizer_json, _load)
+        self._spellings = spark.sparkContext.broadcast(spellings)
         self._separator = b"" if decoder else b" "
 
     def _encode(self, texts: pa.Array) -> pa.Array:
