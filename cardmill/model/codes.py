@@ -28,6 +28,8 @@ LEGAL_MOVES = {
     "STOLEN": ("CANCELLED",),
 }
 CLOSED_STATUSES = ("CANCELLED", "EXPIRED")
+# The statuses from which a card can never be used again.
+UNUSABLE_STATUSES = (*CLOSED_STATUSES, "BLOCKED_FRAUD", "LOST", "STOLEN")
 # Moves to these statuses stamp the card with a cancellation time and reason.
 CANCELLING_STATUSES = ("CANCELLED", "LOST", "STOLEN")
 # What the history gives as the previous status of a card that has just been issued.
@@ -55,6 +57,9 @@ BILLED_STATUSES = ("POSTED", "DISPUTED")
 SETTLED_STATUSES = ("POSTED", "REVERSED", "DISPUTED")
 HOME_CURRENCY = "BRL"
 
+REPAYMENT_METHODS = ("TRANSFER", "BANK_SLIP", "DIRECT_DEBIT", "CASH")
+REPAYMENT_STATUSES = ("SETTLED", "RETURNED")
+
 TEMPLATE_CATEGORIES = ("CLASSIC", "NATURE", "SPORTS", "ART", "GRADIENT", "PATTERN", "CUSTOM", "LIMITED_EDITION")
 ASSET_TYPES = ("BACKGROUND", "LOGO", "ICON", "OVERLAY", "TEXTURE", "SIGNATURE_STRIP", "CHIP_AREA", "HOLOGRAM")
 FILE_FORMATS = ("PNG", "SVG", "JPEG", "WEBP", "PDF")

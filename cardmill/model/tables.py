@@ -305,6 +305,30 @@ DESIGNS = Table(
     status_column="approval_status",
 )
 
+REPAYMENTS = Table(
+    "account_repayments",
+    (
+        Field("repayment_id", "bigint", required=True),
+        key("card_id"),
+        money("amount", required=True),
+        text("method", 20, allowed=codes.REPAYMENT_METHODS),
+        text("status", 20, required=True, allowed=codes.REPAYMENT_STATUSES),
+        moment("paid_at", required=True),
+        moment("booked_at"),
+    ),
+)
+
+# A correction is a further quote for the same currency and date, with a greater id.
+EXCHANGE_RATES = Table(
+    "exchange_rates",
+    (
+        Field("rate_id", "bigint", required=True),
+        Field("rate_date", "date", required=True),
+        text("currency", 3, required=True),
+        Field("brl_per_unit", "decimal(12,6)"),
+    ),
+)
+
 # One row per written row. The last six fields say what caused the write and spare readers from parsing the images.
 AUDIT_LOG = Table(
     "audit_log",
@@ -337,6 +361,8 @@ LEDGER_ORDER = ("authorized_at", "transaction_id")
 
 # Parents come before their children.
 STORED_TABLES = (CUSTOMERS, CARD_TYPES, CARDS, ACCOUNTS, LIMITS, STATUS_HISTORY, TRANSACTIONS, TEMPLATES, DESIGNS)
+# The tables that come from the bank.
+SIDE_TABLES = (REPAYMENTS, EXCHANGE_RATES)
 # The tables that take direct writes from the change feed, and those whose writes are logged.
 WRITABLE_TABLES = (CUSTOMERS, CARDS, LIMITS, DESIGNS, TEMPLATES)
 AUDITED_TABLES = (CARDS, CUSTOMERS, DESIGNS)

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from cardmill.model.declarations import Table
 from cardmill.model.feeds import FEEDS
-from cardmill.model.tables import AUDIT_LOG, STORED_TABLES
+from cardmill.model.tables import AUDIT_LOG, SIDE_TABLES, STORED_TABLES
 from cardmill.session import TUNING, apply_settings, unchosen
 from cardmill.sources.files import Folder
 
@@ -25,7 +25,7 @@ from cardmill.sources.files import Folder
 Folders = str | Sequence[str]
 
 _MANIFESTS = "_manifests"
-DECLARED = {table.name: table for table in (*STORED_TABLES, AUDIT_LOG, *FEEDS)}
+DECLARED = {table.name: table for table in (*STORED_TABLES, *SIDE_TABLES, AUDIT_LOG, *FEEDS)}
 
 
 class Part(NamedTuple):
@@ -100,6 +100,23 @@ class Dataset:
         """The declared columns of a stored table or feed."""
         return self.read(table.name).selectExpr(*table.columns)
 
+    def as_declared(self, table: Table) -> DataFrame:
+        """A table in its declared types. Jobs widen running totals so as never to fail; one that overflows is null."""
+        return self[table].withColumns({column.name: F.col(column.name).try_cast(column.type) for column in table.fields})
+
+    def or_empty(self, table: Table) -> DataFrame:
+        """A declared table that the input may lack."""
+        return (self if table.name in self else Dataset(self.spark, {table.name: Listing(table.ddl)}))[table]
+
+    def on_top_of(self, source: "Dataset") -> "Dataset":
+        """These tables, and those of ``source`` that are not among them."""
+        return replace(self, listings=source.listings | self.listings)
+
+    def added_since(self, source: "Dataset", name: str) -> DataFrame:
+        """The rows that were appended to a table after it stood as in ``source``."""
+        (schema, parts), earlier = self.listing(name), set(source.listings.get(name, Listing("")).parts)
+        return Dataset(self.spark, {name: Listing(schema, tuple(p for p in parts if p not in earlier))}).read(name)
+
     def listing(self, name: str) -> Listing:
         """The schema and parts of a table, which must exist."""
         if name not in self:

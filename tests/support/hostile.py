@@ -237,6 +237,18 @@ class _Maker:
             ip_address="192.0.2.1",
         )
 
+    def repayment(self, n: int) -> dict:
+        return row(
+            t.REPAYMENTS, n, card_id=self.key("c", 30), amount=self.pick(*AMOUNTS), paid_at=self.ledger_time(),
+            status=self.mostly("SETTLED", "RETURNED", "settled"), booked_at=self.pick(None, self.ledger_time()),
+        )
+
+    def rate(self, n: int) -> dict:
+        return row(
+            t.EXCHANGE_RATES, n, rate_date=self.ledger_time().date() + timedelta(30), currency=self.pick("USD", "BRL"),
+            brl_per_unit=self.pick(4.5, 5.123455, 5.5, 0, None),
+        )
+
     def feed(self, make, count: int) -> list[dict]:
         rows = [make(n) for n in range(1, count + 1)]
         delivered = rows + self.random.choices(rows, k=count // 10) + [rows[0]] * (count // 5)
@@ -245,7 +257,7 @@ class _Maker:
 
 
 def hostile_tables(seed: int) -> dict[str, list[dict]]:
-    """The rows of all twelve tables, by table name."""
+    """The rows of all tables, by table name."""
     make = _Maker(seed)
     products = [
         row(
@@ -271,4 +283,6 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
         "transaction_requests": make.feed(make.payment_request, 700),
         "card_requests": make.feed(make.service_request, 500),
         "row_changes": make.feed(make.row_change, 900),
+        "account_repayments": [make.repayment(n) for n in range(150)],
+        "exchange_rates": [make.rate(n) for n in range(20)],
     }

@@ -9,9 +9,9 @@ import pyarrow.parquet as pq
 
 from cardmill.model.declarations import TIMESTAMP, Field, Generated, Table
 from cardmill.model.feeds import FEEDS
-from cardmill.model.tables import STORED_TABLES
+from cardmill.model.tables import SIDE_TABLES, STORED_TABLES
 
-ALL_TABLES = (*STORED_TABLES, *FEEDS)
+ALL_TABLES = (*STORED_TABLES, *SIDE_TABLES, *FEEDS)
 LONG_AGO = datetime(2023, 1, 1)
 
 _ARROW_TYPES = {
@@ -70,7 +70,7 @@ def write_feed(folder: Path, table: Table, rows: list[dict]) -> str:
 
 
 def write_export(folder: Path, **rows: list[dict]) -> str:
-    """An export folder with all twelve tables, empty unless given by name."""
+    """An export folder with all tables, empty unless given by name."""
     for table in ALL_TABLES:
         write_feed(folder, table, rows.pop(table.name, []))
     assert not rows, rows.keys()
