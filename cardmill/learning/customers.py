@@ -21,8 +21,6 @@ HOLDOUT_FROM = datetime(2023, 1, 1)
 
 SEGMENTS = 5
 SHARES = ("online_share", "contactless_share", "international_share", "installment_share")
-# The steps per share of the grid in which customers are pooled once they outnumber its cells.
-GRID_STEPS = 20
 # K-means can settle on a poor solution, so the best of a few starts is taken.
 START_SEEDS = (1, 2, 3)
 
@@ -114,15 +112,12 @@ def payment_habits(transactions: DataFrame, cards: DataFrame) -> DataFrame:
 def assign_segments(habits: DataFrame) -> DataFrame:
     """Add a ``segment`` to ``payment_habits`` by k-means on the shares, every customer weighing the same.
 
-    The centres are fitted to the distinct shares, weighted by their customers. Many customers are first pooled in
-    a fine grid, so the iterations cost no more for a billion than for a million. Each then takes the nearest centre.
+    The centres are fitted to the distinct shares, each weighted by its number of customers.
     """
     habits = materialize(habits)
-    is_pooled = habits.count() > GRID_STEPS ** len(SHARES)
-    cell = F.array(*[F.round(F.col(name) * GRID_STEPS) if is_pooled else name for name in SHARES]).alias("cell")
-    cells = habits.groupBy(cell).agg(F.count("*").alias("customers"), *[F.avg(name).alias(name) for name in SHARES])
+    distinct = habits.groupBy(*SHARES).agg(F.count("*").alias("customers"))
     vectors = VectorAssembler(inputCols=list(SHARES), outputCol="features")
-    points = vectors.transform(materialize(cells.orderBy("cell")))
+    points = vectors.transform(materialize(distinct.orderBy(*SHARES)))
     if points.count() < 2:
         return habits.withColumn("segment", F.lit(0))
     starts = [KMeans(k=SEGMENTS, seed=seed, weightCol="customers", predictionCol="segment") for seed in START_SEEDS]
