@@ -1,5 +1,7 @@
 """Reading and writing JSON held in string columns."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,13 +9,15 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"?'
 _NUMBER_TOKEN = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?!\s*:)"
 _LOSSLESS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "true"}
+_END_MARK = uuid.uuid4().hex
 
 
 def _parse_whole(text: Column, ddl: str) -> Column:
-    # from_json ignores whatever follows the first value. Inside an array that must end in a known
-    # second element, trailing text is an error like any other.
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{ddl}>", _STRICT)
-    complete = F.filter(F.array(pair), lambda values: (F.size(values) == 2) & F.get(values, 1).isNull())
+    # from_json ignores whatever follows the first value. Inside an array that must end in a second element
+    # which no text can guess, trailing text is an error like any other.
+    last = f'{{"{_END_MARK}":""}}' if ddl.startswith("map") else f'["{_END_MARK}"]'
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f",{last}]")), f"array<{ddl}>", _STRICT)
+    complete = F.filter(F.array(pair), lambda two: (F.size(two) == 2) & F.get(two, 1).cast("string").contains(_END_MARK))
     return F.get(F.get(complete, 0), 0)
 
 

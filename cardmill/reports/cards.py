@@ -73,7 +73,7 @@ def active_cards(spark: SparkSession, input_dir: Folders, as_of: datetime = RUN_
     """List the usable cards with their product, balances and design, for the app and customer service."""
     tables = Dataset.open(spark, input_dir)
     return list_active_cards(
-        tables[CARDS], tables[CARD_TYPES], tables[ACCOUNTS], tables[DESIGNS], tables[TEMPLATES], as_of
+        tables[CARDS], tables[CARD_TYPES], tables.as_declared(ACCOUNTS), tables[DESIGNS], tables[TEMPLATES], as_of
     )
 
 

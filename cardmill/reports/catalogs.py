@@ -64,7 +64,7 @@ def describe_templates(templates: DataFrame, designs: DataFrame) -> DataFrame:
 def design_catalog(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Give the catalog of active design templates with asset readiness and usage."""
     tables = Dataset.open(spark, input_dir)
-    return describe_templates(tables[TEMPLATES], tables[DESIGNS])
+    return describe_templates(tables.as_declared(TEMPLATES), tables[DESIGNS])
 
 
 def _is_printable(asset: Column) -> Column:

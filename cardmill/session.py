@@ -18,11 +18,10 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Spark's defaults call a partition skewed only at five times the median, which a key with a third of the rows does
-# not reach among few partitions. They also keep generated methods that are too long for the JVM to compile.
+# not reach among few partitions.
 TUNING = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 # No result depends on these, so the jobs also run in a session that was built elsewhere.
@@ -30,6 +29,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

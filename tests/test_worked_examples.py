@@ -197,6 +197,8 @@ def test_payload_faults(spark, tmp_path):
         '{"Status": 1, "customer_id": null, "addresses": 5}': None,
         '{"gender": "\\u004d", "credit_score": 1000.0}': None,
         "{} and more": "BAD_PAYLOAD",
+        '{"phone":"1"},null] junk': "BAD_PAYLOAD",
+        '{"phone":"1"},{}] junk': "BAD_PAYLOAD",
         '{"credit_score": "700", "email": null}': "BAD_PAYLOAD",
         '{"date_of_birth": "2023-02-29"}': "BAD_PAYLOAD",
         '{"updated_at": "2024-01-31T24:00:00"}': "BAD_PAYLOAD",
