@@ -1,46 +1,51 @@
 """Keeping a stored monthly spend summary current without aggregating the transactions behind it again."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardmill.functions.predicates import has_status
 from cardmill.functions.times import instant, month_of
+from cardmill.model import codes
 from cardmill.model.tables import CARD_TYPES, CARDS, TRANSACTIONS
 from cardmill.reports.spending import SUMMARY_KEYS, add_summaries, summarize_monthly_spend
-from cardmill.session import output_folder
+from cardmill.session import output_folder, stash
 from cardmill.sources.dataset import Dataset, Folders
 from cardmill.sources.publication import Publication
 
 SPEND_SUMMARY = "monthly_spend"
+MERGED_IDS = "monthly_spend_transactions"
 FIRST_SUMMARY_AT = datetime(2023, 12, 4)
 
 
-def _merged_until(summary: Dataset) -> datetime:
-    return datetime.fromisoformat(summary.notes["merged_until"])
+def _months(transactions: DataFrame) -> list[date]:
+    return transactions.agg(F.collect_set(month_of("authorized_at"))).first()[0]
 
 
 def merge_arrivals(arrivals: DataFrame, cards: DataFrame, card_types: DataFrame, summary_dir: str) -> Dataset:
-    """Add to the summary in ``summary_dir`` those transactions that arrived after all that it covers.
+    """Add to the summary in ``summary_dir`` those of the distinct transactions that it does not count yet.
 
-    So the same arrivals can be offered again without effect. Only the months that the new ones touch are read and
-    written. Each group notes the last merge that reached it, as ``merged_until``, and that one's ``added_count``.
+    Their ids are kept by month, so the same arrivals can be offered again without effect and no arrival is too late.
+    Only the months that they touch are read and written. Merges are numbered from 0, and each group notes the last
+    that reached it, as ``merge_number``, and that one's ``added_count``.
     """
-    stored = Dataset.open(arrivals.sparkSession, summary_dir)
-    exists = SPEND_SUMMARY in stored
-    if exists:
-        arrivals = arrivals.where(F.col("created_at") > instant(_merged_until(stored)))
-    newest, months = arrivals.agg(F.max("created_at"), F.collect_set(month_of("authorized_at"))).first()
-    if exists and not months:
+    stored, number = Dataset.open(arrivals.sparkSession, summary_dir), 0
+    arrivals = arrivals.where(has_status(*codes.SETTLED_STATUSES))
+    if SPEND_SUMMARY in stored:
+        arrivals = stash(arrivals.join(stored.read(MERGED_IDS, _months(arrivals)), "transaction_id", "left_anti"))
+        number = stored.notes["merge_number"] + 1
+    months = _months(arrivals)
+    if number and not months:
         return stored
-    newest = newest or datetime.min
-    origin = {"merged_until": instant(newest), "added_count": F.col("transaction_count")}
+    origin = {"merge_number": F.lit(number), "added_count": F.col("transaction_count")}
     summary = summarize_monthly_spend(arrivals, cards, card_types).withColumns(origin)
-    if exists:
+    if number:
         summary = add_summaries(stored.read(SPEND_SUMMARY, months), summary)
     publication = Publication(stored, summary_dir)
     publication.replace_months(SPEND_SUMMARY, summary, "statement_month", months)
-    return publication.commit(merged_until=newest.isoformat())
+    publication.append(MERGED_IDS, arrivals.select("transaction_id", "authorized_at"), "authorized_at")
+    return publication.commit(merge_number=number)
 
 
 def refresh_monthly_spend(
@@ -59,8 +64,8 @@ def refresh_monthly_spend(
     if SPEND_SUMMARY not in Dataset.open(spark, summary_dir):
         merge_arrivals(ledger.where(F.col("created_at") < instant(first_summary_at)), cards, card_types, summary_dir)
     summary = merge_arrivals(ledger, cards, card_types, summary_dir)
-    # The first summary is no refresh: all of its groups were merged before ``first_summary_at``.
-    in_last_refresh = F.col("merged_until") == instant(max(_merged_until(summary), first_summary_at))
+    # The first summary is no refresh.
+    in_last_refresh = F.col("merge_number") == max(summary.notes["merge_number"], 1)
     added = F.when(in_last_refresh, F.col("added_count")).otherwise(0)
     action = F.when(added == 0, "UNCHANGED").when(added == F.col("transaction_count"), "INSERTED").otherwise("UPDATED")
     return summary.read(SPEND_SUMMARY).select(

@@ -46,15 +46,18 @@ class Publication:
         """Make ``rows`` the whole table. Returns them as written."""
         return self._list(name, rows, kept=(), written=self._write(name, rows, self._month_column(name)))
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, which need not exist yet. Returns them as written."""
+    def append(self, name: str, rows: DataFrame, month_column: str | None = None) -> DataFrame:
+        """Add ``rows`` to the table, which need not exist yet. Returns them as written.
+
+        A table that is not declared is filed by month if it is given a ``month_column``.
+        """
         kept = ()
         if name in self._listings:
             schema, kept = self._listings[name]
             # All parts are read with one schema: the stored types, less any derived column that the new rows lack.
             if schema != _ddl(rows):
                 rows = rows.to(StructType([c for c in StructType.fromDDL(schema) if c.name in rows.columns]))
-        return self._list(name, rows, kept, written=self._write(name, rows, self._month_column(name)))
+        return self._list(name, rows, kept, written=self._write(name, rows, month_column or self._month_column(name)))
 
     def replace_months(
         self, name: str, rows: DataFrame, month_column: str, months: Collection[date] | None
