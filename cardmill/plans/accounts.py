@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from cardmill.functions.times import instant
 from cardmill.model.defaults import RUN_AT
-from cardmill.model.tables import ACCOUNTS, CARD_TYPES, CARDS, CUSTOMERS, TRANSACTIONS
+from cardmill.model.tables import ACCOUNTS, CARD_TYPES, CARDS, CUSTOMERS, EXCHANGE_RATES, REPAYMENTS, TRANSACTIONS
 from cardmill.operators.relational import update_rows
 from cardmill.plans.effects import Effects, publish
 from cardmill.processing import billing, upkeep
+from cardmill.processing.exchange import daily_rates
 from cardmill.session import materialize, side_by_side
 from cardmill.sources.dataset import Dataset, Folders
 from cardmill.sources.publication import Publication
@@ -70,7 +71,8 @@ def close_billing_cycle(
     An account that already has a statement for ``closing_date`` is left alone, so nothing is charged twice.
     """
     source = Dataset.open(spark, input_dir)
-    closed = billing.close_cycles(_read_credit_accounts(source), source[TRANSACTIONS], closing_date, terms)
+    payments = billing.daily_payments(source[ACCOUNTS], source.or_empty(REPAYMENTS))
+    closed = billing.close_cycles(_read_credit_accounts(source), source[TRANSACTIONS], payments, closing_date, terms)
     statements = materialize(closed)
     effects = Effects(
         replaced={ACCOUNTS.name: billing.bill_accounts(source[ACCOUNTS], statements, closing_date)},
@@ -85,7 +87,8 @@ def derive_credit_limits(
 ) -> DataFrame:
     """Set each credit account's limit from its owner's income bracket, score and exposure, and show the working."""
     source = Dataset.open(spark, input_dir)
-    proposals = materialize(billing.propose_credit_limits(_read_credit_accounts(source), source[CUSTOMERS]))
+    rates = daily_rates(source.or_empty(EXCHANGE_RATES), as_of.date(), as_of.date())
+    proposals = materialize(billing.propose_credit_limits(_read_credit_accounts(source), source[CUSTOMERS], rates))
     accounts = billing.apply_credit_limits(source[ACCOUNTS], proposals, as_of)
     publish(source, output_dir, Effects(replaced={ACCOUNTS.name: accounts}))
     return proposals

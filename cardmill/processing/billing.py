@@ -17,6 +17,7 @@ from cardmill.model import codes
 from cardmill.model.declarations import MONEY
 from cardmill.model.tables import TRANSACTIONS
 from cardmill.operators.relational import lookup, patch, rows_where, update_rows
+from cardmill.processing.exchange import in_home_currency
 
 FEE_TYPES = ("FEE", "INTEREST")
 
@@ -107,12 +108,40 @@ def _cycle_activity(cycles: DataFrame, transactions: DataFrame, closing_date: da
     return in_cycle.groupBy("card_id").agg(F.sum("charges").alias("charges"), F.sum("credits").alias("credits"))
 
 
-def close_cycles(credit: DataFrame, transactions: DataFrame, closing_date: date, terms: BillingTerms) -> DataFrame:
+def daily_payments(accounts: DataFrame, repayments: DataFrame) -> DataFrame:
+    """What each account was paid per day: its booked repayments, and its last payment on a day that has none."""
+    booked = repayments.where(has_status("SETTLED") & (F.col("amount") > 0) & F.col("booked_at").isNotNull())
+    listed = booked.groupBy("card_id", day_of("paid_at").alias("paid_on")).agg(F.sum("amount").alias("amount"))
+    last = accounts.select("card_id", day_of("last_payment_date").alias("paid_on"), "last_payment_amount").dropna()
+    both = listed.join(last, ["card_id", "paid_on"], "full")
+    return both.select("card_id", "paid_on", F.coalesce("amount", "last_payment_amount").alias("amount"))
+
+
+def _days_late(day: Column) -> Column:
+    return F.greatest(F.datediff(day, F.greatest("due_date", "last_statement_date")), F.lit(0))
+
+
+def _cycle_payments(cycles: DataFrame, payments: DataFrame, closing_date: date) -> DataFrame:
+    """What each account ``paid`` in its cycle, and how much of its last statement it paid how many days late."""
+    terms = cycles.select("card_id", "cycle_start", "statement_balance", "due_date", "last_statement_date")
+    in_cycle = payments.join(terms, "card_id").where(F.col("paid_on").between(F.col("cycle_start"), closing_date))
+    # An account has one row per day, so this window is small for any card.
+    paid_before = as_total(F.sum("amount").over(Window.partitionBy("card_id").orderBy("paid_on")) - F.col("amount"))
+    settled = as_total(F.greatest(F.least("amount", F.col("statement_balance") - paid_before), F.lit(0)))
+    return in_cycle.withColumn("late", as_total(settled * _days_late(F.col("paid_on")))).groupBy("card_id").agg(
+        F.sum("amount").alias("paid"), F.sum("late").alias("paid_times_days_late")
+    )
+
+
+def close_cycles(
+    credit: DataFrame, transactions: DataFrame, payments: DataFrame, closing_date: date, terms: BillingTerms
+) -> DataFrame:
     """The new statement of each account in ``credit_accounts`` that has none on or after ``closing_date``.
 
-    The cycle starts the day after the last statement, or on the day of issue. What was left unpaid of the last
-    statement bears interest from its due date. An open card owes the annual fee if an anniversary of its issue
-    falls in the cycle. The minimum payment is the interest and fee plus a share of the rest, at most what is owed.
+    The cycle starts the day after the last statement, or on the day of issue, and counts the ``daily_payments`` of its
+    own days. The last statement bears interest from its due date until it is paid. An open card owes the annual fee
+    if an anniversary of its issue falls in the cycle. The minimum payment is the interest and fee plus a share of the
+    rest, at most what is owed.
     """
     cycles = credit.withColumn("cycle_start", F.coalesce(F.date_add("last_statement_date", 1), day_of("issued_at")))
     cycles = cycles.where(F.col("cycle_start") <= closing_date)
@@ -121,18 +150,19 @@ def close_cycles(credit: DataFrame, transactions: DataFrame, closing_date: date,
     def years_held(day: Column) -> Column:
         return F.greatest(F.floor(F.months_between(day, day_of("issued_at")) / 12), zero)
 
-    unpaid = F.col("statement_balance") - paid_since_statement()
-    late_days = F.greatest(F.datediff(closing, F.greatest("due_date", "last_statement_date")), zero)
+    unpaid = as_total(F.greatest(F.col("statement_balance") - as_total(F.col("paid")), zero))
+    owed_times_days = as_total(unpaid * _days_late(closing)) + as_total(F.col("paid_times_days_late"))
     has_anniversary = years_held(closing) > years_held(F.date_sub("cycle_start", 1))
     figures = {
         "previous_balance": F.col("statement_balance"),
-        "paid_amount": paid_since_statement(),
+        "paid_amount": F.col("paid"),
         "new_charges": F.col("charges"),
         "new_credits": F.col("credits"),
-        "interest": F.round(F.greatest(unpaid, zero) * F.lit(terms.monthly_rate) * late_days / 30, 2),
+        "interest": F.round(owed_times_days * F.lit(terms.monthly_rate) / 30, 2),
         "annual_fee": F.when(has_anniversary & ~has_status(*codes.CLOSED_STATUSES), F.col("annual_fee")),
     }
-    itemized = cycles.join(_cycle_activity(cycles, transactions, closing_date), "card_id", "left").select(
+    paid = cycles.join(_cycle_payments(cycles, payments, closing_date), "card_id", "left")
+    itemized = paid.join(_cycle_activity(cycles, transactions, closing_date), "card_id", "left").select(
         "card_id", "account_id", "currency", "cycle_start", closing.alias("statement_date"),
         *[as_total(value).alias(name) for name, value in figures.items()],
     )
@@ -183,21 +213,23 @@ def bill_accounts(accounts: DataFrame, statements: DataFrame, closing_date: date
     })
 
 
-def propose_credit_limits(credit: DataFrame, customers: DataFrame) -> DataFrame:
+def propose_credit_limits(credit: DataFrame, customers: DataFrame, rates: DataFrame) -> DataFrame:
     """A new limit for each account in ``credit_accounts``, with the ``basis`` on which it was set.
 
     A customer's allowance is a multiple, by score band, of the floor of their income bracket. What their accounts
-    already use is taken off, and the rest is shared among their open cards, higher tiers taking more. No limit
-    falls below what its account uses. Incomes are in the home currency, so other accounts keep their limit.
+    already use is taken off, converted by ``rates`` (currency, rate), and the rest is shared among the cards that
+    can still be used, higher tiers taking more. No limit is lowered below what its account uses, and that of an
+    unusable card is never raised. Incomes are in the home currency, so other accounts keep their limit.
     """
     zero, is_home = F.lit(0), F.col("currency") == codes.HOME_CURRENCY
     tier_weight = F.greatest(F.array_position(F.lit(list(codes.TIERS)), F.col("tier")), F.lit(1))
-    accounts = credit.withColumns({
+    accounts = lookup(credit, rates.select("currency", "rate"), "currency").withColumns({
         "used_amount": as_total(F.greatest(F.col("balance") + F.col("pending_amount"), zero)),
-        "weight": F.when(is_home & ~has_status(*codes.CLOSED_STATUSES), tier_weight),
+        "weight": F.when(is_home & ~has_status(*codes.UNUSABLE_STATUSES), tier_weight),
     })
+    exposure = as_total(F.sum(in_home_currency(F.col("used_amount"), F.col("currency"))))
     exposures = accounts.groupBy("customer_id").agg(
-        total_where(is_home, "used_amount").alias("customer_exposure"), F.sum("weight").alias("all_weights")
+        exposure.alias("customer_exposure"), F.sum("weight").alias("all_weights")
     )
     income = F.greatest(income_floor(), F.lit(LEAST_INCOME))
     multiple = first_match((score_band() == band, F.lit(value)) for band, value in INCOME_MULTIPLES.items())
@@ -209,7 +241,11 @@ def propose_credit_limits(credit: DataFrame, customers: DataFrame) -> DataFrame:
     )
     headroom = F.greatest(F.col("customer_allowance") - F.col("customer_exposure"), zero)
     share = F.floor(headroom * F.col("weight") / (F.col("all_weights") * LIMIT_STEP)) * LIMIT_STEP
-    new_limit = F.when(is_home, F.col("used_amount") + as_total(share)).otherwise(F.col("credit_limit"))
+    new_limit = (
+        F.when(~is_home, F.col("credit_limit"))
+        .when(F.col("weight").isNull(), F.least("used_amount", "credit_limit"))
+        .otherwise(F.col("used_amount") + as_total(share))
+    )
     basis = first_match([
         (~is_home, "OTHER_CURRENCY"),
         (F.col("weight").isNull(), "CARD_CLOSED"),
