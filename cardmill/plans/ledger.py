@@ -1,6 +1,7 @@
 """Getting transactions into a ledger that is kept in one folder per month of authorization."""
 
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,9 +75,9 @@ def append_batch(batch: DataFrame, ledger_dir: str) -> Dataset:
 
 def arrival_batches(transactions: DataFrame) -> list[DataFrame]:
     """The transactions in one batch per calendar month of arrival, oldest first. There is always at least one."""
-    arrival = month_of("created_at")
-    months = sorted(month for (month,) in transactions.select(arrival).distinct().collect())
-    return [transactions.where(arrival == month) for month in months] or [transactions]
+    months = sorted(month for (month,) in transactions.select(month_of("created_at")).distinct().collect())
+    since = [F.col("created_at") >= instant(datetime(month.year, month.month, 1)) for month in months]
+    return [transactions.where(own & ~later) for own, later in pairwise([*since, F.lit(False)])] or [transactions]
 
 
 def ledger_contents(ledger: Dataset) -> DataFrame:

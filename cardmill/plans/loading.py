@@ -36,11 +36,14 @@ def derived_columns(table: Table) -> dict[str, Column]:
 
 def judge_rows(rows: DataFrame, table: Table, loaded: Dataset) -> DataFrame:
     """Add ``broken_rule``: the first rule that a row breaks, or else its first key to a parent that is not loaded."""
-    faults = [broken_rule(table)]
+    faults, keys = [broken_rule(table)], [link.column for link in table.foreign_keys]
+    # Several parents are looked up for the distinct combinations of keys, so that the rows are shuffled only once.
+    checked = rows.select(*keys).distinct() if len(keys) > 1 else rows
     for link in table.foreign_keys:
         parents = loaded.read(link.parent).select(link.column, F.lit(True).alias(f"has_{link.column}"))
-        rows = lookup(rows, parents, link.column)
+        checked = lookup(checked, parents, link.column)
         faults.append(F.when(F.col(f"has_{link.column}").isNull(), f"{ORPHANED}:{link.column}"))
+    rows = lookup(rows, checked, keys) if len(keys) > 1 else checked
     return rows.select(*table.columns, F.coalesce(*faults).alias("broken_rule"))
 
 

@@ -1,8 +1,11 @@
 """The payment run. Its three entry points publish the same tables and report on different parts of them."""
 
+from datetime import datetime, time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardmill.functions.times import day_of
+from cardmill.functions.times import day_of, instant
 from cardmill.model.feeds import PAYMENT_REQUESTS
 from cardmill.model.tables import ACCOUNTS, CARDS, LIMITS, TRANSACTIONS
 from cardmill.plans.effects import Effects, publish
@@ -14,17 +17,23 @@ from cardmill.sources.dataset import Dataset, Folders
 OUTCOME_COLUMNS = ("request_id", "card_id", "outcome", "reason", "error_code", "transaction_id")
 
 
-def ledger_of_request_days(source: Dataset) -> DataFrame:
-    """The stored transactions of the days that have payment requests. The folders of other months are not read."""
+def ledger_of_request_days(source: Dataset, requests: DataFrame) -> DataFrame:
+    """The stored transactions of the days of ``requests``. Other months' folders and row groups are not read."""
     # One value per calendar day is collected, however many requests there are.
-    days = [day for (day,) in source[PAYMENT_REQUESTS].select(day_of("requested_at")).distinct().collect()]
-    return source.read(TRANSACTIONS.name, months=days).where(day_of("authorized_at").isin(days))
-
-
-def decide_payments(source: Dataset, cards: DataFrame, status_moves: DataFrame | None = None) -> DataFrame:
-    """Decide the payment requests that no earlier run has handled."""
-    requests = unhandled(source, PAYMENT_REQUESTS)
-    profiles = card_profiles(cards, source[ACCOUNTS], source[LIMITS], ledger_of_request_days(source))
+    days = [day for (day,) in requests.select(day_of("requested_at")).distinct().collect()]
+    ledger = source.read(TRANSACTIONS.name, months=days).where(day_of("authorized_at").isin(days))
+    if not days:
+        return ledger
+    first, last = datetime.combine(min(days), time.min), datetime.combine(max(days), time.max)
+    return ledger.where(F.col("authorized_at").between(instant(first), instant(last)))
+
+
+def decide_payments(
+    source: Dataset, cards: DataFrame, status_moves: DataFrame | None = None, requests: DataFrame | None = None
+) -> DataFrame:
+    """Decide the given payment requests, or else all that no earlier run has handled."""
+    requests = unhandled(source, PAYMENT_REQUESTS) if requests is None else requests
+    profiles = card_profiles(cards, source[ACCOUNTS], source[LIMITS], ledger_of_request_days(source, requests))
     return materialize(authorize(requests, profiles, status_moves))
 
 

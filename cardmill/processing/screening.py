@@ -28,7 +28,8 @@ def guard_refusals(status: Column) -> list[Refusal]:
 def screen_ledger_rows(rows: DataFrame, cards: DataFrame, accounts: DataFrame, limits: DataFrame) -> DataFrame:
     """Judge each ledger row alone, adding ``error_reason`` and ``error_code``. A sound row has neither.
 
-    The column rules come first, then the two foreign keys, then the guard. ``rows`` may be a stream.
+    The column rules come first, then the two foreign keys, then the guard. Cards and accounts are looked up for the
+    distinct pairs of keys, so the rows themselves are shuffled once at most.
     """
     statuses = cards.select("card_id", F.col("status").alias("card_status"))
     ceilings = statuses.join(limits.select("card_id", "single_transaction_limit"), "card_id", "left")
@@ -38,5 +39,6 @@ def screen_ledger_rows(rows: DataFrame, cards: DataFrame, accounts: DataFrame, l
         Refusal(F.col("card_status").isNull() | F.col("has_account").isNull(), "UNKNOWN_REFERENCE"),
         *guard_refusals(F.col("status")),
     )
-    known = lookup(lookup(rows, ceilings, "card_id"), known_accounts, "account_id")
+    pairs = rows.select("card_id", "account_id").distinct()
+    known = lookup(rows, lookup(lookup(pairs, ceilings, "card_id"), known_accounts, "account_id"), pairs.columns)
     return known.withColumns(verdict).select(*TRANSACTIONS.columns, *VERDICT_COLUMNS)

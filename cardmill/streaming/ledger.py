@@ -30,8 +30,11 @@ LEAST_DECLINES = 5
 
 def screening_writer(rows: DataFrame, output_dir: str, source: Dataset) -> DataStreamWriter:
     """Judge each row as ``screen_ledger_rows`` does, and append it to the ledger or to the quarantine."""
-    screened = screen_ledger_rows(rows, source[CARDS], source[ACCOUNTS], source[LIMITS])
-    return publishing(screened, output_dir, route_screened)
+
+    def write(publication: Publication, batch: DataFrame) -> None:
+        route_screened(publication, screen_ledger_rows(batch, source[CARDS], source[ACCOUNTS], source[LIMITS]))
+
+    return publishing(rows, output_dir, write)
 
 
 def stream_screening(
