@@ -29,9 +29,8 @@ _log = logging.getLogger(__name__)
 State = tuple
 BlockId = tuple[int, int]
 
-# After this many corrections the estimates are evidently poor, so only a few blocks ahead are tried at once.
-FULL_CORRECTIONS = 12
-SHORT_LOOKAHEAD = 16
+# While estimates keep failing, only every so many passes try a block beyond the one whose opening state is known.
+PROBE_EVERY = 4
 
 
 def _unchanged(opening: State, tried: State, reached: State) -> State:
@@ -132,19 +131,23 @@ def _try_blocks(
 def _settle_openings(hot: DataFrame, machine: Machine) -> dict[BlockId, State]:
     """The true opening state of every block of the hot keys.
 
-    Each correction settles at least the first unsettled block of every key, so the loop ends.
+    Each correction settles at least the first unsettled block of every key, so the loop ends. The first two rerun all
+    blocks. After that, a key runs only as far ahead as its estimates have just proved good, so poor ones cost little.
     """
     closings: dict[BlockId, dict[State, State]] = defaultdict(dict)
-    untried, corrections = {}, 0
+    untried, settled, corrections = {}, {}, 0
     while True:
         for block, opening, closing in _try_blocks(hot, machine, untried):
             closings[block][opening] = closing
-        lookahead = None if corrections < FULL_CORRECTIONS else SHORT_LOOKAHEAD
         openings, untried = {}, {}
-        for _, chain in groupby(sorted(closings), key=lambda block: block[0]):
+        for key, chain in groupby(sorted(closings), key=lambda block: block[0]):
             linked = _link_blocks(list(chain), closings, machine)
             openings.update(linked)
-            untried.update([(block, state) for block, state in linked if state not in closings[block]][:lookahead])
+            if wanted := [(block, state) for block, state in linked if state not in closings[block]]:
+                gained = linked.index(wanted[0]) - settled.get(key, 0)
+                settled[key] = linked.index(wanted[0])
+                lookahead = gained**2 + (corrections % PROBE_EVERY == 0)
+                untried.update(wanted if corrections < 2 else wanted[:lookahead])
         if not untried:
             return openings
         corrections += 1

@@ -1,11 +1,11 @@
 """The card state machine: status requests, blocks and the expiry sweep.
 
 A refused move leaves the status as it was, so the status before a request depends on the fate of all earlier
-ones. A fold per card finds it; everything else follows from it by column expressions.
+ones. But the machine's only cycle is between ACTIVE and BLOCKED_TEMPORARY. So four windowed values give that status:
+whether the card was activated, its last move within the cycle, its first legal move out, and a cancellation after it.
 """
 
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +18,6 @@ from cardmill.model import codes
 from cardmill.model.defaults import SYSTEM_ACTOR
 from cardmill.model.feeds import MOVE_ARGUMENTS, REQUEST_ORDER
 from cardmill.model.tables import CARDS, STATUS_HISTORY
-from cardmill.operators.blocks import Blocks
-from cardmill.operators.fold import Machine, fold
 from cardmill.operators.relational import lookup
 from cardmill.operators.timeline import Timeline, nearest, smallest
 from cardmill.processing.audit import audit_entries, row_image
@@ -28,23 +26,11 @@ MOVE_KINDS = ("STATUS", "BLOCK")
 # The status that each type of block asks for.
 BLOCK_STATUSES = {"TEMPORARY": "BLOCKED_TEMPORARY", "FRAUD": "BLOCKED_FRAUD"}
 
+_CYCLE = ("ACTIVE", "BLOCKED_TEMPORARY")
 _DETAILS = [argument.name for argument in MOVE_ARGUMENTS]
 _REQUEST_COLUMNS = ["request_id", "requested_at", "request_kind", "card_id", "new_status", "block_type", *_DETAILS]
 
 
-class Move(NamedTuple):
-    """What the fold knows about a request. ``is_sound`` means that only the card's status could stop it."""
-
-    stored_status: str | None
-    new_status: str | None
-    is_sound: bool
-
-
-def _try_move(state: tuple, move: Move) -> tuple[tuple, tuple]:
-    is_applied = move.is_sound and move.new_status in codes.LEGAL_MOVES.get(state[0], ())
-    return ((move.new_status,) if is_applied else state), state
-
-
 def _block_refusals() -> list[Refusal]:
     block_type = F.when(F.col("request_kind") == "BLOCK", F.col("block_type"))
     return [
@@ -53,12 +39,23 @@ def _block_refusals() -> list[Refusal]:
     ]
 
 
-def _move_events(requests: DataFrame) -> DataFrame:
+def _with_previous_status(line: Timeline) -> DataFrame:
+    """Add ``previous_status``, and ``is_sound``, which means that only the card's status could stop the request."""
     fault = first_refusal(*_block_refusals(), invalid_argument(MOVE_ARGUMENTS))["error_reason"]
-    return requests.withColumn("is_sound", fault.isNull())
-
+    asked, stored, position = F.when(F.col("is_sound"), F.col("new_status")), F.col("stored_status"), line.blocks.position
+    line = line.with_columns(is_sound=fault.isNull()).preceding(
+        was_activated=nearest(F.when(asked == "ACTIVE", True)),
+        last_in_cycle=nearest(F.when(asked.isin(*_CYCLE), asked)),
+        last_cancellation=nearest(F.when(asked == "CANCELLED", position)),
+    )
+    reached_cycle = stored.isin(*_CYCLE) | ((stored == "PENDING_ACTIVATION") & F.col("was_activated"))
+    line = line.with_columns(unless_left=F.when(reached_cycle, F.coalesce("last_in_cycle", stored)).otherwise(stored))
 
-STATUS_MACHINE = Machine(_move_events, Move, "previous_status string", lambda move: (move.stored_status,), _try_move)
+    leaves = ~asked.isin(*_CYCLE) & is_legal_move(F.col("unless_left"), asked)
+    line = line.preceding(way_out=smallest(F.when(leaves, F.struct(position.alias("at"), asked.alias("status")))))
+    left_to = F.col("way_out.status")
+    is_cancelled = is_legal_move(left_to, F.lit("CANCELLED")) & (F.col("last_cancellation") > F.col("way_out.at"))
+    return line.rows.withColumn("previous_status", F.coalesce(F.when(is_cancelled, "CANCELLED"), left_to, "unless_left"))
 
 
 def _distinct_moves(requests: DataFrame) -> DataFrame:
@@ -74,8 +71,8 @@ def _distinct_moves(requests: DataFrame) -> DataFrame:
     return moves.dropDuplicates(["request_id"]).withColumns(arguments)
 
 
-def _move_decisions(folded: DataFrame) -> DataFrame:
-    """Turn the results of ``STATUS_MACHINE`` into APPLIED, NO_CHANGE or REJECTED with the reason."""
+def _move_decisions(moves: DataFrame) -> DataFrame:
+    """Turn requests with their ``previous_status`` into APPLIED, NO_CHANGE or REJECTED with the reason."""
     previous, new = F.col("previous_status"), F.col("new_status")
     changes = ~previous.eqNullSafe(new)
     verdict = first_refusal(
@@ -85,14 +82,15 @@ def _move_decisions(folded: DataFrame) -> DataFrame:
         Refusal(changes & ~F.col("is_sound"), "INVALID_ARGUMENT"),
     )
     outcome = F.when(F.col("error_reason").isNotNull(), "REJECTED").when(changes, "APPLIED").otherwise("NO_CHANGE")
-    return folded.withColumns(verdict).select(*_REQUEST_COLUMNS, "previous_status", outcome.alias("outcome"), *verdict)
+    return moves.withColumns(verdict).select(*_REQUEST_COLUMNS, "previous_status", outcome.alias("outcome"), *verdict)
 
 
 def judge_moves(requests: DataFrame, cards: DataFrame) -> DataFrame:
     """Decide the STATUS and BLOCK requests as one sequence per card, ordered by (requested_at, request_id)."""
-    blocks = Blocks.plan(requests.where(F.col("request_kind").isin(*MOVE_KINDS)), ["card_id"], REQUEST_ORDER)
+    as_sent = requests.where(F.col("request_kind").isin(*MOVE_KINDS))
+    line = Timeline.of(_distinct_moves(requests), ["card_id"], REQUEST_ORDER, spread_like=as_sent)
     statuses = cards.select("card_id", F.col("status").alias("stored_status"))
-    return _move_decisions(fold(_distinct_moves(requests), statuses, blocks, STATUS_MACHINE))
+    return _move_decisions(_with_previous_status(line.join(statuses)))
 
 
 def judge_expiries(cards: DataFrame, as_of: datetime) -> DataFrame:

@@ -8,9 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cardmill.model.codes import CARD_STATUSES
 from cardmill.operators import fold
-from cardmill.processing.lifecycle import STATUS_MACHINE, Move
 from cardmill.processing.limits import LIMITS_MACHINE, Override
 from cardmill.processing.payments import ACCOUNT_MACHINE, HOLD, NO_LIMIT, NOT_SPEND, POSTING, Payment
 
@@ -36,6 +34,8 @@ def passes_to_settle(machine, blocks):
     for number, events in enumerate(blocks):
         assert settled[0, number] == state
         state = run_block(machine, state, events)
+    walks = sum(len(call.args[2] or blocks) for call in tried.call_args_list) / len(blocks)
+    assert machine is not ACCOUNT_MACHINE or walks <= 4.5
     return tried.call_count
 
 
@@ -43,12 +43,6 @@ def blocks_of(events):
     return st.lists(st.lists(events, min_size=1, max_size=4), min_size=1, max_size=20)
 
 
-@REPEATABLE
-@given(blocks_of(st.builds(Move, st.just("PENDING_ACTIVATION"), st.sampled_from(CARD_STATUSES), st.booleans())))
-def test_statuses_settle_in_no_more_passes_than_there_are_statuses(blocks):
-    assert passes_to_settle(STATUS_MACHINE, blocks) <= len(CARD_STATUSES)
-
-
 def overrides(operation, limit):
     return st.builds(Override, st.just(operation), st.just(True), st.just([5] * 5), st.tuples(*[limit] * 5))
 
