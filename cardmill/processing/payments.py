@@ -112,7 +112,7 @@ def card_profiles(cards: DataFrame, accounts: DataFrame, limits: DataFrame, ledg
     """Each card's status, opening balances and three enforced limits, and its ``booked`` spend by day and type.
 
     ``ledger`` needs to cover only the days of the requests to be decided. ``latest_at`` is the time before which
-    no further request may be booked; only ``advance_profiles`` sets it.
+    no further request may be booked; only a stream sets it.
     """
     counted = ledger.where(is_spend() & has_status(*codes.COUNTED_STATUSES))
     daily = counted.groupBy("card_id", _spend_slot("authorized_at")).agg(F.sum("amount").alias("spend"))
@@ -243,26 +243,3 @@ def move_balances(accounts: DataFrame, decisions: DataFrame) -> DataFrame:
     }
     updated = accounts.join(moved, "card_id", "left").withColumns(balances)
     return updated.select(*ACCOUNTS.columns, held.alias("held_amount"), posted.alias("posted_amount"))
-
-
-def advance_profiles(profiles: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The ``card_profiles`` of the cards in ``decisions``, as the requests that come after those must see them."""
-    daily = decisions.groupBy("card_id", _spend_slot("effective_at")).agg(
-        total_where(has_outcome("AUTHORIZED")).alias("held"),
-        total_where(has_outcome(*codes.COUNTED_STATUSES)).alias("moved"),
-        F.max("effective_at").alias("latest"),
-    )
-    totals = daily.groupBy("card_id").agg(
-        F.sum("held").alias("held"),
-        F.sum("moved").alias("moved"),
-        F.max("latest").alias("latest"),
-        _by_slot("moved").alias("added"),
-    )
-    spend = F.map_zip_with("booked", "added", lambda _, booked, added: as_total(as_total(booked) + as_total(added)))
-    advanced = {
-        "available_balance": as_total(F.col("available_balance") - F.col("moved")),
-        "pending_amount": as_total(F.col("pending_amount") + F.col("held")),
-        "latest_at": F.col("latest"),
-        "booked": F.map_filter(F.coalesce(spend, "added"), lambda slot, _: slot["day"] >= day_of("latest")),
-    }
-    return profiles.join(totals, "card_id").withColumns(advanced).select(*profiles.columns)

@@ -11,7 +11,7 @@ from cardmill.model.feeds import CHANGE_ORDER, ROW_CHANGES
 from cardmill.model.tables import AUDIT_LOG, AUDITED_TABLES, kept_by
 from cardmill.plans.audit import AUDIT_COLUMNS
 from cardmill.plans.effects import Effects, stage
-from cardmill.plans.outcomes import CHANGE_OUTCOMES, change_outcomes
+from cardmill.plans.outcomes import change_outcomes, unhandled, unseen
 from cardmill.processing.audit import audit_entries
 from cardmill.processing.merging import carried_out, replay_changes, stored_images
 from cardmill.processing.payloads import accepted_changes, changes_to
@@ -19,8 +19,10 @@ from cardmill.session import materialize, side_by_side
 from cardmill.sources.dataset import Dataset, Folders
 from cardmill.sources.publication import Publication
 from cardmill.streaming.runner import publishing, run_stream
-from cardmill.streaming.state import StateTable, new_events
+from cardmill.streaming.state import StateTable
 
+# The stream logs changes but merges none, so it keeps their outcomes apart from those that tell a merge what is done.
+AUDITED_CHANGES = "audited_changes"
 # The latest image of each record that the stream has written. That of a deleted record is null.
 ROW_IMAGES = {table: StateTable(f"{table.name}_images", ("record_id",)) for table in AUDITED_TABLES}
 
@@ -38,12 +40,14 @@ def audit_writer(changes: DataFrame, output_dir: str, source: Dataset) -> DataSt
         replayed = materialize(replay_changes(own, images, table, in_use.get(table)))
         applied = carried_out(replayed)
         latest = applied.groupBy("record_id").agg(F.max_by("after", F.struct(*CHANGE_ORDER)).alias("stored"))
-        logs = {AUDIT_LOG.name: audit_entries(applied, table), CHANGE_OUTCOMES: change_outcomes(replayed)}
+        logs = {AUDIT_LOG.name: audit_entries(applied, table), AUDITED_CHANGES: change_outcomes(replayed)}
         return [Effects(added=logs), state.upsert(tables, latest)]
 
     def write(publication: Publication, batch: DataFrame) -> None:
-        tables = publication.base
-        accepted = materialize(accepted_changes(new_events(batch, ROW_CHANGES, source, tables), *AUDITED_TABLES))
+        tables, new = publication.base, unhandled(source, ROW_CHANGES, batch)
+        if AUDITED_CHANGES in tables:
+            new = unseen(new, tables.read(AUDITED_CHANGES), ROW_CHANGES.key)
+        accepted = materialize(accepted_changes(new, *AUDITED_TABLES))
         replays = side_by_side(source.spark, [partial(replay, accepted, tables, table) for table in AUDITED_TABLES])
         stage(publication, *[effect for effects in replays for effect in effects])
 

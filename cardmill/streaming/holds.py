@@ -1,4 +1,8 @@
-"""Matching authorization holds with their clearings in the stream of payment requests."""
+"""Matching authorization holds with their clearings in the stream of payment requests.
+
+The feed is not validated, so one wrongly dated request would move a watermark and cut off all that follow. There is
+none: holds and clearings are kept in a published table, and each micro-batch is joined to the part of it near in time.
+"""
 
 from datetime import datetime, timedelta
 
@@ -8,60 +12,65 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cardmill.functions.predicates import has_status, is_spend
 from cardmill.functions.rules import argument_defaults
-from cardmill.functions.times import in_utc, instant
+from cardmill.functions.times import day_of, instant
 from cardmill.model.defaults import RUN_AT
 from cardmill.model.feeds import PAYMENT_ARGUMENTS, PAYMENT_REQUESTS
-from cardmill.operators.relational import union_all
+from cardmill.operators.relational import lookup, union_all
+from cardmill.plans.outcomes import unseen
+from cardmill.processing.clearing import CLEARING_STATUSES, HOLD_KEYS
 from cardmill.sources.dataset import Dataset, Folders
 from cardmill.sources.publication import Publication
 from cardmill.streaming.runner import publishing, run_stream
 
-HOLDS, CLEARINGS = "holds", "hold_clearings"
+EVENTS, CLEARINGS = "hold_events", "hold_clearings"
 
-CLEARING_PERIOD = timedelta(hours=168)
-# How far a request may lag behind the newest one and still be matched. This bounds the join's state.
-MATCHING_LATENESS = "45 days"
+CLEARING_PERIOD = timedelta(days=7)
 # By default, a hold is reported as never cleared a day after its clearing period has ended.
 UNCLEARED_BEFORE = RUN_AT - CLEARING_PERIOD - timedelta(days=1)
 
 
-def hold_clearing_writer(requests: DataFrame, output_dir: str) -> DataStreamWriter:
-    """Publish every hold, and every posting or reversal under its card and code within ``CLEARING_PERIOD``.
+def _side(events: DataFrame, name: str, *statuses: str) -> DataFrame:
+    own = {"request_id": "request_id", "at": "requested_at", "amount": "amount", "status": "status"}
+    renamed = [F.col(column).alias(f"{name}_{suffix}") for suffix, column in own.items()]
+    return events.where(has_status(*statuses)).select(*HOLD_KEYS, "period", *renamed)
+
 
-    An outer join would report an uncleared hold only once later requests had moved the watermark past it. Listing
-    all holds instead lets ``clearing_report`` answer for any moment, however quiet the stream has been.
+def pair_holds(hold_events: DataFrame, clearing_events: DataFrame) -> DataFrame:
+    """Each hold with each clearing under its card and code within ``CLEARING_PERIOD``.
+
+    Time is cut into periods of that length, which are part of the join key. Adaptive execution splits a key that is
+    still hot.
     """
-    code = ["card_id", "authorization_code"]
+    holds, clearings = _side(hold_events, "hold", "AUTHORIZED"), _side(clearing_events, "clearing", *CLEARING_STATUSES)
+    holds = holds.withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
+    in_time = (F.col("clearing_at") - F.col("hold_at")).between(timedelta(0), CLEARING_PERIOD)
+    return lookup(holds, clearings, [*HOLD_KEYS, "period"], "inner").where(in_time).drop("period")
+
+
+def hold_clearing_writer(requests: DataFrame, output_dir: str) -> DataStreamWriter:
+    """Publish every hold and clearing once, and every pair of them, whichever of the two arrives first."""
+    period = F.floor(F.unix_date(day_of("requested_at")) / CLEARING_PERIOD.days).alias("period")
     events = (
         requests.withColumns(argument_defaults(PAYMENT_ARGUMENTS))
-        .where(is_spend())
-        .dropna(subset=code)
-        .withColumn("event_time", in_utc("requested_at"))
-        .withWatermark("event_time", MATCHING_LATENESS)
+        .where(is_spend() & has_status("AUTHORIZED", *CLEARING_STATUSES))
+        .dropna(subset=HOLD_KEYS)
+        .select("request_id", "requested_at", *HOLD_KEYS, "amount", "status", period)
     )
 
-    def side(name: str, *statuses: str) -> DataFrame:
-        distinct = events.where(has_status(*statuses)).dropDuplicates(["request_id", "event_time"])
-        own = {"request_id": "request_id", "at": "requested_at", "amount": "amount", "status": "status"}
-        renamed = [F.col(column).alias(f"{name}_{suffix}") for suffix, column in own.items()]
-        return distinct.select(*code, *renamed, F.col("event_time").alias(f"{name}_time"))
-
-    holds, clearings = side("hold", "AUTHORIZED"), side("clearing", "POSTED", "REVERSED")
-    in_time = F.col("clearing_time").between(F.col("hold_time"), F.col("hold_time") + CLEARING_PERIOD)
-    pairs = holds.join(clearings, code).where(in_time)
-    hold_columns = ["hold_request_id", *code, "hold_at", "hold_amount"]
-    pair_columns = [*hold_columns, "clearing_request_id", "clearing_at", "clearing_amount", "clearing_status"]
-
     def write(publication: Publication, batch: DataFrame) -> None:
-        destination = F.when(F.col("clearing_request_id").isNull(), HOLDS).otherwise(CLEARINGS)
-        publication.distribute(batch, destination, {HOLDS: hold_columns, CLEARINGS: pair_columns})
+        stored = publication.base.read(EVENTS) if EVENTS in publication.base else batch.limit(0)
+        new = publication.append(EVENTS, unseen(batch.distinct(), stored, "request_id"))
+        # One value per week is collected, however many requests there are.
+        periods = {own + step for (own,) in new.select("period").distinct().collect() for step in (-1, 0, 1)}
+        nearby = stored.where(F.col("period").isin(periods))
+        publication.append(CLEARINGS, union_all([pair_holds(new, union_all([nearby, new])), pair_holds(nearby, new)]))
 
-    return publishing(union_all([pairs.select(*pair_columns), holds.select(*hold_columns)]), output_dir, write)
+    return publishing(events, output_dir, write)
 
 
-def clearing_report(holds: DataFrame, clearings: DataFrame, uncleared_before: datetime) -> DataFrame:
+def clearing_report(events: DataFrame, clearings: DataFrame, uncleared_before: datetime) -> DataFrame:
     """Every pair of hold and clearing, and every hold from before ``uncleared_before`` that has no clearing."""
-    overdue = holds.where(F.col("hold_at") < instant(uncleared_before))
+    overdue = _side(events, "hold", "AUTHORIZED").where(F.col("hold_at") < instant(uncleared_before))
     uncleared = overdue.join(clearings.select("hold_request_id").distinct(), "hold_request_id", "left_anti")
     return union_all([clearings, uncleared]).select(
         "hold_request_id", "clearing_request_id", "card_id", "authorization_code", "hold_at", "hold_amount",
@@ -80,4 +89,4 @@ def stream_hold_clearing(
     """Pair each hold in the request stream with its later postings or reversals, and report those never cleared."""
     source = Dataset.open(spark, input_dir)
     published = run_stream(hold_clearing_writer, source, PAYMENT_REQUESTS, "requested_at", output_dir, inbox)
-    return clearing_report(published.read(HOLDS), published.read(CLEARINGS), uncleared_before)
+    return clearing_report(published.read(EVENTS), published.read(CLEARINGS), uncleared_before)

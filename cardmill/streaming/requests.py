@@ -1,4 +1,8 @@
-"""Deciding payment, status and block requests as they arrive."""
+"""Deciding payment, status and block requests as they arrive, and keeping the stored tables current.
+
+Each micro-batch runs the rules of the batch jobs on the tables as the one before it left them. So the output of a stream
+is a whole set of tables, which any other job can read.
+"""
 
 from functools import partial
 
@@ -6,42 +10,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cardmill.model.feeds import PAYMENT_REQUESTS, REQUEST_ORDER, SERVICE_REQUESTS
-from cardmill.model.tables import ACCOUNTS, CARDS, LIMITS, TRANSACTIONS
+from cardmill.functions.amounts import as_total
+from cardmill.model.declarations import MONEY_TOTAL
+from cardmill.model.defaults import SYSTEM_ACTOR
+from cardmill.model.feeds import PAYMENT_REQUESTS, SERVICE_REQUESTS
+from cardmill.model.tables import ACCOUNTS, CARDS, LIMITS, STATUS_HISTORY, TRANSACTIONS
+from cardmill.operators.relational import union_all
 from cardmill.plans.effects import Effects, stage
-from cardmill.plans.lifecycle import HISTORY_COLUMNS
-from cardmill.plans.outcomes import PAYMENT_OUTCOMES, SERVICE_OUTCOMES, payment_outcomes, service_outcomes
-from cardmill.plans.payments import OUTCOME_COLUMNS, ledger_of_request_days
+from cardmill.plans.lifecycle import HISTORY_COLUMNS, move_effects
+from cardmill.plans.outcomes import PAYMENT_OUTCOMES, SERVICE_OUTCOMES, service_outcomes, unhandled
+from cardmill.plans.payments import OUTCOME_COLUMNS, ledger_of_request_days, payment_effects
 from cardmill.processing.lifecycle import applied_moves, history_rows, judge_moves
-from cardmill.processing.payments import advance_profiles, authorize, card_profiles, ledger_rows
+from cardmill.processing.payments import authorize, card_profiles
 from cardmill.session import materialize
 from cardmill.sources.dataset import Dataset, Folders
 from cardmill.sources.publication import Publication
-from cardmill.streaming.runner import publishing, run_stream
-from cardmill.streaming.state import StateTable, new_events
+from cardmill.streaming.runner import publishing, run_stream, run_streams
+from cardmill.streaming.state import StateTable
 
-CARD_PROFILES = StateTable("card_profiles", ("card_id",))
-CARD_STATUSES = StateTable("card_statuses", ("card_id",))
+# The time of each card's latest payment request. One that arrives out of order is decided and booked at that time.
+CARD_CLOCKS = StateTable("card_clocks", ("card_id",))
 STATUS_MOVES = "status_moves"
 
 
-def authorization_writer(requests: DataFrame, output_dir: str, source: Dataset, ledger: DataFrame) -> DataStreamWriter:
-    """Decide payment requests as ``authorize`` does, and publish their outcomes and ledger rows.
+def _payments(tables: Dataset, batch: DataFrame, status_moves: DataFrame | None = None) -> list[Effects]:
+    requests = unhandled(tables, PAYMENT_REQUESTS, batch)
+    times = batch.select("card_id", F.col("requested_at").alias("latest_at"))
+    clocks = materialize(CARD_CLOCKS.rows_for(batch, tables, initial=times.limit(0)))
+    ledger = ledger_of_request_days(tables, union_all([times, clocks]).withColumnRenamed("latest_at", "requested_at"))
+    cards = tables[CARDS].join(batch.select("card_id").distinct(), "card_id", "left_semi")
+    profiles = card_profiles(cards, tables[ACCOUNTS], tables[LIMITS], ledger).drop("latest_at")
+    decisions = materialize(authorize(requests, profiles.join(clocks, "card_id", "left"), status_moves))
+    advanced = decisions.groupBy("card_id").agg(F.max("effective_at").alias("latest_at"))
+    return [payment_effects(tables, decisions), CARD_CLOCKS.upsert(tables, advanced)]
 
-    Balances start from ``source``, and daily spend from ``ledger``, the stored rows of the days that may still get
-    requests. Both are carried on in ``CARD_PROFILES``. A request that arrives after a later one of its card is
-    decided and booked at that later time.
-    """
-    opening = materialize(card_profiles(source[CARDS], source[ACCOUNTS], source[LIMITS], ledger))
+
+def _moves(tables: Dataset, batch: DataFrame) -> tuple[DataFrame, list[Effects]]:
+    decisions = materialize(judge_moves(unhandled(tables, SERVICE_REQUESTS, batch), tables[CARDS]))
+    outcomes = Effects(added={SERVICE_OUTCOMES: service_outcomes(decisions)})
+    return decisions, [move_effects(tables[CARDS], decisions, SYSTEM_ACTOR), outcomes]
+
+
+def authorization_writer(requests: DataFrame, output_dir: str, source: Dataset) -> DataStreamWriter:
+    """Decide payment requests as ``authorize`` does, and publish the outcomes, the ledger and the accounts."""
 
     def write(publication: Publication, batch: DataFrame) -> None:
-        tables = publication.base
-        current = materialize(CARD_PROFILES.rows_for(batch, tables, initial=opening))
-        decisions = materialize(authorize(new_events(batch, PAYMENT_REQUESTS, source, tables), current))
-        booked = {PAYMENT_OUTCOMES: payment_outcomes(decisions), TRANSACTIONS.name: ledger_rows(decisions)}
-        stage(publication, Effects(added=booked), CARD_PROFILES.upsert(tables, advance_profiles(current, decisions)))
+        stage(publication, *_payments(publication.base, batch))
 
-    return publishing(requests, output_dir, write)
+    return publishing(requests, output_dir, write, source=source.without(CARD_CLOCKS.name))
 
 
 def stream_authorizations(
@@ -49,31 +65,20 @@ def stream_authorizations(
 ) -> DataFrame:
     """Authorize payment requests as they arrive, carrying balances and daily spend across restarts."""
     source = Dataset.open(spark, input_dir)
-    ledger = source[TRANSACTIONS] if inbox else ledger_of_request_days(source)
-    writer = partial(authorization_writer, source=source, ledger=ledger)
+    writer = partial(authorization_writer, source=source)
     published = run_stream(writer, source, PAYMENT_REQUESTS, "requested_at", output_dir, inbox)
-    return published.read(PAYMENT_OUTCOMES).select(*OUTCOME_COLUMNS)
+    return published.added_since(source, PAYMENT_OUTCOMES).select(*OUTCOME_COLUMNS)
 
 
 def lifecycle_writer(requests: DataFrame, output_dir: str, source: Dataset) -> DataStreamWriter:
-    """Decide STATUS and BLOCK requests as ``judge_moves`` does, and publish their outcomes and history rows.
-
-    Each card's status starts as in ``source`` and is carried on in ``CARD_STATUSES``.
-    """
+    """Decide STATUS and BLOCK requests as ``judge_moves`` does, and publish the outcomes, cards, history and log."""
 
     def write(publication: Publication, batch: DataFrame) -> None:
-        tables = publication.base
-        current = CARD_STATUSES.rows_for(batch, tables, initial=source[CARDS].select("card_id", "status"))
-        decisions = materialize(judge_moves(new_events(batch, SERVICE_REQUESTS, source, tables), current))
-        last_status = F.max_by("new_status", F.struct(*REQUEST_ORDER)).alias("status")
-        moved = applied_moves(decisions).groupBy("card_id").agg(last_status)
-        logs = {
-            SERVICE_OUTCOMES: service_outcomes(decisions),
-            STATUS_MOVES: history_rows(decisions).select("request_id", *HISTORY_COLUMNS),
-        }
-        stage(publication, Effects(added=logs), CARD_STATUSES.upsert(tables, moved))
+        decisions, effects = _moves(publication.base, batch)
+        moves = history_rows(decisions).select("request_id", *HISTORY_COLUMNS)
+        stage(publication, *effects, Effects(added={STATUS_MOVES: moves}))
 
-    return publishing(requests, output_dir, write)
+    return publishing(requests, output_dir, write, source=source.without(STATUS_MOVES))
 
 
 def stream_card_lifecycle(
@@ -83,3 +88,42 @@ def stream_card_lifecycle(
     source = Dataset.open(spark, input_dir)
     writer = partial(lifecycle_writer, source=source)
     return run_stream(writer, source, SERVICE_REQUESTS, "requested_at", output_dir, inbox).read(STATUS_MOVES)
+
+
+def card_events_writer(services: DataFrame, payments: DataFrame, output_dir: str, source: Dataset) -> DataStreamWriter:
+    """Decide both kinds of request in one order of time, as ``replay_card_events`` does, and publish all tables."""
+    both = union_all([services.select(F.struct("*").alias("service")), payments.select(F.struct("*").alias("payment"))])
+
+    def write(publication: Publication, batch: DataFrame) -> None:
+        service, payment = (batch.where(F.col(kind).isNotNull()).select(f"{kind}.*") for kind in both.columns)
+        moves, effects = _moves(publication.base, service)
+        stage(publication, *effects, *_payments(publication.base, payment, applied_moves(moves)))
+
+    return publishing(both, output_dir, write, source=source.without(CARD_CLOCKS.name))
+
+
+def card_standings(tables: Dataset) -> DataFrame:
+    """Each card's status and balances, with control totals of its ledger rows and its history."""
+    ledger = tables[TRANSACTIONS].groupBy("card_id").agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
+    history = tables[STATUS_HISTORY].groupBy("card_id").agg(F.count("*").alias("moves"))
+    with_account = tables[CARDS].join(tables[ACCOUNTS], "card_id", "left")
+    return with_account.join(ledger, "card_id", "left").join(history, "card_id", "left").select(
+        "card_id", "status", "activated_at", "cancelled_at",
+        *[F.col(name).cast(MONEY_TOTAL) for name in ("balance", "available_balance", "pending_amount")],
+        F.zeroifnull("rows").alias("ledger_count"),
+        as_total(F.col("amount")).alias("ledger_amount"),
+        F.zeroifnull("moves").alias("history_count"),
+    )
+
+
+def stream_stored_tables(
+    spark: SparkSession, input_dir: Folders, output_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Keep cards, accounts, ledger and history current from both request streams, and give each card's standing.
+
+    An ``inbox`` has the subfolders ``card_requests`` and ``transaction_requests``.
+    """
+    source, feeds = Dataset.open(spark, input_dir), (SERVICE_REQUESTS, PAYMENT_REQUESTS)
+    inboxes = [f"{inbox}/{feed.name}" for feed in feeds] if inbox else []
+    writer = partial(card_events_writer, source=source)
+    return card_standings(run_streams(writer, source, feeds, "requested_at", output_dir, inboxes))

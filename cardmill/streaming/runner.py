@@ -1,7 +1,7 @@
 """Feeding a streaming job from files, and publishing each of its micro-batches exactly once."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cardmill.functions.times import instant
 from cardmill.model.declarations import Table
+from cardmill.operators.relational import union_all
 from cardmill.session import output_folder, shuffle_partitions, temporary_settings, unchosen
 from cardmill.sources.dataset import Dataset
 from cardmill.sources.files import Folder
@@ -42,11 +43,16 @@ def last_micro_batch(tables: Dataset) -> int:
 
 
 def publishing(
-    stream: DataFrame, output_dir: str, write: Callable[[Publication, DataFrame], object], mode: str = "append"
+    stream: DataFrame,
+    output_dir: str,
+    write: Callable[[Publication, DataFrame], object],
+    mode: str = "append",
+    source: Dataset | None = None,
 ) -> DataStreamWriter:
     """A writer that lets ``write`` stage each micro-batch and then publishes all its tables together.
 
     The batch id is committed with the tables, so a micro-batch that Spark repeats after a stop adds nothing.
+    Given a ``source``, the output starts out with all of its tables.
     """
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
@@ -55,7 +61,7 @@ def publishing(
             # The output exists, but the batch must still run for Spark to save the state of its operators.
             batch.write.format("noop").mode("append").save()
             return
-        publication = Publication(tables, output_dir)
+        publication = Publication(tables.on_top_of(source) if source else tables, output_dir)
         write(publication, batch)
         publication.commit(micro_batch=batch_id)
 
@@ -74,52 +80,67 @@ def drain(spark: SparkSession, writer: DataStreamWriter, partitions: int | None
     query.awaitTermination()
 
 
-def _cut_into_slices(rows: DataFrame, time: str, folder: Folder) -> None:
-    """Write ``rows`` as consecutive spans of ``time`` with about equal numbers of rows, one subfolder each."""
-    shares = [number / REPLAY_BATCHES for number in range(1, REPLAY_BATCHES)]
-    cuts = rows.agg(F.percentile_approx(time, shares, 100)).first()[0]
+def _cut_into_slices(feeds: Sequence[DataFrame], times: DataFrame, folder: Folder) -> None:
+    """Write the feeds as consecutive spans of time with about equal numbers of rows, one subfolder per span."""
+    shares, (time,) = [number / REPLAY_BATCHES for number in range(1, REPLAY_BATCHES)], times.columns
+    cuts = times.agg(F.percentile_approx(time, shares, 100)).first()[0]
     draft = f"{_SLICES}-{uuid.uuid4().hex}"
-    if cuts:
-        number = sum((F.col(time) > instant(cut)).cast("int") for cut in cuts)
-        rows.withColumn("slice", number).write.partitionBy("slice").parquet(f"{folder.path}/{draft}")
-    else:
-        rows.write.parquet(f"{folder.path}/{draft}/slice=0")
+    for feed, rows in enumerate(feeds):
+        if cuts:
+            place = {"slice": sum((F.col(time) > instant(cut)).cast("int") for cut in cuts), "feed": F.lit(feed)}
+            rows.withColumns(place).write.partitionBy(*place).parquet(f"{folder.path}/{draft}", mode="append")
+        else:
+            rows.write.parquet(f"{folder.path}/{draft}/slice=0/feed={feed}")
     folder.move(draft, _SLICES)
 
 
-def _replay(rows: DataFrame, time: str, folder: Folder, writer: DataStreamWriter) -> None:
-    """Deliver ``rows`` to the replay inbox of ``folder`` slice by slice, and let ``writer`` drain it after each."""
-    spark = rows.sparkSession
-    partitions = min(shuffle_partitions(spark), 2 + rows.count() // LEAST_ROWS_PER_PARTITION)
+def _replay(feeds: Sequence[DataFrame], time: str, folder: Folder, writer: DataStreamWriter) -> None:
+    """Deliver the feeds to the replay inbox of ``folder`` slice by slice, and let ``writer`` drain it after each."""
+    times = union_all(rows.select(time) for rows in feeds)
+    spark = times.sparkSession
+    partitions = min(shuffle_partitions(spark), 2 + times.count() // LEAST_ROWS_PER_PARTITION)
     if folder.has(_SLICES):
         # A replay that stopped first finishes the slice that it was on.
         drain(spark, writer, partitions)
     else:
-        _cut_into_slices(rows, time, folder)
+        _cut_into_slices(feeds, times, folder)
     for number in range(REPLAY_BATCHES):
         if folder.has(f"{_SLICES}/slice={number}"):
             folder.move(f"{_SLICES}/slice={number}", f"{_INBOX}/slice={number}")
             drain(spark, writer, partitions)
 
 
-def run_stream(
-    build_writer: Callable[[DataFrame, str], DataStreamWriter],
+def run_streams(
+    build_writer: Callable[..., DataStreamWriter],
     source: Dataset,
-    table: Table,
+    tables: Sequence[Table],
     time: str,
     output_dir: str | None,
-    inbox: str | None,
+    inboxes: Sequence[str],
 ) -> Dataset:
-    """Run ``build_writer(arrivals, output_dir)`` over ``inbox``, or else over ``table`` replayed along ``time``."""
+    """Run ``build_writer(*arrivals, output_dir)`` over one inbox per table, or else replay ``tables`` along ``time``."""
     spark = source.spark
     folder = Folder(spark, output_folder(spark, output_dir))
-    if inbox:
-        drain(spark, build_writer(read_arrivals(spark, inbox, table), folder.path))
+    places = inboxes or [f"{folder.path}/{_INBOX}/*/feed={feed}" for feed in range(len(tables))]
+    writer = build_writer(*[read_arrivals(spark, place, table) for place, table in zip(places, tables)], folder.path)
+    if inboxes:
+        drain(spark, writer)
     else:
         folder.make(_INBOX)
-        writer = build_writer(read_arrivals(spark, f"{folder.path}/{_INBOX}", table), folder.path)
-        _replay(source[table], time, folder, writer)
+        _replay([source[table] for table in tables], time, folder, writer)
     published = Dataset.open(spark, folder.path)
     if last_micro_batch(published) < 0:
-        raise FileNotFoundError(f"No file has arrived in {inbox} yet, so the stream has no result")
+        raise FileNotFoundError(f"No file has arrived in {places[0]} yet, so the stream has no result")
     return published
+
+
+def run_stream(
+    build_writer: Callable[[DataFrame, str], DataStreamWriter],
+    source: Dataset,
+    table: Table,
+    time: str,
+    output_dir: str | None,
+    inbox: str | None,
+) -> Dataset:
+    """Run ``build_writer(arrivals, output_dir)`` over ``inbox``, or else over ``table`` replayed along ``time``."""
+    return run_streams(build_writer, source, [table], time, output_dir, [inbox] if inbox else [])

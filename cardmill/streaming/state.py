@@ -10,10 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmill.model.declarations import Table
 from cardmill.operators.relational import newest, union_all
 from cardmill.plans.effects import Effects
-from cardmill.plans.outcomes import unhandled
 from cardmill.sources.dataset import Dataset
 from cardmill.streaming.runner import last_micro_batch
 
@@ -23,11 +21,6 @@ MOST_PARTS = 32
 _VERSION = "micro_batch"
 
 
-def new_events(batch: DataFrame, feed: Table, source: Dataset, published: Dataset) -> DataFrame:
-    """The events of a micro-batch that neither a job behind ``source`` nor an earlier micro-batch has handled."""
-    return unhandled(published, feed, unhandled(source, feed, batch))
-
-
 @dataclass(frozen=True)
 class StateTable:
     """A table with one current row per key. An upsert appends its rows, which supersede the earlier ones."""

@@ -1,17 +1,18 @@
 """Streams give the same result wherever they are cut, stopped or fed a row again."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardmill.model.feeds import FEEDS, PAYMENT_REQUESTS, ROW_CHANGES, SERVICE_REQUESTS
-from cardmill.model.tables import ACCOUNTS, CARDS, LIMITS, TRANSACTIONS
+from cardmill.model.tables import ACCOUNTS, AUDIT_LOG, CARDS, LIMITS, STATUS_HISTORY, TRANSACTIONS
+from cardmill.plans.backlog import replay_card_events
 from cardmill.plans.payments import process_transactions
 from cardmill.sources.dataset import Dataset
 from cardmill.sources.publication import Publication
 from cardmill.streaming import changes, holds, ledger, requests, state
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, assert_same_tables
 from tests.support.rows import row, write_export, write_rows
 
 
@@ -95,3 +96,31 @@ def test_a_late_request_counts_at_its_cards_latest_time(spark, tmp_path):
     }
     booked = Dataset.open(spark, tmp_path / "out")[TRANSACTIONS].collect()
     assert [entry.authorized_at for entry in booked] == [tuesday] * 3
+
+
+def test_both_request_streams_leave_the_tables_of_the_batch_job(spark, hostile, tmp_path, monkeypatch):
+    def run():
+        return requests.stream_stored_tables(spark, hostile.folder, tmp_path / "stream")
+
+    stop_at_commit(monkeypatch, run, micro_batch=1, after_commit=True)
+    standings = run()
+    replay_card_events(spark, hostile.folder, tmp_path / "batch")
+    streamed, batch = Dataset.open(spark, tmp_path / "stream"), Dataset.open(spark, tmp_path / "batch")
+    assert_same_tables(streamed, batch, *[t.name for t in (CARDS, ACCOUNTS, TRANSACTIONS, STATUS_HISTORY, AUDIT_LOG)])
+    assert standings.count() == len(hostile.tables["cards"])
+    assert replay_card_events(spark, tmp_path / "stream").isEmpty()
+
+
+def test_misdated_and_very_late_requests_lose_no_pair(spark, tmp_path):
+    folder, noon, tick = write_export(tmp_path / "stored"), datetime(2024, 1, 16, 12), timedelta(microseconds=1)
+    autumn, week = noon - timedelta(90), timedelta(7)
+    first = [(1, noon, "a", None), (2, datetime(2025, 1, 1), "z", None), (3, autumn, "b", "REVERSED")]
+    second = [(4, noon + week, "a", "POSTED"), (5, noon + week + tick, "a", "POSTED"), (6, autumn, "b", None)]
+    for name, arrivals in {"first": first, "second": [*second, (7, noon, "c", None), first[0]]}.items():
+        batch = [
+            row(PAYMENT_REQUESTS, n, requested_at=at, card_id="card", authorization_code=code, status=status)
+            for n, at, code, status in arrivals
+        ]
+        inbox = write_rows(tmp_path / "inbox" / f"{name}.parquet", PAYMENT_REQUESTS, batch)
+        pairs = holds.stream_hold_clearing(spark, folder, tmp_path / "out", inbox)
+    assert sorted(pair[:2] for pair in pairs.collect()) == [(1, 4), (6, 3), (7, None)]
