@@ -1,14 +1,22 @@
 """Change capture: logging direct writes, and deriving net changes and versions from them. No table is changed."""
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cardmill.functions.json_text import row_to_json
+from cardmill.functions.times import instant
 from cardmill.model.declarations import Table
-from cardmill.model.tables import AUDIT_LOG, CARDS, CUSTOMERS, DESIGNS
-from cardmill.plans.changes import replay_table
+from cardmill.model.tables import AUDIT_LOG, CARDS, CUSTOMERS, DESIGNS, LIMITS, TEMPLATES
+from cardmill.operators.relational import union_all
+from cardmill.plans.changes import all_writes, replay_table
 from cardmill.plans.effects import Effects, publish
 from cardmill.plans.outcomes import unseen
 from cardmill.processing.audit import audit_entries, snapshot_diff
 from cardmill.processing.merging import carried_out, merge_rows, row_versions
+from cardmill.session import side_by_side
 from cardmill.sources.dataset import Dataset, Folders
 
 AUDIT_COLUMNS = (
@@ -47,6 +55,15 @@ def audit_card_designs(spark: SparkSession, input_dir: Folders, output_dir: str
     return _audit(spark, input_dir, output_dir, DESIGNS)
 
 
+def audit_limits_and_templates(spark: SparkSession, input_dir: Folders, output_dir: str | None = None) -> DataFrame:
+    """Append to the audit log every direct write to a card's limits or to a design template."""
+    source, tables = Dataset.open(spark, input_dir), (LIMITS, TEMPLATES)
+    replays = side_by_side(spark, [partial(replay_table, source, table) for table in tables])
+    published = publish(source, output_dir, *map(partial(logging_effects, source), replays, tables))
+    entries = published.added[AUDIT_LOG.name].select(*AUDIT_COLUMNS, "ip_address", "session_id")
+    return entries.drop("old_status", "new_status")
+
+
 def customer_snapshot_diff(spark: SparkSession, input_dir: Folders, later_dir: str | None = None) -> DataFrame:
     """Give the net changes between two snapshots of the customer registry, dropping unchanged rows.
 
@@ -60,7 +77,38 @@ def customer_snapshot_diff(spark: SparkSession, input_dir: Folders, later_dir: s
     return snapshot_diff(source[CUSTOMERS], later, CUSTOMERS)
 
 
+def _versions(source: Dataset, table: Table) -> DataFrame:
+    return row_versions(source[table], all_writes(source, table, replay_table(source, table)), table)
+
+
 def customer_versions(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Give each customer's identity-check state, status and score over time, for lookups at any past moment."""
-    source, tracked = Dataset.open(spark, input_dir), CUSTOMERS.narrowed(*VERSIONED_CUSTOMER_COLUMNS)
-    return row_versions(source[tracked], replay_table(source, tracked), tracked)
+    versions = _versions(Dataset.open(spark, input_dir), CUSTOMERS.narrowed(*VERSIONED_CUSTOMER_COLUMNS))
+    return versions.select(
+        "version.customer_id", "version_number", *[f"version.{name}" for name in VERSIONED_CUSTOMER_COLUMNS],
+        "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"),
+    )
+
+
+def card_and_design_versions(
+    spark: SparkSession, input_dir: Folders, card_id: str | None = None, as_of: datetime | None = None
+) -> DataFrame:
+    """Give every past state of each card and design with who caused it, or those of one card or one moment."""
+    source = Dataset.open(spark, input_dir)
+
+    def describe(table: Table, *details: str) -> DataFrame:
+        shown = {name: F.col("version")[name] for name in ("card_id", *details)}
+        shown |= {"status": F.col("version")[table.status_column], "row_values": row_to_json(F.col("version"))}
+        return _versions(source, table).withColumns({"table_name": F.lit(table.name), **shown}).drop("version")
+
+    both = [partial(describe, CARDS), partial(describe, DESIGNS, "template_id", "is_current")]
+    versions = union_all(side_by_side(spark, both))
+    if card_id is not None:
+        versions = versions.where(F.col("card_id") == card_id)
+    if as_of is not None:
+        is_outside = (F.col("valid_from") > instant(as_of)) | (F.col("valid_to") <= instant(as_of))
+        versions = versions.where(~is_outside.eqNullSafe(True))
+    return versions.select(
+        "table_name", "record_id", "version_number", "card_id", "status", "template_id", "is_current", "row_values",
+        "change_id", "changed_by", "valid_from", "valid_to", "ended_by",
+    )

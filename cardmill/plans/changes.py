@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from cardmill.functions.predicates import is_operation
 from cardmill.model.declarations import Table
+from cardmill.model.defaults import SYSTEM_ACTOR
 from cardmill.model.feeds import ROW_CHANGES
 from cardmill.model.tables import (
     ACCOUNTS,
     ADDRESSES,
     ASSETS,
+    AUDIT_LOG,
     CARDS,
     CUSTOMERS,
     DESIGNS,
@@ -21,11 +23,19 @@ from cardmill.model.tables import (
 )
 from cardmill.operators.relational import union_all
 from cardmill.plans.effects import Effects, publish
-from cardmill.plans.outcomes import unhandled
-from cardmill.processing.deletion import apply_deletes, judge_deletes
+from cardmill.plans.outcomes import CHANGE_OUTCOMES, unhandled
+from cardmill.processing.deletion import apply_deletes, blockers, judge_deletes
 from cardmill.processing.limits import replay_limit_changes
-from cardmill.processing.merging import CHANGE_COLUMNS, replay_changes, stored_images
+from cardmill.processing.merging import (
+    CHANGE_COLUMNS,
+    WRITE_ORDER,
+    carried_out,
+    check_parents,
+    replay_changes,
+    stored_images,
+)
 from cardmill.processing.payloads import accepted_changes, changes_to, inserted_rows, screen_changes, written_value
+from cardmill.processing.templates import replay_template_changes
 from cardmill.session import materialize
 from cardmill.sources.dataset import Dataset, Folders
 
@@ -37,10 +47,39 @@ def replay_table(source: Dataset, table: Table) -> DataFrame:
     accepted = materialize(accepted_changes(unhandled(source, ROW_CHANGES), table))
     if table is LIMITS:
         return materialize(replay_limit_changes(accepted, source[LIMITS], source[CARDS]))
+    if table is TEMPLATES:
+        return materialize(replay_template_changes(accepted, source[TEMPLATES], source[DESIGNS]))
     in_use = source[user] if (user := kept_by(table)) else None
     return materialize(replay_changes(accepted, stored_images(source[table], table), table, in_use))
 
 
+def replay_with_keys(source: Dataset, table: Table, accepted: DataFrame) -> DataFrame:
+    """Replay ``accepted`` changes over a stored table, refusing also those that would leave a foreign key dangling."""
+    parents = {link.parent: source.read(link.parent) for link in table.foreign_keys}
+    checked = materialize(check_parents(accepted, table, parents))
+    in_use = blockers(source, table) if kept_by(table) else None
+    replayed = replay_changes(carried_out(checked), stored_images(source[table], table), table, in_use)
+    return materialize(union_all([replayed, checked.where(F.col("refusal").isNotNull())]))
+
+
+def all_writes(source: Dataset, table: Table, replayed: DataFrame) -> DataFrame:
+    """The writes that the audit log has of the stored table, and the ``replayed`` ones still to come, with images.
+
+    The log also holds changes that were only audited. Those count once they have been merged.
+    """
+    columns = ["record_id", "operation", "changed_by", "before", "after", *WRITE_ORDER]
+    unlogged = {"changed_by": F.coalesce("changed_by", F.lit(SYSTEM_ACTOR)), "log_id": F.lit(None).cast("bigint")}
+    writes = [carried_out(replayed).withColumns(unlogged)]
+    if AUDIT_LOG.name in source:
+        image = replayed.schema["before"].dataType
+        images = {"before": F.from_json("old_values", image), "after": F.from_json("new_values", image)}
+        logged = changes_to(source[AUDIT_LOG], table).withColumns(images)
+        writes.append(logged.where(F.col("change_id").isNull()))
+        if CHANGE_OUTCOMES in source:
+            writes.append(logged.join(carried_out(source.read(CHANGE_OUTCOMES)), "change_id", "left_semi"))
+    return union_all(rows.select(*columns) for rows in writes)
+
+
 def screen_row_changes(spark: SparkSession, input_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Check each direct write against its table's columns, and file it as accepted or refused with its fault.
 

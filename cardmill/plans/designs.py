@@ -19,7 +19,7 @@ from cardmill.processing.designs import (
     keep_one_current,
     retire_replaced,
 )
-from cardmill.processing.merging import edit_templates, template_updates
+from cardmill.processing.merging import carried_out, edit_templates, template_updates
 from cardmill.session import materialize
 from cardmill.sources.dataset import Dataset, Folders
 
@@ -92,7 +92,8 @@ def update_templates(spark: SparkSession, input_dir: Folders, output_dir: str |
     source = Dataset.open(spark, input_dir)
     updates = materialize(template_updates(unhandled(source, ROW_CHANGES), source[TEMPLATES]))
     edited = materialize(edit_templates(source[TEMPLATES], updates))
-    effects = Effects(replaced={TEMPLATES.name: edited}, added={CHANGE_OUTCOMES: change_outcomes(updates)})
+    # An update of an unknown template stays in the feed, since a merge may yet insert that template before it.
+    effects = Effects(replaced={TEMPLATES.name: edited}, added={CHANGE_OUTCOMES: change_outcomes(carried_out(updates))})
     publish(source, output_dir, effects)
     return edited.select(
         "template_id", "template_name", "display_name", "version", "category", "primary_color", "thumbnail_url",

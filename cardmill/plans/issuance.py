@@ -1,9 +1,12 @@
-"""The issuance run. Its three entry points publish the same tables and report on different parts of them."""
+"""The issuance run. Its entry points publish the same tables and report on different parts of them."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmill.model.defaults import SYSTEM_ACTOR
+from cardmill.functions.times import instant
+from cardmill.model.defaults import RUN_AT, SYSTEM_ACTOR
 from cardmill.model.feeds import SERVICE_REQUESTS
 from cardmill.model.tables import (
     ACCOUNTS,
@@ -17,8 +20,11 @@ from cardmill.model.tables import (
     STATUS_HISTORY,
     TEMPLATES,
 )
+from cardmill.operators.relational import union_all, update_rows
 from cardmill.plans.effects import Effects, Published, publish
 from cardmill.plans.outcomes import SERVICE_OUTCOMES, service_outcomes, unhandled
+from cardmill.processing.audit import absent, audit_entries, row_image
+from cardmill.processing.designs import default_designs
 from cardmill.processing.issuance import issuance_audit, issued_records, judge_issue_requests
 from cardmill.session import materialize
 from cardmill.sources.dataset import Dataset, Folders
@@ -93,3 +99,40 @@ def issuance_audit_trail(
         "request_id", "step", "schema_name", "table_name", "operation", "record_id", "old_values", "new_values",
         "changed_by", "changed_at",
     )
+
+
+def assign_default_designs(
+    spark: SparkSession,
+    input_dir: Folders,
+    output_dir: str | None = None,
+    as_of: datetime = RUN_AT,
+    actor: str = SYSTEM_ACTOR,
+) -> DataFrame:
+    """Run the issuance, give the default template to every new or stored card without a design, and list those cards."""
+    source = Dataset.open(spark, input_dir)
+    decisions = decide_issues(source, unhandled(source, SERVICE_REQUESTS))
+    issued = issued_records(decisions).where(F.col("design").isNull())
+    stored = source[CARDS].join(source[DESIGNS].select("card_id").distinct(), "card_id", "left_anti")
+    bare = union_all([
+        issued.select("card.*", "request_id", F.col("requested_at").alias("assigned_at")),
+        stored.withColumn("assigned_at", instant(as_of)),
+    ])
+    judged = materialize(default_designs(bare, source[TEMPLATES]))
+
+    design, link = F.col("design"), {"design_id": F.col("design.design_id"), "updated_at": F.col("assigned_at")}
+    assigned = judged.where(design.isNotNull()).withColumn("changed_at", F.col("assigned_at"))
+    inserts = assigned.withColumns({"step": F.lit(2), "before": absent(design), "after": design})
+    links = assigned.withColumns({"step": F.lit(3), "before": row_image(CARDS), "after": row_image(CARDS, **link)})
+    entries = union_all([audit_entries(inserts, DESIGNS, actor), audit_entries(links, CARDS, actor)])
+    added = dict(issuance_effects(decisions, actor).added)
+    cards = union_all([source[CARDS], added.pop(CARDS.name)])
+    defaults = Effects(
+        replaced={CARDS.name: update_rows(cards, assigned.withColumns(link).select("card_id", *link), "card_id")},
+        added={DESIGNS.name: assigned.select("design.*"), AUDIT_LOG.name: entries},
+    )
+    publish(source, output_dir, Effects(added=added), defaults)
+    return judged.select(
+        F.when(F.col("request_id").isNull(), F.col("card_id")).alias("stored_card_id"),
+        "request_id", "card_id", "outcome",
+        "design.design_id", "design.template_id", "design.approval_status", "design.assigned_at",
+    )

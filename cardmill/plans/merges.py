@@ -9,18 +9,19 @@ from cardmill.functions.computed import full_name
 from cardmill.functions.predicates import is_operation
 from cardmill.model.declarations import Table
 from cardmill.model.defaults import RUN_AT
+from cardmill.model.feeds import ROW_CHANGES
 from cardmill.model.tables import AUDIT_LOG, CARDS, CUSTOMERS, DESIGNS, LIMIT_NAMES, LIMITS, TEMPLATES
-from cardmill.operators.relational import lookup
+from cardmill.operators.relational import lookup, union_all
 from cardmill.plans.audit import logging_effects
-from cardmill.plans.changes import replay_table
+from cardmill.plans.changes import all_writes, replay_table, replay_with_keys
 from cardmill.plans.effects import Effects, publish
-from cardmill.plans.outcomes import CHANGE_OUTCOMES, change_outcomes
+from cardmill.plans.outcomes import CHANGE_OUTCOMES, change_outcomes, unhandled
 from cardmill.processing.audit import capture_statement, deletion_entries
 from cardmill.processing.deletion import cascade
-from cardmill.processing.designs import keep_one_current
+from cardmill.processing.designs import retirements
 from cardmill.processing.limits import lapsed_limits, restore_limits
-from cardmill.processing.merging import carried_out, first_deletes, merge_rows
-from cardmill.processing.payloads import is_written
+from cardmill.processing.merging import carried_out, first_deletes, merge_rows, replay_changes, stored_images
+from cardmill.processing.payloads import accepted_changes
 from cardmill.session import materialize
 from cardmill.sources.dataset import Dataset, Folders
 
@@ -44,9 +45,11 @@ def merge_card_changes(spark: SparkSession, input_dir: Folders, output_dir: str
     """Merge direct writes into the cards, log them, and give the new cards table.
 
     A deleted card takes its account, limits, history and designs along, even if its id is inserted again later.
+    A write that names an unknown customer or product is refused, as is a delete while the ledger names the card or
+    its account.
     """
     source = Dataset.open(spark, input_dir)
-    replayed = replay_table(source, CARDS)
+    replayed = replay_with_keys(source, CARDS, accepted_changes(unhandled(source, ROW_CHANGES), CARDS))
     deleted = first_deletes(replayed, CARDS)
     lost_designs = deletion_entries(lookup(source[DESIGNS], deleted, "card_id", "inner"), DESIGNS)
     effects = [
@@ -57,39 +60,32 @@ def merge_card_changes(spark: SparkSession, input_dir: Folders, output_dir: str
     return publish(source, output_dir, *effects).tables[CARDS]
 
 
-def merge_design_changes(
-    spark: SparkSession, input_dir: Folders, output_dir: str | None = None, as_of: datetime = RUN_AT
-) -> DataFrame:
+def merge_design_changes(spark: SparkSession, input_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Merge direct writes, such as moderation decisions, into the card designs, log them, and give the new table.
 
-    Where that leaves a card with several current designs, all but the one last written as current are retired.
+    A write that makes a design current retires the card's others at that moment. One that names an unknown card or
+    template is refused. A design stays on the card that it was made for, so an update's ``card_id`` is ignored.
     """
     source = Dataset.open(spark, input_dir)
-    replayed = replay_table(source, DESIGNS)
-    sets_current = is_written(DESIGNS.field("is_current")) & F.col("after.is_current")
-    merged = materialize(merge_rows(source[DESIGNS], replayed, DESIGNS))
-    still_current = merged.where("is_current").select(F.col("design_id").alias("record_id"))
-    promotions = lookup(carried_out(replayed).where(sets_current), still_current, "record_id", "left_semi")
-    repaired = materialize(keep_one_current(merged, promotions, as_of))
-    repairs = capture_statement(merged.where("is_current"), repaired.where("is_current OR retired"), DESIGNS, as_of)
-    effects = [
-        _merge_effects(DESIGNS, repaired, replayed),
-        logging_effects(source, replayed, DESIGNS),
-        Effects(added={AUDIT_LOG.name: repairs.where(F.col("changed_columns") != "")}),
-    ]
-    return publish(source, output_dir, *effects).tables[DESIGNS]
+    same_card = F.map_filter("written", lambda name, _: is_operation("INSERT") | (name != "card_id"))
+    accepted = accepted_changes(unhandled(source, ROW_CHANGES), DESIGNS).withColumn("written", same_card)
+    judged = replay_with_keys(source, DESIGNS, accepted)
+    writes = union_all([carried_out(judged).select(*accepted.columns), retirements(source[DESIGNS], judged)])
+    replayed = materialize(replay_changes(materialize(writes), stored_images(source[DESIGNS], DESIGNS), DESIGNS))
+    merge = _merge_effects(DESIGNS, merge_rows(source[DESIGNS], replayed, DESIGNS), judged)
+    return publish(source, output_dir, merge, logging_effects(source, replayed, DESIGNS)).tables[DESIGNS]
 
 
 def merge_template_changes(spark: SparkSession, input_dir: Folders, output_dir: str | None = None) -> DataFrame:
-    """Merge new, edited and withdrawn design templates into the catalog, and give the new table without its assets.
+    """Merge new, edited and withdrawn design templates into the catalog, log them, and give the table without assets.
 
-    An edit stamps ``updated_at`` as in ``update_templates``, and a template that any design uses cannot be deleted.
+    An edit stamps ``updated_at`` as in ``update_templates``. A template that any design uses cannot be deleted, and
+    none can take the name and version of another.
     """
     source = Dataset.open(spark, input_dir)
-    replayed, after = replay_table(source, TEMPLATES), F.col("after")
-    stamped = F.when(is_operation("UPDATE"), after.withField("updated_at", F.col("changed_at"))).otherwise(after)
-    merged = merge_rows(source[TEMPLATES], replayed.withColumn("after", stamped), TEMPLATES)
-    published = publish(source, output_dir, _merge_effects(TEMPLATES, merged, replayed))
+    replayed = replay_table(source, TEMPLATES)
+    merge = _merge_effects(TEMPLATES, merge_rows(source[TEMPLATES], replayed, TEMPLATES), replayed)
+    published = publish(source, output_dir, merge, logging_effects(source, replayed, TEMPLATES))
     return published.tables[TEMPLATES].select(*TEMPLATES.field_names)
 
 
@@ -101,7 +97,7 @@ def merge_limit_changes(spark: SparkSession, input_dir: Folders, output_dir: str
     counts = replayed.groupBy(F.col("record_id").alias("card_id")).agg(
         F.count_if(F.col("refusal").isNull()).alias("applied_count"), F.count("refusal").alias("refused_count")
     )
-    merged = publish(source, output_dir, effects).tables[LIMITS]
+    merged = publish(source, output_dir, effects, logging_effects(source, replayed, LIMITS)).tables[LIMITS]
     limits = merged.select("card_id", *LIMIT_NAMES, "set_by", "is_temporary", "temporary_until")
     return limits.join(counts, "card_id", "left").fillna(0, ["applied_count", "refused_count"])
 
@@ -112,7 +108,11 @@ def revert_temporary_limits(
     """Merge limit overrides, then return each card whose temporary limits have run out to its earlier ones."""
     source = Dataset.open(spark, input_dir)
     replayed = replay_table(source, LIMITS)
-    lapsed = materialize(lapsed_limits(source[LIMITS], replayed, as_of))
-    restored = restore_limits(merge_rows(source[LIMITS], replayed, LIMITS), lapsed, as_of)
-    publish(source, output_dir, _merge_effects(LIMITS, restored, replayed))
+    merged = merge_rows(source[LIMITS], replayed, LIMITS)
+    lapsed = materialize(lapsed_limits(merged, all_writes(source, LIMITS, replayed), as_of))
+    temporary = materialize(merged.join(lapsed, "card_id", "left_semi"))
+    reverts = capture_statement(temporary, restore_limits(temporary, lapsed, as_of), LIMITS, as_of)
+    merge = _merge_effects(LIMITS, restore_limits(merged, lapsed, as_of), replayed)
+    logs = [logging_effects(source, replayed, LIMITS), Effects(added={AUDIT_LOG.name: reverts})]
+    publish(source, output_dir, merge, *logs)
     return lapsed

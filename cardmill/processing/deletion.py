@@ -17,7 +17,7 @@ class Tables(Protocol):
     def __getitem__(self, table: Table) -> DataFrame: ...
 
 
-def _blockers(tables: Tables, parent: Table) -> DataFrame:
+def blockers(tables: Tables, parent: Table) -> DataFrame:
     """The number of rows that forbid deleting each row of ``parent``, for those that have any."""
     user = kept_by(parent)
     if user is None:
@@ -46,7 +46,7 @@ def judge_deletes(tables: Tables, parent: Table, keys: DataFrame) -> DataFrame:
     judged = (
         wanted.withColumn(parent.key, F.col("record_id").try_cast(parent.fields[0].type))
         .join(stored, parent.key, "left")
-        .join(_blockers(tables, parent), parent.key, "left")
+        .join(blockers(tables, parent), parent.key, "left")
     )
     children = [child for child, link in dependents(parent) if link.cascades]
     for child in children:

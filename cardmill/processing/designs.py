@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmill.functions.json_text import is_listed, parse_list
-from cardmill.functions.keys import new_key
+from cardmill.functions.keys import key_from, new_key
 from cardmill.functions.predicates import has_outcome, has_status, is_operation
 from cardmill.functions.rules import Refusal, first_refusal, invalid_argument, new_row
 from cardmill.functions.times import instant
@@ -17,7 +17,9 @@ from cardmill.model.tables import DESIGNS, TEMPLATES
 from cardmill.operators.relational import lookup, union_all
 from cardmill.operators.timeline import Timeline, nearest
 from cardmill.processing.audit import absent, audit_entries, row_image
-from cardmill.processing.payloads import accepted_changes, written_value
+from cardmill.processing.merging import CHANGE_COLUMNS, carried_out
+from cardmill.processing.payloads import accepted_changes, is_written, written_value
+from cardmill.session import materialize
 
 
 def judge_design_requests(
@@ -120,6 +122,48 @@ def design_promotions(changes: DataFrame) -> DataFrame:
     return updates.where(written_value(DESIGNS.field("is_current")))
 
 
+def retirements(designs: DataFrame, replayed: DataFrame) -> DataFrame:
+    """The updates by which each write that makes a design current retires the card's other current designs.
+
+    Each has the id, time and author of the write that causes it. A design is current from when it is stored or written
+    so. It is retired by its card's next such write, unless a write of its own comes first and decides anew.
+    """
+    turns = carried_out(replayed).where(is_operation("DELETE") | is_written(DESIGNS.field("is_current")))
+    cause = F.struct(*CHANGE_COLUMNS).alias("cause")
+    events = union_all([
+        designs.where("is_current").select(F.col("design_id").alias("record_id"), "card_id", "is_current"),
+        turns.select("record_id", "after.card_id", "after.is_current", *CHANGE_ORDER, cause),
+    ])
+    own_line = Timeline.of(events, ["record_id"], CHANGE_ORDER).following(own_next=nearest(F.struct(*CHANGE_ORDER)))
+    spells = materialize(own_line.rows.where("is_current"))
+    ended = Timeline.of(spells, ["card_id"], [*CHANGE_ORDER, "record_id"]).following(rival=nearest(F.col("cause"))).rows
+    rival_comes_first = F.struct(*[f"rival.{name}" for name in CHANGE_ORDER]) < F.col("own_next")
+    retired = ended.where(F.col("rival").isNotNull() & (F.col("own_next").isNull() | rival_comes_first))
+    update = F.col("rival").withField("record_id", F.col("record_id")).withField("operation", F.lit("UPDATE"))
+    written = F.create_map(*map(F.lit, ["is_current", "false", "replaced_at"]), F.col("changed_at").cast("string"))
+    return retired.select(update.alias("update")).select("update.*").withColumn("written", written)
+
+
+def default_designs(bare_cards: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add to cards without a design, which have an ``assigned_at``, their ``outcome`` and if ASSIGNED a ``design``.
+
+    The default is the active template marked so; among several, the one with the greatest version and then the least id.
+    """
+    default = templates.where("is_default AND is_active").orderBy(F.desc("version"), "template_id").first()
+    design = new_row(
+        DESIGNS,
+        F.col("assigned_at"),
+        "card_id",
+        design_id=key_from(F.lit("default design"), F.col("card_id")),
+        template_id=F.lit(default and default.template_id),
+        approval_status=F.lit("APPROVED"),
+    )
+    if_open = "ASSIGNED" if default else "NO_DEFAULT"
+    outcome = F.when(has_status(*codes.CLOSED_STATUSES), "CARD_CLOSED").otherwise(if_open)
+    judged = bare_cards.withColumn("outcome", outcome)
+    return judged.withColumn("design", F.when(has_outcome("ASSIGNED"), F.struct(*design)))
+
+
 def keep_one_current(designs: DataFrame, promotions: DataFrame, as_of: datetime) -> DataFrame:
     """Every design, with at most one current per card; ``retired`` marks those that lost out at ``as_of``.
 

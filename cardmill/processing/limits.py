@@ -18,10 +18,9 @@ from cardmill.model.feeds import CHANGE_ORDER
 from cardmill.model.tables import LIMIT_NAMES, LIMITS
 from cardmill.operators.blocks import Blocks
 from cardmill.operators.fold import Machine, fold
-from cardmill.operators.relational import union_all, update_rows
+from cardmill.operators.relational import update_rows
 from cardmill.operators.timeline import Timeline
-from cardmill.processing.audit import row_image
-from cardmill.processing.merging import carried_out, stored_images, with_images
+from cardmill.processing.merging import WRITE_ORDER, stored_images, with_images
 from cardmill.processing.payloads import written_value
 
 # The limits that some rule compares. The fold's state holds these in cents, or is empty without a row.
@@ -89,24 +88,19 @@ def replay_limit_changes(accepted: DataFrame, limits: DataFrame, cards: DataFram
     return with_images(Timeline.in_blocks(judged, blocks), LIMITS)
 
 
-def lapsed_limits(limits: DataFrame, replayed: DataFrame, as_of: datetime) -> DataFrame:
+def lapsed_limits(limits: DataFrame, writes: DataFrame, as_of: datetime) -> DataFrame:
     """The cards whose temporary limits have run out by ``as_of``, with the limits to return to.
 
-    Those are the card's latest permanent limits since its row was last deleted, or failing that the defaults.
+    Those are the card's latest permanent limits since its row was last inserted, or failing that the defaults. They
+    are found among the ``before`` images of the ``writes`` that led to ``limits``.
     """
-    states = union_all([
-        limits.select("card_id", row_image(LIMITS).alias("state")),
-        carried_out(replayed).select(F.col("record_id").alias("card_id"), F.col("after").alias("state"), *CHANGE_ORDER),
-    ])
-    position = F.struct(*CHANGE_ORDER)
-    ends_search = F.col("state").isNull() | ~F.col("state.is_temporary")
-    latest = states.groupBy("card_id").agg(
-        F.max_by("state", position).alias("final"),
-        F.max_by("state", F.when(ends_search, position)).alias("permanent"),
-    )
-    return latest.where(F.col("final.is_temporary") & (F.col("final.temporary_until") <= instant(as_of))).select(
+    ends_search = writes.where(F.col("before").isNull() | ~F.col("before.is_temporary"))
+    latest = F.max_by("before", F.struct(*WRITE_ORDER)).alias("permanent")
+    earlier = ends_search.groupBy(F.col("record_id").alias("card_id")).agg(latest)
+    lapsed = limits.where(F.col("is_temporary") & (F.col("temporary_until") <= instant(as_of)))
+    return lapsed.join(earlier, "card_id", "left").select(
         "card_id",
-        F.col("final.temporary_until").alias("expired_at"),
+        F.col("temporary_until").alias("expired_at"),
         F.when(F.col("permanent").isNull(), "DEFAULTS").otherwise("PREVIOUS").alias("restored_from"),
         *[F.coalesce(f"permanent.{f.name}", default_value(f)).alias(f.name) for f in LIMITS.pick(*_RESTORED)],
     )

@@ -4,6 +4,8 @@ No fold is needed. A record exists if the last insert or permitted delete before
 whether or not that one had any effect, and each column holds the last value written to it. Both are windows.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,11 @@ from cardmill.operators.relational import lookup, union_all
 from cardmill.operators.timeline import Timeline, nearest, total
 from cardmill.processing.audit import row_image
 from cardmill.processing.payloads import accepted_changes, is_written, written_value
+from cardmill.session import materialize
 
 CHANGE_COLUMNS = [name for name in ROW_CHANGES.columns if name != "payload"]
+# Writes that a request caused have no change id. Their place in the log orders them.
+WRITE_ORDER = (*CHANGE_ORDER, "log_id")
 
 
 def stored_images(stored: DataFrame, table: Table) -> DataFrame:
@@ -46,6 +51,16 @@ def replay_changes(accepted: DataFrame, images: DataFrame, table: Table, in_use:
     return with_images(line.preceding(left_row=nearest(leaves_row)).with_columns(refusal=refusal), table)
 
 
+def check_parents(accepted: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Add a ``refusal`` to the changes that write a foreign key which the ``parents``, by table name, do not have."""
+    checked, dangles = accepted, F.lit(False)
+    for link in table.foreign_keys:
+        known = parents[link.parent].select(link.column, F.lit(True).alias(f"has_{link.column}"))
+        checked = lookup(checked.withColumn(link.column, written_value(table.field(link.column))), known, link.column)
+        dangles |= F.col(link.column).isNotNull() & F.col(f"has_{link.column}").isNull()
+    return checked.select(*accepted.columns, F.when(dangles, "UNKNOWN_PARENT").alias("refusal"))
+
+
 def with_images(line: Timeline, table: Table) -> DataFrame:
     """Add ``before`` and ``after`` to the changes that have no ``refusal``, starting from the ``stored`` image."""
     is_applied = F.col("refusal").isNull()
@@ -121,28 +136,27 @@ def edit_templates(templates: DataFrame, updates: DataFrame) -> DataFrame:
     return edited.select(*TEMPLATES.columns, F.zeroifnull("edits").alias("update_count"))
 
 
-def row_versions(stored: DataFrame, replayed: DataFrame, table: Table) -> DataFrame:
-    """The history of a table, usually a narrowed one, as a type-2 dimension, one row per version of each record.
+def row_versions(stored: DataFrame, writes: DataFrame, table: Table) -> DataFrame:
+    """The history of a table, perhaps a narrowed one, as a type-2 dimension, one row per ``version`` of each record.
 
-    A version starts with the stored row (``valid_from`` null), with an insert, or with an update that alters a
-    value. It ends with the next version or a delete. Numbers run on after a delete and a new insert.
+    ``writes`` has the images and ``WRITE_ORDER`` of all writes, merged into ``stored`` or not. A version starts with the
+    row as it was before any of them (``valid_from`` null), with an insert, or with an update that alters a value. It
+    ends with the next version or a delete. Numbers run on after a delete and a new insert.
     """
-    turns = carried_out(replayed).where(~F.equal_null("before", "after"))
-    events = union_all([
-        stored.select(table.key, row_image(table).alias("version")),
-        turns.select(F.col("record_id").alias(table.key), F.col("after").alias("version"), *CHANGE_ORDER),
-    ])
+    originals = writes.groupBy("record_id").agg(F.min_by("before", F.struct(*WRITE_ORDER)).alias("version"))
+    untouched = stored_images(stored, table).toDF("record_id", "version").join(originals, "record_id", "left_anti")
+    turns = writes.where(~F.equal_null("before", "after")).withColumnRenamed("after", "version").drop("before")
     starts = F.col("version").isNotNull()
     line = (
-        Timeline.of(events, [table.key], CHANGE_ORDER)
+        Timeline.of(materialize(union_all([untouched, originals.where(starts), turns])), ["record_id"], WRITE_ORDER)
         .preceding(earlier_versions=total(starts.cast("int")))
-        .following(valid_to=nearest(F.col("changed_at")))
+        .following(end=nearest(F.struct("changed_at", "operation")))
     )
     return line.rows.where(starts).select(
-        table.key,
+        "record_id",
         (F.col("earlier_versions") + 1).cast("int").alias("version_number"),
-        *[f"version.{field.name}" for field in table.value_fields],
+        "version", "change_id", "changed_by",
         F.col("changed_at").alias("valid_from"),
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
+        F.col("end.changed_at").alias("valid_to"),
+        F.col("end.operation").alias("ended_by"),
     )

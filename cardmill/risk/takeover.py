@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 from cardmill.functions.amounts import as_total
 from cardmill.functions.predicates import has_status, is_operation, is_purchase
 from cardmill.functions.rules import argument_defaults
-from cardmill.model.defaults import SYSTEM_ACTOR
 from cardmill.model.feeds import PAYMENT_ARGUMENTS, PAYMENT_REQUESTS, REQUEST_ORDER
 from cardmill.model.tables import CARDS, CUSTOMERS
 from cardmill.operators.relational import lookup, union_all
 from cardmill.operators.timeline import Timeline, nearest, total
-from cardmill.plans.changes import replay_table
-from cardmill.processing.merging import carried_out
+from cardmill.plans.changes import all_writes, replay_table
 from cardmill.session import materialize
 from cardmill.sources.dataset import Dataset, Folders
 
@@ -22,13 +20,13 @@ CONTACT_COLUMNS = ("email", "phone")
 WATCH_PERIOD = timedelta(hours=48)
 
 
-def contact_changes(replayed: DataFrame) -> DataFrame:
-    """The replayed customer updates that alter an email address or a phone number."""
-    updates = carried_out(replayed).where(is_operation("UPDATE")).select(
+def contact_changes(writes: DataFrame) -> DataFrame:
+    """The customer updates that alter an email address or a phone number."""
+    updates = writes.where(is_operation("UPDATE")).select(
         "change_id",
         F.col("record_id").alias("customer_id"),
         "changed_at",
-        F.coalesce("changed_by", F.lit(SYSTEM_ACTOR)).alias("changed_by"),
+        "changed_by",
         *[(~F.equal_null(f"before.{name}", f"after.{name}")).alias(f"{name}_changed") for name in CONTACT_COLUMNS],
     )
     return updates.where("email_changed OR phone_changed")
@@ -80,6 +78,6 @@ def find_follow_ups(changes: DataFrame, cards: DataFrame, requests: DataFrame) -
 
 def takeover_signals(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Flag changes of a customer's email or phone that are quickly followed by online spending."""
-    tables = Dataset.open(spark, input_dir)
-    changes = contact_changes(replay_table(tables, CUSTOMERS.narrowed(*CONTACT_COLUMNS)))
+    tables, contacts = Dataset.open(spark, input_dir), CUSTOMERS.narrowed(*CONTACT_COLUMNS)
+    changes = contact_changes(all_writes(tables, contacts, replay_table(tables, contacts)))
     return find_follow_ups(changes, tables[CARDS], tables[PAYMENT_REQUESTS])

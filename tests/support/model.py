@@ -276,12 +276,26 @@ def inserted_row(table: Table, change: dict) -> dict:
     return defaults | {table.key: change["record_id"]} | change["values"]
 
 
-def replay(tables: dict[str, list[dict]], table: Table, *operations: str) -> tuple[dict, list[dict]]:
-    """A table's rows after its accepted changes, and each change with ``is_applied``, ``before`` and ``after``."""
+def _takes_a_name(rows: dict, before: dict | None, after: dict) -> bool:
+    pairs = [(row["template_name"], row["version"]) if row else None for row in (after, before, *rows.values())]
+    return pairs[0] != pairs[1] and pairs[0] in pairs[2:]
+
+
+def replay(
+    tables: dict[str, list[dict]], table: Table, *operations: str, with_keys: bool = False
+) -> tuple[dict, list[dict]]:
+    """A table's rows after its accepted changes, and each change with ``is_applied``, ``before`` and ``after``.
+
+    ``with_keys`` also keeps foreign keys whole and lets a design written as current retire the card's others.
+    """
     rows = {key: {name: row[name] for name in table.field_names} for key, row in by_key(tables[table.name]).items()}
     users = {"customers": "cards", "cards": "card_transactions", "design_templates": "card_designs"}
     in_use = {user[table.key] for user in tables.get(users.get(table.name), [])}
     card_ids, log = by_key(tables["cards"]).keys(), []
+    parents = {link.column: by_key(tables[link.parent]) for link in table.foreign_keys if with_keys}
+    if with_keys and table.name == "cards":
+        named = {entry["account_id"] for entry in tables["card_transactions"]}
+        in_use |= {account["card_id"] for account in tables["card_accounts"] if account["account_id"] in named}
     for change in accepted(tables, table, *operations):
         key, operation = change["record_id"], change["operation"]
         before = rows.get(key)
@@ -294,9 +308,23 @@ def replay(tables: dict[str, list[dict]], table: Table, *operations: str) -> tup
             after, is_applied = None, before is not None and key not in in_use
         if is_applied and after and any(after[rule.left] > after[rule.right] for rule in table.ceilings):
             is_applied = False
+        written, retired = after if operation == "INSERT" else dict(change["values"] or {}), []
+        if is_applied and after and table.name == "design_templates" and not operations:
+            after |= {"updated_at": change["changed_at"]} if before else {}
+            is_applied = not _takes_a_name(rows, before, after)
+        if is_applied and before and after and with_keys and table.name == "card_designs":
+            after["card_id"] = before["card_id"]
+            written.pop("card_id", None)
+        if any(name in written and written[name] not in known for name, known in parents.items()):
+            is_applied = False
+        if is_applied and with_keys and written.get("is_current"):
+            siblings = [row for k, row in rows.items() if k != key and row and row["card_id"] == after["card_id"]]
+            retirement = {"is_current": False, "replaced_at": change["changed_at"]}
+            retired = [row | retirement for row in siblings if row["is_current"]]
+            rows |= {row["design_id"]: row for row in retired}
         if is_applied:
             rows[key] = after
-        log.append(change | {"is_applied": is_applied, "before": before, "after": after})
+        log.append(change | {"is_applied": is_applied, "retired": retired, "before": before, "after": after})
     return {key: row for key, row in rows.items() if row}, log
 
 

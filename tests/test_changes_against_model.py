@@ -25,8 +25,8 @@ def screened(tables):
     return [model.screen(change) for change in model.in_order(tables["row_changes"])]
 
 
-def applied_changes(tables, table):
-    return [change for change in model.replay(tables, table)[1] if change["is_applied"]]
+def applied_changes(tables, table, **rules):
+    return [change for change in model.replay(tables, table, **rules)[1] if change["is_applied"]]
 
 
 def expected_log(tables, table):
@@ -130,10 +130,10 @@ def test_merged_customers_keep_their_addresses_unless_deleted(spark, export, tmp
 
 
 def test_merged_cards_take_their_dependents_along(spark, export, tmp_path):
-    applied = applied_changes(export.tables, CARDS)
+    applied = applied_changes(export.tables, CARDS, with_keys=True)
     deleted = {change["record_id"] for change in applied if not change["after"]}
     merged = merges.merge_card_changes(spark, export.folder, tmp_path)
-    assert_same_rows(merged, model.replay(export.tables, CARDS)[0].values())
+    assert_same_rows(merged, model.replay(export.tables, CARDS, with_keys=True)[0].values())
 
     published = Dataset.open(spark, tmp_path)
     for name in ("card_accounts", "card_limits", "card_status_history", "card_designs"):
@@ -144,21 +144,56 @@ def test_merged_cards_take_their_dependents_along(spark, export, tmp_path):
     assert lost and published[AUDIT_LOG].count() == len(applied) + len(lost)
 
 
-def test_merged_designs_leave_the_one_last_written_as_current(spark, export, tmp_path):
-    rows, applied = model.replay(export.tables, DESIGNS)[0], applied_changes(export.tables, DESIGNS)
-    promoted = {
-        change["record_id"]: number
-        for number, change in enumerate(applied)
-        if change["after"] and change["after"]["is_current"]
-        if change["operation"] == "INSERT" or "is_current" in change["values"]
-    }
-    current = [row for row in rows.values() if row["is_current"]]
-    current.sort(key=lambda row: (promoted.get(row["design_id"], -1), row["assigned_at"], row["design_id"]))
-    winners = {row["card_id"]: row for row in current}
-    expected = rows | {row["design_id"]: row | {"is_current": False, "replaced_at": RUN_AT} for row in current}
-    expected |= {row["design_id"]: row | {"replaced_at": None} for row in winners.values()}
-    assert_same_rows(merges.merge_design_changes(spark, export.folder, tmp_path), expected.values())
-    assert Dataset.open(spark, tmp_path)[AUDIT_LOG].count() == len(applied) + sum(expected[k] != rows[k] for k in rows)
+def test_merged_designs_retire_others_at_each_write(spark, export, tmp_path):
+    rows, log = model.replay(export.tables, DESIGNS, with_keys=True)
+    assert_same_rows(merges.merge_design_changes(spark, export.folder, tmp_path), rows.values())
+    assert Dataset.open(spark, tmp_path)[AUDIT_LOG].count() == sum(c["is_applied"] + len(c["retired"]) for c in log)
+
+
+def test_limit_and_template_writes_share_one_log(spark, export):
+    entries = sorted(records(audit.audit_limits_and_templates(spark, export.folder)), key=lambda entry: entry["log_id"])
+    assert_ids_follow_time(entries)
+    for table, ignore in ((TEMPLATES, ["log_id"]), (LIMITS, ["log_id", "before", "after"])):
+        own = with_typed_images([entry for entry in entries if entry["table_name"] == table.name], table)
+        assert_same_rows(own, expected_log(export.tables, table), ignore)
+    latest = {}
+    for entry in entries:
+        assert latest.get(record := (entry["table_name"], entry["record_id"]), entry["old_values"]) == entry["old_values"]
+        latest[record] = entry["new_values"]
+
+
+def test_card_and_design_versions(spark, hostile, as_if_huge):
+    versions = defaultdict(list)
+    for table in (CARDS, DESIGNS):
+        stored = [{"record_id": row[table.key], "before": None, "after": row} for row in hostile.tables[table.name]]
+        for write in (w for w in stored + expected_log(hostile.tables, table) if w["before"] != w["after"]):
+            own, row = versions[table.name, write["record_id"]], write["after"]
+            if write["before"]:
+                own[-1].update(valid_to=write["changed_at"], ended_by=write["operation"])
+            if row:
+                version = dict.fromkeys(["template_id", "is_current", "change_id", "changed_by", "valid_to", "ended_by"])
+                version |= row | write | {"table_name": table.name, "status": row[table.status_column]}
+                own.append(version | {"version_number": len(own) + 1, "valid_from": write.get("changed_at")})
+    expected, moment = [version for own in versions.values() for version in own], datetime(2024, 1, 22)
+    assert_same_rows(audit.card_and_design_versions(spark, hostile.folder), expected, ignore=["row_values"])
+    then = [v for v in expected if (v["valid_from"] or datetime.min) <= moment < (v["valid_to"] or datetime.max)]
+    found = audit.card_and_design_versions(spark, hostile.folder, "c0", moment)
+    assert_same_rows(found, [version for version in then if version["card_id"] == "c0"], ignore=["row_values"])
+
+
+@pytest.mark.parametrize(
+    ("merge", "readers"),
+    [
+        (merges.merge_customer_changes, [audit.customer_versions, takeover_signals]),
+        (merges.merge_limit_changes, [merges.revert_temporary_limits]),
+    ],
+)
+def test_history_survives_a_merge(spark, hostile, tmp_path, merge, readers):
+    merge(spark, hostile.folder, tmp_path)
+    for reader in readers:
+        expected = records(reader(spark, hostile.folder))
+        assert expected
+        assert_same_rows(reader(spark, tmp_path), expected)
 
 
 def test_snapshot_diff(spark, export):
@@ -237,10 +272,6 @@ def test_template_updates(spark, export):
 
 def test_merged_templates(spark, export):
     rows = model.replay(export.tables, TEMPLATES)[0]
-    last_changes = {change["record_id"]: change for change in applied_changes(export.tables, TEMPLATES)}
-    for key, change in last_changes.items():
-        if change["operation"] == "UPDATE":
-            rows[key]["updated_at"] = change["changed_at"]
     assert_same_rows(merges.merge_template_changes(spark, export.folder), rows.values())
 
 

@@ -53,6 +53,8 @@ def file_states(folder):
         backlog.replay_card_events,
         merges.merge_customer_changes,
         merges.merge_limit_changes,
+        merges.merge_design_changes,
+        merges.merge_template_changes,
     ],
 )
 def test_two_batches_with_redeliveries_equal_one(spark, hostile, tmp_path, job):
@@ -174,3 +176,10 @@ def test_a_refresh_rewrites_only_the_months_that_it_touches(spark, hostile, tmp_
     summary = Dataset.open(spark, tmp_path)
     assert {part.month for part in before ^ set(summary.listing(SPEND_SUMMARY).parts)} == {"2024-01"}
     assert_same_rows(monthly_spend_summary(spark, hostile.folder), summary.read(SPEND_SUMMARY))
+
+
+def test_arrivals_that_are_no_newer_than_the_summary_are_merged_once(spark, hostile, tmp_path):
+    tables = Dataset.open(spark, hostile.folder)
+    for part in ("hash(transaction_id) % 3 = 0", "hash(transaction_id) % 2 = 0", "true"):
+        summary = merge_arrivals(tables[TRANSACTIONS].where(part), tables[CARDS], tables[CARD_TYPES], tmp_path)
+    assert_same_rows(monthly_spend_summary(spark, hostile.folder), summary.read(SPEND_SUMMARY))
