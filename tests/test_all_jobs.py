@@ -8,8 +8,13 @@ import pytest
 
 from cardmill.cli import build_parser, main
 from cardmill.jobs import find_jobs, summary
-from cardmill.model.feeds import FEEDS
-from cardmill.model.tables import AUDIT_LOG, STORED_TABLES
+from cardmill.model.feeds import FEEDS, PAYMENT_REQUESTS, SERVICE_REQUESTS
+from cardmill.model.tables import ACCOUNTS, AUDIT_LOG, CARDS, LIMITS, STORED_TABLES, TRANSACTIONS
+from cardmill.operators.blocks import MIN_BLOCK_ROWS_SETTING
+from cardmill.plans.ledger import arrival_batches
+from cardmill.plans.payments import ledger_of_request_days
+from cardmill.processing.lifecycle import judge_moves
+from cardmill.processing.screening import screen_ledger_rows
 from cardmill.reports.spending import monthly_spend_summary
 from cardmill.session import shared_folder, temporary_settings
 from cardmill.sources.dataset import Dataset
@@ -37,13 +42,17 @@ def test_a_nightly_run_of_jobs_each_reading_the_last_ones_output(spark, sample,
     tables = tmp_path / "tables"
     JOBS["load_platform_tables"](spark, sample.folder, tables)
     for name in (
-        "delete_with_cascade", "revert_temporary_limits", "enforce_single_current_design", "release_stale_holds",
-        "run_request_batch", "update_templates", "expire_cards", "close_billing_cycle", "derive_credit_limits",
+        "delete_with_cascade", "revert_temporary_limits", "enforce_single_current_design", "stream_card_lifecycle",
+        "update_templates", "merge_template_changes", "merge_customer_changes", "merge_card_changes",
+        "merge_design_changes", "release_stale_holds", "run_request_batch", "expire_cards", "close_billing_cycle",
+        "derive_credit_limits",
     ):
         JOBS[name](spark, [tables, feeds], tables)
 
     assert JOBS["check_orphans"](spark, tables).isEmpty() and JOBS["check_one_current_design"](spark, tables).isEmpty()
     assert not JOBS["customer_portfolio"](spark, tables).where("total_credit_limit > 0").isEmpty()
+    for report in ("active_cards", "design_catalog"):
+        assert JOBS[report](spark, tables).dtypes == JOBS[report](spark, sample.folder).dtypes
     published = Dataset.open(spark, tables)
     for table in (*STORED_TABLES, AUDIT_LOG):
         keys = published[table].select(table.key)
@@ -65,6 +74,25 @@ def test_filters_and_column_choices_reach_the_ledger_scan(spark, sample, capsys)
     assert "In(status, [DISPUTED,POSTED,REVERSED])" in scan and "merchant_name" not in scan
 
 
+def test_time_ranges_reach_the_ledger_scan(spark, sample, capsys):
+    tables = Dataset.open(spark, sample.folder)
+    ledger_of_request_days(tables, tables[PAYMENT_REQUESTS]).explain("formatted")
+    arrival_batches(tables[TRANSACTIONS])[0].explain("formatted")
+    plans = capsys.readouterr().out
+    assert "GreaterThanOrEqual(authorized_at,2024-01-15" in plans and "LessThan(created_at," in plans
+
+
+def test_screening_shuffles_the_ledger_once_and_statuses_need_no_python(spark, hostile, as_if_huge, capsys):
+    tables = Dataset.open(spark, hostile.folder)
+    screen_ledger_rows(tables[TRANSACTIONS], tables[CARDS], tables[ACCOUNTS], tables[LIMITS]).explain("formatted")
+    nodes = capsys.readouterr().out.split("\n\n")
+    assert sum(") Exchange" in node and "merchant_name" in node for node in nodes) == 1
+    with temporary_settings(spark, {MIN_BLOCK_ROWS_SETTING: "50000"}):
+        judge_moves(tables[SERVICE_REQUESTS], tables[CARDS]).explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "Arrow" not in plan and "Python" not in plan
+
+
 def test_the_readme_lists_every_job():
     readme = (Path(__file__).parent.parent / "README.md").read_text()
     assert [name for name, job in JOBS.items() if f"`{name}`" not in readme or not summary(job)] == []
