@@ -31,7 +31,7 @@ def decide_assignments(source: Dataset, requests: DataFrame, cards: DataFrame) -
 
 def assignment_effects(source: Dataset, decisions: DataFrame, actor: str) -> Effects:
     """Retired and new designs, raised download counts, their audit entries, and an outcome for every request."""
-    succession = design_succession(source[DESIGNS], decisions)
+    succession = materialize(design_succession(source[DESIGNS], decisions))
     return Effects(
         replaced={
             DESIGNS.name: retire_replaced(succession),

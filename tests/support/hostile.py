@@ -270,19 +270,22 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
             range(1, 7), ["CREDIT"] * 3 + ["DEBIT", "PREPAID", "credit"], [None, 0, 3000, None, -5, 3000.01]
         )
     ]
+    # Nearly every card or its account is named in the ledger. This one is not, so it can be deleted with its design.
+    deletion = {"changed_at": datetime(2024, 1, 23), "table_name": "cards", "operation": "DELETE", "record_id": "unused"}
+    unused_design = row(t.DESIGNS, "of unused", card_id="unused")
     return {
         "customers": [make.customer(n) for n in range(30)],
         "card_types": products,
-        "cards": [make.card(n) for n in range(30)],
+        "cards": [make.card(n) for n in range(30)] + [row(t.CARDS, "unused")],
         "card_accounts": [make.account(n) for n in range(31) if n != 7],
         "card_limits": [make.limits(n) for n in range(31) if n not in (3, 8)],
         "card_status_history": [make.move(n) for n in range(200)],
         "card_transactions": [make.transaction(n) for n in range(1200)] + make.patterned_transactions(),
         "design_templates": [make.template(n) for n in range(12)],
-        "card_designs": [make.design(n) for n in range(80)],
+        "card_designs": [make.design(n) for n in range(80)] + [unused_design],
         "transaction_requests": make.feed(make.payment_request, 700),
         "card_requests": make.feed(make.service_request, 500),
-        "row_changes": make.feed(make.row_change, 900),
+        "row_changes": make.feed(make.row_change, 900) + [row(ROW_CHANGES, 901, **deletion)],
         "account_repayments": [make.repayment(n) for n in range(150)],
         "exchange_rates": [make.rate(n) for n in range(20)],
     }

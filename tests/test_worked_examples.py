@@ -308,7 +308,8 @@ def test_an_allowance_is_shared_among_open_cards(spark, tmp_path):
                card("e", customer_id="unchecked")],
         card_accounts=[
             row(t.ACCOUNTS, "a", balance=1000, pending_amount=100), row(t.ACCOUNTS, "b"),
-            row(t.ACCOUNTS, "c", balance=300), row(t.ACCOUNTS, "d", currency="USD", credit_limit=777, balance=500),
+            row(t.ACCOUNTS, "c", balance=300, credit_limit=500),
+            row(t.ACCOUNTS, "d", currency="USD", credit_limit=777, balance=500),
             row(t.ACCOUNTS, "e", balance=20, credit_limit=900),
         ],
     )
