@@ -201,7 +201,7 @@ def _with_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules, name: str)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """Each row's ``doc_id``, whether it is ``contaminated``, and its ``leaks``: the items with their score and overlaps.
+    """Each row's ``doc_id``, whether it is ``contaminated``, and its ``leaks``: the items with score and overlaps.
 
     ``items`` is as for ``split_items``. Case and punctuation do not matter. Every row is searched alone and whole, so
     null or repeated ids and repeated rows come back as they are, and other columns are ignored. Null and empty texts

@@ -78,9 +78,9 @@ def personal_data_spans(text: Column) -> Column:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Each row's ``doc_id``, its ``spans`` of personal data, and its ``masked_text``, without a shuffle.
 
-    Findings of different kinds may overlap. A disguised one is added unless a plain one of its kind covers it. Every row
-    is searched alone and whole, so null or repeated ids and repeated rows come back as they are, and other columns are
-    ignored. A null or empty text has no findings and stays as it is.
+    Findings of different kinds may overlap. A disguised one is added unless a plain one of its kind covers it.
+    Every row is searched alone and whole, so null or repeated ids and repeated rows come back as they are, and other
+    columns are ignored. A null or empty text has no findings and stays as it is.
     """
     found = evaluate_once(docs.select("doc_id", "text"), spans=personal_data_spans(F.col("text")))
     return found.select("doc_id", "spans", mask_spans(F.col("text"), F.col("spans")).alias("masked_text"))

@@ -47,7 +47,7 @@ class FrequencyTable(NamedTuple):
 
 
 class Block(NamedTuple):
-    """``checkpoint`` holds 64-bit states and ``words`` 32-bit words, both little-endian, as do the ids for ``crc32``."""
+    """``checkpoint`` has 64-bit states, ``words`` 32-bit words, and ``crc32`` covers 32-bit ids; little-endian."""
 
     n_tokens: int
     crc32: int

@@ -108,7 +108,8 @@ def train_secret_model(
 
     (held_back, labels), weights = part(True), train_network(*part(False))
     calibration = _calibrate(example_logits(weights, held_back), labels)
-    chances, kinds = SecretModel(weights, calibration, {}).probabilities(held_back), np.array([*map(_kind_of, held_back)])
+    chances = SecretModel(weights, calibration, {}).probabilities(held_back)
+    kinds = np.array([*map(_kind_of, held_back)])
     thresholds = {kind: _threshold(chances[labels & (kinds == kind)], min_recall) for kind in ("named", "bare")}
     return SecretModel(weights, calibration, thresholds)
 

@@ -121,7 +121,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     def collide(bucket: pa.Table) -> pa.Table:
         return _links_in_bucket(bucket, ball, max_distance)
 
-    spread = fingerprints.select("fingerprint").repartition(shuffle_partitions(fingerprints.sparkSession), "fingerprint")
+    partitions = shuffle_partitions(fingerprints.sparkSession)
+    spread = fingerprints.select("fingerprint").repartition(partitions, "fingerprint")
     sent = spread.select("fingerprint", F.posexplode(F.lit(ball.checksums)).alias("group", "change"))
     bucket = _checksum(F.col("fingerprint"), bits).bitwiseXOR(F.col("change")).alias("bucket")
     buckets = sent.select(bucket, "fingerprint", "group").groupBy("bucket")

@@ -138,7 +138,7 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_token_files(spark: SparkSession, folder: str, doc_ids: range | None = None) -> DataFrame:
-    """Each document's ``doc_id``, its ``start`` in the stream, ``n_tokens`` and ``ids`` as little-endian 32-bit numbers.
+    """Each document's ``doc_id``, ``start`` in the stream, ``n_tokens`` and ``ids`` as little-endian 32-bit numbers.
 
     Frames are decoded in parallel and every block is held to its checksum. Given a range of ``doc_ids``, only the
     frames that hold some of them are read.

@@ -110,12 +110,13 @@ def deobfuscators() -> list[Transducer]:
     """The cascade for personal data: homoglyphs, spelled digits, and then disguised plus signs, at signs and dots."""
     digit_of = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split()) if name != "-"}
     digit_name = rf"\b(?:{'|'.join(digit_of)})\b"
+    gap_to_next_digit = f"(?:[ ,-]{{1,2}}(?={digit_name}))?"
     any_dot = f"{_enclosed(f'(?:{_DOT}|[.])')}| {_DOT} | [.] "
     # A bare "at" is ordinary prose, unless the dot of the domain after it is disguised too.
     bare_at = _rule(f" {_AT} ", "@", r"(?<=\w)", rf"(?=[\w.-]{{1,63}}(?:{any_dot})[a-z]{{2}})")
     return [
         _homoglyphs(),
-        _rule(digit_name, lambda name: digit_of[name.lower().rstrip(" ,-")], after=f"(?:[ ,-]{{1,2}}(?={digit_name}))?"),
+        _rule(digit_name, lambda name: digit_of[name.lower().rstrip(" ,-")], after=gap_to_next_digit),
         _rule(r"\bplus ?", "+", after="(?=[0-9])"),
         _rule(f"{_enclosed(f'(?:{_AT}|@)')}| @ |&#64;|%40", "@"),
         bare_at._replace(trigger=f"(?i){any_dot}"),

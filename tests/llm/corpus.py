@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 Rows = list[tuple[int | None, str | None]]
 
 # Names that the operators use for their own columns.
-CLASHING = "measures kept removed leaks spans coded fingerprint later_id cut_id rank line start anchor part tie count row"
+CLASHING = (
+    "measures kept removed leaks spans coded fingerprint later_id cut_id rank line start anchor part tie count row"
+)
 
 _SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
 _SYLLABLES = "ka lo mi ren tu sha ble or an is dre pol ve na qui est un ther ing mo".split()

@@ -37,8 +37,9 @@ def test_weights_are_bm25(spark):
 def test_answers_are_split_off(spark):
     texts = ["Who? What? That one", "Pick. Answer: B", "a b c d e f g h", "word", None]
     items = split_items(spark.createDataFrame(enumerate(texts), "item_id long, text string")).orderBy("item_id")
-    expected = [("Who? What?", " That one"), ("Pick. Answer:", " B"), ("a b c d e f", "g h"), ("word", ""), (None, None)]
-    assert [row[1:] for row in items.collect()] == expected
+    assert [row[1:] for row in items.collect()] == [
+        ("Who? What?", " That one"), ("Pick. Answer:", " B"), ("a b c d e f", "g h"), ("word", ""), (None, None),
+    ]
 
 
 @pytest.mark.parametrize("rules", [LeakRules(), LeakRules(shard_terms=700)])
@@ -62,12 +63,15 @@ def test_planted_items_are_found_and_nothing_else(spark, rules):
         items[5][2]: [],
         " ".join(whole[6].split()[:8]): [],
     }
-    cases = [(f"{prose(pick, n)} {text} {prose(pick, n)}", ids) for text, ids in planted.items() for n in (0, 50, 110, 999)]
+    margins = (0, 50, 110, 999)
+    cases = [(f"{prose(pick, n)} {text} {prose(pick, n)}", ids) for text, ids in planted.items() for n in margins]
     docs = frame(spark, [(n, text) for n, (text, _) in enumerate(cases)] + odd_rows())
-    found = find_leaks(docs, spark.createDataFrame(items, "item_id long, question string, answer string"), rules).collect()
+    benchmark = spark.createDataFrame(items, "item_id long, question string, answer string")
+    found = find_leaks(docs, benchmark, rules).collect()
     leaks = {row.doc_id: row.leaks for row in found if row.contaminated}
     assert len(found) == len(cases) + len(odd_rows())
-    assert {n: [leak.item_id for leak in leaks[n]] for n in leaks} == {n: ids for n, (_, ids) in enumerate(cases) if ids}
+    expected = {n: ids for n, (_, ids) in enumerate(cases) if ids}
+    assert {n: [leak.item_id for leak in leaks[n]] for n in leaks} == expected
     assert leaks[0][0][1:] == (1.0, 1.0, 1.0) and leaks[8][0][2:] == (1.0, 0.0)
 
 
@@ -80,7 +84,8 @@ def test_query_finds_the_items_that_the_sample_holds(spark, large_sample):
 
 
 def test_filtering_and_empty_tables(spark):
-    docs, items = frame(spark, odd_rows()), spark.createDataFrame([(1, "the greater text")], "item_id long, text string")
+    docs = frame(spark, odd_rows())
+    items = spark.createDataFrame([(1, "the greater text")], "item_id long, text string")
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns and plan_of(kept).count("ArrowEvalPython") == 1
     assert kept.where("leaks = 'extra'").count() == len(odd_rows()) - 1

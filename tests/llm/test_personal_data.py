@@ -75,7 +75,8 @@ def test_disguises_are_covered_exactly(spark):
 
 
 def test_ordinary_and_very_long_texts_are_left_alone(spark):
-    texts = ["Look at example.org at six.", "one two three four", "a" * 500_000 + " @", "1" * 500_000 + " 1.1", "", None]
+    texts = ["Look at example.org at six.", "one two three four", "", None]
+    texts += ["a" * 500_000 + " @", "1" * 500_000 + " 1.1"]
     found = find_personal_data(frame(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
     assert [(row.spans, row.masked_text) for row in found] == [([], text) for text in texts]
     assert find_personal_data(frame(spark, [])).collect() == []

@@ -97,7 +97,8 @@ def test_the_model_adds_spans_and_the_rules_keep_theirs(spark, model):
     rows = [(1, text), *odd_rows()]
     found = find_secrets(frame(spark, rows), model).collect()
     masked = "😀 kalo token = '<ASSIGN>' mi pwd=<LEARNED> tusha ren id=x7Gh2kQ9LmP4 or <LEARNED> lomi"
-    assert sorted(((row.doc_id, row.masked_text) for row in found), key=str) == sorted([(1, masked), *rows[1:]], key=str)
+    results = [(row.doc_id, row.masked_text) for row in found]
+    assert sorted(results, key=str) == sorted([(1, masked), *rows[1:]], key=str)
     assert find_secrets(frame(spark, []), model).collect() == []
 
 

@@ -74,7 +74,8 @@ def test_a_passage_in_every_document_is_spread_over_buckets(spark):
 
 
 def test_text_loses_characters_that_are_cut_in_two(spark):
-    found = remove_repeated_bytes(frame(spark, [(1, "x0123456789é"), (2, "y0123456789è")]), SuffixOrder(10, 8)).collect()
+    docs = frame(spark, [(1, "x0123456789é"), (2, "y0123456789è")])
+    found = remove_repeated_bytes(docs, SuffixOrder(10, 8)).collect()
     assert {(row.kept, row.text) for row in found} == {(b"x\xa9", "x"), (b"y\xa8", "y")}
 
 
