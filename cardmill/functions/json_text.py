@@ -17,8 +17,11 @@ def _parse_whole(text: Column, ddl: str) -> Column:
     # which no text can guess, trailing text is an error like any other.
     last = f'{{"{_END_MARK}":""}}' if ddl.startswith("map") else f'["{_END_MARK}"]'
     pair = F.from_json(F.concat(F.lit("["), text, F.lit(f",{last}]")), f"array<{ddl}>", _STRICT)
-    complete = F.filter(F.array(pair), lambda two: (F.size(two) == 2) & F.get(two, 1).cast("string").contains(_END_MARK))
-    return F.get(F.get(complete, 0), 0)
+
+    def is_complete(values: Column) -> Column:
+        return (F.size(values) == 2) & F.get(values, 1).cast("string").contains(_END_MARK)
+
+    return F.get(F.get(F.filter(F.array(pair), is_complete), 0), 0)
 
 
 def parse_list(text: Column) -> Column:

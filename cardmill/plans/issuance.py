@@ -108,7 +108,7 @@ def assign_default_designs(
     as_of: datetime = RUN_AT,
     actor: str = SYSTEM_ACTOR,
 ) -> DataFrame:
-    """Run the issuance, give the default template to every new or stored card without a design, and list those cards."""
+    """Run the issuance, give the default template to every new or stored card without a design, and list them."""
     source = Dataset.open(spark, input_dir)
     decisions = decide_issues(source, unhandled(source, SERVICE_REQUESTS))
     issued = issued_records(decisions).where(F.col("design").isNull())

@@ -99,7 +99,8 @@ def run_month_end(
     ]
     results = {}
     for step in steps:
-        results[f"{step.func.__name__}_{closing_date:%Y%m}"] = step(spark, steps_dir if results else input_dir, steps_dir)
+        name = f"{step.func.__name__}_{closing_date:%Y%m}"
+        results[name] = step(spark, steps_dir if results else input_dir, steps_dir)
     closed = replace(Dataset.open(spark, steps_dir), versions=source.versions)
     new_results = {name: rows for name, rows in results.items() if name not in source}
     tables = publish(closed, output_dir, Effects(replaced=new_results)).tables

@@ -24,11 +24,12 @@ def is_clearing() -> Column:
 def judge_clearings(requests: DataFrame, ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each distinct clearing with its ``outcome``, its hold's ``transaction_id``, and the amounts that it moves.
 
-    ``ledger`` has a ``request_id``, which is null in stored rows. A clearing's hold is the latest one under its card and
-    code up to its own time. Only the first valid clearing of a hold takes effect.
+    ``ledger`` has a ``request_id``, which is null in stored rows. A clearing's hold is the latest one under its card
+    and code up to its own time. Only the first valid clearing of a hold takes effect.
     """
     holds = ledger.where(has_status("AUTHORIZED") & is_spend() & (F.col("amount") > 0)).dropna(subset=HOLD_KEYS)
-    holds = holds.select(*HOLD_KEYS, "authorized_at", "amount", F.struct("request_id", "transaction_id").alias("origin"))
+    origin = F.struct("request_id", "transaction_id").alias("origin")
+    holds = holds.select(*HOLD_KEYS, "authorized_at", "amount", origin)
     clearings = materialize(requests.where(is_clearing()).dropDuplicates(["request_id"]))
     wanted = materialize(lookup(holds, clearings.select(*HOLD_KEYS).distinct(), HOLD_KEYS, "left_semi"))
     hold = {"transaction_id": F.col("origin.transaction_id"), "held": F.col("amount")}

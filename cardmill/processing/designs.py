@@ -147,7 +147,7 @@ def retirements(designs: DataFrame, replayed: DataFrame) -> DataFrame:
 def default_designs(bare_cards: DataFrame, templates: DataFrame) -> DataFrame:
     """Add to cards without a design, which have an ``assigned_at``, their ``outcome`` and if ASSIGNED a ``design``.
 
-    The default is the active template marked so; among several, the one with the greatest version and then the least id.
+    The default is the active template marked so; among several, that with the greatest version and then the least id.
     """
     default = templates.where("is_default AND is_active").orderBy(F.desc("version"), "template_id").first()
     design = new_row(

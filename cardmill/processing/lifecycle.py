@@ -42,7 +42,8 @@ def _block_refusals() -> list[Refusal]:
 def _with_previous_status(line: Timeline) -> DataFrame:
     """Add ``previous_status``, and ``is_sound``, which means that only the card's status could stop the request."""
     fault = first_refusal(*_block_refusals(), invalid_argument(MOVE_ARGUMENTS))["error_reason"]
-    asked, stored, position = F.when(F.col("is_sound"), F.col("new_status")), F.col("stored_status"), line.blocks.position
+    asked, stored = F.when(F.col("is_sound"), F.col("new_status")), F.col("stored_status")
+    position = line.blocks.position
     line = line.with_columns(is_sound=fault.isNull()).preceding(
         was_activated=nearest(F.when(asked == "ACTIVE", True)),
         last_in_cycle=nearest(F.when(asked.isin(*_CYCLE), asked)),
@@ -55,7 +56,8 @@ def _with_previous_status(line: Timeline) -> DataFrame:
     line = line.preceding(way_out=smallest(F.when(leaves, F.struct(position.alias("at"), asked.alias("status")))))
     left_to = F.col("way_out.status")
     is_cancelled = is_legal_move(left_to, F.lit("CANCELLED")) & (F.col("last_cancellation") > F.col("way_out.at"))
-    return line.rows.withColumn("previous_status", F.coalesce(F.when(is_cancelled, "CANCELLED"), left_to, "unless_left"))
+    status = F.coalesce(F.when(is_cancelled, "CANCELLED"), left_to, "unless_left")
+    return line.rows.withColumn("previous_status", status)
 
 
 def _distinct_moves(requests: DataFrame) -> DataFrame:

@@ -139,9 +139,9 @@ def edit_templates(templates: DataFrame, updates: DataFrame) -> DataFrame:
 def row_versions(stored: DataFrame, writes: DataFrame, table: Table) -> DataFrame:
     """The history of a table, perhaps a narrowed one, as a type-2 dimension, one row per ``version`` of each record.
 
-    ``writes`` has the images and ``WRITE_ORDER`` of all writes, merged into ``stored`` or not. A version starts with the
-    row as it was before any of them (``valid_from`` null), with an insert, or with an update that alters a value. It
-    ends with the next version or a delete. Numbers run on after a delete and a new insert.
+    ``writes`` has the images and ``WRITE_ORDER`` of all writes, merged into ``stored`` or not. A version starts with
+    the row as it was before any of them (``valid_from`` null), with an insert, or with an update that alters a value.
+    It ends with the next version or a delete. Numbers run on after a delete and a new insert.
     """
     originals = writes.groupBy("record_id").agg(F.min_by("before", F.struct(*WRITE_ORDER)).alias("version"))
     untouched = stored_images(stored, table).toDF("record_id", "version").join(originals, "record_id", "left_anti")

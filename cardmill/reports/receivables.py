@@ -31,9 +31,9 @@ def pay_oldest_first(transactions: DataFrame, repayments: DataFrame, credit_card
     amount, is_charge = F.col("amount"), F.col("amount") > 0
     on_credit = lookup(entries, credit_cards.select("card_id"), "card_id", "left_semi")
     in_time = Timeline.of(on_credit, ["card_id"], ["at", "transaction_id", "repayment_id"], spread_like=entries)
-    piled = in_time.preceding(charged=total(F.when(is_charge, amount)), credited=total(F.when(~is_charge, -amount))).rows
+    piled = in_time.preceding(charged=total(F.when(is_charge, amount)), credited=total(F.when(~is_charge, -amount)))
     level = F.when(is_charge, F.col("charged")).otherwise(F.col("credited")) + F.abs(amount)
-    levels = piled.select("card_id", "transaction_id", "at", "amount", level.alias("level"), (~is_charge).alias("credit"))
+    levels = piled.rows.withColumns({"level": level, "credit": ~is_charge}).drop("charged", "credited", "repayment_id")
 
     line = Timeline.of(materialize(levels), ["card_id"], ["level", "credit"])
     line = line.preceding(covered=nearest(F.when(~is_charge, F.col("level"))))

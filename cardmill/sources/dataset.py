@@ -102,7 +102,7 @@ class Dataset:
 
     def as_declared(self, table: Table) -> DataFrame:
         """A table in its declared types. Jobs widen running totals so as never to fail; one that overflows is null."""
-        return self[table].withColumns({column.name: F.col(column.name).try_cast(column.type) for column in table.fields})
+        return self[table].withColumns({c.name: F.col(c.name).try_cast(c.type) for c in table.fields})
 
     def or_empty(self, table: Table) -> DataFrame:
         """A declared table that the input may lack."""

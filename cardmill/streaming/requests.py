@@ -1,7 +1,7 @@
 """Deciding payment, status and block requests as they arrive, and keeping the stored tables current.
 
-Each micro-batch runs the rules of the batch jobs on the tables as the one before it left them. So the output of a stream
-is a whole set of tables, which any other job can read.
+Each micro-batch runs the rules of the batch jobs on the tables as the one before it left them. So the output of a
+stream is a whole set of tables, which any other job can read.
 """
 
 from functools import partial

@@ -118,7 +118,7 @@ def run_streams(
     output_dir: str | None,
     inboxes: Sequence[str],
 ) -> Dataset:
-    """Run ``build_writer(*arrivals, output_dir)`` over one inbox per table, or else replay ``tables`` along ``time``."""
+    """Run ``build_writer(*arrivals, output_dir)`` over one inbox per table, or replay ``tables`` along ``time``."""
     spark = source.spark
     folder = Folder(spark, output_folder(spark, output_dir))
     places = inboxes or [f"{folder.path}/{_INBOX}/*/feed={feed}" for feed in range(len(tables))]

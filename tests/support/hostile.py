@@ -271,7 +271,7 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
         )
     ]
     # Nearly every card or its account is named in the ledger. This one is not, so it can be deleted with its design.
-    deletion = {"changed_at": datetime(2024, 1, 23), "table_name": "cards", "operation": "DELETE", "record_id": "unused"}
+    deletion = dict(changed_at=datetime(2024, 1, 23), table_name="cards", operation="DELETE", record_id="unused")
     unused_design = row(t.DESIGNS, "of unused", card_id="unused")
     return {
         "customers": [make.customer(n) for n in range(30)],

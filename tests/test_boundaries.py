@@ -36,7 +36,8 @@ def test_a_duplicate_follows_within_120_seconds(spark, tmp_path):
 
 def test_a_burst_has_five_attempts_at_most_300_seconds_apart(spark, tmp_path):
     times = [0, 0, 300, 600, 900, 1200.000001, 1201, 1202, 1203]
-    found = velocity_alerts(spark, write_export(tmp_path, card_transactions=[entry(*pair) for pair in enumerate(times)]))
+    ledger = [entry(*pair) for pair in enumerate(times)]
+    found = velocity_alerts(spark, write_export(tmp_path, card_transactions=ledger))
     assert columns(found, "burst_start", "burst_end", "attempt_count") == [(at(0), at(900), 5)]
 
 
@@ -83,12 +84,16 @@ def test_the_median_of_an_even_count_is_the_mean_of_the_middle_two(spark, tmp_pa
     for hours in (1, 2, 5, 40):
         history += [move(hours, 0, "ACTIVE", str(hours)), move(100 + hours, 3600 * hours, "LOST", str(hours))]
     report = status_change_report(spark, write_export(tmp_path, card_status_history=history))
-    assert columns(report, "move_count", "ended_count", "median_hours", by=["new_status"]) == [(5, 4, 3.5), (4, 0, None)]
+    figures = columns(report, "move_count", "ended_count", "median_hours", by=["new_status"])
+    assert figures == [(5, 4, 3.5), (4, 0, None)]
 
 
 def test_credit_pays_the_oldest_charge_first_and_the_rest_waits(spark, tmp_path):
-    paid = [row(t.REPAYMENTS, n, card_id="card", amount=amount, paid_at=at(s)) for n, amount, s in ((1, 15, -5), (2, 5, 9))]
+    payments = [(1, 15, at(-5)), (2, 5, at(9))]
+    paid = [row(t.REPAYMENTS, n, card_id="card", amount=amount, paid_at=when) for n, amount, when in payments]
     ledger = [entry("a", 0), entry("b", 1), entry("c", 2), entry("d", 3), entry("refund", 20, amount=-4)]
-    folder = write_export(tmp_path, cards=[card()], card_types=[CREDIT], card_transactions=ledger, account_repayments=paid)
+    folder = write_export(
+        tmp_path, cards=[card()], card_types=[CREDIT], card_transactions=ledger, account_repayments=paid
+    )
     aged = columns(age_receivables(spark, folder), "unpaid_amount", "paid_off_at", "age_days")
     assert aged == [(0, at(0), None), (0, at(9), None), (6, None, 16), (10, None, 16)]

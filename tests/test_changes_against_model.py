@@ -158,7 +158,8 @@ def test_limit_and_template_writes_share_one_log(spark, export):
         assert_same_rows(own, expected_log(export.tables, table), ignore)
     latest = {}
     for entry in entries:
-        assert latest.get(record := (entry["table_name"], entry["record_id"]), entry["old_values"]) == entry["old_values"]
+        record = entry["table_name"], entry["record_id"]
+        assert latest.get(record, entry["old_values"]) == entry["old_values"]
         latest[record] = entry["new_values"]
 
 
@@ -171,7 +172,7 @@ def test_card_and_design_versions(spark, hostile, as_if_huge):
             if write["before"]:
                 own[-1].update(valid_to=write["changed_at"], ended_by=write["operation"])
             if row:
-                version = dict.fromkeys(["template_id", "is_current", "change_id", "changed_by", "valid_to", "ended_by"])
+                version = dict.fromkeys("template_id is_current change_id changed_by valid_to ended_by".split())
                 version |= row | write | {"table_name": table.name, "status": row[table.status_column]}
                 own.append(version | {"version_number": len(own) + 1, "valid_from": write.get("changed_at")})
     expected, moment = [version for own in versions.values() for version in own], datetime(2024, 1, 22)

@@ -58,11 +58,11 @@ def test_a_month_end_and_its_second_run(spark, tmp_path):
         t.ACCOUNTS, "card", credit_limit=2000, balance=500, pending_amount=140, available_balance=1360,
         statement_balance=500, last_statement_date=date(2023, 12, 31), due_date=date(2024, 1, 21),
     )
-    folder, out = tmp_path / "in", tmp_path / "out"
+    folder, out, december = tmp_path / "in", tmp_path / "out", datetime(2023, 12, 1)
     write_export(
         folder, customers=[EARNER], card_types=[CREDIT], card_accounts=[account],
         cards=[card(issued_at=datetime(2022, 1, 10), expiry_year=2024, expiry_month=2)],
-        card_transactions=[hold("cleared", 100, "a", datetime(2023, 12, 1)), hold("stale", 40, "b", datetime(2023, 12, 1))],
+        card_transactions=[hold("cleared", 100, "a", december), hold("stale", 40, "b", december)],
         transaction_requests=[payment(1, 0, "a", 110, "POSTED")],
         account_repayments=[row(t.REPAYMENTS, n, card_id="card", amount=100, paid_at=NOON) for n in (1, 2)],
     )
@@ -80,7 +80,7 @@ def test_a_payment_counts_in_one_cycle_and_bears_interest_until_it_is_made(spark
     folder = write_export(
         tmp_path / "in", card_types=[CREDIT | {"annual_fee": Decimal(0)}], cards=[card("closing day"), card("late")],
         card_accounts=[
-            row(t.ACCOUNTS, "closing day", last_payment_date=datetime(2024, 1, 31, 9), last_payment_amount=400, **owing),
+            row(t.ACCOUNTS, "closing day", last_payment_date=datetime(2024, 1, 31), last_payment_amount=400, **owing),
             row(t.ACCOUNTS, "late", last_payment_date=datetime(2024, 1, 30), last_payment_amount=1000, **owing),
         ],
     )
