@@ -78,10 +78,15 @@ def _common_prefix(mine: Column, theirs: Column) -> Column:
 
 
 def _extend(seeds: DataFrame) -> DataFrame:
-    """Add to all but the earliest of equal seeds the numbers of words on each side that agree with the earliest."""
-    earliest = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "start", "before", "after")).alias("earliest"))
-    paired, first = lookup(seeds, earliest, "seed", "inner"), F.col("earliest")
-    return paired.where(F.struct("doc_id", "start", "before", "after") != first).select(
+    """Add to all but the earliest of equal seeds the numbers of words on each side that agree with the earliest.
+
+    Seeds that only one document has are dropped. Within the earliest document a hash picks the seed to compare with,
+    because in periodic text the first one would let the others grow by only a word per pass.
+    """
+    own, first = F.struct("doc_id", "content", "start", "before", "after"), F.col("earliest")
+    groups = seeds.groupBy("seed").agg(F.min(own).alias("earliest"), F.max("doc_id").alias("last_id"))
+    paired = lookup(seeds, groups.where(first["doc_id"] < F.col("last_id")), "seed", "inner")
+    return paired.where(own != first).select(
         *seeds.columns,
         first["doc_id"].alias("source_id"),
         _common_prefix(F.reverse(_words("before")), F.reverse(_words(first["before"]))).alias("left"),
