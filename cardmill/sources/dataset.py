@@ -1,7 +1,8 @@
 """Reading a set of tables from one or more folders.
 
 A folder is an export, which holds ``<table>.parquet`` for each table, or the output of a job, whose newest
-manifest lists the Parquet folders of each table. So the output of any job can be the input of the next.
+manifest lists the Parquet folders of each table. So the output of a job that changes tables can be the input of
+the next.
 """
 
 import json
