@@ -103,9 +103,7 @@ def test_fold_with_good_estimates_needs_few_corrections(events, monkeypatch):
     assert len(tries) == 2
 
 
-def test_fold_is_exact_when_no_estimate_can_work(events, monkeypatch):
-    monkeypatch.setattr(folding, "FULL_CORRECTIONS", 2)
-    monkeypatch.setattr(folding, "SHORT_LOOKAHEAD", 2)
+def test_fold_is_exact_when_no_estimate_can_work(events):
     with temporary_settings(events.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
         assert_fold_is_sequential(events, machine_from(lambda digest, value: (digest * 31 + value) % 1_000_003))
 
