@@ -5,7 +5,8 @@ score against itself, so one threshold suits long and short items. Retrieval ign
 measures how much of the question and of the answer the retrieved passages hold in order.
 
 Spark computes the BM25 weights over all items. They are then cut into shards of bounded size, and one shard at a time
-is broadcast to a scan of the documents, which are never shuffled.
+is broadcast to a scan of the documents. With one shard, they are never shuffled. Each further shard stores only its
+findings, by a digest of the text, and these are joined to the documents once.
 """
 
 from collections import defaultdict
@@ -15,15 +16,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmill.llm.batches import expand, flat_bytes, per_slice, strings_between
 from cardmill.llm.documents import unused_name
+from cardmill.llm.spans import or_none
 from cardmill.llm.wand import InvertedIndex
 from cardmill.operators.numbering import number_rows
-from cardmill.operators.relational import evaluate_once, lookup
-from cardmill.session import materialize, stash
+from cardmill.operators.relational import evaluate_once, lookup, union_all
+from cardmill.session import stash
 
 # BM25's usual saturation of term frequency and strength of length normalization.
 K1, B = 1.2, 0.75
@@ -188,16 +191,24 @@ def _leaks_in(texts: pa.Array, shard: dict, rules: LeakRules) -> list[list[tuple
     return leaks
 
 
-def _with_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules, name: str) -> DataFrame:
-    def search(shard: dict) -> Column:
-        shared = docs.sparkSession.sparkContext.broadcast(shard)
-        return per_slice(lambda texts: _leaks_in(texts, shared.value, rules), LEAKS)("text")
+def _search(shard: Broadcast, rules: LeakRules) -> Column:
+    return per_slice(lambda texts: _leaks_in(texts, shard.value, rules), LEAKS)("text")
+
 
-    shards = _shards(items, rules.shard_terms)
-    docs = evaluate_once(docs, **{name: search(next(shards))})
+def _with_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules, name: str) -> DataFrame:
+    shards = map(docs.sparkSession.sparkContext.broadcast, _shards(items, rules.shard_terms))
+    searched = evaluate_once(docs, **{name: _search(next(shards), rules)})
+    digest, findings = F.unhex(F.sha2("text", 256)), []
     for shard in shards:
-        docs = materialize(docs).withColumn(name, F.concat(name, search(shard)))
-    return docs
+        found = evaluate_once(docs.select("text"), leaks=_search(shard, rules)).where(F.size("leaks") > 0)
+        findings.append(stash(found.select(digest.alias("digest"), "leaks").distinct()))
+        shard.unpersist()
+    if not findings:
+        return searched
+    key, further = unused_name(searched, "digest"), unused_name(searched, "further")
+    by_text = stash(union_all(findings).groupBy("digest").agg(F.flatten(F.collect_list("leaks"))).toDF(key, further))
+    joined = searched.withColumn(key, digest).join(by_text, key, "left")
+    return joined.withColumn(name, F.concat(name, or_none(further))).drop(key, further)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:

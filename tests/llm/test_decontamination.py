@@ -11,6 +11,7 @@ from cardmill.llm.documents import read_table
 from cardmill.llm.queries import benchmark_leaks
 from cardmill.llm.wand import InvertedIndex
 from tests.llm.corpus import frame, odd_rows, plan_of, prose, read_rows
+from tests.support.compare import assert_same_rows
 
 
 @pytest.mark.parametrize("threshold", [1, 150, 300, 10_000])
@@ -91,3 +92,18 @@ def test_filtering_and_empty_tables(spark):
     assert kept.where("leaks = 'extra'").count() == len(odd_rows()) - 1
     assert drop_contaminated(docs, items.limit(0)).count() == len(odd_rows())
     assert find_leaks(frame(spark, []), items).collect() == []
+
+
+def test_further_shards_keep_repeated_rows_and_clashing_columns(spark):
+    # The test items and the documents that leak them are made up.
+    pick = random.Random(2)
+    texts = [prose(pick, 20) for _ in range(4)]
+    items = spark.createDataFrame(enumerate(texts), "item_id long, text string")
+    leaking = [(doc_id, text) for text in [*texts, " ".join(texts)] for doc_id in (1, 1, None)]
+    names, rules = {"rank": "digest", "line": "further"}, LeakRules(shard_terms=30)
+    docs = frame(spark, leaking + odd_rows()).withColumnsRenamed(names)
+    kept = drop_contaminated(docs, items, rules)
+    assert kept.columns == docs.columns
+    assert_same_rows(kept, frame(spark, odd_rows()).withColumnsRenamed(names))
+    found = find_leaks(docs, items, rules).where("contaminated").collect()
+    assert sorted("".join(leak.item_id for leak in row.leaks) for row in found) == sorted([*"0123", "0123"] * 3)
