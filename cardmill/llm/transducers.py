@@ -4,6 +4,7 @@ A transducer rewrites the matches of one pattern and records its edits. Several
 final text is mapped back through the edits of each, to the characters that produced it.
 """
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
@@ -106,19 +107,32 @@ def _enclosed(word: str) -> str:
     return rf" ?[(\[{{<] ?{word} ?[)\]}}>] ?|_{word}_"
 
 
+def _repeated_digit(spoken: str) -> str:
+    return spoken[-1] * (2 if spoken.lower().startswith("double") else 3)
+
+
 def deobfuscators() -> list[Transducer]:
-    """The cascade for personal data: homoglyphs, spelled digits, and then disguised plus signs, at signs and dots."""
+    """The cascade for personal data.
+
+    It undoes HTML character references, homoglyphs, digits as they are spelled or spoken ("double five oh one"),
+    addresses with a space after every character, and then disguised plus signs, at signs and dots.
+    """
     digit_of = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split()) if name != "-"}
     digit_name = rf"\b(?:{'|'.join(digit_of)})\b"
     gap_to_next_digit = f"(?:[ ,-]{{1,2}}(?={digit_name}))?"
     any_dot = f"{_enclosed(f'(?:{_DOT}|[.])')}| {_DOT} | [.] "
     # A bare "at" is ordinary prose, unless the dot of the domain after it is disguised too.
     bare_at = _rule(f" {_AT} ", "@", r"(?<=\w)", rf"(?=[\w.-]{{1,63}}(?:{any_dot})[a-z]{{2}})")
+    spaced_out = _rule(r"(?:[\w.+-] ){1,64}@(?: [\w.-]){4,255}", lambda text: text[::2], r"(?<!\w)(?=\w)", r"(?!\w)")
     return [
+        _rule("&(?:#[0-9]{2,7}|#x[0-9a-f]{2,6}|commat|period|plus);", html.unescape),
         _homoglyphs(),
         _rule(digit_name, lambda name: digit_of[name.lower().rstrip(" ,-")], after=gap_to_next_digit),
+        _rule("[ -](?:oh[ -]){1,8}", lambda spoken: "0" * (len(spoken) // 3), "(?<=[0-9])", "(?=[0-9])"),
+        _rule(r"\b(?:double|triple)[ -][0-9]", _repeated_digit),
+        spaced_out._replace(trigger=r"\w @ \w [\w.-] "),
         _rule(r"\bplus ?", "+", after="(?=[0-9])"),
-        _rule(f"{_enclosed(f'(?:{_AT}|@)')}| @ |&#64;|%40", "@"),
+        _rule(f"{_enclosed(f'(?:{_AT}|@)')}| @ |%40", "@"),
         bare_at._replace(trigger=f"(?i){any_dot}"),
         _rule(any_dot, ".", r"(?<=\w)", r"(?=\w)"),
     ]

@@ -26,6 +26,9 @@ DISGUISED = [
     ("email", "ѕаm＠ехаmрlе．org"),
     ("email", "s​am@exam­ple.org"),
     ("email", "ﬁona @ example . org"),
+    ("email", "&#115;a&#x6D;&#64;example&period;or&#103;"),
+    ("email", "s a m . l e e @ e x a m p l e . o r g"),
+    ("phone", "plus one two oh two triple five oh one double four"),
     ("ip", "192[.]0[.]2[.]15"),
     ("ip", "one nine two dot zero dot two dot ١٥"),
     ("card", "four" + " one" * 15),
@@ -76,7 +79,8 @@ def test_disguises_are_covered_exactly(spark):
 
 def test_ordinary_and_very_long_texts_are_left_alone(spark):
     texts = ["Look at example.org at six.", "one two three four", "", None]
-    texts += ["a" * 500_000 + " @", "1" * 500_000 + " 1.1"]
+    texts += ["a" * 500_000 + " @", "1" * 500_000 + " 1.1", "a " * 100_000 + "@ b c d e"]
+    texts += ["Room 1 oh 1 is a double 4 you", "&#00;&#xD800;&#9999999;&#x7F; 3 @ 5 a kilo"]
     found = find_personal_data(frame(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
     assert [(row.spans, row.masked_text) for row in found] == [([], text) for text in texts]
     assert find_personal_data(frame(spark, [])).collect() == []
