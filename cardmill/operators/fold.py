@@ -1,7 +1,8 @@
 """Running a state machine over each key's events in order.
 
 Some decisions cannot be windows, because a refused event must not count towards later ones. Here Spark
-partitions and sorts the events, and a small step function walks them one Arrow batch at a time.
+partitions and sorts the events, and a small step function walks them one Arrow batch at a time. Only the columns
+that it reads leave the JVM.
 
 A hot key is cut into blocks that run in parallel from estimated opening states. The estimates are corrected
 until every block opens in the very state in which the block before it closes. At that point the result is
@@ -18,7 +19,7 @@ from itertools import groupby
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from cardmill.operators.blocks import BLOCK, HOT_KEY, Blocks
@@ -32,6 +33,8 @@ BlockId = tuple[int, int]
 # While estimates keep failing, only every so many passes try a block beyond the one whose opening state is known.
 PROBE_EVERY = 4
 
+_RESULTS = "_results"
+
 
 def _unchanged(opening: State, tried: State, reached: State) -> State:
     return opening
@@ -67,15 +70,16 @@ def fold(rows: DataFrame, context: DataFrame, blocks: Blocks, machine: Machine)
         openings = _settle_openings(materialize(hot), machine)
 
     added = StructType.fromDDL(machine.results)
-    added_fields, grouping = list(to_arrow_schema(added)), [*blocks.keys, HOT_KEY, BLOCK]
+    result_type, grouping = to_arrow_type(added), [*blocks.keys, HOT_KEY, BLOCK]
 
-    def decide(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, results, _ in _walk(batches, grouping, machine, openings):
-            for field, values in zip(added_fields, zip(*results)):
-                batch = batch.append_column(field, pa.array(values, field.type))
-            yield batch
+    def decide(events: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for _, results, _ in _walk(map(pa.RecordBatch.from_struct_array, events), grouping, machine, openings):
+            yield pa.array(results, result_type)
 
-    return ordered.mapInArrow(decide, StructType([*ordered.schema, *added])).drop(HOT_KEY, BLOCK)
+    # A result depends on the rows before it. Spark moves no filter, and drops no sort, below a nondeterministic call.
+    step = F.arrow_udf(decide, added).asNondeterministic()
+    decided = ordered.withColumn(_RESULTS, step(F.struct(*dict.fromkeys([*grouping, *machine.event._fields]))))
+    return decided.select("*", f"{_RESULTS}.*").drop(_RESULTS, HOT_KEY, BLOCK)
 
 
 def _values(column: pa.Array) -> list:

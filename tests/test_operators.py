@@ -108,6 +108,14 @@ def test_fold_is_exact_when_no_estimate_can_work(events):
         assert_fold_is_sequential(events, machine_from(lambda digest, value: (digest * 31 + value) % 1_000_003))
 
 
+def test_later_filters_and_sorts_do_not_change_what_a_fold_sees(events):
+    ordinary, context = events.where("key > 0"), events.sparkSession.createDataFrame([(1, 5)], "key long, opening int")
+    machine = machine_from(lambda digest, value: (digest * 31 + value) % 1_000_003)
+    folded = fold(ordinary, context, Blocks(("key",), tuple(ORDER)), machine).select("id", "state")
+    expected = sorted(row for row in folded.collect() if row.id % 11 == 0)
+    assert folded.where("id % 11 = 0").orderBy("id").collect() == expected
+
+
 def test_spark_splits_the_hot_key_of_a_lookup_next_to_an_aggregate(events, capsys):
     tiny_partitions = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
