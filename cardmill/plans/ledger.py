@@ -1,9 +1,9 @@
 """Getting transactions into a ledger that is kept in one folder per month of authorization."""
 
-from datetime import datetime
-from itertools import pairwise
+from datetime import date, datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmill.functions.times import instant, month_of
@@ -51,33 +51,52 @@ def screen_transactions(
     return screening_verdicts(publication.commit())
 
 
-def append_batch(batch: DataFrame, ledger_dir: str) -> Dataset:
+class Span(NamedTuple):
+    """When the first and the last row of a batch arrived, and the months that its rows are filed under."""
+
+    first: datetime | None
+    last: datetime | None
+    months: list[date]
+
+    @staticmethod
+    def aggregates() -> list[Column]:
+        return [F.min("created_at"), F.max("created_at"), F.collect_set(month_of("authorized_at"))]
+
+    def of(self, transactions: DataFrame) -> DataFrame:
+        """The transactions that arrived in this span, by a filter that reaches the scan."""
+        if self.first is None:
+            return transactions.limit(0)
+        return transactions.where(F.col("created_at").between(instant(self.first), instant(self.last)))
+
+
+def append_batch(batch: DataFrame, ledger_dir: str, span: Span | None = None) -> Dataset:
     """Add a batch of distinct transactions to the ledger, leaving out those that it already holds.
 
     A copy of a row has the same arrival time and month. So a batch that arrived after everything in the ledger
     is written without a look at the ledger, and any other is compared only with rows of its own span and months.
+    A caller who knows the batch's ``span`` saves the pass that finds it.
     """
     ledger = Dataset.open(batch.sparkSession, ledger_dir)
-    first, last, months = batch.agg(
-        F.min("created_at"), F.max("created_at"), F.collect_set(month_of("authorized_at"))
-    ).first()
+    span = span or Span(*batch.agg(*Span.aggregates()).first())
     newest = datetime.min
     if TRANSACTIONS.name in ledger:
         newest = datetime.fromisoformat(ledger.notes.get("newest_arrival", datetime.max.isoformat()))
-    if months and first <= newest:
-        is_in_span = F.col("created_at").between(instant(first), instant(last))
-        held = ledger.read(TRANSACTIONS.name, months).where(is_in_span)
-        batch = batch.join(held, "transaction_id", "left_anti")
+    if span.months and span.first <= newest:
+        batch = batch.join(span.of(ledger.read(TRANSACTIONS.name, span.months)), "transaction_id", "left_anti")
     publication = Publication(ledger, ledger_dir)
     publication.append(TRANSACTIONS.name, batch.select(*TRANSACTIONS.columns))
-    return publication.commit(newest_arrival=max(newest, last or newest).isoformat())
+    return publication.commit(newest_arrival=max(newest, span.last or newest).isoformat())
+
+
+def arrival_spans(transactions: DataFrame) -> list[Span]:
+    """The span of each calendar month of arrival, oldest first, from one pass. There is always at least one."""
+    by_month = transactions.groupBy(month_of("created_at")).agg(*Span.aggregates()).collect()
+    return sorted(Span(*found[1:]) for found in by_month) or [Span(None, None, [])]
 
 
 def arrival_batches(transactions: DataFrame) -> list[DataFrame]:
-    """The transactions in one batch per calendar month of arrival, oldest first. There is always at least one."""
-    months = sorted(month for (month,) in transactions.select(month_of("created_at")).distinct().collect())
-    since = [F.col("created_at") >= instant(datetime(month.year, month.month, 1)) for month in months]
-    return [transactions.where(own & ~later) for own, later in pairwise([*since, F.lit(False)])] or [transactions]
+    """The transactions in one batch for each of their ``arrival_spans``."""
+    return [span.of(transactions) for span in arrival_spans(transactions)]
 
 
 def ledger_contents(ledger: Dataset) -> DataFrame:
@@ -92,7 +111,7 @@ def ledger_contents(ledger: Dataset) -> DataFrame:
 
 def append_ledger(spark: SparkSession, input_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Append the input's transactions to the ledger in ``output_dir`` exactly once, and give its control totals."""
-    ledger_dir = output_folder(spark, output_dir)
-    for batch in arrival_batches(Dataset.open(spark, input_dir)[TRANSACTIONS]):
-        append_batch(batch, ledger_dir)
+    ledger_dir, transactions = output_folder(spark, output_dir), Dataset.open(spark, input_dir)[TRANSACTIONS]
+    for span in arrival_spans(transactions):
+        append_batch(span.of(transactions), ledger_dir, span)
     return ledger_contents(Dataset.open(spark, ledger_dir))

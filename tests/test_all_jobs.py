@@ -79,7 +79,8 @@ def test_time_ranges_reach_the_ledger_scan(spark, sample, capsys):
     ledger_of_request_days(tables, tables[PAYMENT_REQUESTS]).explain("formatted")
     arrival_batches(tables[TRANSACTIONS])[0].explain("formatted")
     plans = capsys.readouterr().out
-    assert "GreaterThanOrEqual(authorized_at,2024-01-15" in plans and "LessThan(created_at," in plans
+    assert "GreaterThanOrEqual(authorized_at,2024-01-15" in plans
+    assert "GreaterThanOrEqual(created_at," in plans and "LessThanOrEqual(created_at," in plans
 
 
 def test_screening_shuffles_the_ledger_once_and_statuses_need_no_python(spark, hostile, as_if_huge, capsys):
