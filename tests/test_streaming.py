@@ -4,11 +4,13 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from cardmill.model.feeds import FEEDS, PAYMENT_REQUESTS, ROW_CHANGES, SERVICE_REQUESTS
 from cardmill.model.tables import ACCOUNTS, AUDIT_LOG, CARDS, LIMITS, STATUS_HISTORY, TRANSACTIONS
 from cardmill.plans.backlog import replay_card_events
 from cardmill.plans.payments import process_transactions
+from cardmill.session import TUNING, temporary_settings
 from cardmill.sources.dataset import Dataset
 from cardmill.sources.publication import Publication
 from cardmill.streaming import changes, holds, ledger, requests, state
@@ -124,3 +126,23 @@ def test_misdated_and_very_late_requests_lose_no_pair(spark, tmp_path):
         inbox = write_rows(tmp_path / "inbox" / f"{name}.parquet", PAYMENT_REQUESTS, batch)
         pairs = holds.stream_hold_clearing(spark, folder, tmp_path / "out", inbox)
     assert sorted(pair[:2] for pair in pairs.collect()) == [(1, 4), (6, 3), (7, None)]
+
+
+def test_the_holds_of_a_hot_card_and_code_are_paired_by_many_tasks(spark):
+    number = F.col("id")
+    events = spark.range(30_000, numPartitions=8).select(
+        number.alias("request_id"),
+        F.expr("timestamp_ntz'2024-01-16 12:00:00'").alias("requested_at"),
+        *[F.when(number % 3 == 0, "hot").otherwise(number.cast("string")).alias(key) for key in holds.HOLD_KEYS],
+        number.alias("amount"),
+        F.when(number < 6, "POSTED").otherwise("AUTHORIZED").alias("status"),
+        F.lit(0).alias("period"),
+    )
+    tiny_partitions = TUNING | {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with temporary_settings(spark, tiny_partitions):
+        pairs = holds.pair_holds(events, events).withColumn("task", F.spark_partition_id()).collect()
+    assert len(pairs) == 2 * 9_998 and len({pair.task for pair in pairs}) >= 4
