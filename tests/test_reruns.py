@@ -53,6 +53,7 @@ def file_states(folder):
         backlog.replay_card_events,
         merges.merge_customer_changes,
         merges.merge_limit_changes,
+        merges.merge_card_changes,
         merges.merge_design_changes,
         merges.merge_template_changes,
     ],
