@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cardmill.llm.batches import expand, flat_bytes, per_slice, strings_between
 from cardmill.llm.documents import unused_name
 from cardmill.llm.spans import or_none
-from cardmill.llm.wand import InvertedIndex
+from cardmill.llm.wand import TieredIndex
 from cardmill.operators.numbering import number_rows
 from cardmill.operators.relational import evaluate_once, lookup, union_all
 from cardmill.session import stash
@@ -114,15 +114,16 @@ def bm25_postings(items: DataFrame) -> DataFrame:
     )
 
 
-def _load_shard(items: DataFrame, postings: DataFrame) -> dict:
+def _load_shard(items: DataFrame, postings: DataFrame, min_score: float) -> dict:
     """One shard as plain data. Pieces with like scores get neighbouring numbers, which keeps block maxima tight."""
     table = postings.toPandas()
     term, vocabulary = table["term"].factorize()
     entry = table.groupby(["own_score", "item", "piece"]).ngroup().to_numpy()
     number_of = {text: number for number, text in enumerate(vocabulary)}
+    weight, threshold = np.ceil(table["weight"].to_numpy(float) * _FULL_SCORE), max(int(min_score * _FULL_SCORE), 1)
     return {
         "vocabulary": pa.array(list(vocabulary), pa.large_string()),
-        "index": tuple(InvertedIndex.of(term, entry, np.ceil(table["weight"].to_numpy(float) * _FULL_SCORE))),
+        "index": tuple(TieredIndex.of(term, entry, weight, threshold)),
         "item_of_entry": dict(zip(entry.tolist(), table["item"].tolist())),
         "items": {
             row["item"]: (row["item_id"], row["question_terms"], [number_of[text] for text in row["terms"]])
@@ -131,7 +132,7 @@ def _load_shard(items: DataFrame, postings: DataFrame) -> dict:
     }
 
 
-def _shards(items: DataFrame, shard_terms: int) -> Iterator[dict]:
+def _shards(items: DataFrame, rules: LeakRules) -> Iterator[dict]:
     """At least one shard. Items are dealt out in the order of their length, which bounds the size of each."""
     split = evaluate_once(split_items(items), asked=terms_of(F.col("question")), answered=terms_of(F.col("answer")))
     terms, question_terms = F.concat("asked", "answered").alias("terms"), F.size("asked").alias("question_terms")
@@ -139,10 +140,10 @@ def _shards(items: DataFrame, shard_terms: int) -> Iterator[dict]:
     distinct = stash(distinct.where("length > 0").distinct())
     numbered = number_rows(distinct, distinct.columns, "item")
     postings = stash(bm25_postings(numbered))
-    n_shards = (distinct.agg(F.sum("length")).first()[0] or 0) // shard_terms + 1
+    n_shards = (distinct.agg(F.sum("length")).first()[0] or 0) // rules.shard_terms + 1
     for shard in range(n_shards):
         in_shard = F.col("item") % n_shards == shard
-        yield _load_shard(numbered.where(in_shard), postings.where(in_shard))
+        yield _load_shard(numbered.where(in_shard), postings.where(in_shard), rules.min_score)
 
 
 def _overlaps(item: list[int], question_terms: int, passages: list[list[int]]) -> tuple[float | None, float | None]:
@@ -176,7 +177,7 @@ def _leaks_in(texts: pa.Array, shard: dict, rules: LeakRules) -> list[list[tuple
     first_known = np.searchsorted(known, starts)
     queries, within = expand(np.searchsorted(known, ends) - first_known)
     query_terms = terms[known][first_known[queries] + within]
-    hits = InvertedIndex(*shard["index"]).search(queries, query_terms, max(int(rules.min_score * _FULL_SCORE), 1))
+    hits = TieredIndex(*shard["index"]).search(queries, query_terms)
 
     retrieved = defaultdict(list)
     for passage, entry, score in hits.tolist():
@@ -196,7 +197,7 @@ def _search(shard: Broadcast, rules: LeakRules) -> Column:
 
 
 def _with_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules, name: str) -> DataFrame:
-    shards = map(docs.sparkSession.sparkContext.broadcast, _shards(items, rules.shard_terms))
+    shards = map(docs.sparkSession.sparkContext.broadcast, _shards(items, rules))
     searched = evaluate_once(docs, **{name: _search(next(shards), rules)})
     digest, findings = F.unhex(F.sha2("text", 256)), []
     for shard in shards:

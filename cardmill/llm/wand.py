@@ -2,17 +2,24 @@
 
 Blocks are fixed ranges of entry numbers, so they line up across the posting lists. Many queries step through the index
 together, each with its own cursors, which lets numpy do the work of every step.
+
+A long query holds most common words, whose lists cover nearly every entry and leave little to skip. ``TieredIndex``
+keeps them out of the walk, lowers the threshold by the most that they can add, and adds them for the entries found.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 
-from cardmill.llm.batches import run_starts
+from cardmill.llm.batches import expand, run_starts, slices_of_size
 
 BLOCK_ENTRIES = 16
 
+# The share of the threshold that an entry's commonest terms may make up. Any share below 1 gives the same results.
+COMMON_SHARE = 0.7
+
 _POSTING_BITS = 32
+_SCORED_AT_ONCE = 1 << 20
 
 
 def _greatest_to_come(weights: np.ndarray, *groups: np.ndarray) -> np.ndarray:
@@ -26,7 +33,8 @@ class InvertedIndex(NamedTuple):
     """Postings (term, entry, whole-number weight), numbered in the order of their entries.
 
     ``list_max`` and ``block_max`` bound the weights from a posting to the end of its list and of its block. ``lists``
-    holds the posting numbers list by list, and ``list_keys`` the sorted keys by which to seek in them.
+    holds the posting numbers list by list, and ``list_keys`` the sorted keys by which to seek in them. ``heads`` has
+    each term's first posting or -1, and ends with a -1 that stands for all further terms.
     """
 
     term: np.ndarray
@@ -36,6 +44,7 @@ class InvertedIndex(NamedTuple):
     block_max: np.ndarray
     lists: np.ndarray
     list_keys: np.ndarray
+    heads: np.ndarray
     n_entries: int
 
     @classmethod
@@ -46,7 +55,9 @@ class InvertedIndex(NamedTuple):
         list_max, block_max = np.empty_like(weight), np.empty_like(weight)
         list_max[lists] = _greatest_to_come(weight[lists], term[lists])
         block_max[lists] = _greatest_to_come(weight[lists], term[lists], entry[lists] // BLOCK_ENTRIES)
-        return cls(term, entry, weight, list_max, block_max, lists, (term * n_entries + entry)[lists], n_entries)
+        heads, firsts = np.full(term.max(initial=-1) + 2, -1), lists[run_starts(term[lists])]
+        heads[term[firsts]] = firsts
+        return cls(term, entry, weight, list_max, block_max, lists, (term * n_entries + entry)[lists], heads, n_entries)
 
     def _seek(self, queries: np.ndarray, terms: np.ndarray, targets: np.ndarray | int) -> np.ndarray:
         """Cursors on each term's first posting at or after its target entry. Lists that end before it get none."""
@@ -63,8 +74,8 @@ class InvertedIndex(NamedTuple):
     def search(self, queries: np.ndarray, terms: np.ndarray, threshold: int) -> np.ndarray:
         """Rows (query, entry, score) for pairs of a query and one of its terms. A term counts once per query."""
         hits = [np.empty((0, 3), np.int64)]
-        heads = self.lists[run_starts(self.term[self.lists])]
-        cursors = np.sort(queries << _POSTING_BITS | heads[terms])
+        heads = self.heads.take(terms, mode="clip")
+        cursors = np.sort((queries << _POSTING_BITS | heads)[heads >= 0])
         cursors = cursors[run_starts(cursors)]
         while len(cursors):
             queries, postings = cursors >> _POSTING_BITS, cursors & (1 << _POSTING_BITS) - 1
@@ -85,3 +96,42 @@ class InvertedIndex(NamedTuple):
             moved = self._seek(queries[moving], self.term[postings[moving]], targets[moving])
             cursors = np.sort(np.concatenate([cursors[~is_behind], np.sort(moved)]), kind="stable")
         return np.concatenate(hits)
+
+
+class TieredIndex(NamedTuple):
+    """An index for one ``threshold`` that finds just what ``InvertedIndex`` does, with the same scores.
+
+    Each entry's commonest terms, as many as weigh no more than ``slack`` together, lie between its ``common_bounds``.
+    Only the other postings are in the inverted index, whose fields are ``rare``.
+    """
+
+    rare: tuple
+    common_term: np.ndarray
+    common_weight: np.ndarray
+    common_bounds: np.ndarray
+    threshold: int
+    slack: int
+
+    @classmethod
+    def of(cls, term: np.ndarray, entry: np.ndarray, weight: np.ndarray, threshold: int) -> "TieredIndex":
+        order = np.lexsort((term, -np.bincount(term)[term], entry))
+        term, entry, weight = (column[order].astype(np.int64) for column in (term, entry, weight))
+        firsts, sums, slack = run_starts(entry), np.cumsum(weight), int(threshold * COMMON_SHARE)
+        is_common = sums - np.repeat((sums - weight)[firsts], np.diff(firsts, append=len(sums))) <= slack
+        rare = InvertedIndex.of(term[~is_common], entry[~is_common], weight[~is_common])
+        bounds = np.searchsorted(entry[is_common], np.arange(rare.n_entries + 1))
+        return cls(tuple(rare), term[is_common], weight[is_common], bounds, threshold, slack)
+
+    def search(self, queries: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        """Rows (query, entry, score) for pairs of a query and one of its terms. A term counts once per query."""
+        hits = InvertedIndex(*self.rare).search(queries, terms, self.threshold - self.slack)
+        asked = np.sort((queries << _POSTING_BITS | terms)[np.isin(queries, hits[:, 0])])
+        firsts = self.common_bounds[hits[:, 1]]
+        counts = self.common_bounds[hits[:, 1] + 1] - firsts
+        for some in slices_of_size(counts, _SCORED_AT_ONCE):
+            rows, within = expand(counts[some])
+            postings = firsts[some][rows] + within
+            wanted = hits[some, 0][rows] << _POSTING_BITS | self.common_term[postings]
+            is_asked = asked.take(np.searchsorted(asked, wanted), mode="clip") == wanted
+            np.add.at(hits[some, 2], rows, self.common_weight[postings] * is_asked)
+        return hits[hits[:, 2] >= self.threshold]

@@ -9,7 +9,7 @@ import pytest
 from cardmill.llm.decontamination import LeakRules, bm25_postings, drop_contaminated, find_leaks, split_items
 from cardmill.llm.documents import read_table
 from cardmill.llm.queries import benchmark_leaks
-from cardmill.llm.wand import InvertedIndex
+from cardmill.llm.wand import InvertedIndex, TieredIndex
 from tests.llm.corpus import frame, odd_rows, plan_of, prose, read_rows
 from tests.support.compare import assert_same_rows
 
@@ -25,6 +25,16 @@ def test_wand_finds_every_entry_at_or_above_the_threshold(threshold):
     queries, terms = (np.tile(column, 2) for column in np.nonzero(asked))
     expected = [(query, entry, scores[query, entry]) for query, entry in np.argwhere(scores >= threshold)]
     assert sorted(map(tuple, index.search(queries, terms, threshold))) == expected
+    tiered = TieredIndex.of(*np.nonzero(weights), weights[weights > 0], threshold)
+    assert sorted(map(tuple, tiered.search(queries, terms))) == expected
+
+
+def test_a_term_of_every_entry_is_not_walked_but_still_counts():
+    entries = np.arange(1000)
+    terms, weights = np.append(np.zeros(1000, int), entries + 1), np.repeat([30, 70], 1000)
+    index = TieredIndex.of(terms, np.tile(entries, 2), weights, threshold=100)
+    assert 0 not in InvertedIndex(*index.rare).term
+    assert index.search(np.array([0, 0, 1, 2]), np.array([0, 8, 8, 0])).tolist() == [[0, 7, 100]]
 
 
 def test_weights_are_bm25(spark):
