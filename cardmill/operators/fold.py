@@ -12,9 +12,10 @@ exactly that of one pass in order; a poor estimate only costs time.
 import json
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from itertools import groupby
+from math import isqrt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from cardmill.operators.blocks import BLOCK, HOT_KEY, Blocks
-from cardmill.session import materialize
+from cardmill.session import materialize, stash
 
 _log = logging.getLogger(__name__)
 
@@ -33,7 +34,7 @@ BlockId = tuple[int, int]
 # While estimates keep failing, only every so many passes try a block beyond the one whose opening state is known.
 PROBE_EVERY = 4
 
-_RESULTS = "_results"
+_RESULTS, _PLACE, _FOLDER = "_results", "_place", "hot_block"
 
 
 def _unchanged(opening: State, tried: State, reached: State) -> State:
@@ -66,8 +67,7 @@ def fold(rows: DataFrame, context: DataFrame, blocks: Blocks, machine: Machine)
     machine, openings = replace(machine, prepare=None), {}
     if blocks.any_split:
         ordered = materialize(ordered)
-        hot = ordered.where(F.col(HOT_KEY).isNotNull()).select(HOT_KEY, BLOCK, *machine.event._fields)
-        openings = _settle_openings(materialize(hot), machine)
+        openings = _settle_openings(_file_hot_blocks(ordered, machine), machine)
 
     added = StructType.fromDDL(machine.results)
     result_type, grouping = to_arrow_type(added), [*blocks.keys, HOT_KEY, BLOCK]
@@ -110,6 +110,20 @@ def _walk(
             yield batch, results, states
 
 
+def _file_hot_blocks(ordered: DataFrame, machine: Machine) -> DataFrame:
+    """Store the events of hot keys with their place in the order, one folder per block."""
+    hot = ordered.where(F.col(HOT_KEY).isNotNull()).select(HOT_KEY, BLOCK, *machine.event._fields)
+    filing = {_PLACE: F.monotonically_increasing_id(), _FOLDER: F.concat_ws("_", HOT_KEY, BLOCK)}
+    return stash(hot.withColumns(filing), filed_by=_FOLDER)
+
+
+def _read_blocks(hot: DataFrame, wanted: Collection[BlockId]) -> DataFrame:
+    """The ``wanted`` blocks, or all if none is named, each whole and in order. Other blocks' files are not opened."""
+    if wanted:
+        hot = hot.where(F.col(_FOLDER).isin([f"{key}_{block}" for key, block in wanted]))
+    return hot.repartition(HOT_KEY, BLOCK).sortWithinPartitions(HOT_KEY, BLOCK, _PLACE).drop(_PLACE, _FOLDER)
+
+
 def _try_blocks(
     hot: DataFrame, machine: Machine, openings: Mapping[BlockId, State]
 ) -> Iterator[tuple[BlockId, State, State]]:
@@ -125,18 +139,16 @@ def _try_blocks(
         runs = [json.dumps([block, *states]) for block, states in closed.items()]
         yield pa.record_batch([pa.array(runs, pa.string())], names=["run"])
 
-    if openings:
-        wanted = hot.sparkSession.createDataFrame(pa.table(list(zip(*openings)), names=[HOT_KEY, BLOCK]))
-        hot = hot.join(F.broadcast(wanted), [HOT_KEY, BLOCK], "left_semi")
-    for row in hot.mapInArrow(close, "run string").collect():
+    for row in _read_blocks(hot, openings).mapInArrow(close, "run string").collect():
         yield tuple(map(tuple, json.loads(row.run)))
 
 
 def _settle_openings(hot: DataFrame, machine: Machine) -> dict[BlockId, State]:
     """The true opening state of every block of the hot keys.
 
-    Each correction settles at least the first unsettled block of every key, so the loop ends. The first two rerun all
-    blocks. After that, a key runs only as far ahead as its estimates have just proved good, so poor ones cost little.
+    Each correction settles at least the first unsettled block of every key, so the loop ends. The first reruns all
+    blocks. After that, a key runs the square of the blocks that it has just settled, so poor estimates cost little. The
+    second correction tries at least the root of those left, which lets good estimates finish in the third.
     """
     closings: dict[BlockId, dict[State, State]] = defaultdict(dict)
     untried, settled, corrections = {}, {}, 0
@@ -150,8 +162,8 @@ def _settle_openings(hot: DataFrame, machine: Machine) -> dict[BlockId, State]:
             if wanted := [(block, state) for block, state in linked if state not in closings[block]]:
                 gained = linked.index(wanted[0]) - settled.get(key, 0)
                 settled[key] = linked.index(wanted[0])
-                lookahead = gained**2 + (corrections % PROBE_EVERY == 0)
-                untried.update(wanted if corrections < 2 else wanted[:lookahead])
+                probes = isqrt(len(wanted)) if corrections == 1 else int(corrections % PROBE_EVERY == 0)
+                untried.update(wanted[: gained**2 + probes] if corrections else wanted)
         if not untried:
             return openings
         corrections += 1

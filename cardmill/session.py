@@ -107,14 +107,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stash(rows: DataFrame) -> DataFrame:
+def stash(rows: DataFrame, filed_by: str | None = None) -> DataFrame:
     """Like ``materialize``, but as a Parquet table that lasts until the application ends.
 
     It takes a fraction of a checkpoint's space, and its readers skip the columns and rows that they do not need.
+    A column that it is ``filed_by`` gets a folder for each value, and comes last.
     """
     spark = rows.sparkSession
     path = f"{Folder(spark, shared_folder(spark)).scratch()}/rows"
-    rows.write.parquet(path, compression="zstd")
+    rows.write.parquet(path, partitionBy=filed_by, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 

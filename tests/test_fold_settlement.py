@@ -35,7 +35,7 @@ def passes_to_settle(machine, blocks):
         assert settled[0, number] == state
         state = run_block(machine, state, events)
     walks = sum(len(call.args[2] or blocks) for call in tried.call_args_list) / len(blocks)
-    assert machine is not ACCOUNT_MACHINE or walks <= 4.5
+    assert machine is not ACCOUNT_MACHINE or walks <= 3.4
     return tried.call_count
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cardmill.operators import fold as folding
-from cardmill.operators.blocks import BLOCK, BLOCKS_PER_PARTITION, MIN_BLOCK_ROWS_SETTING, Blocks
+from cardmill.operators.blocks import BLOCK, BLOCKS_PER_PARTITION, HOT_KEY, MIN_BLOCK_ROWS_SETTING, Blocks
 from cardmill.operators.fold import Machine, fold
 from cardmill.operators.numbering import number_rows
 from cardmill.operators.relational import commonest, lookup, update_rows
@@ -108,6 +108,15 @@ def test_fold_is_exact_when_no_estimate_can_work(events):
         assert_fold_is_sequential(events, machine_from(lambda digest, value: (digest * 31 + value) % 1_000_003))
 
 
+def test_a_correction_reads_only_the_files_of_its_blocks(events, capsys):
+    blocks = Blocks.plan(events, ["key"], ORDER)
+    placed = blocks.assign(events.withColumn("opening", F.lit(0)))
+    wanted = folding._read_blocks(folding._file_hot_blocks(placed, machine_from(max)), [(0, 1), (1, 2)])
+    wanted.explain("formatted")
+    assert "PartitionFilters: [hot_block" in capsys.readouterr().out
+    assert {(row[HOT_KEY], row[BLOCK]) for row in wanted.collect()} == {(0, 1), (1, 2)}
+
+
 def test_later_filters_and_sorts_do_not_change_what_a_fold_sees(events):
     ordinary, context = events.where("key > 0"), events.sparkSession.createDataFrame([(1, 5)], "key long, opening int")
     machine = machine_from(lambda digest, value: (digest * 31 + value) % 1_000_003)
