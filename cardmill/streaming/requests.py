@@ -15,7 +15,7 @@ from cardmill.model.declarations import MONEY_TOTAL
 from cardmill.model.defaults import SYSTEM_ACTOR
 from cardmill.model.feeds import PAYMENT_REQUESTS, SERVICE_REQUESTS
 from cardmill.model.tables import ACCOUNTS, CARDS, LIMITS, STATUS_HISTORY, TRANSACTIONS
-from cardmill.operators.relational import union_all
+from cardmill.operators.relational import lookup, union_all
 from cardmill.plans.effects import Effects, stage
 from cardmill.plans.lifecycle import HISTORY_COLUMNS, move_effects
 from cardmill.plans.outcomes import PAYMENT_OUTCOMES, SERVICE_OUTCOMES, service_outcomes, unhandled
@@ -33,20 +33,26 @@ CARD_CLOCKS = StateTable("card_clocks", ("card_id",))
 STATUS_MOVES = "status_moves"
 
 
+def _of_cards_in(batch: DataFrame, *stored: DataFrame) -> list[DataFrame]:
+    """Each table's rows of the cards that ``batch`` names, so that no join has to shuffle the rows of the others."""
+    named = batch.select("card_id").distinct()
+    return [lookup(rows, named, "card_id", "left_semi") for rows in stored]
+
+
 def _payments(tables: Dataset, batch: DataFrame, status_moves: DataFrame | None = None) -> list[Effects]:
     requests = unhandled(tables, PAYMENT_REQUESTS, batch)
     times = batch.select("card_id", F.col("requested_at").alias("latest_at"))
     clocks = materialize(CARD_CLOCKS.rows_for(batch, tables, initial=times.limit(0)))
     ledger = ledger_of_request_days(tables, union_all([times, clocks]).withColumnRenamed("latest_at", "requested_at"))
-    cards = tables[CARDS].join(batch.select("card_id").distinct(), "card_id", "left_semi")
-    profiles = card_profiles(cards, tables[ACCOUNTS], tables[LIMITS], ledger).drop("latest_at")
-    decisions = materialize(authorize(requests, profiles.join(clocks, "card_id", "left"), status_moves))
+    profiles = card_profiles(*_of_cards_in(batch, tables[CARDS], tables[ACCOUNTS], tables[LIMITS], ledger))
+    profiles = profiles.drop("latest_at").join(clocks, "card_id", "left")
+    decisions = materialize(authorize(requests, profiles, status_moves))
     advanced = decisions.groupBy("card_id").agg(F.max("effective_at").alias("latest_at"))
     return [payment_effects(tables, decisions), CARD_CLOCKS.upsert(tables, advanced)]
 
 
 def _moves(tables: Dataset, batch: DataFrame) -> tuple[DataFrame, list[Effects]]:
-    decisions = materialize(judge_moves(unhandled(tables, SERVICE_REQUESTS, batch), tables[CARDS]))
+    decisions = materialize(judge_moves(unhandled(tables, SERVICE_REQUESTS, batch), *_of_cards_in(batch, tables[CARDS])))
     outcomes = Effects(added={SERVICE_OUTCOMES: service_outcomes(decisions)})
     return decisions, [move_effects(tables[CARDS], decisions, SYSTEM_ACTOR), outcomes]
 
