@@ -8,6 +8,7 @@ from cardmill.functions.times import month_of
 from cardmill.model import codes
 from cardmill.model.declarations import MONEY_TOTAL
 from cardmill.model.tables import CARD_TYPES, CARDS, LEDGER_ORDER, STATUS_HISTORY, TRANSACTIONS
+from cardmill.operators.blocks import Blocks
 from cardmill.operators.relational import commonest, lookup, union_all
 from cardmill.operators.timeline import Timeline, nearest, total
 from cardmill.reports.cards import product_classes
@@ -56,9 +57,10 @@ def match_returns(transactions: DataFrame) -> DataFrame:
     rows = rows.withColumns({"is_return": ~is_purchase(), "returned_amount": F.when(~is_purchase(), F.abs("amount"))})
     has_code = F.col("authorization_code").isNotNull()
     purchase = F.when(is_purchase(), F.struct("transaction_id", "amount", "returned_before"))
-    order = ["authorized_at", "is_return", "transaction_id"]
+    keys, order = ["card_id", "authorization_code"], ["authorized_at", "is_return", "transaction_id"]
+    coded = rows.where(has_code).select(*keys, *order, "transaction_type", "amount", "returned_amount")
     line = (
-        Timeline.of(rows.where(has_code), ["card_id", "authorization_code"], order)
+        Timeline.in_blocks(coded, Blocks.plan(coded, keys, order))
         .preceding(returned_before=total(F.col("returned_amount")))
         .preceding(purchase=nearest(purchase))
     )
