@@ -52,7 +52,8 @@ def _payments(tables: Dataset, batch: DataFrame, status_moves: DataFrame | None
 
 
 def _moves(tables: Dataset, batch: DataFrame) -> tuple[DataFrame, list[Effects]]:
-    decisions = materialize(judge_moves(unhandled(tables, SERVICE_REQUESTS, batch), *_of_cards_in(batch, tables[CARDS])))
+    (cards,) = _of_cards_in(batch, tables[CARDS])
+    decisions = materialize(judge_moves(unhandled(tables, SERVICE_REQUESTS, batch), cards))
     outcomes = Effects(added={SERVICE_OUTCOMES: service_outcomes(decisions)})
     return decisions, [move_effects(tables[CARDS], decisions, SYSTEM_ACTOR), outcomes]
 
