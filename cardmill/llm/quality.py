@@ -6,7 +6,7 @@ the two faults cancel out in a document that has both, and because a long docume
 """
 
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -147,3 +147,29 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     measures = unused_name(docs, "measures")
     measured = evaluate_once(docs, **{measures: _measure(F.col("text"), rules.chunk_bytes)})
     return measured.where(_judge(F.col(measures), rules)["kept"]).drop(measures)
+
+
+def fit_bands(
+    docs: DataFrame, rules: QualityRules = QualityRules(), spread: float = 4.0, min_texts: int = 100
+) -> QualityRules:
+    """``rules`` with the limits of each band set from a corpus, for scripts or genres that compress unlike Latin prose.
+
+    A band reaches ``spread`` interquartile ranges beyond the quartiles of the ratios of all texts and chunks of its
+    length, so a minority of junk hardly moves it. With fewer than ``min_texts`` of those it keeps its limits, as all
+    do for an empty table. Copies count once, and texts that fail the word rules, null ones too, do not count. The
+    quartiles come from a sketch of every ratio, and one row per band is collected.
+    """
+    measures, n_bytes = F.col("measures"), F.col("n_bytes")
+    measured = evaluate_once(docs.select("text"), measures=_measure(F.col("text"), rules.chunk_bytes))
+    sound = measured.where(~_judge(measures, rules)["base_failed"]).select(F.xxhash64("text"), "measures.*").distinct()
+    sizes = sound.select(n_bytes, F.posexplode(F.concat(F.array("packed_bytes"), "packed_chunks")).alias("at", "size"))
+    sizes = sizes.withColumn("n_bytes", F.when(F.col("at") == 0, n_bytes).otherwise(rules.chunk_bytes))
+    band_of = F.array_max(F.filter(F.lit([band.from_bytes for band in rules.bands]), lambda start: start <= n_bytes))
+    quartiles = F.percentile_approx(F.col("size") / n_bytes, [0.25, 0.75])
+    by_band = sizes.where(n_bytes > 0).withColumn("band", band_of).groupBy("band").agg(F.count("*"), quartiles)
+    fitted = {
+        start: Band(start, lower - spread * (upper - lower), upper + spread * (upper - lower))
+        for start, count, (lower, upper) in by_band.collect()
+        if count >= min_texts
+    }
+    return replace(rules, bands=tuple(fitted.get(band.from_bytes, band) for band in rules.bands))

@@ -5,7 +5,7 @@ import random
 import re
 
 from cardmill.llm.documents import read_table
-from cardmill.llm.quality import Band, QualityRules, drop_low_quality, judge_quality
+from cardmill.llm.quality import Band, QualityRules, drop_low_quality, fit_bands, judge_quality
 from cardmill.llm.queries import document_quality
 from tests.llm.corpus import frame, odd_rows, plan_of, prose, read_rows
 from tests.support.compare import assert_same_rows, records
@@ -74,6 +74,18 @@ def test_the_bands_keep_documents_labelled_good(spark, large_sample):
     assert len(judged) > 1000 and judged["kept"].mean() > 0.999
 
 
+def test_fitted_bands_keep_another_script_and_reject_its_junk(spark):
+    # The text is made up: invented prose in Georgian letters, which take three bytes each, and random hex as junk.
+    pick, to_georgian = random.Random(3), {ord("a") + letter: 0x10D0 + letter for letter in range(26)}
+    good = [(n, prose(pick, pick.randint(130, 220)).translate(to_georgian)) for n in range(200)]
+    junk = " ".join(pick.randbytes(12).hex() for _ in range(120))
+    docs = frame(spark, good + [(-1, junk)] * 100 + [(None, None)])
+    rules = fit_bands(docs)
+    assert judge_quality(docs).where("doc_id = -1").first().kept
+    assert sorted(row.doc_id for row in drop_low_quality(docs, rules).collect()) == list(range(200))
+    assert rules.bands[-1] == QualityRules().bands[-1] and fit_bands(frame(spark, [])) == QualityRules()
+
+
 def test_filtering_keeps_all_columns_in_one_pass(spark):
     docs = frame(spark, odd_rows())
     kept = drop_low_quality(docs)
