@@ -1,11 +1,12 @@
 """Finding email addresses, IP addresses, card numbers and phone numbers, also where they are disguised.
 
-The same detectors read each text as it is written and as the transducers normalize it. What only the second reading
-finds is mapped back to the source characters, so that masking removes the whole disguise.
+The same detectors read each text as it is written and as the transducers normalize it. The second reading also knows
+further layouts. What only it finds is mapped back to the source characters, so that masking removes the whole disguise.
 """
 
 import re
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,13 @@ from pyspark.sql import functions as F
 
 from cardmill.llm.batches import per_slice
 from cardmill.llm.spans import mask_spans, outside
-from cardmill.llm.transducers import Transducer, deobfuscators, normalize, source_span
+from cardmill.llm.transducers import Histories, Transducer, deobfuscators, normalize, source_span
 from cardmill.operators.relational import evaluate_once
 
-SPANS = "array<struct<kind: string, start: int, end: int, is_disguised: boolean>>"
+SPANS = "array<struct<kind: string, start: int, end: int, is_variant: boolean>>"
+
+# A sign, without which a text is passed by, a pattern, and the test of a match.
+Detector = tuple[str, re.Pattern, Callable[[str], bool]]
 
 
 def _digits(text: str) -> list[int]:
@@ -35,37 +39,75 @@ def _is_card_number(text: str) -> bool:
     return 13 <= len(digits) <= 19 and luhn_sum % 10 == 0
 
 
-# Each kind's sign, without which a text is passed by, its pattern, and the test of a match. To stay linear on long
-# runs, the email pattern also consumes the runs that no domain follows, and the IP pattern starts only where digits do.
-DETECTORS: dict[str, tuple[str, re.Pattern, Callable[[str], bool]]] = {
+# To stay linear on long runs, the email patterns also consume the runs that no domain follows, and the IP pattern
+# starts only where digits do.
+DETECTORS: dict[str, Detector] = {
     "email": ("@", re.compile(r"[A-Za-z0-9._%+-]++(?:@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?"), lambda t: "@" in t),
     "ip": (r"[0-9]\.[0-9]", re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), _is_ip_address),
     "card": (r"[0-9](?:[ -]?[0-9]){12}", re.compile(r"[0-9](?:[ -]?[0-9])++"), _is_card_number),
     "phone": (r"\+[0-9]", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda text: 9 <= len(_digits(text)) <= 15),
 }
 
+_LATIN = "A-Za-z0-9À-ÖØ-öø-ſ"
+_ACCENTED_EMAIL = re.compile(rf"[{_LATIN}._%+-]++(?:@[{_LATIN}-]++(?:\.[{_LATIN}-]++)++)?")
+_GROUPED_CARD = re.compile(
+    r"""(?<![\w.]) (?:
+        \d{15,16}
+        | (?<!\d{4}[ -]) \d{4} ([ .-]) (?: \d{4} \1 \d{4} \1 \d{4} | \d{6} \1 \d{5} ) (?!\1\d{4})
+    ) (?!\w)""",
+    re.ASCII | re.VERBOSE,
+)
+_DIALLED_PHONE = re.compile(
+    r"""(?<![\w.+-]) (?:\+\d{1,3}[ .-]?)? (?:
+        \(\d{2,4}\) [ ]? \d{3,5} [ .-] \d{4}
+        | (?:1[.-])? [2-9]\d\d ([.-]) [2-9]\d\d \1 \d{4}
+        | (?<!\d[ ]) 00[1-9]\d{0,2} (?:[ ]\d{1,8}){2,5}+ (?![ ]\d)
+    ) (?![.-]?\w)""",
+    re.ASCII | re.VERBOSE,
+)
+
+# Addresses with accents, card numbers in dotted groups or beside other digits such as their expiry, and phone numbers
+# with an area code or with 00 in place of the plus sign.
+LAYOUTS: dict[str, Detector] = {
+    "email": ("@", _ACCENTED_EMAIL, lambda text: "@" in text),
+    "card": (r"[0-9](?:[ .-]?[0-9]){14}", _GROUPED_CARD, _is_card_number),
+    "phone": (r"[0-9](?:[ ).-]{0,2}[0-9]){8}", _DIALLED_PHONE, lambda text: 9 <= len(_digits(text)) <= 15),
+}
+
+# Ten or eleven bare digits are taken for a phone number only where they are spelled out and do not just count.
+_COUNTING = "0123456789101112 1211109876543210"
+_BARE_PHONE: Detector = ("[0-9]{10}", re.compile(r"\b[0-9]{10,11}\b"), lambda text: text not in _COUNTING)
+
 
-def _detect(texts: pa.Array, kind: str) -> dict[int, list[tuple[int, int]]]:
-    """By row, the leftmost matches that do not overlap, without those that fail their test."""
-    sign, pattern, is_valid = DETECTORS[kind]
-    return {
-        row: [match.span() for match in pattern.finditer(texts[row].as_py()) if is_valid(match.group())]
-        for row in np.flatnonzero(pc.match_substring_regex(texts, sign)).tolist()
-    }
+def _detect(texts: pa.Array, detector: Detector) -> Iterator[tuple[int, tuple[int, int]]]:
+    """The row and span of the leftmost matches that do not overlap, without those that fail their test."""
+    sign, pattern, is_valid = detector
+    for row in np.flatnonzero(pc.match_substring_regex(texts, sign)).tolist():
+        yield from ((row, match.span()) for match in pattern.finditer(texts[row].as_py()) if is_valid(match.group()))
+
+
+def _second_reading(normalized: pa.Array, histories: Histories, kind: str) -> Iterator[tuple[int, tuple[int, int]]]:
+    """The row and source span of each finding of a kind in the normalized texts."""
+    for detector in filter(None, [DETECTORS[kind], LAYOUTS.get(kind)]):
+        yield from ((row, source_span(*span, histories[row])) for row, span in _detect(normalized, detector))
+    if kind == "phone":
+        for row, (start, end) in _detect(normalized, _BARE_PHONE):
+            source_start, source_end = source_span(start, end, histories[row])
+            if source_end - source_start > 2 * (end - start):
+                yield row, (source_start, source_end)
 
 
 def _spans_in(texts: pa.Array, cascade: list[Transducer]) -> list[list[tuple]]:
-    changed = normalize(texts, cascade)
-    changed_rows, normalized = list(changed), pa.array([text for text, _ in changed.values()], pa.string())
+    normalized, histories = normalize(texts, cascade)
     spans = [[] for _ in range(len(texts))]
-    for kind in DETECTORS:
-        plain, disguised = _detect(texts, kind), {}
-        for at, found in _detect(normalized, kind).items():
-            row = changed_rows[at]
-            disguised[row] = outside([source_span(*span, changed[row][1]) for span in found], plain.get(row, []))
-        for row in plain.keys() | disguised.keys():
-            own = [(kind, *span, False) for span in plain.get(row, [])]
-            spans[row] += sorted(own + [(kind, *span, True) for span in disguised.get(row, [])])
+    for kind, detector in DETECTORS.items():
+        found = defaultdict(lambda: ([], []))
+        for reading, findings in enumerate([_detect(texts, detector), _second_reading(normalized, histories, kind)]):
+            for row, span in findings:
+                found[row][reading].append(span)
+        for row, (plain, variants) in found.items():
+            added = [(kind, *span, True) for span in outside(variants, plain)]
+            spans[row] += sorted([(kind, *span, False) for span in plain] + added)
     return spans
 
 
@@ -78,7 +120,9 @@ def personal_data_spans(text: Column) -> Column:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Each row's ``doc_id``, its ``spans`` of personal data, and its ``masked_text``, without a shuffle.
 
-    Findings of different kinds may overlap. A disguised one is added unless a plain one of its kind covers it.
+    Findings of different kinds may overlap. One of the second reading is added, marked ``is_variant``, unless a plain
+    one of its kind covers it.
+
     Every row is searched alone and whole, so null or repeated ids and repeated rows come back as they are, and other
     columns are ignored. A null or empty text has no findings and stays as it is.
     """

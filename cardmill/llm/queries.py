@@ -119,7 +119,7 @@ def scan_secrets(spark: SparkSession, input_dir: Folders) -> DataFrame:
 def scan_personal_data(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """List the email addresses, IP addresses, card numbers and phone numbers in every document, disguised or not."""
     found = find_personal_data(read_table(spark, input_dir))
-    return _span_digests(found, F.filter("spans", lambda span: ~span["is_disguised"]), DETECTORS)
+    return _span_digests(found, F.filter("spans", lambda span: ~span["is_variant"]), DETECTORS)
 
 
 def bpe_round_trip(spark: SparkSession, input_dir: Folders, tokenizer_dir: str | None = None) -> DataFrame:

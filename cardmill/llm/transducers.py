@@ -31,6 +31,11 @@ DIGIT_NAMES = (
     "zéro - deux trois quatre cinq six sept huit neuf",
 )
 
+# The English names of 10 to 19, and of 20 to 90.
+TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+
+_LETTERS_AS_DIGITS = str.maketrans("OoIiLl", "001111")
 _AT, _DOT = "(?:at|arroba|arobase)", "(?:dot|punkt|punto|point)"
 _LAST_FOLDED_CODE_POINT = 0x1FBFF
 
@@ -44,6 +49,10 @@ class Edit(NamedTuple):
     source_end: int
 
 
+# For each text, the edits of every transducer that has read it.
+Histories = list[list[list[Edit]]]
+
+
 class Transducer(NamedTuple):
     """Replaces each match of ``pattern`` with its ``output``.
 
@@ -80,7 +89,7 @@ def source_span(start: int, end: int, history: list[list[Edit]]) -> tuple[int, i
 
 
 def _plain_form(char: str) -> str:
-    if unicodedata.category(char) == "Cf":
+    if unicodedata.category(char) in ("Cf", "Me") or "\u0300" <= char <= "\u036f" or "\ufe00" <= char <= "\ufe0f":
         return ""
     if char.isdecimal():
         return str(unicodedata.decimal(char))
@@ -89,7 +98,10 @@ def _plain_form(char: str) -> str:
 
 
 def _homoglyphs() -> Transducer:
-    """Look-alike, full-width and styled characters and the digits of all scripts become ASCII; invisible ones go."""
+    """Look-alike, full-width and styled characters and the digits of all scripts become ASCII.
+
+    Invisible characters go, and so do the marks that strike a character through or turn it into an emoji key.
+    """
     chars = map(chr, range(0x80, _LAST_FOLDED_CODE_POINT + 1))
     plain = {char: form for char in chars if (form := _plain_form(char)) != char}
     points = np.array([ord(char) for char in plain])
@@ -104,51 +116,72 @@ def _rule(core: str, output: str | Callable[[str], str], before: str = "", after
 
 
 def _enclosed(word: str) -> str:
-    return rf" ?[(\[{{<] ?{word} ?[)\]}}>] ?|_{word}_"
+    return rf" {{0,3}}[(\[{{<] ?{word} ?[)\]}}>] {{0,3}}|_{word}_| [-*]{word}[-*] "
 
 
 def _repeated_digit(spoken: str) -> str:
     return spoken[-1] * (2 if spoken.lower().startswith("double") else 3)
 
 
+def _spelled_numbers() -> Transducer:
+    """Names of digits, and English ones up to 999, become digits. The gaps between such names go."""
+    values = {name: digit for names in DIGIT_NAMES for digit, name in enumerate(names.split()) if name != "-"}
+    values |= dict(zip(TEENS, range(10, 20))) | dict(zip(TENS, range(20, 100, 10)))
+    unit = "|".join(DIGIT_NAMES[0].split()[1:])
+    two_digits = rf"(?:{'|'.join(TENS)})(?:[ -](?:{unit}))?|{'|'.join(TEENS)}"
+    # Without "and", a unit after "hundred" is the next digit, as in "one eight hundred five five five".
+    three_digits = rf"(?:{unit})[ -]hundred(?: and (?:{unit})|(?: and)? (?:{two_digits}))?"
+    name = rf"\b(?:{three_digits}|{two_digits}|{'|'.join(values)})\b"
+
+    def in_digits(spelled: str) -> str:
+        number = 0
+        for word in re.findall(r"\w+", spelled.lower()):
+            number = number * 100 if word == "hundred" else number + values.get(word, 0)
+        return str(number)
+
+    return _rule(name, in_digits, after=f"(?:[ ,-]{{1,2}}(?={name}))?")
+
+
 def deobfuscators() -> list[Transducer]:
     """The cascade for personal data.
 
-    It undoes HTML character references, homoglyphs, digits as they are spelled or spoken ("double five oh one"),
-    addresses with a space after every character, and then disguised plus signs, at signs and dots.
+    It undoes HTML character references, homoglyphs, letters among digits ("O134"), numbers as they are spelled or
+    spoken ("double five oh twenty"), addresses with a space after every character, and then disguised plus signs, at
+    signs and dots.
     """
-    digit_of = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split()) if name != "-"}
-    digit_name = rf"\b(?:{'|'.join(digit_of)})\b"
-    gap_to_next_digit = f"(?:[ ,-]{{1,2}}(?={digit_name}))?"
+    is_mixed = r"\b(?=[oil]*+[0-9])(?=[0-9]*+[oil])"
+    among_digits = _rule("[0-9oil]++", lambda mixed: mixed.translate(_LETTERS_AS_DIGITS), is_mixed, r"\b")
     any_dot = f"{_enclosed(f'(?:{_DOT}|[.])')}| {_DOT} | [.] "
-    # A bare "at" is ordinary prose, unless the dot of the domain after it is disguised too.
+    # A bare "at" is ordinary prose, unless the dot of the domain after it is disguised too, or it alone is in capitals.
     bare_at = _rule(f" {_AT} ", "@", r"(?<=\w)", rf"(?=[\w.-]{{1,63}}(?:{any_dot})[a-z]{{2}})")
+    capital_at = _rule("(?-i: AT )", "@", "(?-i:(?<=[a-z0-9]))", r"(?-i:(?=[a-z0-9-]{1,63}\.[a-z]{2}))")
     spaced_out = _rule(r"(?:[\w.+-] ){1,64}@(?: [\w.-]){4,255}", lambda text: text[::2], r"(?<!\w)(?=\w)", r"(?!\w)")
     return [
         _rule("&(?:#[0-9]{2,7}|#x[0-9a-f]{2,6}|commat|period|plus);", html.unescape),
         _homoglyphs(),
-        _rule(digit_name, lambda name: digit_of[name.lower().rstrip(" ,-")], after=gap_to_next_digit),
+        among_digits._replace(trigger="(?i)[0-9][oil]|[oil][0-9]"),
+        _spelled_numbers(),
         _rule("[ -](?:oh[ -]){1,8}", lambda spoken: "0" * (len(spoken) // 3), "(?<=[0-9])", "(?=[0-9])"),
         _rule(r"\b(?:double|triple)[ -][0-9]", _repeated_digit),
         spaced_out._replace(trigger=r"\w @ \w [\w.-] "),
         _rule(r"\bplus ?", "+", after="(?=[0-9])"),
         _rule(f"{_enclosed(f'(?:{_AT}|@)')}| @ |%40", "@"),
+        capital_at,
         bare_at._replace(trigger=f"(?i){any_dot}"),
         _rule(any_dot, ".", r"(?<=\w)", r"(?=\w)"),
     ]
 
 
-def normalize(texts: pa.Array, cascade: list[Transducer]) -> dict[int, tuple[str, list[list[Edit]]]]:
-    """For each row that the cascade changes, its final text and its history of edits."""
-    changed = {}
+def normalize(texts: pa.Array, cascade: list[Transducer]) -> tuple[pa.Array, Histories]:
+    """The texts as the cascade leaves them, and the history of each."""
+    histories = [[] for _ in range(len(texts))]
     for transducer in cascade:
         is_triggered = pc.match_substring_regex(texts, transducer.trigger)
         outputs = []
         for row in np.flatnonzero(is_triggered).tolist():
             text, edits = transducer.rewrite(texts[row].as_py())
             outputs.append(text)
-            if edits:
-                changed[row] = (text, [*changed.get(row, ("", []))[1], edits])
+            histories[row].append(edits)
         if outputs:
             texts = pc.replace_with_mask(texts, is_triggered, pa.array(outputs, texts.type))
-    return changed
+    return texts, histories

@@ -34,6 +34,21 @@ DISGUISED = [
     ("card", "four" + " one" * 15),
     ("card", "４１１１ 1111 eins-eins-eins-eins 𝟏𝟏𝟏𝟏"),
     ("phone", "plus one (202) five five five–0 one four seven"),
+    ("email", "sam AT example.org"),
+    ("email", "sam -at- example -dot- org"),
+    ("email", "sam  [at]  example  [dot]  org"),
+    ("email", "s̶a̶m̶@example.org"),
+    ("email", "josé@example.org"),
+    ("ip", "one hundred and ninety-two dot zero dot two dot sixteen"),
+    ("card", "4lll 1111 11I1 111l"),
+    ("card", "4111.1111.1111.1111"),
+    ("card", "4️⃣" + "1️⃣" * 14 + "1"),
+    ("phone", "+1 2O2 555 O147"),
+    ("phone", "plus forty-four twenty, seventy nine forty six oh one twelve"),
+    ("phone", "one eight hundred five five five zero one four seven"),
+    ("phone", "(202) 555-0147"),
+    ("phone", "1-202-555-0147"),
+    ("phone", "0044 20 7946 0123"),
 ]
 
 
@@ -65,8 +80,18 @@ def test_plain_findings_equal_the_bare_patterns(spark, tmp_path):
     assert_same_rows(scan_personal_data(spark, str(tmp_path)), [plain_findings(*row) for row in rows], ignore=["spans"])
 
 
-def test_prose_without_disguises_gets_no_further_spans(spark, sample):
-    assert_same_rows(scan_personal_data(spark, sample.folder), [plain_findings(*r) for r in read_rows(sample.folder)])
+def with_every_card_word(doc_id: int, text: str) -> dict:
+    """The plain findings, and each valid number of 16 digits that the bare pattern runs together with a neighbour."""
+    row, kinds = plain_findings(doc_id, text), list(PATTERNS)
+    spans = {(kind, int(start), int(end)) for kind, start, end in re.findall(r"(\w+):(\d+):(\d+)", row["spans"])}
+    spans |= {("card", *word.span()) for word in re.finditer(r"\b[0-9]{16}\b", text) if is_valid("card", word.group())}
+    ordered = sorted(spans, key=lambda span: (kinds.index(span[0]), span))
+    return row | {"spans": ",".join(f"{kind}:{start}:{end}" for kind, start, end in ordered)}
+
+
+def test_prose_without_disguises_gets_no_further_spans_but_adjoining_cards(spark, sample):
+    expected = [with_every_card_word(*row) for row in read_rows(sample.folder)]
+    assert_same_rows(scan_personal_data(spark, sample.folder), expected)
 
 
 def test_disguises_are_covered_exactly(spark):
@@ -77,10 +102,20 @@ def test_disguises_are_covered_exactly(spark):
         assert row.masked_text == f"{before}<{kind.upper()}>{after}"
 
 
+def test_a_number_beside_other_digits_is_masked(spark):
+    texts = ["4111 1111 1111 1111 12/30", "4111111111111111 5555555555554444", "4111111111111112 12/30"]
+    texts += ["+1 (202) 555-0147 4111111111111111"]
+    found = find_personal_data(frame(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [row.masked_text for row in found] == ["<CARD> 12/30", "<CARD> <CARD>", texts[2], "<PHONE> <CARD>"]
+
+
 def test_ordinary_and_very_long_texts_are_left_alone(spark):
     texts = ["Look at example.org at six.", "one two three four", "", None]
     texts += ["a" * 500_000 + " @", "1" * 500_000 + " 1.1", "a " * 100_000 + "@ b c d e"]
     texts += ["Room 1 oh 1 is a double 4 you", "&#00;&#xD800;&#9999999;&#x7F; 3 @ 5 a kilo"]
+    texts += ["one two three four five six seven eight nine ten", "ten nine eight seven six five four three two one"]
+    texts += ["LOOK AT EXAMPLE.ORG or look-at-this.example.org", "Order 2025550147 of 2024-01-15, 10l of oil"]
+    texts += ["ISBN 978-3-16-148410-0, part 202-555-0147-9", "1000 4111 1111 1111 1111 2000", "ol" * 200_000 + "1x"]
     found = find_personal_data(frame(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
     assert [(row.spans, row.masked_text) for row in found] == [([], text) for text in texts]
     assert find_personal_data(frame(spark, [])).collect() == []
