@@ -4,6 +4,9 @@ The test items are indexed, and every passage of every document is a query. A sc
 score against itself, so one threshold suits long and short items. Retrieval ignores word order; the check that follows
 measures how much of the question and of the answer the retrieved passages hold in order.
 
+A long verbatim run is a leak however small a share of its item it is, and no score threshold is sure to retrieve it. So
+every run of the least such length is also indexed by its hash, looked up at every term, and compared term by term.
+
 Spark computes the BM25 weights over all items. They are then cut into shards of bounded size, and one shard at a time
 is broadcast to a scan of the documents. With one shard, they are never shuffled. Each further shard stores only its
 findings, by a digest of the text, and these are joined to the documents once.
@@ -12,6 +15,7 @@ findings, by a digest of the text, and these are joined to the documents once.
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardmill.llm.batches import expand, flat_bytes, per_slice, strings_between
+from cardmill.llm.batches import expand, flat_bytes, per_slice, run_starts, strings_between
 from cardmill.llm.documents import unused_name
 from cardmill.llm.spans import or_none
 from cardmill.llm.wand import TieredIndex
@@ -38,19 +42,22 @@ VERIFIED_GRAM = 3
 LEAKS = "array<struct<item_id: string, score: double, question_overlap: double, answer_overlap: double>>"
 
 _FULL_SCORE = 1 << 24
+_HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 _WITHOUT_PUNCTUATION = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
 
 
 @dataclass(frozen=True)
 class LeakRules:
     """An item is retrieved at ``min_score``. It has leaked if ``min_overlap`` of both its question and its answer are
-    there, or ``question_alone`` of its question. A shard holds at most ``shard_terms`` terms plus its longest item.
+    there, or ``question_alone`` of its question. Whatever its score and these shares, it has also leaked if
+    ``min_run`` of its terms are there in a row. A shard holds at most ``shard_terms`` terms plus its longest item.
     """
 
     min_score: float = 0.5
     min_overlap: float = 0.5
     question_alone: float = 0.7
     shard_terms: int = 1_000_000
+    min_run: int = 13
 
 
 def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -114,21 +121,48 @@ def bm25_postings(items: DataFrame) -> DataFrame:
     )
 
 
-def _load_shard(items: DataFrame, postings: DataFrame, min_score: float) -> dict:
+def _hashed_runs(terms: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, start, hash) of every run of ``length`` terms that lies within one text and has no unknown term."""
+    known = np.flatnonzero(terms >= 0)
+    starts = known[length - 1 :] - (length - 1)
+    starts = starts[starts == known[: len(starts)]]
+    rows = np.searchsorted(bounds, starts, "right") - 1
+    fits = starts + length <= bounds[rows + 1]
+    rows, starts, hashes = rows[fits], starts[fits], np.zeros(fits.sum(), np.uint64)
+    for step in range(length):
+        hashes = hashes * _HASH_BASE + terms[starts + step].astype(np.uint64)
+    return rows, starts, hashes
+
+
+def _run_index(items: dict[int, tuple], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs (hash, item) of the items' runs, sorted. A run may go on from the question into the answer."""
+    lists = [terms for *_, terms in items.values()]
+    bounds = np.cumsum([0, *map(len, lists)])
+    rows, _, hashes = _hashed_runs(np.fromiter(chain.from_iterable(lists), np.int64), bounds, length)
+    order = np.lexsort((rows, hashes))
+    distinct = order[run_starts(hashes[order], rows[order])]
+    return hashes[distinct], np.fromiter(items, np.int64)[rows[distinct]]
+
+
+def _load_shard(items: DataFrame, postings: DataFrame, rules: LeakRules) -> dict:
     """One shard as plain data. Pieces with like scores get neighbouring numbers, which keeps block maxima tight."""
-    table = postings.toPandas()
+    table = postings.toPandas().sort_values("item")
     term, vocabulary = table["term"].factorize()
     entry = table.groupby(["own_score", "item", "piece"]).ngroup().to_numpy()
     number_of = {text: number for number, text in enumerate(vocabulary)}
-    weight, threshold = np.ceil(table["weight"].to_numpy(float) * _FULL_SCORE), max(int(min_score * _FULL_SCORE), 1)
+    weight = np.ceil(table["weight"].to_numpy(float) * _FULL_SCORE)
+    threshold = max(int(rules.min_score * _FULL_SCORE), 1)
+    by_number = {
+        row["item"]: (row["item_id"], row["question_terms"], [number_of[text] for text in row["terms"]])
+        for row in items.toArrow().to_pylist()
+    }
     return {
         "vocabulary": pa.array(list(vocabulary), pa.large_string()),
         "index": tuple(TieredIndex.of(term, entry, weight, threshold)),
         "item_of_entry": dict(zip(entry.tolist(), table["item"].tolist())),
-        "items": {
-            row["item"]: (row["item_id"], row["question_terms"], [number_of[text] for text in row["terms"]])
-            for row in items.toArrow().to_pylist()
-        },
+        "items": by_number,
+        "postings": (table["item"].to_numpy(), table["piece"].to_numpy(), term, weight),
+        "runs": _run_index(by_number, rules.min_run),
     }
 
 
@@ -143,19 +177,46 @@ def _shards(items: DataFrame, rules: LeakRules) -> Iterator[dict]:
     n_shards = (distinct.agg(F.sum("length")).first()[0] or 0) // rules.shard_terms + 1
     for shard in range(n_shards):
         in_shard = F.col("item") % n_shards == shard
-        yield _load_shard(numbered.where(in_shard), postings.where(in_shard), rules.min_score)
+        yield _load_shard(numbered.where(in_shard), postings.where(in_shard), rules)
+
+
+def _grams(terms: list[int], length: int) -> Iterator[tuple[int, ...]]:
+    return zip(*[terms[skip:] for skip in range(length)])
+
+
+def _verbatim_runs(terms: np.ndarray, bounds: np.ndarray, shard: dict, length: int) -> dict[tuple[int, int], set[int]]:
+    """For each (text, item) with ``length`` terms in a row in common, the text's strides in which such a run starts."""
+    indexed, owners = shard["runs"]
+    rows, starts, hashes = _hashed_runs(terms, bounds, length)
+    firsts = np.searchsorted(indexed, hashes)
+    hits = np.flatnonzero(firsts < len(indexed))
+    hits = hits[indexed[firsts[hits]] == hashes[hits]]
+    ends = np.searchsorted(indexed, hashes[hits], "right")
+    strides = (starts[hits] - bounds[rows[hits]]) // STRIDE_TERMS
+
+    found = {}
+    for row, stride, start, first, end in np.stack([rows[hits], strides, starts[hits], firsts[hits], ends], 1).tolist():
+        run = tuple(terms[start : start + length].tolist())
+        for item in owners[first:end].tolist():
+            if stride not in found.get((row, item), ()) and run in _grams(shard["items"][item][-1], length):
+                found.setdefault((row, item), set()).add(stride)
+    return found
+
+
+def _best_score(shard: dict, item: int, passages: list[list[int]]) -> int:
+    """The greatest score of a piece of the item in one of the passages, also where it is too low to be retrieved."""
+    items, *columns = shard["postings"]
+    piece, term, weight = (column[slice(*np.searchsorted(items, [item, item + 1]))] for column in columns)
+    return int(max(np.bincount(piece, weight * np.isin(term, passage)).max() for passage in passages))
 
 
 def _overlaps(item: list[int], question_terms: int, passages: list[list[int]]) -> tuple[float | None, float | None]:
     """The shares of the question and of the answer that the passages hold in order; None for a part without terms."""
 
-    def grams(terms: list[int], length: int) -> Iterator[tuple[int, ...]]:
-        return zip(*[terms[skip:] for skip in range(length)])
-
     def share(part: list[int]) -> float | None:
-        length, wanted = min(VERIFIED_GRAM, len(part)), set(grams(part, min(VERIFIED_GRAM, len(part))))
-        present = set().union(*[wanted.intersection(grams(passage, length)) for passage in passages])
-        found = {at + step for at, gram in enumerate(grams(part, length)) if gram in present for step in range(length)}
+        length, wanted = min(VERIFIED_GRAM, len(part)), set(_grams(part, min(VERIFIED_GRAM, len(part))))
+        present = set().union(*[wanted.intersection(_grams(passage, length)) for passage in passages])
+        found = {at + step for at, gram in enumerate(_grams(part, length)) if gram in present for step in range(length)}
         return len(found) / len(part) if part else None
 
     return share(item[:question_terms]), share(item[question_terms:])
@@ -182,13 +243,18 @@ def _leaks_in(texts: pa.Array, shard: dict, rules: LeakRules) -> list[list[tuple
     retrieved = defaultdict(list)
     for passage, entry, score in hits.tolist():
         retrieved[rows[passage], shard["item_of_entry"][entry]].append((score, passage))
+    verbatim = _verbatim_runs(terms, bounds, shard, rules.min_run)
     leaks = [[] for _ in range(len(texts))]
-    for (row, item), scored in sorted(retrieved.items()):
+    for row, item in sorted(retrieved.keys() | verbatim.keys()):
         item_id, question_terms, item_terms = shard["items"][item]
-        passages = [terms[starts[passage] : ends[passage]].tolist() for _, passage in scored]
+        scored, strides = retrieved[row, item], verbatim.get((row, item), ())
+        first, end = np.searchsorted(rows, [row, row + 1])
+        held = {passage for _, passage in scored} | {min(first + stride, end - 1) for stride in strides}
+        passages = [terms[starts[passage] : ends[passage]].tolist() for passage in held]
         overlaps = _overlaps(item_terms, question_terms, passages)
-        if _has_leaked(*overlaps, rules):
-            leaks[row].append((item_id, min(max(scored)[0] / _FULL_SCORE, 1.0), *overlaps))
+        if strides or _has_leaked(*overlaps, rules):
+            score = max(scored)[0] if scored else _best_score(shard, item, passages)
+            leaks[row].append((item_id, min(score / _FULL_SCORE, 1.0), *overlaps))
     return leaks
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from cardmill.llm.decontamination import LeakRules, bm25_postings, drop_contaminated, find_leaks, split_items
 from cardmill.llm.documents import read_table
+from cardmill.llm.line_dedup import drop_repeated_lines
 from cardmill.llm.queries import benchmark_leaks
 from cardmill.llm.wand import InvertedIndex, TieredIndex
 from tests.llm.corpus import frame, odd_rows, plan_of, prose, read_rows
@@ -86,6 +87,35 @@ def test_planted_items_are_found_and_nothing_else(spark, rules):
     assert leaks[0][0][1:] == (1.0, 1.0, 1.0) and leaks[8][0][2:] == (1.0, 0.0)
 
 
+@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(shard_terms=200)])
+def test_thirteen_terms_in_a_row_leak_from_any_place_of_an_item(spark, rules):
+    # The test items and the documents that leak them are made up.
+    pick = random.Random(3)
+    words, short = [f"w{n}" for n in range(200)], prose(pick, 40).split()
+    items = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(short))], "item_id long, text string")
+    runs = [" ".join(words[at : at + 13]).upper() for at in range(188)]
+    leaking = [f"{prose(pick, at)} {run} {prose(pick, at % 2 * 90)}" for at, run in enumerate(runs)]
+    clean = [" ".join(words[at : at + 12]) for at in range(0, 200, 12)] + [" ".join([*words[:7], "x", *words[7:14]])]
+    rows = list(enumerate([*leaking, " ".join(short[16:]), *clean]))
+    found = find_leaks(frame(spark, rows).coalesce(1).sortWithinPartitions("doc_id"), items, rules).collect()
+    leaks = {row.doc_id: row.leaks for row in found if row.contaminated}
+    assert {n: [leak.item_id for leak in leaks[n]] for n in leaks} == dict.fromkeys(range(188), ["1"]) | {188: ["2"]}
+    assert leaks[0][0][1:] == pytest.approx((13 / 50, 13 / 150, 0.0), abs=1e-5)
+    assert leaks[145][0][1:] == pytest.approx((8 / 50, 5 / 150, 8 / 50), abs=1e-5)
+    assert leaks[188][0][2:] == (14 / 30, 1.0)
+
+
+def test_the_lines_of_an_item_that_line_dedup_leaves_still_leak(spark):
+    # The test item and the documents that leak it are made up.
+    pick = random.Random(4)
+    lines = [prose(pick, 10) for _ in range(6)]
+    item, scattered = "\n".join(lines), "\n".join(f"{line}\n{prose(pick, 200)}" for line in lines[:4])
+    cut = drop_repeated_lines(frame(spark, [(1, scattered), (2, item)]))
+    assert dict(cut.select("doc_id", "text").collect()) == {1: scattered, 2: "\n".join(lines[4:])}
+    kept = drop_contaminated(cut, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert [row.doc_id for row in kept.collect()] == [1]
+
+
 def test_query_finds_the_items_that_the_sample_holds(spark, large_sample):
     items = [row.text.lower() for row in read_table(spark, large_sample.folder, "benchmark").collect()]
     texts = {doc_id: text.lower() for doc_id, text in read_rows(large_sample.folder)}
