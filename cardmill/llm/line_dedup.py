@@ -14,12 +14,8 @@ from cardmill.operators.relational import lookup
 from cardmill.operators.timeline import Measure
 from cardmill.session import stash
 
-# A run counts if it has this many lines or this many characters. So "Yes." or "}" stays, unless a longer run holds it.
-MIN_LINES = 3
-MIN_CHARS = 50
 
-
-def find_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
+def find_repeated_runs(docs: DataFrame, min_lines: int = 1, min_chars: int | None = None) -> DataFrame:
     """(doc_id, start, end, source) for runs of lines that an earlier place, ``source``, also has. They may overlap.
 
     Lines are numbered without the blank ones. A run of more than ``min_lines`` is made of runs of just that many, so
@@ -29,7 +25,8 @@ def find_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: i
     depth = F.col("depth")
     chars = F.aggregate(F.slice("chars", 1, depth), F.lit(0), lambda so_far, more: so_far + more)
     prefixes = entries.withColumn("depth", F.explode(F.sequence(F.lit(1), F.least("length", F.lit(min_lines)))))
-    prefixes = prefixes.where((depth == min_lines) | (chars >= min_chars)).drop("chars")
+    is_wide = F.lit(False) if min_chars is None else chars >= min_chars
+    prefixes = prefixes.where((depth == min_lines) | is_wide).drop("chars")
 
     opens_interval = F.col("lcp") < depth
     last_opening = Measure(F.when(opens_interval, F.col("rank")), F.max, F.greatest)
@@ -65,13 +62,16 @@ def _without_runs(text: Column, removed: Column) -> Column:
     return F.when(removed.isNull(), text).otherwise(_let(F.split(text, "\n"), cut))
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Delete each run of ``min_lines`` lines, or of ``min_chars`` characters, that also starts at an earlier place.
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int | None = None) -> DataFrame:
+    """Delete each run of lines, however short, that also starts at an earlier place.
 
     Earlier means in a document with a smaller id, or higher up in the same one. Gives ``doc_id``, ``n_removed`` lines,
     the ranges ``removed``, and the ``text`` that is left. Runs are judged on the input and never span two documents.
     Blank lines are neither compared nor counted, and go only from between deleted lines.
 
+    To spare short runs, such as "}" in source code, raise ``min_lines``. A run of fewer lines then goes only if
+    ``min_chars`` is given and it has that many characters.
+
     Null and empty texts come back unchanged, and so do rows without an id, which are compared with nothing. Rows that
     share an id count once, as in ``one_row_per_id``. Other columns are ignored.
     """
@@ -81,7 +81,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars
     return cut.select("doc_id", covered("removed").alias("n_removed"), "removed", "text")
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int | None = None) -> DataFrame:
     """The documents with the text of ``remove_repeated_lines`` and their other columns unchanged.
 
     A document that loses its last word is dropped; one that never had any stays.

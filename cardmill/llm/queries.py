@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardmill.llm.bpe import encode_and_decode
 from cardmill.llm.decontamination import LeakRules, find_leaks
 from cardmill.llm.documents import SPACE, read_table
-from cardmill.llm.line_dedup import MIN_CHARS, MIN_LINES, remove_repeated_lines
+from cardmill.llm.line_dedup import remove_repeated_lines
 from cardmill.llm.personal_data import DETECTORS, find_personal_data
 from cardmill.llm.pieces import read_tokenizer
 from cardmill.llm.quality import judge_quality
@@ -130,7 +130,7 @@ def bpe_round_trip(spark: SparkSession, input_dir: Folders, tokenizer_dir: str |
 
 
 def repeated_lines(
-    spark: SparkSession, input_dir: Folders, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
+    spark: SparkSession, input_dir: Folders, min_lines: int = 1, min_chars: int | None = None
 ) -> DataFrame:
     """Delete the later copies of repeated runs of lines, and give every document's text that is left."""
     cut = remove_repeated_lines(read_table(spark, input_dir), min_lines, min_chars)

@@ -13,7 +13,7 @@ from tests.llm.corpus import Rows, as_spans, by_id, frame, odd_rows, patchwork,
 from tests.support.compare import assert_same_rows
 
 
-def brute_force(rows: Rows, min_lines: int = 3, min_chars: int = 50) -> list[dict]:
+def brute_force(rows: Rows, min_lines: int = 1, min_chars: int = 0) -> list[dict]:
     seen, results = set(), [{"doc_id": None, "n_removed": 0, "removed": [], "text": t} for t in without_id(rows)]
     counts = Counter(line for text in by_id(rows).values() for line in (text or "").split("\n"))
     for doc_id, text in by_id(rows).items():
@@ -53,14 +53,23 @@ def test_suffixes_are_sorted_with_their_common_prefixes(spark, tangled):
     assert {row.rank: row.lcp for row in entries.collect()} == expected
 
 
-def test_tangled_repeats_and_odd_rows(spark, as_if_huge, tangled):
+@pytest.mark.parametrize("floor", [{}, {"min_lines": 3, "min_chars": 50}])
+def test_tangled_repeats_and_odd_rows(spark, as_if_huge, tangled, floor):
     pick = random.Random(9)
     breaks = ["\n"] * 6 + ["\n\n", "\n \r\n", "\nonly once {}\n"]
     texts = ["".join(line + pick.choice(breaks).format(pick.random()) for line in lines) for lines in tangled]
     rows = list(enumerate(texts)) + odd_rows()
-    found = remove_repeated_lines(frame(spark, rows))
+    found = remove_repeated_lines(frame(spark, rows), **floor)
     assert not any(name in plan_of(found) for name in ("Python", "Pandas", "Arrow"))
-    assert_same_rows(found, brute_force(rows))
+    assert_same_rows(found, brute_force(rows, **floor))
+
+
+def test_short_runs_lose_their_later_copies_whether_common_or_rare(spark):
+    # The pages and their footer are made up.
+    rows = [(n, f"page {n}\nAll rights reserved.") for n in range(60)]
+    rows += [(60, "Yes.\n}"), (61, "own\nYes.\n}"), (62, "x\nbetween\nx")]
+    expected = dict(rows) | {n: f"page {n}" for n in range(1, 60)} | {61: "own", 62: "x\nbetween"}
+    assert dict(drop_repeated_lines(frame(spark, rows)).select("doc_id", "text").collect()) == expected
 
 
 def test_query_on_the_sample(spark, data_dir):
