@@ -105,9 +105,20 @@ def near_duplicate_groups(
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def _whole_match(span: Column) -> Column:
+    """A secret's span with the name before it, in a form that sorts by start and then by kind."""
+    precedence = F.array_position(F.lit([*RULES, LEARNED]), span["kind"])
+    fields = {"start": span["match_start"], "precedence": precedence, "end": span["end"], "kind": span["kind"]}
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+
 def summarize_secrets(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Train on labelled ``findings``, scan ``docs``, and give each one's counts by rule and all its spans."""
+    """Train on labelled ``findings``, scan ``docs``, and give each one's counts by rule and all its spans.
+
+    A rule's span is its whole match, so that of an assignment begins with the name.
+    """
     found = find_secrets(docs, train_secret_model(findings))
+    found = found.withColumn("spans", F.sort_array(F.transform("spans", _whole_match)))
     return _span_digests(found, F.filter("spans", lambda span: span["kind"] != LEARNED), RULES)
 
 
