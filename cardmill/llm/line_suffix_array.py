@@ -2,11 +2,13 @@
 
 Each line that occurs twice gets an id. A line that occurs once can be in no repeat, so it ends a suffix just as the
 end of a document does. Blank lines are skipped. A suffix's rank is the number of suffixes known to sort before it. Each
-pass doubles the lines that ranks reflect by pairing a suffix's rank with that of the suffix so many lines on (Manber
-and Myers, 1993). Ranks change only within their group, so finished text drops out (Larsson and Sadakane, 2007).
+doubling of the lines that ranks reflect pairs a suffix's rank with that of the suffix so many lines on (Manber and
+Myers, 1993). Spark plans and remembers every pass at a cost in time and memory, however few its rows, so a pass makes
+four doublings at once by comparing sixteen ranks (Dementiev et al., 2008). Ranks change only within their group, so
+finished text drops out (Larsson and Sadakane, 2007).
 
-Groups are counted before they are shuffled, and running totals go in two levels of about the square root of the rows,
-so neither a line in every document nor a third of the corpus in copies ever meets in one task.
+Groups are counted before they are shuffled, and running totals go in two levels, within and across blocks of bounded
+size, so neither a line in every document nor a third of the corpus in copies ever meets in one task.
 """
 
 from collections.abc import Sequence
@@ -21,6 +23,12 @@ from cardmill.operators.relational import lookup, union_all
 from cardmill.operators.timeline import Measure, total
 from cardmill.session import stash
 
+# A pass compares so many ranks of a suffix, and so multiplies the lines that a rank reflects by as much.
+RANKS_PER_PASS = 16
+
+# Tied suffixes are sorted in ranges of about this many, or fewer where they are copies.
+RANGE_ROWS = 100_000
+
 
 class LineSuffixArray(NamedTuple):
     """``suffixes`` has (doc_id, line, rank) for each repeated line, where ``line`` counts the non-blank lines from 0.
@@ -35,7 +43,9 @@ class LineSuffixArray(NamedTuple):
     block_rows: int
 
 
-def running(rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str], measure: Measure) -> DataFrame:
+def running(
+    rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[Column | str], measure: Measure
+) -> DataFrame:
     """Add ``running``: the measure over a key's rows up to the current one, along ``block`` and then ``order``."""
     rows, grouping = rows.withColumn("block", block), [*keys, "block"]
     earlier_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -76,37 +86,48 @@ def _ranked_by_first_line(lines: DataFrame, block_rows: int, measured_lines: int
     )
 
 
-def _paired(suffixes: DataFrame, depth: int) -> DataFrame:
-    """Add to the suffixes that are still tied the rank ``depth`` lines on, and mark the segments that have any."""
-    segment = Window.partitionBy("doc_id", "end")
-    is_tied = (F.col("copies") > 1) & (F.col("end") - F.col("line") > depth)
-    next_rank = F.when(is_tied, F.lead("rank", depth).over(segment.orderBy("line")))
-    return suffixes.withColumns({"next_rank": next_rank, "is_active": F.max(is_tied).over(segment)})
+def _with_next_ranks(suffixes: DataFrame, depth: int) -> DataFrame:
+    """Add to the suffixes that are still tied the ranks every ``depth`` lines on, and mark the segments with any."""
+    line = F.col("line")
+    is_tied = (F.col("copies") > 1) & (F.col("end") - line > depth)
+    marked = suffixes.withColumn("is_active", F.max(is_tied).over(Window.partitionBy("doc_id", "end")))
+    ahead = Window.partitionBy("doc_id", "end", line % depth).orderBy("line").rowsBetween(1, RANKS_PER_PASS - 1)
+    return marked.withColumn("next_ranks", F.when(is_tied, F.collect_list("rank").over(ahead)))
 
 
-def _doubled(level: DataFrame, block_rows: int) -> DataFrame:
-    """Break the ties by ``next_rank``. Groups fill from their end, so suffixes that stop short keep their rank."""
-    pairs = level.where(F.col("next_rank").isNotNull()).groupBy("rank", "copies", "next_rank").count()
-    pairs = pairs.withColumn("backwards", -F.col("next_rank"))
-    counted = running(pairs, ["rank"], F.floor(F.col("backwards") / block_rows), ["backwards"], total(F.col("count")))
+def _refined(level: DataFrame, n_tied: int) -> DataFrame:
+    """Break the ties by ``next_ranks``. Groups fill from their end, so suffixes that stop short keep their rank."""
+    keys, backwards = ["rank", "next_ranks"], F.desc("next_ranks")
+    parts = level.where(F.col("next_ranks").isNotNull()).groupBy(*keys, "copies").count()
+    ranges = parts.repartitionByRange(n_tied // RANGE_ROWS + 1, "rank", backwards)
+    # The bounds of the ranges are sampled, so they are fixed before the rows are read twice.
+    ranges = stash(ranges.withColumn("range", F.spark_partition_id()))
+    counted = running(ranges, ["rank"], F.col("range"), [backwards], total(F.col("count")))
     new_rank = (F.col("rank") + F.col("copies") - F.col("running")).alias("new_rank")
-    keys = ["rank", "next_rank"]
     ranked = lookup(level.where("is_active"), counted.select(*keys, new_rank, "count"), keys)
     updates = {"rank": F.coalesce("new_rank", "rank"), "copies": F.coalesce("count", "copies")}
-    return ranked.withColumns(updates).drop("new_rank", "count", "next_rank", "is_active")
+    return ranked.withColumns(updates).drop("new_rank", "count", "next_ranks", "is_active")
+
+
+def _n_leading_equal(one: str, other: str) -> Column:
+    """The length of the common prefix of two arrays; 0 if either is null."""
+    are_equal = F.zip_with(one, other, lambda left, right: left.eqNullSafe(right))
+    return F.zeroifnull(F.array_position(F.array_append(are_equal, False), False) - 1).cast("int")
 
 
 def _with_common_prefixes(entries: DataFrame, levels: dict[int, DataFrame]) -> DataFrame:
-    """Add ``lcp``. Going down the levels, two neighbours advance by a level's depth wherever its ranks are equal."""
+    """Add ``lcp``. Going down the levels, two neighbours advance by a level's depth as long as its ranks are equal."""
     earlier = entries.select((F.col("rank") + F.col("copies")).alias("rank"), F.col("first").alias("neighbour"))
     pairs = entries.where("rank > line_id").select("rank", "first", F.lit(1).alias("lcp")).join(earlier, "rank")
+    ranks = F.array_prepend(F.coalesce("next_ranks", F.array()), F.col("rank"))
     for depth in sorted(levels, reverse=True)[1:]:
-        blocks = levels[depth].where((F.col("copies") > 1) & (F.col("end") - F.col("line") >= depth))
+        whole_steps = F.floor((F.col("end") - F.col("line")) / depth).cast("int")
+        blocks = levels[depth].where((F.col("copies") > 1) & (whole_steps > 0))
         for side in ("first", "neighbour"):
-            ranks = blocks.select("doc_id", "line", F.col("rank").alias(f"{side}_rank"))
+            ahead = blocks.select("doc_id", "line", F.slice(ranks, 1, whole_steps).alias(f"{side}_ranks"))
             probe = {"doc_id": F.col(side)["doc_id"], "line": F.col(side)["line"] + F.col("lcp")}
-            pairs = pairs.withColumns(probe).join(ranks, list(probe), "left")
-        step = F.when(F.col("first_rank") == F.col("neighbour_rank"), depth).otherwise(0)
+            pairs = pairs.withColumns(probe).join(ahead, list(probe), "left")
+        step = depth * _n_leading_equal("first_ranks", "neighbour_ranks")
         pairs = pairs.select("rank", "first", "neighbour", (F.col("lcp") + step).alias("lcp"))
     return entries.join(pairs.select("rank", "lcp"), "rank", "left").fillna({"lcp": 0}).drop("line_id")
 
@@ -119,10 +140,11 @@ def build_line_suffix_array(docs: DataFrame, measured_lines: int = 1) -> LineSuf
     """
     lines = stash(_hashed_lines(docs))
     block_rows = isqrt(lines.count()) + 1
-    depth, levels = 1, {1: stash(_paired(_ranked_by_first_line(lines, block_rows, measured_lines), 1))}
-    while not levels[depth].where("is_active").isEmpty():
-        levels[2 * depth] = stash(_paired(_doubled(levels[depth], block_rows), 2 * depth))
-        depth *= 2
+    depth, levels = 1, {1: stash(_with_next_ranks(_ranked_by_first_line(lines, block_rows, measured_lines), 1))}
+    while n_tied := levels[depth].where(F.col("next_ranks").isNotNull()).count():
+        refined = _refined(levels[depth], n_tied)
+        depth *= RANKS_PER_PASS
+        levels[depth] = stash(_with_next_ranks(refined, depth))
 
     suffixes = union_all(level.where(~F.col("is_active")) for level in levels.values())
     length = (F.col("end") - F.col("line")).alias("length")

@@ -1,6 +1,7 @@
 """The suffix array over lines against a plain sort, and the deletions against a search for every run."""
 
 import random
+from bisect import bisect_left
 from collections import Counter
 from os.path import commonprefix
 
@@ -53,6 +54,33 @@ def test_suffixes_are_sorted_with_their_common_prefixes(spark, tangled):
     assert {row.rank: row.lcp for row in entries.collect()} == expected
 
 
+def test_long_repeats_are_sorted_across_passes_and_ranges(spark, monkeypatch):
+    monkeypatch.setattr("cardmill.llm.line_suffix_array.RANGE_ROWS", 500)
+    text = random.Random(3).choices("abc", k=530)
+    docs = [text[:cut] + end for cut in (15, 16, 17, 32, 255, 256, 257, 512, 530) for end in ([], ["d"])]
+    docs += [["a"] * 300, ["a", "b"] * 150, text[7:]]
+    suffixes, entries, _ = build_line_suffix_array(frame(spark, list(enumerate(map("\n".join, docs)))))
+    ranks = {(row.doc_id, row.line): row.rank for row in suffixes.collect()}
+    line_order = {docs[doc_id][line]: rank for (doc_id, line), rank in ranks.items()}
+    as_ids = {(doc_id, line): [line_order[text] for text in docs[doc_id][line:]] for doc_id, line in ranks}
+    ordered = sorted(as_ids.values())
+    assert len(ranks) == sum(map(len, docs))
+    assert ranks == {place: bisect_left(ordered, suffix) for place, suffix in as_ids.items()}
+    expected = {rank: rank and len(commonprefix(ordered[rank - 1 : rank + 1])) for rank in ranks.values()}
+    assert {row.rank: row.lcp for row in entries.collect()} == expected
+
+
+def test_a_long_repeat_takes_few_spark_jobs(spark):
+    text, context = "\n".join(f"line {n}" for n in range(1000)), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "long-repeat")
+    try:
+        entries = build_line_suffix_array(frame(spark, [(1, text), (2, text)])).entries
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(entries.select("length", "copies").collect()) == [(n + 1, 2) for n in range(1000)]
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("long-repeat")) < 75
+
+
 @pytest.mark.parametrize("floor", [{}, {"min_lines": 3, "min_chars": 50}])
 def test_tangled_repeats_and_odd_rows(spark, as_if_huge, tangled, floor):
     pick = random.Random(9)
