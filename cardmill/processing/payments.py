stream_stored_tables: stop rereading each micro-batch's inputs

Symptom: Every micro-batch was scanned up to eleven times, repeated its search for handled requests, and scanned the whole exported ledger.
Evidence: On 0.10 GB the job read 12,039,650 rows in 248 stages; 4.1 million came from the 409,000 requests and 3 million from the exported ledger.
Fix: Keep a micro-batch's new requests once and derive cards, days and blocks from them; skip an unfiled ledger part that ends before the batch begins.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1832 -> 1845 s, shuffle 3.58 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 2.38 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 253 -> 213 MB; at 6 GB of input CPU 5455 -> 5476 s, shuffle 23.11 -> 20.91 GB, spill 0.00 -> 0.00 GB, read 27.88 -> 14.55 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 508 -> 474 MB; with hot keys, at 1 GB of input CPU 1803 -> 1714 s, shuffle 3.44 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 2.30 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 253 -> 213 MB.

@@ -188,19 +188,35 @@ def _payment_decisions(folded: DataFrame) -> DataFrame:
     )
 
 
-def authorize(requests: DataFrame, profiles: DataFrame, status_moves: DataFrame | None = None) -> DataFrame:
+def _distinct_requests(requests: DataFrame) -> DataFrame:
+    return requests.dropDuplicates(["request_id"]).withColumns(argument_defaults(PAYMENT_ARGUMENTS))
+
+
+def prepare_requests(requests: DataFrame) -> DataFrame:
+    """Each payment request once, with defaults filled, and materialized for a caller that reads them several times."""
+    return materialize(_distinct_requests(requests))
+
+
+def authorize(
+    requests: DataFrame, profiles: DataFrame, status_moves: DataFrame | None = None, prepared: bool = False
+) -> DataFrame:
     """Decide every distinct payment request, per card in the order of (requested_at, request_id).
 
     ``profiles`` is from ``card_profiles``. Given the applied ``status_moves`` of the same period, each request
-    sees the status that its card had at the time.
+    sees the status that its card had at the time. ``prepared`` says that ``requests`` is from ``prepare_requests``.
     """
-    rows = requests.dropDuplicates(["request_id"]).withColumns(argument_defaults(PAYMENT_ARGUMENTS))
+    keys = ("card_id",)
     if status_moves is None:
+        rows = requests if prepared else _distinct_requests(requests)
         rows = rows.withColumn("moved_to", F.lit(None).cast("string"))
+        blocks = Blocks.plan(requests, keys, REQUEST_ORDER)
     else:
-        status = F.col("new_status")
-        rows = as_of(materialize(rows), REQUEST_ORDER, status_moves, REQUEST_ORDER, ["card_id"], moved_to=status).rows
-    return _payment_decisions(fold(rows, profiles, Blocks.plan(requests, ["card_id"], REQUEST_ORDER), ACCOUNT_MACHINE))
+        requests = requests if prepared else prepare_requests(requests)
+        line = as_of(requests, REQUEST_ORDER, status_moves, REQUEST_ORDER, keys, moved_to=F.col("new_status"))
+        rows = line.rows
+        # The timeline holds every request, so if it has no hot card there is none to search for again.
+        blocks = Blocks.plan(requests, keys, REQUEST_ORDER) if line.blocks.any_split else Blocks(keys, REQUEST_ORDER)
+    return _payment_decisions(fold(rows, profiles, blocks, ACCOUNT_MACHINE))
 
 
 def ledger_rows(decisions: DataFrame) -> DataFrame:

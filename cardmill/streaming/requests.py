@@ -4,13 +4,16 @@ Each micro-batch runs the rules of the batch jobs on the tables as the one befor
 stream is a whole set of tables, which any other job can read.
 """
 
-from functools import partial
+from collections.abc import Callable
+from datetime import date, datetime
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cardmill.functions.amounts import as_total
+from cardmill.functions.times import day_of, instant
 from cardmill.model.declarations import MONEY_TOTAL
 from cardmill.model.defaults import SYSTEM_ACTOR
 from cardmill.model.feeds import PAYMENT_REQUESTS, SERVICE_REQUESTS
@@ -20,10 +23,10 @@ from cardmill.plans.effects import Effects, stage
 from cardmill.plans.lifecycle import HISTORY_COLUMNS, move_effects
 from cardmill.plans.outcomes import PAYMENT_OUTCOMES, SERVICE_OUTCOMES, service_outcomes, unhandled
 from cardmill.plans.payments import OUTCOME_COLUMNS, ledger_of_request_days, payment_effects
-from cardmill.processing.lifecycle import applied_moves, history_rows, judge_moves
-from cardmill.processing.payments import authorize, card_profiles
+from cardmill.processing.lifecycle import MOVE_KINDS, applied_moves, history_rows, judge_moves
+from cardmill.processing.payments import authorize, card_profiles, prepare_requests
 from cardmill.session import materialize
-from cardmill.sources.dataset import Dataset, Folders
+from cardmill.sources.dataset import Dataset, Folders, Listing, Part
 from cardmill.sources.publication import Publication
 from cardmill.streaming.runner import publishing, run_stream, run_streams
 from cardmill.streaming.state import StateTable
@@ -39,30 +42,55 @@ def _of_cards_in(batch: DataFrame, *stored: DataFrame) -> list[DataFrame]:
     return [lookup(rows, named, "card_id", "left_semi") for rows in stored]
 
 
-def _payments(tables: Dataset, batch: DataFrame, status_moves: DataFrame | None = None) -> list[Effects]:
-    requests = unhandled(tables, PAYMENT_REQUESTS, batch)
-    times = batch.select("card_id", F.col("requested_at").alias("latest_at"))
-    clocks = materialize(CARD_CLOCKS.rows_for(batch, tables, initial=times.limit(0)))
-    ledger = ledger_of_request_days(tables, union_all([times, clocks]).withColumnRenamed("latest_at", "requested_at"))
-    profiles = card_profiles(*_of_cards_in(batch, tables[CARDS], tables[ACCOUNTS], tables[LIMITS], ledger))
+def _last_ledger_day(spark: SparkSession, part: Part) -> date:
+    """The last day of authorization in one part of the ledger."""
+    rows = Dataset(spark, {TRANSACTIONS.name: Listing(TRANSACTIONS.ddl, (part,))})[TRANSACTIONS]
+    return rows.agg(F.max(day_of("authorized_at"))).first()[0] or date.min
+
+
+def _ledger_reaching(tables: Dataset, day: date, last_day: Callable[[Part], date]) -> Dataset:
+    """The ledger without the parts that are not filed by month and end before ``day``.
+
+    Spark cannot skip row groups by a zoneless timestamp, so every micro-batch would scan such a part whole.
+    """
+    schema, parts = tables.listing(TRANSACTIONS.name)
+    wanted = tuple(part for part in parts if part.month or last_day(part) >= day)
+    return Dataset(tables.spark, {TRANSACTIONS.name: Listing(schema, wanted)})
+
+
+def _payments(
+    tables: Dataset, batch: DataFrame, last_day: Callable[[Part], date], status_moves: DataFrame | None = None
+) -> list[Effects]:
+    # Each use of a micro-batch reads all of its files and columns again, so its new requests are set aside first.
+    requests = prepare_requests(unhandled(tables, PAYMENT_REQUESTS, batch))
+    earliest = requests.agg(F.min("requested_at")).first()[0] or datetime.max
+    times = requests.select("card_id", F.col("requested_at").alias("latest_at"))
+    # A clock that is ahead of no request delays none, so the ledger of its day is not needed.
+    is_ahead = F.col("latest_at") > instant(earliest)
+    clocks = materialize(CARD_CLOCKS.rows_for(requests, tables, initial=times.limit(0)).where(is_ahead))
+    recent = _ledger_reaching(tables, earliest.date(), last_day)
+    ledger = ledger_of_request_days(recent, union_all([times, clocks]).withColumnRenamed("latest_at", "requested_at"))
+    profiles = card_profiles(*_of_cards_in(requests, tables[CARDS], tables[ACCOUNTS], tables[LIMITS], ledger))
     profiles = profiles.drop("latest_at").join(clocks, "card_id", "left")
-    decisions = materialize(authorize(requests, profiles, status_moves))
+    decisions = materialize(authorize(requests, profiles, status_moves, prepared=True))
     advanced = decisions.groupBy("card_id").agg(F.max("effective_at").alias("latest_at"))
     return [payment_effects(tables, decisions), CARD_CLOCKS.upsert(tables, advanced)]
 
 
 def _moves(tables: Dataset, batch: DataFrame) -> tuple[DataFrame, list[Effects]]:
-    (cards,) = _of_cards_in(batch, tables[CARDS])
-    decisions = materialize(judge_moves(unhandled(tables, SERVICE_REQUESTS, batch), cards))
+    requests = materialize(unhandled(tables, SERVICE_REQUESTS, batch.where(F.col("request_kind").isin(*MOVE_KINDS))))
+    (cards,) = _of_cards_in(requests, tables[CARDS])
+    decisions = materialize(judge_moves(requests, cards))
     outcomes = Effects(added={SERVICE_OUTCOMES: service_outcomes(decisions)})
     return decisions, [move_effects(tables[CARDS], decisions, SYSTEM_ACTOR), outcomes]
 
 
 def authorization_writer(requests: DataFrame, output_dir: str, source: Dataset) -> DataStreamWriter:
     """Decide payment requests as ``authorize`` does, and publish the outcomes, the ledger and the accounts."""
+    last_day = cache(partial(_last_ledger_day, source.spark))
 
     def write(publication: Publication, batch: DataFrame) -> None:
-        stage(publication, *_payments(publication.base, batch))
+        stage(publication, *_payments(publication.base, batch, last_day))
 
     return publishing(requests, output_dir, write, source=source.without(CARD_CLOCKS.name))
 
@@ -100,11 +128,12 @@ def stream_card_lifecycle(
 def card_events_writer(services: DataFrame, payments: DataFrame, output_dir: str, source: Dataset) -> DataStreamWriter:
     """Decide both kinds of request in one order of time, as ``replay_card_events`` does, and publish all tables."""
     both = union_all([services.select(F.struct("*").alias("service")), payments.select(F.struct("*").alias("payment"))])
+    last_day = cache(partial(_last_ledger_day, source.spark))
 
     def write(publication: Publication, batch: DataFrame) -> None:
         service, payment = (batch.where(F.col(kind).isNotNull()).select(f"{kind}.*") for kind in both.columns)
         moves, effects = _moves(publication.base, service)
-        stage(publication, *effects, *_payments(publication.base, payment, applied_moves(moves)))
+        stage(publication, *effects, *_payments(publication.base, payment, last_day, applied_moves(moves)))
 
     return publishing(both, output_dir, write, source=source.without(CARD_CLOCKS.name))
 
