@@ -104,7 +104,7 @@ def release_stale_holds(
     """Give the money of holds that never cleared back to their accounts, and record them so that none goes twice."""
     source = Dataset.open(spark, input_dir)
     stale = materialize(upkeep.stale_holds(read_open_holds(source), source[ACCOUNTS], as_of, lifetime_days))
-    released = upkeep.release_holds(source[ACCOUNTS], stale)
+    released = materialize(upkeep.release_holds(source[ACCOUNTS], stale))
     balances = released.select("card_id", "pending_amount", "available_balance", instant(as_of).alias("updated_at"))
     accounts = update_rows(source[ACCOUNTS], balances, "card_id")
     publish(source, output_dir, Effects(replaced={ACCOUNTS.name: accounts}, added={RELEASED_HOLDS: stale}))

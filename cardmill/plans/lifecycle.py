@@ -89,7 +89,7 @@ def expire_cards(
 ) -> DataFrame:
     """Expire the active cards whose time has come, and list them with the due cards that may not expire."""
     source = Dataset.open(spark, input_dir)
-    decisions = judge_expiries(source[CARDS], as_of)
+    decisions = materialize(judge_expiries(source[CARDS], as_of))
     publish(source, output_dir, move_effects(source[CARDS], decisions, actor))
     is_applied = has_outcome("APPLIED")
     return decisions.select(

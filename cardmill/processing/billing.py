@@ -18,6 +18,7 @@ from cardmill.model.declarations import MONEY
 from cardmill.model.tables import TRANSACTIONS
 from cardmill.operators.relational import lookup, patch, rows_where, update_rows
 from cardmill.processing.exchange import in_home_currency
+from cardmill.session import materialize
 
 FEE_TYPES = ("FEE", "INTEREST")
 
@@ -144,7 +145,10 @@ def close_cycles(
     rest, at most what is owed.
     """
     cycles = credit.withColumn("cycle_start", F.coalesce(F.date_add("last_statement_date", 1), day_of("issued_at")))
-    cycles = cycles.where(F.col("cycle_start") <= closing_date)
+    cycles = materialize(cycles.where(F.col("cycle_start") <= closing_date).select(
+        "card_id", "account_id", "currency", "status", "issued_at", "annual_fee", "cycle_start", "statement_balance",
+        "due_date", "last_statement_date",
+    ))
     closing, zero = F.lit(closing_date), F.lit(0)
 
     def years_held(day: Column) -> Column:
@@ -227,6 +231,9 @@ def propose_credit_limits(credit: DataFrame, customers: DataFrame, rates: DataFr
         "used_amount": as_total(F.greatest(F.col("balance") + F.col("pending_amount"), zero)),
         "weight": F.when(is_home & ~has_status(*codes.UNUSABLE_STATUSES), tier_weight),
     })
+    accounts = materialize(accounts.select(
+        "card_id", "account_id", "customer_id", "currency", "rate", "credit_limit", "used_amount", "weight"
+    ))
     exposure = as_total(F.sum(in_home_currency(F.col("used_amount"), F.col("currency"))))
     exposures = accounts.groupBy("customer_id").agg(
         exposure.alias("customer_exposure"), F.sum("weight").alias("all_weights")
