@@ -1,6 +1,6 @@
 """Streaming jobs over arriving ledger rows. Rows can be weeks late and none may be lost, so there is no watermark."""
 
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +13,9 @@ from cardmill.model.tables import ACCOUNTS, CARDS, LIMITS, TRANSACTIONS
 from cardmill.operators.relational import newest
 from cardmill.plans.effects import stage
 from cardmill.plans.ledger import route_screened, screening_verdicts
-from cardmill.processing.screening import screen_ledger_rows
+from cardmill.processing.screening import card_ceilings, screen_ledger_rows
 from cardmill.reports.spending import total_daily_spend
+from cardmill.session import materialize
 from cardmill.sources.dataset import Dataset, Folders
 from cardmill.sources.publication import Publication
 from cardmill.streaming.runner import publishing, run_stream
@@ -31,8 +32,13 @@ LEAST_DECLINES = 5
 def screening_writer(rows: DataFrame, output_dir: str, source: Dataset) -> DataStreamWriter:
     """Judge each row as ``screen_ledger_rows`` does, and append it to the ledger or to the quarantine."""
 
+    # Cards and limits are static, so the first micro-batch joins them for all that follow.
+    @cache
+    def ceilings() -> DataFrame:
+        return materialize(card_ceilings(source[CARDS], source[LIMITS]))
+
     def write(publication: Publication, batch: DataFrame) -> None:
-        route_screened(publication, screen_ledger_rows(batch, source[CARDS], source[ACCOUNTS], source[LIMITS]))
+        route_screened(publication, screen_ledger_rows(batch, ceilings(), source[ACCOUNTS]))
 
     return publishing(rows, output_dir, write)
 
